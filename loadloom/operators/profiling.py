@@ -10,7 +10,7 @@ from loadloom.functions import ColumnOrName, as_column
 from loadloom.functions.aggregates import pearson
 from loadloom.functions.numbers import Limits, without_nan
 from loadloom.operators.cleaning import is_missing
-from loadloom.workspace import materialize
+from loadloom.workspace import materialize, small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("count", "mean", "std", "min", *QUARTILES, "max")
@@ -90,11 +90,8 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     counted, cut into sorted slices of even size whatever the groups are, and ranked per slice.
     """
     group = [*keys, "measure"]
-    values = rows.select(*keys, *(without_nan(name).alias(name) for name in columns))
     frequencies = materialize(
-        values.unpivot(list(keys), list(columns), "measure", "value")
-        .groupBy(*group, "value")
-        .agg(F.count("*").alias("n_rows"))
+        _value_frequencies(rows, keys, columns)
         .repartitionByRange(*group, "value")
         .withColumn("slice", F.spark_partition_id())
     ).withColumns(
@@ -124,6 +121,20 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     )
 
 
+def _value_frequencies(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``n_rows`` per key, measure and value or null. Without keys, even no rows give each measure."""
+    counted = (
+        rows.select(*keys, *(without_nan(name).alias(name) for name in columns))
+        .unpivot(list(keys), list(columns), "measure", "value")
+        .groupBy(*keys, "measure", "value")
+        .agg(F.count("*").alias("n_rows"))
+    )
+    if keys:
+        return counted
+    blanks = [(name, None, 0) for name in columns]
+    return counted.union(small_table(rows.sparkSession, blanks, counted.schema.toDDL()))
+
+
 def _slice_totals(frequencies: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per slice of a group: the values in the slices before it, and the group's count and mean."""
     whole = Window.partitionBy(*group)

@@ -1,8 +1,12 @@
 """Helpers that tests share."""
 
+import csv
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -10,14 +14,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from loadloom.sources.filesystem import Location
 from loadloom.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
 
+ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
 
 def data_dir(name: str) -> str:
     """One of the given data sets."""
@@ -39,9 +52,54 @@ def tuples(rows: DataFrame, *order: str) -> list[tuple]:
     return [tuple(record.values()) for record in records(rows, *order)]
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[None]:
+    """Expect the block to be stopped just before it creates its ``number``-th commit file."""
+    create, calls = Location.create_text, count(1)
+
+    def create_or_stop(location: Location, text: str) -> None:
+        if next(calls) >= number:
+            raise InterruptedError("stopped by the test")
+        create(location, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Location, "create_text", create_or_stop)
+        yield
+
+
+def read_csv_files(folder: Path) -> dict[Path, list[dict]]:
+    """The rows of each CSV file below a folder, as Python's own reader sees them."""
+    found = {}
+    for path in sorted(folder.rglob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            found[path] = list(csv.DictReader(file))
+    return found
+
+
+def write_files(folder: Path, contents: dict[str, str | None]) -> None:
+    """Write texts to their paths below a folder, byte for byte."""
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes((content or "").encode())
+
+
 def source_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows in a source's schema; columns that a row leaves out are null."""
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    columns = (column.split() for column in SCHEMAS[name].split(","))
+    return pa.Table.from_pylist(rows, pa.schema((n, ARROW_TYPES[kind]) for n, kind in columns))
 
 
 def write_sources(folder: Path, **tables: list[dict]) -> str:
