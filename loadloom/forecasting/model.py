@@ -14,13 +14,14 @@ from loadloom.forecasting.rows import LABEL, HoldOut
 from loadloom.functions.aggregates import error_metrics
 from loadloom.series.energy import AREA_HOUR
 from loadloom.sources.filesystem import Location
-from loadloom.workspace import shared_folder
+from loadloom.workspace import materialize
 
 IMPORTANCES_SCHEMA = "feature string, importance double, rank int"
 
 # Boosting runs a Spark job per tree level. Tasks below the first size cost more to start than to
 # run, and tasks above the second no longer fit comfortably in an executor's cache.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 8_000, 2_000_000
+_TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,11 @@ class LoadModel:
         """Fit on the train rows, of which there must be some, across the cluster.
 
         The rows are dealt out and ordered by their keys, so that the sampled split points depend
-        on the train rows and not on how they were read. MLlib checkpoints its running predictions
-        into the shared folder, so a lost executor costs a few trees and not the fit.
+        on the train rows and not on how they were read. The examples and the running predictions
+        are checkpointed into the shared folder, so a lost executor costs a few trees and not the
+        fit, and the many small tasks carry little lineage.
         """
         spark = rows.train.sparkSession
-        shared_folder(spark)
         tasks = max(
             min(math.ceil(rows.n_train / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism),
             math.ceil(rows.n_train / _MAX_TASK_ROWS),
@@ -73,8 +74,10 @@ class LoadModel:
             stepSize=boosting.step,
             maxBins=boosting.bins,
             seed=boosting.seed,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
         )
-        return cls(regressor.fit(_examples(train, features)), tuple(features), boosting)
+        examples = materialize(_examples(train, features))
+        return cls(regressor.fit(examples), tuple(features), boosting)
 
     def predict(
         self, rows: DataFrame, output: str = "prediction", inputs: Mapping[str, Column] | None = None

@@ -67,6 +67,11 @@ def add_hours(instant: ColumnOrName, hours: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + hours * HOUR_MICROS)
 
 
+def hours_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The whole hours that elapse from one instant to another."""
+    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / HOUR_MICROS)
+
+
 def time_block(instant: ColumnOrName, length: timedelta) -> Column:
     """The number of the block that holds an instant when time is cut into equal blocks."""
     return F.floor(F.unix_seconds(instant) / length.total_seconds())
@@ -91,4 +96,4 @@ def local_midnight(day: ColumnOrName, zone: str) -> Column:
 def hours_in_local_day(day: ColumnOrName, zone: str) -> Column:
     """The length of a local date in hours: 23 or 25 when the clocks change."""
     start, stop = local_midnight(day, zone), local_midnight(F.date_add(day, 1), zone)
-    return F.timestamp_diff("HOUR", start, stop).cast("int")
+    return hours_between(start, stop).cast("int")

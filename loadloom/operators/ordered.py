@@ -185,6 +185,16 @@ def fill_backward(
     return fill_forward(rows, keys, F.desc(order), columns)
 
 
-def fill_gaps(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
-    """Fill forward, then fill what is left at the start of each series backward."""
-    return fill_backward(fill_forward(rows, keys, order, columns), keys, order, columns)
+def fill_gaps(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
+) -> DataFrame:
+    """Fill forward, and give what is left at the start of a series its first value, in one sort."""
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def filled(name: str) -> Column:
+        earlier = F.last(name, ignorenulls=True).over(so_far)
+        return F.coalesce(earlier, F.first(name, ignorenulls=True).over(whole))
+
+    return rows.withColumns({name: filled(name) for name in columns})

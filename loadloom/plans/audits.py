@@ -11,6 +11,7 @@ from loadloom.functions.calendar import first_dotted_date
 from loadloom.functions.numbers import Limits, without_nan
 from loadloom.functions.times import (
     add_hours,
+    hours_between,
     iso_instant,
     local_date,
     local_seconds,
@@ -178,7 +179,7 @@ def energy_gaps(spark: SparkSession, source_dir: str, period: Period = DEFAULT_P
     hours = clean_energy(read_table(spark, source_dir, "energy_raw"), period).where(on_full_hour())
     in_order = Window.partitionBy("area").orderBy("timestamp")
     previous = F.lag("timestamp").over(in_order)
-    n_hours = F.timestamp_diff("HOUR", previous, "timestamp") - 1
+    n_hours = hours_between(previous, "timestamp") - 1
     n_without_load = F.col("position") - F.lag("position").over(in_order) - 1
     return (
         hours.withColumn("position", F.row_number().over(in_order))

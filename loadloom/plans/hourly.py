@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import any_of
 from loadloom.functions.numbers import count_present
-from loadloom.functions.times import add_hours, on_full_hour
+from loadloom.functions.times import add_hours, hours_between, on_full_hour
 from loadloom.operators.ordered import fill_gaps, top_rows, with_row_lags, with_time_lags
 from loadloom.operators.profiling import series_extent
 from loadloom.period import DEFAULT_PERIOD, Period
@@ -95,29 +95,28 @@ def weather_gap_fill(
 
 
 def fill_station_hours(stations: DataFrame) -> DataFrame:
-    """Let each full hour generate the absent hours that follow it, then fill the measures.
+    """Fill the measures of the full hours, then repeat each over the absent hours that follow it.
 
     Clean full hours are unique, so a station has at most 8,784 rows a year however often it was
-    delivered, and all three windows share one shuffle.
+    delivered. Only they are shuffled and sorted, once; the absent hours are generated afterwards.
     """
     following = F.lead("timestamp").over(Window.partitionBy(*STATION).orderBy("timestamp"))
-    n_absent = F.coalesce(F.timestamp_diff("HOUR", "timestamp", following) - 1, F.lit(0))
+    known = stations.where(on_full_hour()).withColumns(
+        {"n_known": count_present(WEATHER_MEASURES), "following": following}
+    )
+    n_absent = F.coalesce(hours_between("timestamp", "following") - 1, F.lit(0))
     observed = F.col("ahead") == 0
-    hours = (
-        stations.where(on_full_hour())
-        .withColumn("n_absent", n_absent)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), "n_absent")))
+    n_filled = count_present(WEATHER_MEASURES) - F.when(observed, F.col("n_known")).otherwise(0)
+    return (
+        fill_gaps(known, STATION, "timestamp", WEATHER_MEASURES)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), n_absent)))
         .select(
             *STATION,
             add_hours("timestamp", F.col("ahead")).alias("timestamp"),
-            *(F.when(observed, F.col(name)).alias(name) for name in WEATHER_MEASURES),
+            *WEATHER_MEASURES,
             observed.alias("observed"),
+            n_filled.alias("n_filled"),
         )
-        .withColumn("n_known", count_present(WEATHER_MEASURES))
-    )
-    n_filled = count_present(WEATHER_MEASURES) - F.col("n_known")
-    return fill_gaps(hours, STATION, "timestamp", WEATHER_MEASURES).select(
-        *STATION_HOUR, *WEATHER_MEASURES, "observed", n_filled.alias("n_filled")
     )
 
 

@@ -4,23 +4,40 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Texts without a zone, dates and hours of day are UTC throughout the library. Parquet gets typed
+# timestamps, whose statistics let time filters skip row groups.
+_REQUIRED = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# An hourly reading compresses to a few bytes, so Spark's smallest task of some megabytes holds most
+# of a million rows and leaves cores idle on a modest input. Large inputs never reach these floors.
+_PREFERRED = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
+# Recording the Python line of every column expression more than doubles the time to build a plan.
+_AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a UTC session. Sizing is left to ``settings`` and to ``spark-submit``."""
-    builder = SparkSession.builder.appName("loadloom").config("spark.ui.enabled", "false")
+    """Start or join a session. Sizing is left to ``settings`` and to ``spark-submit``."""
+    builder = SparkSession.builder.appName("loadloom")
     if master:
         builder = builder.master(master)
-    return use_utc(builder.config(map=dict(settings or {})).getOrCreate())
+    return configure(builder.config(map=_AT_START | dict(settings or {})).getOrCreate())
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Apply the two settings that every job relies on; all readers call this.
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the settings that jobs rely on, and those they prefer unless the session has its own.
 
-    Texts without a zone, dates and hours of day are UTC throughout the library, and Parquet gets
-    typed microsecond timestamps, whose statistics let time filters skip row groups.
+    All readers call this, so jobs also run in a session that was built elsewhere.
     """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    unset = {key: value for key, value in _PREFERRED.items() if spark.conf.get(key, None) is None}
+    for key, value in (_REQUIRED | unset).items():
+        spark.conf.set(key, value)
     return spark

@@ -16,7 +16,7 @@ from loadloom.functions.csv_text import (
 )
 from loadloom.operators.columns import evaluate_once, require_columns
 from loadloom.operators.ordered import with_position
-from loadloom.session import use_utc
+from loadloom.session import configure
 from loadloom.sources.text_files import listed_paths, path_below
 from loadloom.workspace import materialize, spread_scan
 
@@ -65,7 +65,7 @@ class CsvFolder(CsvFiles):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        scan = use_utc(spark).read.text(root, recursiveFileLookup=True)
+        scan = configure(spark).read.text(root, recursiveFileLookup=True)
         line = F.struct(
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("number"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from loadloom.operators.columns import MissingColumnsError, require_columns
-from loadloom.session import use_utc
+from loadloom.session import configure
 
 TIME_COLUMNS = ("timestamp", "_time")
 
@@ -18,7 +18,7 @@ def read_feature_files(spark: SparkSession, path: str, label: str = "load_mw") -
     Spark has no nanosecond type, so the session is told to read such times as integers; they are
     then cut to microseconds. Times without a zone are UTC.
     """
-    use_utc(spark).conf.set(_NANOS_AS_LONG, "true")
+    configure(spark).conf.set(_NANOS_AS_LONG, "true")
     stored = spark.read.parquet(path)
     name = next((name for name in TIME_COLUMNS if name in stored.columns), None)
     if name is None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.times import ISO_INSTANT_FORMAT
-from loadloom.session import use_utc
+from loadloom.session import configure
 from loadloom.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def table_writer(
     are rebalanced, so small ones get one file and a hot one is split over many tasks.
     """
     own_prefixes = ("_", ".", "part-", *(f"{name}=" for name in partition_by[:1]))
-    entries = Location(use_utc(rows.sparkSession), folder).names()
+    entries = Location(configure(rows.sparkSession), folder).names()
     foreign = [name for name in entries if not name.startswith(own_prefixes)]
     if foreign:
         raise FileExistsError(f"{folder} holds more than an earlier output, such as {foreign[0]}")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from loadloom.session import use_utc
+from loadloom.session import configure
 from loadloom.sources.filesystem import Location
 from loadloom.sources.sinks import table_writer
 
@@ -46,7 +46,7 @@ class StoredTable:
         resolve: Callable[[DataFrame], DataFrame],
         max_layers: int = 1,
     ):
-        self._spark = use_utc(spark)
+        self._spark = configure(spark)
         self._folder = folder
         self._schema = schema
         self._partition = partition

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.session import use_utc
+from loadloom.session import configure
 from loadloom.sources.csv_files import CsvFiles, CsvFolder, CsvTable, read_csv
 from loadloom.sources.filesystem import Location
 from loadloom.sources.text_files import read_holiday_page_files, read_place_json_files
@@ -63,7 +63,7 @@ def find_source(spark: SparkSession, source_dir: str, name: str) -> str | None:
 
 def require_sources(spark: SparkSession, source_dir: str, names: Iterable[str]) -> list[str]:
     """The paths of the sources; fails before any work is done, naming every absent one."""
-    paths = {name: find_source(use_utc(spark), source_dir, name) for name in names}
+    paths = {name: find_source(configure(spark), source_dir, name) for name in names}
     absent = [name for name, path in paths.items() if path is None]
     if absent:
         raise FileNotFoundError(f"{source_dir} lacks the sources {absent}")

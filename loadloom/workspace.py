@@ -64,9 +64,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_scan(documents: DataFrame, key: str) -> DataFrame:
-    """Spread scanned documents that are costly to parse, unless the scan already fills the cores."""
+    """Spread documents that are costly to parse, unless they come in a file or more per core."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if documents.rdd.getNumPartitions() >= cores else spread(documents, key)
+    return documents if len(documents.inputFiles()) >= cores else spread(documents, key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
