@@ -34,6 +34,7 @@ _OPTIONS = {
     str: {},
     str | None: {},
     int: {"type": int},
+    float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},

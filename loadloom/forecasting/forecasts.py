@@ -30,7 +30,7 @@ from loadloom.forecasting.rows import (
 )
 from loadloom.forecasting.training import stored_usable_rows
 from loadloom.functions.aggregates import error_metrics
-from loadloom.functions.times import add_hours
+from loadloom.functions.times import DAY_HOURS, add_hours
 from loadloom.period import DEFAULT_PERIOD, LOCAL_ZONE, Period
 from loadloom.plans.features import build_detailed_features, build_features
 from loadloom.series.energy import AREA_HOUR, forecast_pairs
@@ -40,7 +40,6 @@ from loadloom.sources.tables import read_table
 from loadloom.workspace import job_folder, run_together, small_table
 
 REPORTED_IMPORTANCES = 30
-DAY_HOURS = 24
 
 _RECURSIVE_SCHEMA = (
     "area string, timestamp timestamp, step int, load_mw double, one_step double, prediction double"

@@ -1,11 +1,16 @@
 """Aggregate expressions whose buffers have a fixed size, so they combine before the shuffle."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.functions import ColumnOrName, as_column
 
 
+def sum_if(condition: Column, value: ColumnOrName) -> Column:
+    """The sum over the rows that meet a condition; 0 if none does."""
+    return F.sum(F.when(condition, as_column(value)).otherwise(0))
+
+
 def varies(value: ColumnOrName) -> Column:
     """Whether a group holds two different values; unlike a variance, free of rounding noise."""
     return F.min(value) < F.max(value)
@@ -22,6 +27,13 @@ def pearson(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.when(varies(x) & varies(y), correlation)
 
 
+def slope(y: ColumnOrName, x: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The least-squares slope over complete rows, of a group or a window; null for constant ``x``."""
+    parts = (F.regr_slope(y, x), F.min(x), F.max(x))
+    fitted, lowest, highest = (part.over(over) if over else part for part in parts)
+    return F.when(lowest < highest, fitted)
+
+
 def basic_statistics(value: ColumnOrName) -> dict[str, Column]:
     """Count, mean, sample standard deviation, minimum and maximum of the present values."""
     return {

@@ -60,6 +60,13 @@ def row_mean(values: Sequence[ColumnOrName]) -> Column:
     return F.try_divide(total, count_present(values))
 
 
+def row_median(values: Sequence[ColumnOrName]) -> Column:
+    """The median of the row's values that are present; null if none is."""
+    nulls_last, middle = F.sort_array(F.array(*values), asc=False), (count_present(values) - 1) / 2
+    upper, lower = (F.get(nulls_last, side(middle).cast("int")) for side in (F.floor, F.ceil))
+    return (upper + lower) / 2
+
+
 def row_std(values: Sequence[ColumnOrName], mean: ColumnOrName) -> Column:
     """The population standard deviation of the row's present values around their ``mean``."""
     return F.sqrt(row_mean([F.pow(as_column(value) - as_column(mean), 2) for value in values]))

@@ -9,7 +9,8 @@ from loadloom.functions import ColumnOrName, as_column
 from loadloom.functions.numbers import DECIMAL_PATTERN
 
 HOUR_SECONDS = 3600
-DAY_SECONDS = 24 * HOUR_SECONDS
+DAY_HOURS = 24
+DAY_SECONDS = DAY_HOURS * HOUR_SECONDS
 HOUR_MICROS = HOUR_SECONDS * 1_000_000
 
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"

@@ -3,7 +3,9 @@
 from loadloom.forecasting import experiments, forecasts, per_area, training
 from loadloom.plans import (
     almanac,
+    anomalies,
     audits,
+    balance,
     collection,
     dashboards,
     features,
@@ -14,7 +16,9 @@ from loadloom.plans import (
     profiles,
     provider,
     sketches,
+    stations,
     store,
+    timeliness,
 )
 from loadloom.streaming import energy, joined, lags, retraining, scoring, weather
 
@@ -60,13 +64,23 @@ JOBS = {
         audits.station_extent,
         audits.duplicate_hour_conflicts,
         audits.energy_gaps,
-        audits.station_temperature_bias,
+        anomalies.load_spikes,
+        anomalies.stuck_sensor_runs,
+        timeliness.delivery_lateness,
+        timeliness.load_revisions,
+        stations.station_temperature_bias,
+        stations.outage_adjusted_temperature,
+        stations.station_load_sensitivity,
+        balance.load_duration_curve,
+        balance.capture_prices,
+        balance.heating_energy,
         sketches.weather_quantiles_approx,
         sketches.load_distribution_approx,
         sketches.weather_coverage_approx,
         store.store_feature_table,
         store.store_publish,
         store.store_upsert,
+        store.store_inventory,
         dashboards.load_weather_series,
         dashboards.dashboard_rollups,
         dashboards.day_off_annotations,
@@ -82,6 +96,7 @@ JOBS = {
         provider.forecast_residuals,
         provider.forecast_error_breakdown,
         provider.worst_forecast_hours,
+        provider.forecast_intervals,
         training.training_table,
         training.feature_vectors,
         training.training_table_v2,

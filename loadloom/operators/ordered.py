@@ -17,6 +17,13 @@ from loadloom.functions.times import HOUR_MICROS, add_hours, time_block
 # Long against a week of lags, so that few rows lie at an edge, and short against a series.
 BLOCK = timedelta(weeks=13)
 
+_ID_BLOCK_BITS = 16
+
+
+def id_block(column: str) -> Column:
+    """The block of a unique id. Each holds at most 65,536 rows."""
+    return F.shiftright(column, _ID_BLOCK_BITS)
+
 
 def with_row_lags(
     rows: DataFrame,
@@ -58,20 +65,20 @@ def with_time_lags(
 ) -> DataFrame:
     """Add, for each name and n in ``lags``, the value of ``column`` exactly n hours earlier.
 
-    Rows near the end of a block are also lent to the next one, so one shuffle serves all lags.
-    Times must be unique per key.
+    A negative n looks ahead. Rows near the edge of a block are also lent to its neighbour, so one
+    shuffle serves all lags. Times must be unique per key.
     """
-    reach = max(lags.values())
-    block = max(block, timedelta(hours=reach))
+    reach = min(0, *lags.values()), max(0, *lags.values())
+    block = max(block, timedelta(hours=reach[1] - reach[0]))
     own_block = time_block("timestamp", block)
-    last_reader = time_block(add_hours("timestamp", reach), block)
+    readers = F.sequence(*(time_block(add_hours("timestamp", n), block) for n in reach))
     in_block = Window.partitionBy(*keys, "_block").orderBy("_micros")
     lagged = {
         name: F.max(column).over(in_block.rangeBetween(-n * HOUR_MICROS, -n * HOUR_MICROS))
         for name, n in lags.items()
     }
     return (
-        rows.withColumn("_block", F.explode(F.sequence(own_block, last_reader)))
+        rows.withColumn("_block", F.explode(readers))
         .withColumn("_micros", F.unix_micros("timestamp"))
         .withColumns(lagged)
         .where(F.col("_block") == own_block)
@@ -117,6 +124,25 @@ def with_position(
     )
 
 
+def with_running_max(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column, column: str, name: str
+) -> DataFrame:
+    """Add ``name``: the key's highest ``column`` up to each row, in blocks as in `with_position`."""
+    blocked = rows.withColumn("_block", block)
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(*keys, "_block")
+        .agg(F.max(column).alias("_highest"))
+        .select(*keys, "_block", F.max("_highest").over(before).alias("_carried"))
+    )
+    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
+    return (
+        blocked.withColumn(name, F.max(column).over(in_block))
+        .join(carried, [*keys, "_block"])
+        .select(*rows.columns, F.greatest(name, "_carried").alias(name))
+    )
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int, rank: str = "rank"
 ) -> DataFrame:

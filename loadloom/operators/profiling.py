@@ -82,10 +82,15 @@ def extent_columns() -> list[Column]:
     ]
 
 
-def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def describe(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    quantiles: Mapping[str, float] = QUARTILES,
+) -> DataFrame:
     """Per key and column (``measure``): ``missing`` and the `STATISTICS` of the present values.
 
-    The standard deviation is the sample one, and quartiles are exact and linearly interpolated.
+    The standard deviation is the sample one, and ``quantiles`` are exact and linearly interpolated.
     Spark's ``percentile`` would gather all distinct values of a group in one buffer. Here they are
     counted, cut into sorted slices of even size whatever the groups are, and ranked per slice.
     """
@@ -116,7 +121,7 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
         F.when(is_constant, F.min("value")).otherwise(F.max("mean")).alias("mean"),
         F.sqrt(F.try_divide(F.when(is_constant, 0.0).otherwise(squares), count - 1)).alias("std"),
         F.min("value").alias("min"),
-        *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
+        *(_quantile(share).alias(name) for name, share in quantiles.items()),
         F.max("value").alias("max"),
     )
 

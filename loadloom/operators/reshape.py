@@ -32,3 +32,17 @@ def merge_on_time(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[s
     for other in others:
         base = base.join(other, [*keys, "timestamp"], "left")
     return base
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate with one row per key to ``rows``, in which a key may be very frequent.
+
+    Adaptive execution broadcasts a summary that it has measured as small. Otherwise it splits a hot
+    key over many tasks, but only if both sides come straight from a shuffle. Joining on one packed
+    key gives the summary that shuffle of its own.
+    """
+    key = F.struct(*keys)
+    packed = summary.withColumn("_key", key).drop(*keys)
+    return rows.withColumn("_key", key).join(packed, "_key", how).drop("_key")

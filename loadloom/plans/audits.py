@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions import any_of, sum_of
-from loadloom.functions.aggregates import root_mean_square
+from loadloom.functions.aggregates import sum_if
 from loadloom.functions.calendar import first_dotted_date
 from loadloom.functions.numbers import Limits, without_nan
 from loadloom.functions.times import (
@@ -21,16 +21,17 @@ from loadloom.functions.times import (
     parse_minutes,
 )
 from loadloom.operators.columns import evaluate_once, union_by_name
+from loadloom.operators.instants import instant_masks, mask_runs
+from loadloom.operators.profiling import extent_columns
 from loadloom.period import DEFAULT_PERIOD, LOCAL_ZONE, Period
 from loadloom.plans.features import RAW_SOURCES
 from loadloom.series.daylight import DAY_MINUTES_LIMITS
-from loadloom.series.energy import AREA_HOUR, ENERGY_LIMITS, TIME_TEXTS, clean_energy
+from loadloom.series.energy import ENERGY_LIMITS, TIME_TEXTS, clean_energy
 from loadloom.series.weather import (
     STATION,
     STATION_HOUR,
     WEATHER_LIMITS,
     WEATHER_NAMES,
-    clean_stations,
     timed_deliveries,
     with_station,
 )
@@ -128,25 +129,26 @@ def timestamp_alignment(spark: SparkSession, source_dir: str, zone: str = LOCAL_
     )
 
 
-def station_extent(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def station_extent(
+    spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Account for each station's raw rows as invalid, outside the period, repeated or kept."""
-    instants = (
-        timed_deliveries(read_table(spark, source_dir, "weather_raw"))
-        .groupBy(*STATION, F.when(period.has_hour(), F.col("timestamp")).alias("kept"))
+    rows = timed_deliveries(read_table(spark, source_dir, "weather_raw"))
+    placed = rows.withColumn("inside", period.has_hour())
+    inside, n_rows, n_instants = F.col("inside"), F.col("n_rows"), F.bit_count("mask")
+    return (
+        instant_masks(placed, [*STATION, "inside"], *extent_columns())
+        .groupBy(*STATION)
         .agg(
-            F.count("*").alias("n_raw"),
-            F.count_if(F.isnull("timestamp")).alias("n_invalid"),
-            F.count_if(~period.has_hour()).alias("n_outside"),
+            F.sum(n_rows).alias("n_raw"),
+            sum_if(inside.isNull(), n_rows).alias("n_invalid"),
+            sum_if(~inside, n_rows).alias("n_outside"),
+            sum_if(inside, n_rows - n_instants).alias("n_repeated"),
+            sum_if(inside, n_instants).alias("n_kept"),
+            F.min(F.when(inside, F.col("first_time"))).alias("first_time"),
+            F.max(F.when(inside, F.col("last_time"))).alias("last_time"),
         )
     )
-    n_inside = F.sum(F.col("n_raw") - F.col("n_invalid") - F.col("n_outside"))
-    return instants.groupBy(*STATION).agg(
-        *(F.sum(name).alias(name) for name in ("n_raw", "n_invalid", "n_outside")),
-        (n_inside - F.count("kept")).alias("n_repeated"),
-        F.count("kept").alias("n_kept"),
-        F.min("kept").alias("first_time"),
-        F.max("kept").alias("last_time"),
-    )
 
 
 def duplicate_hour_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,49 +176,25 @@ def duplicate_hour_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def energy_gaps(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Find each area's stretches of hours without a load; ``n_absent`` of them have no row at all.
 
-    Only clean full hours take part, so an area's window holds at most 8,784 rows a year.
+    Clean full hours are folded into runs first, and only those meet in an area's window.
     """
     hours = clean_energy(read_table(spark, source_dir, "energy_raw"), period).where(on_full_hour())
-    in_order = Window.partitionBy("area").orderBy("timestamp")
-    previous = F.lag("timestamp").over(in_order)
-    n_hours = hours_between(previous, "timestamp") - 1
-    n_without_load = F.col("position") - F.lag("position").over(in_order) - 1
+    kinds = ["area", "covered"]
+    masks = instant_masks(hours.withColumn("covered", F.isnotnull("load_mw")), kinds)
+    in_order = Window.partitionBy("area").orderBy("first_time")
+    previous = F.lag("last_time").over(in_order)
+    n_hours = hours_between(previous, "first_time") - 1
+    n_without_load = F.col("n_empty") - F.lag("n_empty").over(in_order)
     return (
-        hours.withColumn("position", F.row_number().over(in_order))
-        .where("load_mw IS NOT NULL")
+        mask_runs(masks, kinds)
+        .withColumn("n_empty", sum_if(~F.col("covered"), "n_instants").over(in_order))
+        .where("covered")
         .select(
             "area",
             add_hours(previous, 1).alias("gap_start"),
-            add_hours("timestamp", -1).alias("gap_end"),
+            add_hours("first_time", -1).alias("gap_end"),
             n_hours.alias("n_hours"),
             (n_hours - n_without_load).alias("n_absent"),
         )
         .where("n_hours > 0")
     )
-
-
-def station_temperature_bias(
-    spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD
-) -> DataFrame:
-    """Measure how far each station's temperature lies from the mean of its area's stations."""
-    stations = clean_stations(read_table(spark, source_dir, "weather_raw"), period)
-    readings = stations.where("temp_c IS NOT NULL")
-    means = (
-        readings.groupBy(*AREA_HOUR)
-        .agg(F.avg("temp_c").alias("area_c"), F.count("*").alias("n_stations"))
-        .where("n_stations > 1")
-    )
-    # With a key of its own the join gets its own shuffle on both sides, which adaptive execution
-    # needs before it will split an hour that has a great many stations.
-    readings, means = (t.withColumn("hour", F.unix_micros("timestamp")) for t in (readings, means))
-    deviation = F.col("temp_c") - F.col("area_c")
-    return (
-        readings.join(means, ["area", "hour"])
-        .groupBy(*STATION)
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(deviation).alias("bias_c"),
-            root_mean_square(deviation).alias("rms_c"),
-            F.max(F.abs(deviation)).alias("max_abs_c"),
-        )
-    )

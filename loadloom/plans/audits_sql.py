@@ -6,7 +6,6 @@ from loadloom.plans.common_sql import (
     IMPLAUSIBLE_WEATHER,
     IN_PERIOD,
     KEPT_ENERGY,
-    KEPT_WEATHER,
     LISTED_DATE,
     MINUTES,
     ON_FULL_HOUR,
@@ -88,11 +87,3 @@ gaps AS (
 SELECT *, n_hours - (SELECT count(*) FROM hours
                      WHERE area = g.area AND timestamp BETWEEN gap_start AND gap_end) AS n_absent
 FROM gaps g WHERE n_hours > 0"""
-
-STATION_TEMPERATURE_BIAS = f"""
-SELECT area, city, count(*) AS n, avg(off) AS bias_c, sqrt(avg(off * off)) AS rms_c,
-       max(abs(off)) AS max_abs_c
-FROM (SELECT area, city, temp_c - avg(temp_c) OVER w AS off
-      FROM ({KEPT_WEATHER}) WHERE temp_c IS NOT NULL
-      WINDOW w AS (PARTITION BY area, timestamp) QUALIFY count(*) OVER w > 1)
-GROUP BY area, city"""

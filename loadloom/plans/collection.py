@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.times import month_label, on_full_hour
+from loadloom.operators.instants import instant_masks
 from loadloom.operators.spines import for_each_month
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.series.weather import (
@@ -17,7 +18,7 @@ from loadloom.series.weather import (
     with_station,
 )
 from loadloom.sources.sinks import write_csv, write_parquet
-from loadloom.sources.stored_table import StoredTable
+from loadloom.sources.stored_table import MAX_LAYERS, StoredTable
 from loadloom.sources.tables import read_table, read_tables
 from loadloom.sources.weather_service import (
     check_responses,
@@ -98,19 +99,22 @@ def weather_refresh_merge(
         f"{STATION_HOURS_SCHEMA}, response_id bigint, delivered boolean",
         partition=month_label("timestamp"),
         resolve=_newest_observation,
+        max_layers=MAX_LAYERS,
     )
 
     def store_deliveries() -> None:
         if not table.progress():
             unfetched = {"response_id": F.lit(None).cast("long"), "delivered": F.lit(True)}
-            table.merge(clean_stations(raw, period).withColumns(unfetched), deliveries_stored=1)
+            stations = clean_stations(raw, period).withColumns(unfetched)
+            table.merge_unique(stations, deliveries_stored=1)
 
     checked, _ = run_together(
         spark, lambda: materialize(check_responses(responses)), store_deliveries
     )
+    updates = station_updates(checked, period).withColumn("delivered", F.lit(False))
     run_together(
         spark,
-        lambda: table.merge(station_updates(checked, period).withColumn("delivered", F.lit(False))),
+        lambda: table.merge_unique(updates),
         lambda: write_parquet(unusable_responses(checked), f"{folder}/rejected_responses"),
     )
     origin = (
@@ -145,13 +149,11 @@ def missing_station_months(
     station_month = [*STATION, "month_start"]
     ranges = with_station(requests).where("start_date <= end_date")
     expected = for_each_month(ranges, "start_date", "end_date").select(*station_month).distinct()
+    hours = timed_deliveries(raw).where(on_full_hour())
     found = (
-        timed_deliveries(raw)
-        .where(on_full_hour())
-        .groupBy(*STATION, F.to_date("timestamp").alias("date"))
-        .agg(F.bit_or(F.expr("shiftleft(1, hour(timestamp))")).alias("hour_bits"))
-        .groupBy(*STATION, F.trunc("date", "month").alias("month_start"))
-        .agg(F.sum(F.bit_count("hour_bits")).cast("int").alias("found_hours"))
+        instant_masks(hours.withColumn("month_start", F.trunc("timestamp", "month")), station_month)
+        .groupBy(*station_month)
+        .agg(F.sum(F.bit_count("mask")).cast("int").alias("found_hours"))
     )
     return (
         expected.withColumn("expected_hours", 24 * F.dayofmonth(F.last_day("month_start")))

@@ -82,7 +82,7 @@ FROM energy_raw"""
 
 KEPT_ENERGY = f"""
 SELECT area, timestamp, row_id, load_actual AS load_mw, solar_generation_actual AS solar_mw,
-       wind_onshore_generation_actual AS wind_mw, load_forecast
+       wind_onshore_generation_actual AS wind_mw, load_forecast, price_day_ahead
 FROM ({ENERGY_ROWS}) WHERE {IN_PERIOD}
 QUALIFY row_number() OVER (PARTITION BY area, timestamp ORDER BY row_id) = 1"""
 
@@ -95,3 +95,5 @@ KEPT_WEATHER = f"""
 SELECT area, city, timestamp, {WEATHER_RENAMED}, province
 FROM ({WEATHER_ROWS}) WHERE {IN_PERIOD}
 QUALIFY row_number() OVER (PARTITION BY area, city, timestamp ORDER BY row_id) = 1"""
+
+PLAUSIBLE_TEMPERATURES = f"FROM ({KEPT_WEATHER}) WHERE temp_c BETWEEN -30 AND 45"

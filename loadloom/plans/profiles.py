@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.aggregates import at_highest, at_lowest, basic_statistics, pearson
+from loadloom.functions.aggregates import at_highest, at_lowest, basic_statistics, pearson, sum_if
 from loadloom.functions.calendar import weekday_name
 from loadloom.functions.numbers import without_nan
 from loadloom.functions.times import parse_instant, parse_minutes
 from loadloom.operators.columns import union_by_name
-from loadloom.operators.ordered import top_rows, with_position
+from loadloom.operators.instants import instant_masks
+from loadloom.operators.ordered import id_block, top_rows, with_position
 from loadloom.operators.profiling import (
     QUARTILES,
     STATISTICS,
@@ -26,7 +27,6 @@ from loadloom.series.energy import ENERGY_LIMITS, ENERGY_NAMES, TIME_TEXTS
 from loadloom.series.weather import (
     RAW_MEASURES,
     STATION,
-    STATION_HOUR,
     WEATHER_LIMITS,
     timed_deliveries,
     with_station,
@@ -39,9 +39,6 @@ AREA = ["area"]
 DESCRIBED_WEATHER = ("pres", "rhum", "temp", "wspd")
 TOP_HOLIDAY_NAMES = 10
 
-# Rows are numbered in blocks of 2**20 ids.
-_ID_BLOCK_BITS = 20
-
 
 def energy_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile each area's raw energy: gaps, bad times, negative values, statistics, correlations.
@@ -71,29 +68,30 @@ def weather_report(spark: SparkSession, source_dir: str, output_dir: str | None
         | limit_checks(WEATHER_LIMITS, "implausible")
         | correlation_checks(DESCRIBED_WEATHER)
     )
-    stations = (
-        timed_deliveries(raw)
-        .groupBy(*STATION_HOUR)
-        .agg(F.count("*").alias("n"))
-        .groupBy(*STATION)
-        .agg(
-            F.sum("n").alias("rows"),
-            F.sum(F.when(F.isnull("timestamp"), F.col("n")).otherwise(0)).alias("invalid_times"),
-            F.sum(F.col("n") - 1).alias("duplicates"),
-        )
-        .withColumn("cities", F.lit(1))
+    stations = _station_totals(raw)
+    totals = {("table", name): F.sum(name) for name in ("rows", "invalid_times", "duplicates")}
+    city_means = (
+        with_station(raw).groupBy(*STATION).agg(F.avg(without_nan("temp")).alias("mean_temp"))
     )
-    totals = {("table", name): F.sum(name) for name in stations.columns if name not in STATION}
-    city_means = with_station(raw).groupBy(*STATION).agg(F.avg(without_nan("temp")).alias("mean_temp"))
     parts = [
         run_checks(raw, AREA, checks),
-        run_checks(stations, AREA, totals),
+        run_checks(stations, AREA, totals | {("table", "cities"): F.count("*")}),
         as_report(city_means, AREA, "city", ["mean_temp"]),
         as_report(describe(raw, AREA, DESCRIBED_WEATHER), AREA, "measure", STATISTICS),
     ]
     return _write_report(parts, job_folder(spark, output_dir, "weather_report"))
 
 
+def _station_totals(raw: DataFrame) -> DataFrame:
+    """Each station's rows, invalid times and repeats; invalid times repeat one another."""
+    masks = instant_masks(timed_deliveries(raw), STATION, F.count("*").alias("n"))
+    return masks.groupBy(*STATION).agg(
+        F.sum("n").alias("rows"),
+        sum_if(F.isnull("mask"), "n").alias("invalid_times"),
+        F.sum(F.col("n") - F.coalesce(F.bit_count("mask"), F.lit(1))).alias("duplicates"),
+    )
+
+
 def holiday_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile each area's holiday list: bad dates, wrong weekdays, and counts by year, day and name."""
     raw = read_table(spark, source_dir, "holidays_raw")
@@ -130,7 +128,7 @@ def day_length_report(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = with_station(read_table(spark, source_dir, "day_length_monthly"))
     rows = raw.withColumn("minutes", parse_minutes("day_length"))
     summary = (
-        with_position(rows, STATION, "row_id", F.shiftright("row_id", _ID_BLOCK_BITS))
+        with_position(rows, STATION, "row_id", id_block("row_id"))
         .groupBy(*STATION)
         .agg(
             F.count("*").alias("n_rows"),

@@ -10,7 +10,8 @@ from loadloom.functions.aggregates import error_metrics
 from loadloom.functions.times import time_block
 from loadloom.operators.cleaning import drop_missing
 from loadloom.operators.ordered import BLOCK, top_rows, with_position
-from loadloom.operators.reshape import merge_on_time
+from loadloom.operators.profiling import describe
+from loadloom.operators.reshape import join_summary, merge_on_time
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.series.calendar import holiday_dates, with_calendar
 from loadloom.series.energy import AREA_HOUR, ENERGY_MEASURES, energy_with_forecast, forecast_pairs
@@ -81,6 +82,36 @@ def forecast_error_breakdown(
     )
 
 
+def forecast_intervals(
+    spark: SparkSession,
+    source_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    coverage: float = 0.9,
+    min_hours: int = 168,
+) -> DataFrame:
+    """Put a band around the provider's forecast that should hold the share ``coverage`` of loads.
+
+    The band spans the central residuals of the area's month before, so it is known in advance. A
+    month that follows fewer than ``min_hours`` pairs gets no rows.
+    """
+    pairs = forecast_pairs(read_table(spark, source_dir, "energy_raw"), period)
+    monthly, keys = pairs.withColumn("month", F.trunc("timestamp", "month")), ["area", "month"]
+    tails = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
+    bands = (
+        describe(monthly, keys, ["residual"], tails)
+        .where(F.col("count") >= min_hours)
+        .select("area", F.add_months("month", 1).alias("month"), *tails)
+    )
+    return join_summary(monthly, bands, keys).select(
+        *AREA_HOUR,
+        "y",
+        "yhat",
+        (F.col("yhat") - F.col("high")).alias("lower_mw"),
+        (F.col("yhat") - F.col("low")).alias("upper_mw"),
+        F.col("residual").between(F.col("low"), F.col("high")).alias("covered"),
+    )
+
+
 def worst_forecast_hours(
     spark: SparkSession,
     source_dir: str,

@@ -37,3 +37,12 @@ FROM (SELECT *, row_number() OVER (PARTITION BY area ORDER BY abs(residual) DESC
       FROM ({_PAIRS}) QUALIFY rank <= 10)
 LEFT JOIN ({WEATHER_MEAN_HOURLY}) USING (area, timestamp)
 LEFT JOIN ({CALENDAR_HOURLY}) USING (area, timestamp)"""
+
+FORECAST_INTERVALS = f"""
+WITH pairs AS (SELECT *, date_trunc('month', timestamp) AS start FROM ({_PAIRS}))
+SELECT area, timestamp, y, yhat, yhat - band[2] AS lower_mw, yhat - band[1] AS upper_mw,
+       residual BETWEEN band[1] AND band[2] AS covered
+FROM pairs
+JOIN (SELECT area, p.start + INTERVAL 1 MONTH AS start,
+             quantile_cont(residual, [(1 - 0.9::DOUBLE) / 2, (1 + 0.9::DOUBLE) / 2]) AS band
+      FROM pairs p GROUP BY area, p.start HAVING count(*) >= 168) USING (area, start)"""

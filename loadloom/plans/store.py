@@ -4,13 +4,22 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadloom.functions.aggregates import varies
 from loadloom.functions.numbers import finite_or_null
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.plans.features import build_features
 from loadloom.series.features import FEATURE_FIELDS, MEASUREMENT
 from loadloom.sources.deliveries import DELIVERIES, cut_deliveries
-from loadloom.sources.measurement_store import points_table, publish_points, select_points, to_rows
+from loadloom.sources.measurement_store import (
+    POINT,
+    points_table,
+    publish_points,
+    select_points,
+    to_rows,
+    write_order,
+)
 from loadloom.sources.tables import read_table
 from loadloom.workspace import job_folder, materialize
 
@@ -38,6 +47,24 @@ def finite_fields(hours: DataFrame) -> DataFrame:
     return hours.withColumns({name: finite_or_null(name) for name in FEATURE_FIELDS})
 
 
+def store_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the store's series with their points, rewrites, unusable values and time span."""
+    writes = read_table(spark, source_dir, "measurements")
+    points = writes.groupBy(*POINT).agg(
+        F.count("*").alias("n_writes"),
+        varies(write_order(writes)).alias("rewritten"),
+        F.max_by(finite_or_null("_value"), write_order(writes)).alias("value"),
+    )
+    return points.groupBy("area", "_measurement", "_field").agg(
+        F.sum("n_writes").alias("n_writes"),
+        F.count("*").alias("n_points"),
+        F.count_if("rewritten").alias("n_rewritten"),
+        F.count_if(F.isnull("value")).alias("n_not_finite"),
+        F.min("_time").alias("first_time"),
+        F.max("_time").alias("last_time"),
+    )
+
+
 def store_publish(
     spark: SparkSession,
     source_dir: str,

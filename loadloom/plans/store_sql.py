@@ -24,3 +24,14 @@ FROM ({STORE_FEATURE_TABLE})"""
 STORE_PUBLISH = f"""
 SELECT area, timestamp AS _time, 'features_hourly' AS _measurement, _field, _value
 FROM (UNPIVOT ({FEATURES_HOURLY}) ON {each("@", FIELDS)} INTO NAME _field VALUE _value)"""
+
+STORE_INVENTORY = f"""
+SELECT area, _measurement, _field, sum(writes)::BIGINT AS n_writes, count(*) AS n_points,
+       count(*) FILTER (versions > 1) AS n_rewritten,
+       count(*) FILTER (isfinite(_value) IS NOT TRUE) AS n_not_finite,
+       min(_time) AS first_time, max(_time) AS last_time
+FROM ({STORE_UPSERT})
+JOIN (SELECT area, _measurement, _field, timezone('UTC', _time) AS _time, count(*) AS writes,
+             count(DISTINCT write_id) AS versions
+      FROM measurements GROUP BY ALL) USING (area, _measurement, _field, _time)
+GROUP BY area, _measurement, _field"""

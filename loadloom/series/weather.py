@@ -25,7 +25,7 @@ WEATHER_NAMES = {
 }
 WEATHER_MEASURES = tuple(WEATHER_NAMES.values())
 
-# Plausible values in °C, %, mm, km/h and hPa. Others are reported but never removed.
+# Plausible values in °C, %, mm, km/h and hPa. Others are reported, but cleaning keeps them.
 WEATHER_LIMITS = {
     "temp": Limits(-30, 45),
     "rhum": Limits(0, 100),
@@ -66,6 +66,12 @@ def clean_stations(raw: DataFrame, period: Period) -> DataFrame:
     return first_deliveries(raw, period).drop("row_id")
 
 
+def plausible_temperatures(raw: DataFrame, period: Period) -> DataFrame:
+    """The clean station hours whose ``temp_c`` is present and within its limits."""
+    readings = clean_stations(raw, period).select(*STATION_HOUR, "temp_c")
+    return readings.where(~WEATHER_LIMITS["temp"].broken_by("temp_c"))
+
+
 def area_means(stations: DataFrame) -> DataFrame:
     """Per area and instant, ``n_stations`` and the unweighted mean of each measure over them."""
     means = (F.avg(name).alias(name) for name in WEATHER_MEASURES)

@@ -37,13 +37,18 @@ def select_points(points: DataFrame, measurement: str, start: datetime, stop: da
     return require_columns(points, [*POINT, "_value"], "the store").where(wanted)
 
 
+def write_order(points: DataFrame) -> Column:
+    """``write_id`` in a write log. A published store holds each point once and needs no order."""
+    return F.col("write_id") if "write_id" in points.columns else F.lit(0)
+
+
 def to_rows(points: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per area and ``timestamp``, with a column per field; NaN becomes null.
 
     If the points are a write log, the highest ``write_id`` wins. Choosing the winner and laying out
     the fields is a single aggregate, which folds an hour's points into one row before the shuffle.
     """
-    order = F.col("write_id") if "write_id" in points.columns else F.lit(0)
+    order = write_order(points)
     columns = [
         without_nan(F.max_by("_value", F.when(F.col("_field") == field, order))).alias(field)
         for field in fields
@@ -74,11 +79,15 @@ def publish_points(
 
     The store has a folder per measurement and month. The rows replace the months that they bring
     of their own measurement, and everything else stays. They are read three times, so pass a
-    written table.
+    written table. They are shuffled while still wide, and become points only in the writing task.
     """
-    points = to_points(rows, measurement, fields).withColumn("month", month_label("_time"))
+    by_month = rows.withColumn("_month", F.trunc("timestamp", "month")).hint("rebalance", "_month")
     store = write_parquet(
-        points, folder, partition_by=["_measurement", "month"], keep_other_partitions=True
+        to_points(by_month, measurement, fields).withColumn("month", month_label("_time")),
+        folder,
+        partition_by=["_measurement", "month"],
+        keep_other_partitions=True,
+        rebalance=False,
     )
     months = rows.agg(F.collect_set(month_label("timestamp"))).first()[0]
     imported = store.where((F.col("_measurement") == measurement) & F.col("month").isin(months))

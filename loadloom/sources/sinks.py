@@ -27,11 +27,12 @@ def table_writer(
     partition_by: Sequence[str] = (),
     order_by: Sequence[str] = (),
     keep_other_partitions: bool = False,
+    rebalance: bool = True,
 ) -> DataFrameWriter:
     """A writer whose output takes the place of the table in ``folder``, but of nothing else.
 
-    With ``keep_other_partitions`` only the partitions that ``rows`` bring are replaced. Partitions
-    are rebalanced, so small ones get one file and a hot one is split over many tasks.
+    With ``keep_other_partitions`` only the partitions that ``rows`` bring are replaced. With
+    ``rebalance`` a small partition gets one file and a hot one is split over many tasks.
     """
     own_prefixes = ("_", ".", "part-", *(f"{name}=" for name in partition_by[:1]))
     entries = Location(configure(rows.sparkSession), folder).names()
@@ -39,7 +40,7 @@ def table_writer(
     if foreign:
         raise FileExistsError(f"{folder} holds more than an earlier output, such as {foreign[0]}")
 
-    if partition_by:
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     if order_by:
         rows = rows.sortWithinPartitions(*partition_by, *order_by)

@@ -6,11 +6,15 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadloom.session import configure
 from loadloom.sources.filesystem import Location
 from loadloom.sources.sinks import table_writer
 
+# For tables with frequent small batches: a partition is rewritten once in this many of them.
+MAX_LAYERS = 8
+
 
 @dataclass(frozen=True)
 class Change:
@@ -64,18 +68,30 @@ class StoredTable:
         layers = self._last_commit()["layers"]
         if partitions is not None:
             layers = {name: layers[name] for name in partitions if name in layers}
+        stacked = {name: stack for name, stack in layers.items() if len(stack) > 1}
+        if matching is None and stacked:
+            settled = {name: stack for name, stack in layers.items() if name not in stacked}
+            return self._scan(settled).unionByName(self._resolve(self._scan(stacked)))
         rows = self._scan(layers)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        return self._resolve(rows) if any(len(stack) > 1 for stack in layers.values()) else rows
+        return self._resolve(rows) if stacked else rows
+
+    def partitions_for(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows would lie in."""
+        return rows.agg(F.collect_set(self._partition.cast("string"))).first()[0]
 
     def merge(self, rows: DataFrame, **progress: int) -> Change:
         """Insert and update ``rows`` and record ``progress``, all at once or not at all.
 
         Partitions that the rows do not touch are neither read nor written.
         """
+        return self.merge_unique(self._resolve(rows), **progress)
+
+    def merge_unique(self, rows: DataFrame, **progress: int) -> Change:
+        """`merge` for rows that do not compete with each other, such as those of an aggregate."""
         commit = self._last_commit()
-        added = self._write_layer(self._resolve(rows))
+        added = self._write_layer(rows)
         stacks = {name: commit["layers"].get(name, []) + stack for name, stack in added.items()}
         crowded = {name: stack for name, stack in stacks.items() if len(stack) > self._max_layers}
         if crowded:

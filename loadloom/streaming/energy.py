@@ -35,7 +35,7 @@ class LiveEnergy(LiveTable):
         rejected = batch.where(parse_instant("utc_timestamp").isNull())
         run_together(
             self.spark,
-            lambda: self._hours.merge(first_deliveries(batch, self._period)),
+            lambda: self._hours.merge_unique(first_deliveries(batch, self._period)),
             lambda: write_parquet(rejected, f"{self.folder}/rejected_rows/batch={number}"),
         )
 
@@ -65,13 +65,13 @@ class LiveForecastError(LiveTable):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = first_deliveries(batch, self._period, {"load_actual": "y", "load_forecast": "yhat"})
-        change = self._hours.merge(arrived.withColumn("date", F.to_date("timestamp")))
+        change = self._hours.merge_unique(arrived.withColumn("date", F.to_date("timestamp")))
         hours = self._hours.read(change.partitions, change.keys(*AREA_DAY))
         actual = F.when(is_finite("y") & is_finite("yhat"), F.col("y"))
         days = hours.groupBy(*AREA_DAY).agg(
             F.count(actual).alias("n"), *error_metrics(actual, "yhat", *self._METRICS)
         )
-        self._days.merge(of_batch(days, number))
+        self._days.merge_unique(of_batch(days, number))
 
     def read(self) -> DataFrame:
         return self._days.read().where("n > 0").drop("batch")

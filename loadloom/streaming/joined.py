@@ -58,16 +58,18 @@ class LiveJoin(LiveTable):
         new_energy, new_weather = (
             batch.where(F.isnotnull(side)).select(f"{side}.*") for side in ("energy", "weather")
         )
+        new_hours = energy.first_deliveries(new_energy, self._period)
+        new_stations = weather.first_deliveries(new_weather, self._period)
         energy_change, weather_change = run_together(
             self.spark,
-            lambda: self._energy.merge(energy.first_deliveries(new_energy, self._period)),
-            lambda: self._stations.merge(weather.first_deliveries(new_weather, self._period)),
+            lambda: self._energy.merge_unique(new_hours),
+            lambda: self._stations.merge_unique(new_stations),
         )
         months = {*energy_change.partitions, *weather_change.partitions}
         touched = energy_change.keys(*AREA_HOUR).union(weather_change.keys(*AREA_HOUR))
         hours, stations = (table.read(months, touched) for table in (self._energy, self._stations))
         rows = self.combine(hours.drop("row_id"), stations)
-        self.result.merge(of_batch(rows, number), batch=number, **progress)
+        self.result.merge_unique(of_batch(rows, number), batch=number, **progress)
 
     def read(self) -> DataFrame:
         return self.result.read().drop("batch")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import finite_or_null
-from loadloom.functions.times import add_hours, month_label
+from loadloom.functions.times import add_hours
 from loadloom.operators.cleaning import keep_last
 from loadloom.operators.ordered import with_time_lags
 from loadloom.series.energy import AREA_HOUR, LOAD_LAGS
@@ -43,10 +43,10 @@ class LiveLags(LiveTable):
         )
         changed = self._loads.merge(arrived).rows
         needed = _shifted(changed, _TO_THEIR_INPUTS)
-        months = needed.agg(F.collect_set(month_label("timestamp"))).first()[0]
+        months = self._loads.partitions_for(needed)
         rows = with_time_lags(self._loads.read(months, needed), ["area"], "load_mw", LOAD_LAGS)
         affected = rows.join(_shifted(changed, _TO_READERS), AREA_HOUR, "left_semi")
-        self._lags.merge(of_batch(affected, number))
+        self._lags.merge_unique(of_batch(affected, number))
 
     def read(self) -> DataFrame:
         return self._lags.read().drop("batch")

@@ -12,13 +12,10 @@ from loadloom.functions.times import month_label
 from loadloom.operators.cleaning import keep_last
 from loadloom.sources.deliveries import DELIVERIES, cut_deliveries
 from loadloom.sources.filesystem import Location
-from loadloom.sources.stored_table import StoredTable
+from loadloom.sources.stored_table import MAX_LAYERS, StoredTable
 from loadloom.sources.tables import SCHEMAS, require_sources
 from loadloom.sources.text_files import path_below
 
-# A month is rewritten once in this many batches; the others only add their own rows.
-MAX_LAYERS = 8
-
 
 class LiveTable(ABC):
     """A result that is brought up to date batch by batch and keeps its state in ``folder``."""

@@ -46,10 +46,10 @@ class LivePredictions(LiveTable):
         change = self._points.merge(batch.withColumn("date", F.to_date("_time")))
         touched = self._points.read(change.partitions, change.keys(*AREA_DAY))
         sizes = touched.groupBy(*AREA_DAY).agg(F.count_distinct("_time").alias("n_rows"))
-        areas = self._sizes.merge(of_batch(sizes, number)).keys("area")
+        areas = self._sizes.merge_unique(of_batch(sizes, number)).keys("area")
 
         days = materialize(self._days_in_reach(self._sizes.read(matching=areas), number))
-        months = days.agg(F.collect_set(month_label("date"))).first()[0]
+        months = self._points.partitions_for(days)
         if not months:
             return
         hours = materialize(to_rows(self._points.read(months, days.select(*AREA_DAY)), FEATURE_FIELDS))
@@ -61,7 +61,7 @@ class LivePredictions(LiveTable):
         scored = self._model.predict(usable_rows(hours, self._start).join(affected, AREA_HOUR, "left_semi"))
         # An affected hour that cannot be scored is stored with nulls, withdrawing its prediction.
         rows = affected.join(scored, AREA_HOUR, "left").select(*AREA_HOUR, LABEL, "prediction")
-        self._predictions.merge(of_batch(rows, number))
+        self._predictions.merge_unique(of_batch(rows, number))
 
     def _days_in_reach(self, sizes: DataFrame, number: int) -> DataFrame:
         """The days to score again (``affected``), and the days that their lags can come from."""

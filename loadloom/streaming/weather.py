@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions import any_of
-from loadloom.functions.times import HOUR_MICROS, month_label
+from loadloom.functions.times import HOUR_MICROS
 from loadloom.operators.cleaning import is_missing, keep_first
+from loadloom.operators.instants import (
+    MASK_SCHEMA,
+    instant_masks,
+    mask_runs,
+    subtract_masks,
+    unite_masks,
+)
 from loadloom.operators.ordered import merge_spans
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.series.energy import AREA_HOUR
@@ -53,11 +60,11 @@ class LiveWeatherMeans(LiveTable):
         rejected = audit_files(files).where("status != 'ok'").drop("n_rows")
         change, _ = run_together(
             self.spark,
-            lambda: self._stations.merge(read_stations(files, self._period)),
+            lambda: self._stations.merge_unique(read_stations(files, self._period)),
             lambda: write_parquet(rejected, f"{self.folder}/rejected_files/batch={number}"),
         )
         stations = self._stations.read(change.partitions, change.keys(*AREA_HOUR))
-        self._means.merge(of_batch(area_means(stations), number))
+        self._means.merge_unique(of_batch(area_means(stations), number))
 
     def read(self) -> DataFrame:
         return self._means.read().drop("batch")
@@ -96,7 +103,7 @@ class LiveWeatherQuality(LiveTable):
             )
             .withColumn("day", F.coalesce(F.col("day").cast("string"), F.lit("invalid")))
         )
-        self._days.merge(counts, batch=number)
+        self._days.merge_unique(counts, batch=number)
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -117,7 +124,10 @@ class LiveStationUptime(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._seen = self.table(
-            "instants", "area string, city string, timestamp timestamp", lambda unique: unique
+            "instants",
+            f"area string, city string, {MASK_SCHEMA}",
+            lambda masks: unite_masks(masks, STATION),
+            partition=F.year("mask_start"),
         )
         self._stretches = self.table(
             "stretches",
@@ -127,19 +137,14 @@ class LiveStationUptime(LiveTable):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = materialize(timed_deliveries(batch).select(*STATION_HOUR).dropna().distinct())
-        months = arrived.agg(F.collect_set(month_label("timestamp"))).first()[0]
-        new = materialize(arrived.join(self._seen.read(months), STATION_HOUR, "left_anti"))
-        # Stretches go first: until the instants follow, a repeated batch finds the same new ones.
+        timed = timed_deliveries(batch).where("timestamp IS NOT NULL")
+        arrived = materialize(instant_masks(timed, STATION))
+        # Stretches go first: until they are committed, a repeated batch finds the same new instants.
         if number > self._stretches.progress().get("batch", -1):
-            spans = new.select(
-                *STATION,
-                F.col("timestamp").alias("first_time"),
-                F.col("timestamp").alias("last_time"),
-                F.lit(1).alias("n_instants"),
-            )
-            self._stretches.merge(spans, batch=number)
-        self._seen.merge(new)
+            known = self._seen.read(self._seen.partitions_for(arrived))
+            new = subtract_masks(arrived, known, STATION)
+            self._stretches.merge(mask_runs(new, STATION), batch=number)
+        self._seen.merge_unique(arrived)
 
     def read(self) -> DataFrame:
         return self._stretches.read()
