@@ -2,7 +2,7 @@
 
 from loadloom.plans.common_sql import KEPT_ENERGY, KEPT_WEATHER, ON_FULL_HOUR, WEATHER, each
 
-ENERGY_HOURLY = f"SELECT * EXCLUDE (row_id, load_forecast) FROM ({KEPT_ENERGY})"
+ENERGY_HOURLY = f"SELECT area, timestamp, load_mw, solar_mw, wind_mw FROM ({KEPT_ENERGY})"
 
 WEATHER_CITY_HOURLY = f"SELECT * EXCLUDE (province) FROM ({KEPT_WEATHER})"
 

@@ -15,7 +15,7 @@ from loadloom.plans.hourly_sql import LOADS_HOURS_EARLIER
 from loadloom.plans.ingest_sql import WEATHER_TREE_INGEST
 from loadloom.plans.store_sql import STORE_UPSERT
 
-STREAM_ENERGY_HOURLY = f"SELECT * EXCLUDE (load_forecast) FROM ({KEPT_ENERGY})"
+STREAM_ENERGY_HOURLY = f"SELECT * EXCLUDE (load_forecast, price_day_ahead) FROM ({KEPT_ENERGY})"
 
 STREAM_FORECAST_ERROR = f"""
 SELECT area, timestamp::DATE AS date, count(*) AS n,
