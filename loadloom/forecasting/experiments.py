@@ -57,7 +57,8 @@ def lag_ablation(
 ) -> DataFrame:
     """Compare the load models with all lags, with the daily and weekly lag, and without lags."""
     rows = HoldOut.of(stored_usable_rows(spark, source_dir, period, test_start))
-    return compare_models(rows, LAG_VARIANTS, boosting, job_folder(spark, output_dir, "lag_ablation"))
+    folder = job_folder(spark, output_dir, "lag_ablation")
+    return compare_models(rows, LAG_VARIANTS, boosting, folder)
 
 
 def temperature_detail_ablation(
@@ -70,7 +71,8 @@ def temperature_detail_ablation(
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Test whether temperatures per province predict load better than their mean alone."""
-    rows, features = detailed_rows(build_detailed_features(spark, source_dir, period, zone), test_start)
+    hours = build_detailed_features(spark, source_dir, period, zone)
+    rows, features = detailed_rows(hours, test_start)
     coarse = [name for name in features if name == "temp_c_mean" or not name.startswith("temp_c_")]
     variants = {"province_temps": features, "mean_temp": coarse}
     folder = job_folder(spark, output_dir, "temperature_detail_ablation")
@@ -104,7 +106,7 @@ def feature_importance(
 ) -> DataFrame:
     """Rank the features of each model of `lag_ablation`, and write the ``top_features``."""
     rows = HoldOut.of(stored_usable_rows(spark, source_dir, period, test_start))
-    fits = (partial(fit_if_possible, rows, features, boosting) for features in LAG_VARIANTS.values())
+    fits = (partial(fit_if_possible, rows, names, boosting) for names in LAG_VARIANTS.values())
     models = zip(LAG_VARIANTS, run_together(spark, *fits), strict=True)
     lines = [(name, *line) for name, model in models if model for line in model.importances()]
     ranking = small_table(spark, lines, f"model string, {IMPORTANCES_SCHEMA}")
@@ -171,7 +173,7 @@ def model_grid_search(
     depths: Sequence[int] = (4, 6, 8),
     tree_counts: Sequence[int] = (100, 200),
 ) -> DataFrame:
-    """Choose depth and number of trees on the latest train rows, then refit, save and test the best.
+    """Choose depth and tree count on the latest train rows, then refit, save and test the best.
 
     A smaller model is the start of a larger one, so each depth takes one fit. A second run into the
     same ``output_dir`` skips the depths that are already scored.

@@ -56,7 +56,8 @@ def load_forecast(
 ) -> DataFrame:
     """Fit the load model on the store's hours before ``test_start`` and predict the later ones."""
     rows = HoldOut.of(stored_usable_rows(spark, source_dir, period, test_start))
-    return publish_forecast(rows, FEATURES, boosting, job_folder(spark, output_dir, "load_forecast"))
+    folder = job_folder(spark, output_dir, "load_forecast")
+    return publish_forecast(rows, FEATURES, boosting, folder)
 
 
 def province_temperature_model(
@@ -109,7 +110,7 @@ def model_vs_provider(
     test_start: datetime = TEST_START,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
-    """Score the model with day-ahead lags and the provider's forecast on the same hours, per area."""
+    """Score the day-ahead model and the provider's forecast on the same hours of each area."""
     rows = HoldOut.of(usable_rows(build_features(spark, source_dir, period), test_start))
     model = fit_if_possible(rows, LAG_VARIANTS["lags_24_168"], boosting)
     provider = (

@@ -80,7 +80,10 @@ class LoadModel:
         return cls(regressor.fit(examples), tuple(features), boosting)
 
     def predict(
-        self, rows: DataFrame, output: str = "prediction", inputs: Mapping[str, Column] | None = None
+        self,
+        rows: DataFrame,
+        output: str = "prediction",
+        inputs: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Add the column ``output``; ``inputs`` replace the columns of some features."""
         vectors = rows.withColumn("features", array_to_vector(feature_array(self.features, inputs)))
@@ -92,7 +95,7 @@ class LoadModel:
         return self.predict(rows).agg(*error_metrics(LABEL, "prediction", "rmse")).first()[0]
 
     def rmse_by_trees(self, rows: DataFrame) -> list[float]:
-        """The error of the first tree, the first two trees and so on, from one pass over the rows."""
+        """The error of the first tree, of the first two and so on, from one pass over the rows."""
         errors = self.trees.evaluateEachIteration(_examples(rows, self.features), "squared")
         return [math.sqrt(error) for error in errors]
 

@@ -39,7 +39,8 @@ def with_load_lags(hours: DataFrame, lags: dict[str, int] = LOAD_LAGS) -> DataFr
 
 def with_split(rows: DataFrame, test_start: datetime) -> DataFrame:
     """Add ``split``: ``train`` before ``test_start`` and ``test`` from then on."""
-    return rows.withColumn("split", F.when(F.col("timestamp") < test_start, "train").otherwise("test"))
+    is_train = F.col("timestamp") < test_start
+    return rows.withColumn("split", F.when(is_train, "train").otherwise("test"))
 
 
 def lagged_rows(hours: DataFrame) -> DataFrame:

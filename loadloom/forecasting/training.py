@@ -76,7 +76,9 @@ def training_table_v2(
     return rows
 
 
-def training_report(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def training_report(
+    spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Count rows and gaps before and after incomplete hours are dropped, and describe the rest."""
     before = lagged_rows(stored_hours(spark, source_dir, period))
     counts = {("table", "rows"): F.count("*")} | missing_checks(before, [LABEL, *FEATURES])

@@ -28,7 +28,7 @@ def pearson(first: ColumnOrName, second: ColumnOrName) -> Column:
 
 
 def slope(y: ColumnOrName, x: ColumnOrName, over: WindowSpec | None = None) -> Column:
-    """The least-squares slope over complete rows, of a group or a window; null for constant ``x``."""
+    """The least-squares slope of a group's or window's complete rows; null for constant ``x``."""
     parts = (F.regr_slope(y, x), F.min(x), F.max(x))
     fitted, lowest, highest = (part.over(over) if over else part for part in parts)
     return F.when(lowest < highest, fitted)
@@ -76,5 +76,5 @@ def at_lowest(wanted: ColumnOrName, value: ColumnOrName, order: ColumnOrName) ->
 
 
 def at_highest(wanted: ColumnOrName, value: ColumnOrName, order: ColumnOrName) -> Column:
-    """``wanted`` of the row with the highest present ``value``; the first in ``order`` wins ties."""
+    """``wanted`` of the row with the highest present ``value``; see `at_lowest`."""
     return at_lowest(wanted, -as_column(value), order)

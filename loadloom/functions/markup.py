@@ -81,7 +81,8 @@ def decode_entities(text: Column) -> Column:
         )
 
     pieces = F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT_PATTERN), 0)
-    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decoded), "")).otherwise(text)
+    rejoined = F.array_join(F.transform(pieces, decoded), "")
+    return F.when(text.contains("&"), rejoined).otherwise(text)
 
 
 def visible_text(html: ColumnOrName) -> Column:

@@ -31,8 +31,15 @@ def sun_position(epoch_seconds: Column) -> tuple[Column, Column]:
     return declination, sundial_lead * SECONDS_PER_DEGREE
 
 
-def half_day_seconds(sin_latitude: Column, sin_declination: Column) -> Column:
+def horizon_terms(latitude: Column) -> tuple[Column, Column]:
+    """What `half_day_seconds` needs to know of a latitude in degrees."""
+    north = F.radians(latitude)
+    return math.sin(math.radians(HORIZON_DEGREES)) / F.cos(north), F.tan(north)
+
+
+def half_day_seconds(
+    dip: Column, tan_latitude: Column, sec_declination: Column, tan_declination: Column
+) -> Column:
     """The time from sunrise to solar noon; NaN during polar day and polar night."""
-    cosines = F.sqrt((1 - sin_latitude * sin_latitude) * (1 - sin_declination * sin_declination))
-    depth = math.sin(math.radians(HORIZON_DEGREES)) - sin_latitude * sin_declination
-    return F.degrees(F.acos(F.try_divide(depth, cosines))) * SECONDS_PER_DEGREE
+    hour_angle = F.acos(dip * sec_declination - tan_latitude * tan_declination)
+    return hour_angle * (DAY_SECONDS / math.tau)

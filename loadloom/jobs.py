@@ -29,6 +29,7 @@ JOBS = {
         features.features_hourly_v2,
         features.merge_report,
         from_files.features_from_files,
+        from_files.raw_tables_from_files,
         hourly.energy_hourly,
         hourly.weather_city_hourly,
         hourly.weather_mean_hourly,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadloom.functions.numbers import is_finite
+from loadloom.functions.numbers import finite_or_null
 from loadloom.functions.times import HOUR_MICROS
 from loadloom.operators import lag_moments
 
@@ -32,11 +32,7 @@ def autocorrelation(
         [*(rows.schema[key] for key in keys), *StructType.fromDDL(lag_moments.MOMENTS_SCHEMA)]
     )
     reduce_blocks = partial(lag_moments.moments_of_blocks, keys=list(keys), max_lag=max_lag)
-    pooled = _pool(blocks.mapInArrow(reduce_blocks, schema), [*keys, "lag_hours"])
-
-    lags = F.explode(F.sequence(F.lit(1), F.lit(max_lag))).alias("lag_hours")
-    every_lag = rows.select(*keys).distinct().select(*keys, lags)
-    return every_lag.join(pooled, [*keys, "lag_hours"], "left").fillna(0, ["n"])
+    return _pool(blocks.mapInArrow(reduce_blocks, schema), [*keys, "lag_hours"])
 
 
 def _blocks(
@@ -51,10 +47,10 @@ def _blocks(
     offset = F.pmod(micros, F.lit(HOUR_MICROS))
     hour = ((micros - offset) / HOUR_MICROS).cast("long")
     readers = F.sequence(F.floor(hour / block_hours), F.floor((hour + max_lag) / block_hours))
-    point = F.struct((hour - F.col("block") * block_hours).alias("slot"), F.col(column).alias("y"))
+    slot = hour - F.col("block") * block_hours
+    point = F.struct(slot.alias("slot"), finite_or_null(column).alias("y"))
     return (
-        rows.where(is_finite(column))
-        .withColumn("block", F.explode(readers))
+        rows.withColumn("block", F.explode(readers))
         .groupBy(*keys, offset, "block")
         .agg(F.collect_list(point).alias("points"))
         .select(*keys, F.col("points.slot").alias("slots"), F.col("points.y").alias("values"))
@@ -67,7 +63,7 @@ def _pool(moments: DataFrame, group: Sequence[str]) -> DataFrame:
     shifted = moments.withColumns(
         {
             f"shift_{side}": F.col(f"mean_{side}")
-            - F.sum(n * F.col(f"mean_{side}")).over(whole) / F.sum(n).over(whole)
+            - F.try_divide(F.sum(n * F.col(f"mean_{side}")).over(whole), F.sum(n).over(whole))
             for side in "xy"
         }
     )

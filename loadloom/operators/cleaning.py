@@ -1,12 +1,12 @@
 """From delivered rows to series with valid, unique times."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
-from loadloom.functions import all_of, any_of
+from loadloom.functions import ColumnOrName, all_of, any_of
 from loadloom.functions.numbers import is_finite, without_nan
 from loadloom.functions.times import parse_instant
 from loadloom.operators.columns import evaluate_once
@@ -15,8 +15,8 @@ from loadloom.period import Period
 SHOWN_ROWS = 5
 
 
-class IncompleteRowsError(ValueError):
-    """Rows lack values that must be present."""
+class BadRowsError(ValueError):
+    """There are rows that a strict job does not go past."""
 
 
 def with_timestamp(rows: DataFrame, text: str, strict: bool = False) -> DataFrame:
@@ -33,14 +33,28 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     This is an aggregate, so a key that is repeated without end shrinks to one row per task before
     the shuffle.
     """
-    values = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    return _keep_one(rows, keys, order, F.min_by)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, the whole row with the highest ``order``; see `keep_first`."""
-    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    return _keep_one(rows, keys, order, F.max_by)
+
+
+def _keep_one(
+    rows: DataFrame, keys: Sequence[str], order: str, pick: Callable[[ColumnOrName, str], Column]
+) -> DataFrame:
+    """Picking column by column allows hash aggregation and pruning, but repeats ``order`` for each.
+
+    That pays for a number. Any other order needs a sort anyway, and the row is picked as a whole.
+    """
+    names = [name for name in rows.columns if name not in keys]
+    if isinstance(rows.schema[order].dataType, IntegralType):
+        winners = rows.groupBy(*keys).agg(*(pick(name, order).alias(name) for name in names))
+    else:
+        packed = rows.groupBy(*keys).agg(pick(F.struct(*names), order).alias("_row"))
+        winners = packed.select(*keys, "_row.*")
+    return winners.select(*rows.columns)
 
 
 def clean_series(
@@ -82,10 +96,16 @@ def finite_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(all_of(is_finite(name) for name in columns))
 
 
-def require_complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return ``rows``, or fail and show a few of them if any lacks a value in ``columns``."""
-    examples = rows.where(any_of(is_missing(rows, name) for name in columns)).take(SHOWN_ROWS)
+def require_none(offenders: DataFrame, problem: str) -> None:
+    """Fail if there are any ``offenders``, and show a few of them."""
+    examples = offenders.take(SHOWN_ROWS)
     if examples:
         shown = "\n".join(str(row.asDict()) for row in examples)
-        raise IncompleteRowsError(f"rows lack values in {list(columns)}, such as:\n{shown}")
+        raise BadRowsError(f"{problem}, such as:\n{shown}")
+
+
+def require_complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return ``rows``, or fail if any of them lacks a value in ``columns``."""
+    incomplete = rows.where(any_of(is_missing(rows, name) for name in columns))
+    require_none(incomplete, f"rows lack values in {list(columns)}")
     return rows

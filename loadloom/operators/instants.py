@@ -13,6 +13,7 @@ from loadloom.functions.times import HOUR_MICROS, add_hours
 
 MASK_HOURS = 64
 MASK_SCHEMA = "mask_start timestamp, mask bigint"
+RUN_SCHEMA = "first_time timestamp, last_time timestamp, n_instants bigint"
 
 
 def instant_masks(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

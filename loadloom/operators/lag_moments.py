@@ -14,10 +14,10 @@ MOMENTS_SCHEMA = (
 
 
 def block_moments(slots: np.ndarray, values: np.ndarray, max_lag: int) -> dict[str, np.ndarray]:
-    """Per lag that has pairs: their count and each side's mean, centred squares and extremes.
+    """Per lag: the count of pairs and each side's mean, centred squares and extremes.
 
     ``slots`` count hours from the start of the block. Negative ones are lent by the block before
-    and serve only as the earlier side ``x`` of a pair.
+    and serve only as the earlier side ``x`` of a pair. Missing values are NaN.
     """
     first = max(slots.min(), 0)
     series = np.full(max(slots.max(), 0) - first + max_lag + 1, np.nan)
@@ -35,13 +35,12 @@ def block_moments(slots: np.ndarray, values: np.ndarray, max_lag: int) -> dict[s
         moments[f"squares_{side}"] = np.einsum("ij,ij->j", centred[side], centred[side])
         moments[f"min_{side}"] = grid.min(axis=0, where=paired, initial=np.inf)
         moments[f"max_{side}"] = grid.max(axis=0, where=paired, initial=-np.inf)
-    columns = {
+    return {
         "lag_hours": np.arange(1, max_lag + 1, dtype=np.int32),
         "n": n,
         "products": np.einsum("ij,ij->j", centred["x"], centred["y"]),
         **moments,
     }
-    return {name: column[n > 0] for name, column in columns.items()}
 
 
 def moments_of_blocks(
@@ -50,6 +49,6 @@ def moments_of_blocks(
     """Apply `block_moments` to rows of keys, ``slots`` and ``values``."""
     for batch in batches:
         for i, (slots, values) in enumerate(zip(batch["slots"], batch["values"], strict=True)):
-            moments = block_moments(slots.values.to_numpy(), values.values.to_numpy(), max_lag)
-            same_row = np.full(len(moments["n"]), i)
+            moments = block_moments(np.asarray(slots.values), np.asarray(values.values), max_lag)
+            same_row = np.full(max_lag, i)
             yield pa.record_batch({key: batch[key].take(same_row) for key in keys} | moments)

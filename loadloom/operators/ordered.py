@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import ColumnOrName
 from loadloom.functions.times import HOUR_MICROS, add_hours, time_block
+from loadloom.workspace import materialize
 
 # Long against a week of lags, so that few rows lie at an edge, and short against a series.
 BLOCK = timedelta(weeks=13)
 
-_ID_BLOCK_BITS = 16
 
+def in_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``slice``, which cuts the rows along ``order`` into blocks of even size.
 
-def id_block(column: str) -> Column:
-    """The block of a unique id. Each holds at most 65,536 rows."""
-    return F.shiftright(column, _ID_BLOCK_BITS)
+    This is the block for orders that no calendar bounds, such as ids or values. The cuts come from
+    a sample, so the result is stored: every later step must see the same ones.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
 def with_row_lags(
@@ -100,7 +103,8 @@ def with_position(
     ``F.min``, ``F.max`` or ``F.sum`` with the expression to apply it to.
     """
     totals = totals or {}
-    blocked = rows.withColumn("_block", block)
+    # The join would add this filter to one side only, and then the two could not share a shuffle.
+    blocked = rows.withColumn("_block", block).where("_block IS NOT NULL")
     of_key = Window.partitionBy(*keys)
     offsets = (
         blocked.groupBy(*keys, "_block")
@@ -127,7 +131,7 @@ def with_position(
 def with_running_max(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, column: str, name: str
 ) -> DataFrame:
-    """Add ``name``: the key's highest ``column`` up to each row, in blocks as in `with_position`."""
+    """Add ``name``: the key's highest ``column`` up to each row; see `with_position`."""
     blocked = rows.withColumn("_block", block)
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -170,7 +174,7 @@ def merge_spans(
     return _unite(_unite(blocked, [*keys, "_block"], continues).drop("_block"), keys, continues)
 
 
-def _unite(spans: DataFrame, keys: Sequence[str], continues: Callable[[Column], Column]):
+def _unite(spans: DataFrame, keys: Sequence[str], continues: Callable) -> DataFrame:
     sums = [name for name in spans.columns if name not in (*keys, "first_time", "last_time")]
     in_order = Window.partitionBy(*keys).orderBy("first_time", "last_time")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -10,7 +10,8 @@ from loadloom.functions import ColumnOrName, as_column
 from loadloom.functions.aggregates import pearson
 from loadloom.functions.numbers import Limits, without_nan
 from loadloom.operators.cleaning import is_missing
-from loadloom.workspace import materialize, small_table
+from loadloom.operators.ordered import in_slices
+from loadloom.workspace import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("count", "mean", "std", "min", *QUARTILES, "max")
@@ -95,11 +96,7 @@ def describe(
     counted, cut into sorted slices of even size whatever the groups are, and ranked per slice.
     """
     group = [*keys, "measure"]
-    frequencies = materialize(
-        _value_frequencies(rows, keys, columns)
-        .repartitionByRange(*group, "value")
-        .withColumn("slice", F.spark_partition_id())
-    ).withColumns(
+    frequencies = in_slices(_value_frequencies(rows, keys, columns), *group, "value").withColumns(
         {
             "slice": F.struct(*group, "slice"),
             "n": F.when(F.col("value").isNull(), 0).otherwise(F.col("n_rows")),
@@ -127,7 +124,7 @@ def describe(
 
 
 def _value_frequencies(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """``n_rows`` per key, measure and value or null. Without keys, even no rows give each measure."""
+    """``n_rows`` per key, measure and value or null. Without keys, no measure is ever absent."""
     counted = (
         rows.select(*keys, *(without_nan(name).alias(name) for name in columns))
         .unpivot(list(keys), list(columns), "measure", "value")

@@ -21,10 +21,14 @@ def date_spine(spark: SparkSession, period: Period) -> DataFrame:
     return spark.range(period.n_days).select(day.alias("date"))
 
 
+def dates_of(period: Period) -> Column:
+    """One row per date of the period."""
+    return steps(F.lit(period.first_day), F.lit(period.last_day), "1 DAY")
+
+
 def for_each_date(rows: DataFrame, period: Period) -> DataFrame:
     """Repeat every row for each ``date`` of the period."""
-    dates = steps(F.lit(period.first_day), F.lit(period.last_day), "1 DAY")
-    return spread(rows, *rows.columns).withColumn("date", dates)
+    return spread(rows, *rows.columns).withColumn("date", dates_of(period))
 
 
 def for_each_hour(days: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -62,7 +62,8 @@ def source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("weather_rows"), F.lit(1).alias("stations")),
     ]
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*counts, "stations")]
-    return union_by_name(parts).groupBy("area").agg(*totals).withColumn("ready", F.least(*counts) > 0)
+    areas = union_by_name(parts).groupBy("area").agg(*totals)
+    return areas.withColumn("ready", F.least(*counts) > 0)
 
 
 def unparsed_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,7 +111,7 @@ def _violations(rows: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
 
 
 def timestamp_alignment(spark: SparkSession, source_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Normalise each energy row's UTC time, and check that its local time names the same instant."""
+    """Normalise each energy row's UTC time, and check that its local time is the same instant."""
     utc, local = (parse_instant(name) for name in TIME_TEXTS)
     rows = evaluate_once(read_table(spark, source_dir, "energy_raw"), utc=utc, local=local)
     status = (

@@ -44,7 +44,8 @@ def _records(responses: str) -> str:
 
 
 _USABLE = f"SELECT * FROM ({_RESPONSES}) WHERE usable"
-_NEWEST = f"{_USABLE} QUALIFY response_id = max(response_id) OVER (PARTITION BY area, city, chunk_start)"
+_NEWEST = f"""
+{_USABLE} QUALIFY response_id = max(response_id) OVER (PARTITION BY area, city, chunk_start)"""
 
 WEATHER_COLLECT_MONTHLY = f"""
 SELECT area, city, year(chunk_start)::INT AS year, month(chunk_start)::INT AS month, timestamp,

@@ -1,5 +1,7 @@
 """Jobs that build the hourly feature tables."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,11 @@ from loadloom.series.daylight import (
 from loadloom.series.energy import AREA_HOUR, ENERGY_MEASURES, clean_energy
 from loadloom.series.features import assemble_detailed_features, assemble_features
 from loadloom.series.weather import (
-    PROVINCES,
     WEATHER_MEASURES,
     clean_stations,
     mean_weather,
-    province_temperatures,
+    temperature_entries,
+    wide_temperatures,
 )
 from loadloom.sources.csv_files import read_csv
 from loadloom.sources.filesystem import Location
@@ -33,22 +35,27 @@ from loadloom.workspace import job_folder, run_together
 
 RAW_SOURCES = ("energy_raw", "weather_raw", "sun_daily", "holidays_raw")
 
-# For each feature table, the jobs whose CSV it can be merged from and the columns they supply.
+# The jobs whose CSV the feature table can be merged from, and the columns that they supply.
 PROCESSED_SERIES = {
     "energy_hourly": ENERGY_MEASURES,
     "weather_mean_hourly": WEATHER_MEASURES,
     "daylight_hourly": DAY_LENGTH_COLUMNS,
     "calendar_hourly": CALENDAR_COLUMNS,
 }
-PROCESSED_DETAILED_SERIES = {
-    "energy_hourly": ENERGY_MEASURES,
-    "weather_wide_hourly": tuple(f"temp_c_{part}" for part in (*PROVINCES, "mean", "std")),
-    "daylight_local_hourly": SUN_COLUMNS,
-    "calendar_hourly": CALENDAR_COLUMNS,
-}
 _WHOLE_NUMBERS = ("daylight_seconds", "is_daylight", *CALENDAR_COLUMNS)
 
 
+def processed_detailed_series(cities: Sequence[str] = ()) -> dict[str, Sequence[str]]:
+    """The same as `PROCESSED_SERIES` for the detailed feature table."""
+    parts = (*temperature_entries(cities), "mean", "std")
+    return {
+        "energy_hourly": ENERGY_MEASURES,
+        "weather_wide_hourly": [f"temp_c_{part}" for part in parts],
+        "daylight_local_hourly": SUN_COLUMNS,
+        "calendar_hourly": CALENDAR_COLUMNS,
+    }
+
+
 def build_features(spark: SparkSession, source_dir: str, period: Period) -> DataFrame:
     """The feature table as one lazy plan over the four raw sources."""
     energy, weather, sun, holidays = read_tables(spark, source_dir, *RAW_SOURCES)
@@ -61,13 +68,13 @@ def build_features(spark: SparkSession, source_dir: str, period: Period) -> Data
 
 
 def build_detailed_features(
-    spark: SparkSession, source_dir: str, period: Period, zone: str
+    spark: SparkSession, source_dir: str, period: Period, zone: str, cities: Sequence[str] = ()
 ) -> DataFrame:
     """The detailed feature table as one lazy plan over the four raw sources."""
     energy, weather, sun, holidays = read_tables(spark, source_dir, *RAW_SOURCES)
     return assemble_detailed_features(
         clean_energy(energy, period),
-        province_temperatures(weather, period),
+        wide_temperatures(weather, period, cities),
         filled_sun_days(sun, period, zone),
         holiday_dates(holidays),
         zone,
@@ -99,29 +106,31 @@ def features_hourly_v2(
     output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
     zone: str = LOCAL_ZONE,
+    cities: Sequence[str] = (),
     processed: bool = False,
 ) -> DataFrame:
     """Publish the detailed feature table, with temperatures by province and local sun features.
 
-    With ``processed``, ``source_dir`` is the output folder of the four jobs in
-    `PROCESSED_DETAILED_SERIES` and their CSV is merged instead of the raw sources.
+    With ``cities``, each of them gets a temperature column instead. With ``processed``,
+    ``source_dir`` is the output folder of the four jobs in `processed_detailed_series` and their
+    CSV is merged instead of the raw sources.
     """
     if processed:
-        rows = merge_processed(spark, source_dir, PROCESSED_DETAILED_SERIES, period)
+        rows = merge_processed(spark, source_dir, processed_detailed_series(cities), period)
     else:
-        rows = build_detailed_features(spark, source_dir, period, zone)
+        rows = build_detailed_features(spark, source_dir, period, zone, cities)
     return publish_features(rows, job_folder(spark, output_dir, "features_hourly_v2"))
 
 
 def merge_processed(
-    spark: SparkSession, folder: str, series: dict[str, tuple[str, ...]], period: Period
+    spark: SparkSession, folder: str, series: Mapping[str, Sequence[str]], period: Period
 ) -> DataFrame:
     """Join processed CSV series onto the first of them, dropping bad and repeated times."""
     absent = [job for job in series if not Location(spark, f"{folder}/{job}/csv").exists()]
     if absent:
         raise FileNotFoundError(f"{folder} lacks the CSV output of {absent}")
 
-    def read(job: str, columns: tuple[str, ...]) -> DataFrame:
+    def read(job: str, columns: Sequence[str]) -> DataFrame:
         types = (f"{name} {'int' if name in _WHOLE_NUMBERS else 'double'}" for name in columns)
         schema = ", ".join(["row_id bigint", "area string", "timestamp string", *types])
         rows = read_csv(spark, f"{folder}/{job}/csv", schema)

@@ -23,6 +23,7 @@ gaps AS (
 extent AS (
     SELECT area, count(*) AS n_rows, min(timestamp) AS first_time, max(timestamp) AS last_time
     FROM features GROUP BY area)
-SELECT area, row_number() OVER (PARTITION BY area ORDER BY n_missing DESC, column_name)::INT AS rank,
+SELECT area,
+       row_number() OVER (PARTITION BY area ORDER BY n_missing DESC, column_name)::INT AS rank,
        column_name, n_missing, n_rows, first_time, last_time
 FROM gaps JOIN extent USING (area) QUALIFY rank <= 15"""

@@ -1,24 +1,33 @@
-"""The restartable run from delivered files to the published feature table."""
+"""Restartable runs that start from the four collections of delivered files."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadloom.period import DEFAULT_PERIOD, LOCAL_ZONE, Period
+from loadloom.plans.audits import source_coverage
 from loadloom.plans.features import publish_features
 from loadloom.plans.ingest import energy_export_ingest, holidays_clean, weather_tree_ingest
 from loadloom.series.calendar import AREA_DAY
 from loadloom.series.daylight import with_day_length
+from loadloom.series.energy import ENERGY_NAMES, FURTHER_ENERGY_NAMES
 from loadloom.series.features import assemble_features
 from loadloom.series.sun_times import mean_sun_times, sun_times
-from loadloom.series.weather import mean_weather
+from loadloom.series.weather import RAW_MEASURES, mean_weather
+from loadloom.sources.csv_files import with_row_id
+from loadloom.sources.energy_exports import EnergyExports
+from loadloom.sources.holiday_pages import extract_holidays
 from loadloom.sources.places import check_places, rejected_places, usable_places
 from loadloom.sources.sinks import publish, write_parquet
 from loadloom.sources.stages import Stages
-from loadloom.sources.tables import read_table, require_sources
+from loadloom.sources.tables import in_schema, read_csv_files, read_table, require_sources
+from loadloom.sources.weather_tree import read_lines, rejected_files
 from loadloom.workspace import job_folder, materialize, run_together
 
 FILE_SOURCES = ("energy_files", "weather_files", "holiday_pages", "place_files")
+EXPORTED_MEASURES = {name: name for name in (*ENERGY_NAMES, *FURTHER_ENERGY_NAMES)}
 
 
 def features_from_files(
@@ -27,23 +36,26 @@ def features_from_files(
     output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
     zone: str = LOCAL_ZONE,
+    measures: Mapping[str, str] = ENERGY_NAMES,
 ) -> DataFrame:
     """Publish the feature table from energy exports, weather files, holiday pages and place files.
 
     Each source is processed into its own folder, next to what it rejected. A folder appears only
     when it is complete, and a second run into the same ``output_dir`` builds only the absent ones.
+    ``measures`` maps the ends of the exports' column names to clean names.
     """
     require_sources(spark, source_dir, FILE_SOURCES)
     folder = job_folder(spark, output_dir, "features_from_files")
-    stages = Stages(spark, folder, source_dir=source_dir, period=period, zone=zone)
+    stages = Stages(spark, folder, source=source_dir, period=period, zone=zone, measures=measures)
     jobs = {
-        "energy_export_ingest": partial(energy_export_ingest, spark, source_dir, period=period),
-        "weather_tree_ingest": partial(weather_tree_ingest, spark, source_dir, period=period),
-        "holidays_clean": partial(holidays_clean, spark, source_dir),
-        "area_sun_times": partial(_sun_times, spark, source_dir, period=period, zone=zone),
+        "energy_export_ingest": partial(energy_export_ingest, period=period, measures=measures),
+        "weather_tree_ingest": partial(weather_tree_ingest, period=period),
+        "holidays_clean": holidays_clean,
+        "area_sun_times": partial(_publish_sun_times, period=period, zone=zone),
     }
+    builds = {name: partial(job, spark, source_dir) for name, job in jobs.items()}
     energy, stations, holidays, sun_days = run_together(
-        spark, *(partial(stages.table, name, job) for name, job in jobs.items())
+        spark, *(partial(stages.table, name, build) for name, build in builds.items())
     )
     features = assemble_features(
         energy,
@@ -54,11 +66,65 @@ def features_from_files(
     return stages.table("features", lambda draft: publish_features(features, f"{draft}/features"))
 
 
-def _sun_times(
+def _publish_sun_times(
     spark: SparkSession, source_dir: str, output_dir: str, period: Period, zone: str
 ) -> None:
-    folder = f"{output_dir}/area_sun_times"
+    days, rejected = _sun_days(spark, source_dir, period, zone)
+    write_parquet(rejected, f"{output_dir}/area_sun_times/rejected_places")
+    publish(days, f"{output_dir}/area_sun_times", order_by=AREA_DAY)
+
+
+def _sun_days(
+    spark: SparkSession, source_dir: str, period: Period, zone: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each area's daily sun times, and the places that could not be used."""
     checked = materialize(check_places(read_table(spark, source_dir, "place_files")))
-    write_parquet(rejected_places(checked), f"{folder}/rejected_places")
-    days = mean_sun_times(sun_times(usable_places(checked), period, zone))
-    publish(days, folder, order_by=AREA_DAY)
+    return mean_sun_times(sun_times(usable_places(checked), period, zone)), rejected_places(checked)
+
+
+def raw_tables_from_files(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    zone: str = LOCAL_ZONE,
+    measures: Mapping[str, str] = EXPORTED_MEASURES,
+) -> DataFrame:
+    """Turn delivered files into the four raw tables, and count each area's rows in them.
+
+    Nothing is cleaned: bad times, repeats and sparse measures stay, so that the job's folder can be
+    the ``source_dir`` of the quality reports as well as of the feature tables and models. Files
+    that cannot be read are listed under ``rejected``. ``period`` bounds only the sun times, and
+    ``measures`` maps the ends of the exports' column names to the columns of ``energy_raw``.
+    """
+    require_sources(spark, source_dir, FILE_SOURCES)
+    folder = job_folder(spark, output_dir, "raw_tables_from_files")
+    stages = Stages(spark, folder, source=source_dir, period=period, zone=zone, measures=measures)
+
+    def energy_raw() -> tuple[DataFrame, DataFrame]:
+        files = read_csv_files(spark, source_dir, "energy_files")
+        exports = EnergyExports(files, measures, optional=FURTHER_ENERGY_NAMES)
+        return with_row_id(exports.rows(), "area"), exports.rejected_files()
+
+    def weather_raw() -> tuple[DataFrame, DataFrame]:
+        files = read_csv_files(spark, source_dir, "weather_files")
+        return with_row_id(read_lines(files, RAW_MEASURES)), rejected_files(files)
+
+    def holidays_raw() -> tuple[DataFrame, DataFrame]:
+        return extract_holidays(read_table(spark, source_dir, "holiday_pages"))
+
+    def sun_daily() -> tuple[DataFrame, DataFrame]:
+        days, rejected = _sun_days(spark, source_dir, period.local_days(zone), zone)
+        return days.withColumn("row_id", F.monotonically_increasing_id()), rejected
+
+    def stage(name: str) -> None:
+        def build(draft: str) -> None:
+            rows, rejected = readers[name]()
+            write_parquet(rejected, f"{folder}/rejected/{name}")
+            write_parquet(in_schema(rows, name), f"{draft}/{name}.parquet")
+
+        stages.folder(f"{name}.parquet", build)
+
+    readers = {read.__name__: read for read in (energy_raw, weather_raw, holidays_raw, sun_daily)}
+    run_together(spark, *(partial(stage, name) for name in readers))
+    return source_coverage(spark, folder)

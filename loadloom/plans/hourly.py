@@ -1,5 +1,7 @@
 """Jobs that turn raw energy and weather rows into hourly series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +14,10 @@ from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.series.energy import AREA_HOUR, ENERGY_MEASURES, LOAD_LAGS, clean_energy
 from loadloom.series.weather import (
     STATION,
-    STATION_HOUR,
     WEATHER_MEASURES,
     clean_stations,
     mean_weather,
-    province_temperatures,
+    wide_temperatures,
 )
 from loadloom.sources.sinks import publish, write_parquet
 from loadloom.sources.tables import read_table
@@ -68,9 +69,13 @@ def weather_wide_hourly(
     source_dir: str,
     output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
+    cities: Sequence[str] = (),
 ) -> DataFrame:
-    """Publish each area's hourly temperature per province, with their mean and spread."""
-    wide = province_temperatures(read_table(spark, source_dir, "weather_raw"), period)
+    """Publish each area's hourly temperature per province, with their mean and spread.
+
+    With ``cities``, each of them gets a column instead.
+    """
+    wide = wide_temperatures(read_table(spark, source_dir, "weather_raw"), period, cities)
     return publish(wide, job_folder(spark, output_dir, "weather_wide_hourly"), order_by=AREA_HOUR)
 
 

@@ -1,10 +1,11 @@
-"""Jobs that read delivered files and stored pages. A bad file is set aside and never stops a job."""
+"""Jobs that read delivered files and stored pages. Bad files are set aside, with the reason."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.operators.cleaning import require_none
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.plans.hourly import publish_stations
 from loadloom.series.calendar import AREA_DAY, clean_holidays, undated_holidays
@@ -15,7 +16,12 @@ from loadloom.sources.holiday_pages import extract_holidays
 from loadloom.sources.places import check_places, rejected_places, usable_places, write_places
 from loadloom.sources.sinks import publish, write_parquet
 from loadloom.sources.tables import read_csv_files, read_table
-from loadloom.sources.weather_tree import audit_files, read_stations
+from loadloom.sources.weather_tree import (
+    audit_files,
+    read_stations,
+    rejected_files,
+    require_stations,
+)
 from loadloom.workspace import job_folder, materialize, run_together
 
 
@@ -63,15 +69,21 @@ def weather_tree_ingest(
     source_dir: str,
     output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
+    expected_stations: Sequence[str] = (),
 ) -> DataFrame:
-    """Publish clean station series from the weather tree, and list its ``rejected_files``."""
+    """Publish clean station series from the weather tree, and list its ``rejected_files``.
+
+    The job stops before it writes if one of the ``expected_stations``, each written as its folder
+    ``<area>/<city>``, has no usable file.
+    """
     folder = job_folder(spark, output_dir, "weather_tree_ingest")
     files = read_csv_files(spark, source_dir, "weather_files")
-    rejected = audit_files(files).where("status != 'ok'").drop("n_rows")
+    if expected_stations:
+        require_stations(files, expected_stations)
     stations, _ = run_together(
         spark,
         lambda: publish_stations(read_stations(files, period).drop("origin"), folder),
-        lambda: write_parquet(rejected, f"{folder}/rejected_files"),
+        lambda: write_parquet(rejected_files(files), f"{folder}/rejected_files"),
     )
     return stations
 
@@ -90,11 +102,19 @@ def holiday_page_rows(
     return written
 
 
-def holidays_clean(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the holidays of the stored pages with real dates; others go to ``undated_rows``."""
+def holidays_clean(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Publish the holidays of the stored pages with real dates; others go to ``undated_rows``.
+
+    A ``strict`` job stops instead at such a row, or at a page without a holiday table.
+    """
     folder = job_folder(spark, output_dir, "holidays_clean")
     listed, rejected = extract_holidays(read_table(spark, source_dir, "holiday_pages"))
     listed = materialize(listed)
+    if strict:
+        require_none(rejected, "pages hold no holiday table")
+        require_none(undated_holidays(listed), "holidays have no real date")
     written, *_ = run_together(
         spark,
         lambda: publish(clean_holidays(listed), folder, order_by=AREA_DAY),

@@ -18,7 +18,8 @@ _DATA_LINES = "unnest(lines[2:]) AS cells, generate_subscripts(lines[2:], 1) AS
 
 ENERGY_EXPORT_INGEST = f"""
 WITH supplies AS (
-    SELECT *, unnest([name[:-13] FOR name IN names IF name LIKE '_%!_load!_actual' ESCAPE '!']) AS area
+    SELECT *,
+           unnest([name[:-13] FOR name IN names IF name LIKE '_%!_load!_actual' ESCAPE '!']) AS area
     FROM ({_FILES} FROM energy_files) WHERE NOT overlong),
 cells AS (
     SELECT path, names, area, {_DATA_LINES} FROM supplies

@@ -9,7 +9,7 @@ from loadloom.functions.numbers import without_nan
 from loadloom.functions.times import parse_instant, parse_minutes
 from loadloom.operators.columns import union_by_name
 from loadloom.operators.instants import instant_masks
-from loadloom.operators.ordered import id_block, top_rows, with_position
+from loadloom.operators.ordered import in_slices, top_rows, with_position
 from loadloom.operators.profiling import (
     QUARTILES,
     STATISTICS,
@@ -60,8 +60,10 @@ def energy_report(spark: SparkSession, source_dir: str, output_dir: str | None =
     return _write_report(parts, job_folder(spark, output_dir, "energy_report"))
 
 
-def weather_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Profile each area's raw weather: gaps, repeats, implausible values, statistics, correlations."""
+def weather_report(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Profile each area's raw weather: gaps, repeats, faulty values, statistics, correlations."""
     raw = read_table(spark, source_dir, "weather_raw")
     checks = (
         missing_checks(raw, ["time", *RAW_MEASURES])
@@ -92,8 +94,10 @@ def _station_totals(raw: DataFrame) -> DataFrame:
     )
 
 
-def holiday_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Profile each area's holiday list: bad dates, wrong weekdays, and counts by year, day and name."""
+def holiday_report(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Profile each area's holiday list: bad dates, wrong weekdays, counts by year, day and name."""
     raw = read_table(spark, source_dir, "holidays_raw")
     listed = with_listed_date(raw).withColumn("true_weekday", weekday_name("date"))
     weekday_agrees = (F.col("weekday") == F.col("true_weekday")).eqNullSafe(True)
@@ -124,11 +128,11 @@ def _write_report(parts: list[DataFrame], folder: str) -> DataFrame:
 
 
 def day_length_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile each city's hand-typed monthly day lengths: format, statistics, extremes and trend."""
+    """Profile each city's hand-typed monthly day lengths: format, statistics, extremes, trend."""
     raw = with_station(read_table(spark, source_dir, "day_length_monthly"))
-    rows = raw.withColumn("minutes", parse_minutes("day_length"))
+    rows = in_slices(raw.withColumn("minutes", parse_minutes("day_length")), *STATION, "row_id")
     summary = (
-        with_position(rows, STATION, "row_id", id_block("row_id"))
+        with_position(rows, STATION, "row_id", F.col("slice"))
         .groupBy(*STATION)
         .agg(
             F.count("*").alias("n_rows"),

@@ -105,7 +105,8 @@ UNION ALL SELECT area, computed, 'by_weekday', count(*) FROM raw
           WHERE computed IS NOT NULL GROUP BY area, computed
 UNION ALL SELECT area, holiday_name, 'top_name', count(*) FROM raw
           WHERE holiday_name IS NOT NULL GROUP BY area, holiday_name
-          QUALIFY row_number() OVER (PARTITION BY area ORDER BY count(*) DESC, holiday_name) <= 10"""
+          QUALIFY row_number() OVER (PARTITION BY area ORDER BY count(*) DESC, holiday_name)
+                  <= 10"""
 
 _OF_MINUTES = ", ".join(f"{sql} AS {name}_@" for name, sql in _DISTRIBUTION.items())
 

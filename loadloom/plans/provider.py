@@ -1,4 +1,7 @@
-"""Jobs that judge the load forecast which the data provider delivers with the actual load."""
+"""Jobs that judge the load forecast which the data provider delivers with the actual load.
+
+Those that take ``predictions``, the folder of that name from a model job, judge the model instead.
+"""
 
 from datetime import datetime
 
@@ -9,17 +12,25 @@ from loadloom.forecasting.rows import TEST_START, with_load_lags
 from loadloom.functions.aggregates import error_metrics
 from loadloom.functions.times import time_block
 from loadloom.operators.cleaning import drop_missing
+from loadloom.operators.columns import conform_columns
 from loadloom.operators.ordered import BLOCK, top_rows, with_position
 from loadloom.operators.profiling import describe
 from loadloom.operators.reshape import join_summary, merge_on_time
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.series.calendar import holiday_dates, with_calendar
-from loadloom.series.energy import AREA_HOUR, ENERGY_MEASURES, energy_with_forecast, forecast_pairs
+from loadloom.series.energy import (
+    AREA_HOUR,
+    ENERGY_MEASURES,
+    energy_with_forecast,
+    finite_pairs,
+    forecast_pairs,
+)
 from loadloom.series.features import only_on_full_hours
 from loadloom.series.weather import clean_stations, mean_weather, timed_deliveries
+from loadloom.sources.feature_files import read_feature_files
 from loadloom.sources.sinks import write_parquet
 from loadloom.sources.tables import read_table, read_tables
-from loadloom.workspace import job_folder
+from loadloom.workspace import job_folder, materialize
 
 
 def provider_baseline(
@@ -28,7 +39,7 @@ def provider_baseline(
     period: Period = DEFAULT_PERIOD,
     test_start: datetime = TEST_START,
 ) -> DataFrame:
-    """Score the provider's forecast per area on the test hours that survive the training cleaning."""
+    """Score the provider's forecast per area on the test hours that the training table keeps."""
     energy, weather = read_tables(spark, source_dir, "energy_raw", "weather_raw")
     is_tested = F.col("timestamp") >= test_start
     with_pressure = (
@@ -48,11 +59,25 @@ def provider_baseline(
     )
 
 
+def _pairs(
+    spark: SparkSession, source_dir: str, period: Period, predictions: str | None
+) -> DataFrame:
+    """The provider's pairs of load and forecast, or those that a model job has written."""
+    if predictions is None:
+        return forecast_pairs(read_table(spark, source_dir, "energy_raw"), period)
+    names = {"area": "area", "timestamp": "timestamp", "load_mw": "y", "prediction": "yhat"}
+    hours = conform_columns(read_feature_files(spark, predictions), names)
+    return finite_pairs(hours.where(period.has_hour()))
+
+
 def forecast_residuals(
-    spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession,
+    source_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    predictions: str | None = None,
 ) -> DataFrame:
-    """Give the provider's residual series and the data of its actual-versus-forecast plot."""
-    return plot_data(forecast_pairs(read_table(spark, source_dir, "energy_raw"), period))
+    """Give a forecast's residual series and the data of its actual-versus-forecast plot."""
+    return plot_data(_pairs(spark, source_dir, period, predictions))
 
 
 def plot_data(pairs: DataFrame) -> DataFrame:
@@ -63,10 +88,13 @@ def plot_data(pairs: DataFrame) -> DataFrame:
 
 
 def forecast_error_breakdown(
-    spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession,
+    source_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    predictions: str | None = None,
 ) -> DataFrame:
-    """Break each area's forecast error down by year, month, weekday and hour, and give its total."""
-    pairs = forecast_pairs(read_table(spark, source_dir, "energy_raw"), period)
+    """Give each area's forecast error by year, month, weekday and hour, and in total."""
+    pairs = _pairs(spark, source_dir, period, predictions)
     buckets = {
         "year": F.year("timestamp"),
         "month": F.month("timestamp"),
@@ -88,13 +116,14 @@ def forecast_intervals(
     period: Period = DEFAULT_PERIOD,
     coverage: float = 0.9,
     min_hours: int = 168,
+    predictions: str | None = None,
 ) -> DataFrame:
-    """Put a band around the provider's forecast that should hold the share ``coverage`` of loads.
+    """Put a band around a forecast that should hold the share ``coverage`` of loads.
 
     The band spans the central residuals of the area's month before, so it is known in advance. A
     month that follows fewer than ``min_hours`` pairs gets no rows.
     """
-    pairs = forecast_pairs(read_table(spark, source_dir, "energy_raw"), period)
+    pairs = materialize(_pairs(spark, source_dir, period, predictions))
     monthly, keys = pairs.withColumn("month", F.trunc("timestamp", "month")), ["area", "month"]
     tails = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
     bands = (
@@ -118,18 +147,17 @@ def worst_forecast_hours(
     output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
     n_hours: int = 10,
+    predictions: str | None = None,
 ) -> DataFrame:
     """List each area's largest forecast misses with the temperature and holiday flag of the hour.
 
     The misses are written first. Spark then knows how few they are and can pick their hours out of
     the raw weather without shuffling it.
     """
-    energy, weather, listed = read_tables(
-        spark, source_dir, "energy_raw", "weather_raw", "holidays_raw"
-    )
+    weather, listed = read_tables(spark, source_dir, "weather_raw", "holidays_raw")
     worst_first = [F.abs("residual").desc(), "timestamp"]
     misses = write_parquet(
-        top_rows(forecast_pairs(energy, period), ["area"], worst_first, n_hours),
+        top_rows(_pairs(spark, source_dir, period, predictions), ["area"], worst_first, n_hours),
         f"{job_folder(spark, output_dir, 'worst_forecast_hours')}/misses",
     )
     at_misses = timed_deliveries(weather).join(misses, AREA_HOUR, "left_semi")

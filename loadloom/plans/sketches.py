@@ -1,4 +1,4 @@
-"""Cheap estimates from mergeable summaries of bounded size, for when exact answers cost too much."""
+"""Cheap estimates from mergeable summaries of bounded size, where exact answers cost too much."""
 
 from collections.abc import Sequence
 

@@ -7,7 +7,7 @@ from loadloom.functions.numbers import without_nan
 from loadloom.functions.times import hours_between
 from loadloom.operators.cleaning import with_timestamp
 from loadloom.operators.columns import union_by_name
-from loadloom.operators.ordered import id_block, with_running_max
+from loadloom.operators.ordered import in_slices, with_running_max
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.series.energy import AREA_HOUR
 from loadloom.series.weather import STATION, timed_deliveries
@@ -35,9 +35,9 @@ def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _delays(rows: DataFrame, series: list[str]) -> DataFrame:
     timed = rows.where("timestamp IS NOT NULL").select(*series, "row_id", "timestamp")
-    delay = hours_between("timestamp", "newest")
+    sliced, delay = in_slices(timed, *series, "row_id"), hours_between("timestamp", "newest")
     return (
-        with_running_max(timed, series, "row_id", id_block("row_id"), "timestamp", "newest")
+        with_running_max(sliced, series, "row_id", F.col("slice"), "timestamp", "newest")
         .groupBy("area")
         .agg(
             F.count("*").alias("n_rows"),
@@ -50,7 +50,7 @@ def _delays(rows: DataFrame, series: list[str]) -> DataFrame:
 def load_revisions(
     spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """List the hours whose latest delivered load differs from the first one, which cleaning keeps."""
+    """List the hours whose latest delivered load differs from the first, which cleaning keeps."""
     rows = with_timestamp(read_table(spark, source_dir, "energy_raw"), "utc_timestamp")
     load, first, latest = without_nan("load_actual"), F.col("first_mw"), F.col("latest_mw")
     return (

@@ -52,7 +52,7 @@ def filled_sun_days(raw: DataFrame, period: Period, zone: str) -> DataFrame:
 
 
 def with_sun_position(hours: DataFrame, zone: str) -> DataFrame:
-    """Place each ``timestamp`` between the row's sunrise and sunset, by the wall clock of ``zone``."""
+    """Place each ``timestamp`` between the row's sunrise and sunset on the clock of ``zone``."""
     clock = local_seconds("timestamp", zone).cast("long")
     sunrise, sunset = F.col(SUNRISE), F.col(SUNSET)
     return hours.withColumns(

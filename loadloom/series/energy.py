@@ -19,6 +19,12 @@ ENERGY_NAMES = {
 ENERGY_MEASURES = tuple(ENERGY_NAMES.values())
 ENERGY_LIMITS = dict.fromkeys(ENERGY_NAMES, Limits(low=0))
 
+# Delivered as well, but no part of the clean series.
+FURTHER_ENERGY_NAMES = ("load_forecast", "price_day_ahead")
+
+# The load and the provider's forecast of it, named as the jobs that judge forecasts name them.
+PAIR_NAMES = {"load_actual": "y", "load_forecast": "yhat"}
+
 # Each delivered row states its time twice, in UTC and on the local clock.
 TIME_TEXTS = ("utc_timestamp", "cet_cest_timestamp")
 
@@ -48,7 +54,10 @@ def energy_with_forecast(raw: DataFrame, period: Period) -> DataFrame:
 
 
 def forecast_pairs(raw: DataFrame, period: Period) -> DataFrame:
-    """Clean hours with a finite load ``y`` and provider's forecast ``yhat``, and their residual."""
-    hours = first_deliveries(raw, period, {"load_actual": "y", "load_forecast": "yhat"})
-    pairs = finite_rows(hours, ["y", "yhat"]).drop("row_id")
-    return pairs.withColumn("residual", F.col("yhat") - F.col("y"))
+    """The `finite_pairs` of clean load and the provider's forecast."""
+    return finite_pairs(first_deliveries(raw, period, PAIR_NAMES).drop("row_id"))
+
+
+def finite_pairs(hours: DataFrame) -> DataFrame:
+    """The hours with a finite load ``y`` and forecast ``yhat``, and their ``residual``."""
+    return finite_rows(hours, ["y", "yhat"]).withColumn("residual", F.col("yhat") - F.col("y"))

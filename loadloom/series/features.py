@@ -51,7 +51,8 @@ def assemble_detailed_features(
         .join(sun_days.where("complete"), AREA_DAY, "left")
     )
     return with_sun_position(days, zone).select(
-        *(f"`{name}`" for name in hours.columns), *only_on_full_hours(SUN_COLUMNS + CALENDAR_COLUMNS)
+        *(f"`{name}`" for name in hours.columns),
+        *only_on_full_hours(SUN_COLUMNS + CALENDAR_COLUMNS),
     )
 
 

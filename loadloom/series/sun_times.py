@@ -1,99 +1,108 @@
 """Sunrise and sunset from coordinates.
 
 Where the sun stands depends on the date alone, so that is worked out once per date. What is left
-per place and date is a few sines.
+per place and date is a few multiplications and arc cosines.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.solar import SECONDS_PER_DEGREE, half_day_seconds, sun_position
+from loadloom.functions.solar import (
+    SECONDS_PER_DEGREE,
+    half_day_seconds,
+    horizon_terms,
+    sun_position,
+)
 from loadloom.functions.times import DAY_SECONDS, clock_label, local_midnight, local_seconds
-from loadloom.operators.columns import evaluate_once
-from loadloom.operators.spines import date_spine, for_each_date
+from loadloom.operators.spines import date_spine, dates_of
 from loadloom.period import Period
 from loadloom.series.calendar import AREA_DAY
 from loadloom.series.daylight import SUNRISE, SUNSET
+from loadloom.workspace import task_count
 
 # Each event's side of solar noon.
-_EVENTS = {"sunrise": -1, "sunset": 1}
+_EVENTS = {"sunrise": -1.0, "sunset": 1.0}
+_DAY = float(DAY_SECONDS)
 
 
 def _almanac(spark: SparkSession, period: Period, zone: str) -> DataFrame:
-    """Per local date: its bounds in epoch seconds, and the sun at noon UTC with rates per second."""
-    days = date_spine(spark, period).withColumn(
-        "noon", F.unix_date("date").cast("long") * DAY_SECONDS + DAY_SECONDS // 2
-    )
-    (declination, lead), (declination_next, lead_next) = (
-        sun_position(F.col("noon") + shift) for shift in (0, DAY_SECONDS)
-    )
-    return days.withColumns(
-        {
-            "day_start": F.unix_seconds(local_midnight("date", zone)),
-            "day_stop": F.unix_seconds(local_midnight(F.date_add("date", 1), zone)),
-            "sin_declination": F.sin(declination),
-            "sin_declination_rate": (F.sin(declination_next) - F.sin(declination)) / DAY_SECONDS,
-            "sundial_lead": lead,
-            "sundial_lead_rate": (lead_next - lead) / DAY_SECONDS,
-        }
+    """Per local date: ``noon`` UTC, the sun then with its rates per second, and the date's bounds.
+
+    ``noon`` is in epoch seconds, and all other times here are seconds from it.
+    """
+
+    def sun_at(time: Column) -> dict[str, Column]:
+        declination, lead = sun_position(time)
+        return {"secant": F.sec(declination), "tangent": F.tan(declination), "lead": lead}
+
+    noon = F.col("noon")
+    today, tomorrow = sun_at(noon), sun_at(noon + _DAY)
+    rates = {f"{name}_rate": (tomorrow[name] - today[name]) / _DAY for name in today}
+    bounds = {
+        name: F.unix_seconds(local_midnight(F.date_add("date", ahead), zone)) - noon
+        for ahead, name in enumerate(("day_start", "day_stop"))
+    }
+    days = date_spine(spark, period).withColumn("noon", (F.unix_date("date") + 0.5) * _DAY)
+    return days.withColumns(today | rates | bounds)
+
+
+def _event_time(side: float, near: Column) -> Column:
+    """The sunrise or sunset of the date's own solar day, with the sun as it stands at ``near``."""
+    secant, tangent, lead = (
+        F.col(name) + F.col(f"{name}_rate") * near for name in ("secant", "tangent", "lead")
     )
+    half_day = half_day_seconds(F.col("dip"), F.col("tan_latitude"), secant, tangent)
+    return F.col("mean_noon") - lead + side * half_day
 
 
-def _event_time(side: int, near: Column, days_ahead: Column | int = 0) -> Column:
-    """Epoch seconds of a sunrise or sunset, with the sun where it stands at the time ``near``."""
-    elapsed = near - F.col("noon")
-    sin_declination = F.col("sin_declination") + F.col("sin_declination_rate") * elapsed
-    sundial_lead = F.col("sundial_lead") + F.col("sundial_lead_rate") * elapsed
-    solar_noon = F.col("mean_noon") + days_ahead * DAY_SECONDS - sundial_lead
-    return solar_noon + side * half_day_seconds(F.col("sin_latitude"), sin_declination)
+def _on_local_date(side: float, time: Column) -> Column:
+    """Far from the zone's meridian, the event of the next or last solar day falls on the date."""
+    shift = F.when(time < F.col("day_start"), _DAY).otherwise(-_DAY)
+    return F.when(_within_day(time), time).otherwise(_event_time(side, time + shift) + shift)
 
 
 def _within_day(time: Column) -> Column:
-    return F.when((time >= F.col("day_start")) & (time < F.col("day_stop")), time)
+    return (time >= F.col("day_start")) & (time < F.col("day_stop"))
 
 
-def _clock_seconds(side: int, time: Column, zone: str) -> Column:
-    """An event on the wall clock. Far from the zone, that of the next or last solar day may apply."""
-    ahead = F.when(time < F.col("day_start"), 1).otherwise(-1)
-    neighbour = _event_time(side, time + ahead * DAY_SECONDS, ahead)
-    on_date = F.coalesce(_within_day(time), _within_day(neighbour))
-    return local_seconds(F.timestamp_seconds(F.floor(on_date)), zone)
+def _clock_seconds(time: Column, zone: str) -> Column:
+    instant = F.timestamp_seconds(F.floor(F.col("noon") + time))
+    return F.when(_within_day(time), local_seconds(instant, zone))
 
 
 def sun_times(places: DataFrame, period: Period, zone: str) -> DataFrame:
     """Per place and local date, sunrise and sunset in wall-clock seconds since midnight.
 
-    An event that does not occur on the date, as in polar night, is null.
+    An event that does not occur on the date, as in polar night, is null. Places are dealt out in
+    even ranges, which keeps an area together for its means unless it exceeds a task's share. The
+    almanac that each task receives has one row per date of the period, whatever the data.
     """
-    located = places.withColumn("sin_latitude", F.sin(F.radians("latitude")))
+    spark = places.sparkSession
+    dip, tan_latitude = horizon_terms(F.col("latitude"))
+    mean_noon = F.col("longitude") * -SECONDS_PER_DEGREE
+    located = places.withColumns({"dip": dip, "tan_latitude": tan_latitude, "mean_noon": mean_noon})
     grid = (
-        for_each_date(located, period)
-        .join(_almanac(places.sparkSession, period, zone), "date")
-        .withColumn("mean_noon", F.col("noon") - F.col("longitude") * SECONDS_PER_DEGREE)
+        located.repartitionByRange(task_count(spark), "area", "place")
+        .withColumn("date", dates_of(period))
+        .join(F.broadcast(_almanac(spark, period, zone)), "date")
+        .withColumns(dict.fromkeys(_EVENTS, F.col("mean_noon")))
     )
-    estimates = {
-        event: _event_time(side, near=_event_time(side, near=F.col("mean_noon")))
-        for event, side in _EVENTS.items()
-    }
-    clocks = {
-        f"{event}_seconds": _clock_seconds(side, F.col(event), zone)
-        for event, side in _EVENTS.items()
-    }
-    timed = evaluate_once(grid.withColumns(estimates), **clocks)
-    return timed.select("area", "place", "date", *clocks).withColumn(
+    for improve in (_event_time, _event_time, _on_local_date):
+        better = {name: improve(side, F.col(name)) for name, side in _EVENTS.items()}
+        grid = grid.withColumns(better)
+    clocks = [_clock_seconds(F.col(name), zone).alias(f"{name}_seconds") for name in _EVENTS]
+    return grid.select("area", "place", "date", *clocks).withColumn(
         "daylight_seconds", F.col("sunset_seconds") - F.col("sunrise_seconds")
     )
 
 
 def mean_sun_times(times: DataFrame) -> DataFrame:
     """Per area and date, the means over the places that have both events, in whole seconds."""
-    means = (
-        times.dropna(subset=["sunrise_seconds", "sunset_seconds"])
-        .groupBy(*AREA_DAY)
-        .agg(
-            F.rint(F.avg("sunrise_seconds")).cast("int").alias(SUNRISE),
-            F.rint(F.avg("sunset_seconds")).cast("int").alias(SUNSET),
-        )
+    sunrise, sunset = F.col("sunrise_seconds"), F.col("sunset_seconds")
+    has_both = sunrise.isNotNull() & sunset.isNotNull()
+    means = times.groupBy(*AREA_DAY).agg(
+        F.rint(F.avg(F.when(has_both, sunrise))).cast("int").alias(SUNRISE),
+        F.rint(F.avg(F.when(has_both, sunset))).cast("int").alias(SUNSET),
     )
     labels = clock_label(SUNRISE).alias("sunrise_avg"), clock_label(SUNSET).alias("sunset_avg")
-    return means.select(*AREA_DAY, *labels, SUNRISE, SUNSET)
+    return means.where(F.isnotnull(SUNRISE)).select(*AREA_DAY, *labels, SUNRISE, SUNSET)

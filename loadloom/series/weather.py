@@ -98,7 +98,13 @@ def temperature_columns(stations: DataFrame, by: str, entries: Sequence[object])
     )
 
 
-def province_temperatures(raw: DataFrame, period: Period) -> DataFrame:
-    """Each area's clean temperatures by province; see `temperature_columns`."""
-    stations = first_deliveries(raw, period, {"province": "province", "temp": "temp_c"})
-    return temperature_columns(stations, "province", PROVINCES)
+def wide_temperatures(raw: DataFrame, period: Period, cities: Sequence[str] = ()) -> DataFrame:
+    """Each area's clean temperatures by province, or by ``cities``; see `temperature_columns`."""
+    by, grouping = ("city", {}) if cities else ("province", {"province": "province"})
+    stations = first_deliveries(raw, period, grouping | {"temp": "temp_c"})
+    return temperature_columns(stations, by, temperature_entries(cities))
+
+
+def temperature_entries(cities: Sequence[str]) -> Sequence[object]:
+    """What gets a temperature column: the given cities in lower case, or else the provinces."""
+    return [city.lower() for city in cities] or PROVINCES

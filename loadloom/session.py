@@ -13,13 +13,20 @@ _REQUIRED = {
 
 # An hourly reading compresses to a few bytes, so Spark's smallest task of some megabytes holds most
 # of a million rows and leaves cores idle on a modest input. Large inputs never reach these floors.
+# For the same reason a file's size understates its rows, and must not pass for a broadcast's size.
 _PREFERRED = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.fileCompressionFactor": "10",
 }
 
-# Recording the Python line of every column expression more than doubles the time to build a plan.
-_AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression more than doubles the time to plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without this, a stream that checkpoints in every batch would fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
 def build_session(

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
@@ -20,6 +20,8 @@ from loadloom.session import configure
 from loadloom.sources.text_files import listed_paths, path_below
 from loadloom.workspace import materialize, spread_scan
 
+ORIGIN_TYPE = "struct<path: string, split: bigint, number: bigint>"
+
 
 class CsvFiles(ABC):
     """Files are judged by their header first, and only then read line by line.
@@ -53,7 +55,8 @@ class CsvTable(CsvFiles):
 
     def lines(self, chosen: DataFrame) -> DataFrame:
         records = chosen.select("*", F.posexplode("_records").alias("_line", "_record"))
-        data = records.where("_line > 0").withColumn("origin", F.struct("path", "_line"))
+        origin = F.struct("path", F.lit(0), "_line").cast(ORIGIN_TYPE)
+        data = records.where("_line > 0").withColumn("origin", origin)
         return evaluate_once(data, cells=csv_cells("_record")).drop("_records", "_record", "_line")
 
 
@@ -89,10 +92,20 @@ class CsvFolder(CsvFiles):
             F.col("_line.number") == F.col("_header_line.number")
         )
         data = self._records.join(chosen, "_uri").where(~is_header)
-        data = data.withColumn("origin", F.struct("path", "_line"))
+        data = data.withColumn("origin", F.struct("path", "_line.*"))
         return evaluate_once(data, cells=csv_cells("_record")).drop("_record", "_line")
 
 
+def with_row_id(lines: DataFrame, *tiebreakers: str) -> DataFrame:
+    """Replace ``origin`` by ``row_id``, which numbers the rows from 1 in that order.
+
+    Every split of a file is numbered by itself, and only the splits' sizes meet.
+    """
+    ordered = lines.withColumn("origin", F.struct("origin.*", *tiebreakers))
+    numbered = with_position(ordered, [], "origin", F.struct("origin.path", "origin.split"))
+    return numbered.withColumnRenamed("position", "row_id").drop("origin")
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV file or folder, matching the columns of ``schema`` by name in each file.
 
@@ -108,12 +121,11 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     lines = source.lines(source.files.withColumns(indices))
     rows = lines.select("origin", *(_typed_cell(field).alias(field.name) for field in fields))
     if "row_id" in declared.names and "row_id" not in rows.columns:
-        file_split = F.struct("origin.path", "origin._line.split")
-        rows = with_position(rows, [], "origin", file_split).withColumnRenamed("position", "row_id")
+        rows = with_row_id(rows)
     return rows.select(*(name for name in declared.names if name in rows.columns))
 
 
-def _typed_cell(field: StructField):
+def _typed_cell(field: StructField) -> Column:
     text = F.nullif(cell_at("cells", f"_at_{field.name}"), F.lit(""))
     if isinstance(field.dataType, IntegralType):
         # Tools without a null integer write whole numbers as 7.0 once a column has a gap.

@@ -1,6 +1,6 @@
-"""Wide energy exports: a time column, and a column ``<area>_<measure>`` per area and measure."""
+"""Wide energy exports: time columns, and a column ``<area>_<measure>`` per area and measure."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,18 +10,28 @@ from loadloom.functions.numbers import parse_decimal
 from loadloom.operators.cleaning import clean_series
 from loadloom.operators.columns import evaluate_once
 from loadloom.period import Period
-from loadloom.series.energy import ENERGY_NAMES
+from loadloom.series.energy import ENERGY_NAMES, TIME_TEXTS
 from loadloom.sources.csv_files import CsvFiles
 
 TIME_COLUMN = "utc_timestamp"
 
 
 class EnergyExports:
-    """A collection of exports. ``measures`` maps the ends of column names to clean names."""
+    """A collection of exports.
 
-    def __init__(self, source: CsvFiles, measures: Mapping[str, str] = ENERGY_NAMES):
+    ``measures`` maps the ends of column names to the names that they get. A file supplies an area
+    if it has all of them for it, other than those whose new name is ``optional``.
+    """
+
+    def __init__(
+        self,
+        source: CsvFiles,
+        measures: Mapping[str, str] = ENERGY_NAMES,
+        optional: Collection[str] = (),
+    ):
         self._source = source
         self._measures = measures
+        self._required = [ending for ending, name in measures.items() if name not in optional]
         reason = (
             F.when(F.col("header").isNull(), "empty")
             .when(~F.array_contains("header", TIME_COLUMN), "no_time_column")
@@ -30,18 +40,20 @@ class EnergyExports:
         self._files = evaluate_once(source.files, reason=reason, areas=self._areas_in_header())
 
     def _areas_in_header(self) -> Column:
-        """Each area that has any of the measures, with their column indices (-1 if absent)."""
-        endings = "|".join(rf"\Q{measure}\E" for measure in self._measures)
+        """Each area that has any of the measures, with their indices and its absent columns."""
+        endings = "|".join(rf"\Q{ending}\E" for ending in self._measures)
         prefixes = F.transform(
             "header", lambda name: F.regexp_extract(name, rf"^(.+)_(?:{endings})\z", 1)
         )
 
-        def with_indices(area: Column) -> Column:
-            names = (F.concat(area, F.lit(f"_{measure}")) for measure in self._measures)
-            indices = F.array(*(column_index("header", name) for name in names))
-            return F.struct(area.alias("area"), indices.alias("indices"))
+        def located(area: Column) -> Column:
+            names = {ending: F.concat(area, F.lit(f"_{ending}")) for ending in self._measures}
+            indices = F.array(*(column_index("header", name) for name in names.values()))
+            required = F.array(*(names[ending] for ending in self._required))
+            absent = F.filter(required, lambda name: ~F.array_contains("header", name))
+            return F.struct(area.alias("area"), indices.alias("indices"), absent.alias("absent"))
 
-        return F.transform(F.array_distinct(F.array_remove(prefixes, "")), with_indices)
+        return F.transform(F.array_distinct(F.array_remove(prefixes, "")), located)
 
     def rejected_files(self) -> DataFrame:
         """The ``path`` of each file that gives no rows at all, and the ``reason``."""
@@ -49,31 +61,31 @@ class EnergyExports:
 
     def skipped_areas(self) -> DataFrame:
         """The areas of accepted files that lack a measure, with their ``absent_columns``."""
-        names = F.array(*(F.concat("area", F.lit(f"_{measure}")) for measure in self._measures))
-        absent = F.filter(names, lambda _, i: F.get("indices", i) < 0)
         return (
             self._files.where("reason IS NULL")
             .select("path", F.inline("areas"))
-            .where(F.array_min("indices") < 0)
-            .select("path", "area", absent.alias("absent_columns"))
+            .where(F.size("absent") > 0)
+            .select("path", "area", F.col("absent").alias("absent_columns"))
         )
 
-    def hours(self, period: Period) -> DataFrame:
-        """One clean row per area and instant; the first path and line win."""
+    def rows(self) -> DataFrame:
+        """One row per line and supplied area, with its ``origin`` and its times still as texts."""
         accepted = self._files.where("reason IS NULL").withColumns(
-            {
-                "_at_time": column_index("header", TIME_COLUMN),
-                "areas": F.filter("areas", lambda entry: F.array_min(entry["indices"]) >= 0),
-            }
+            {f"_at_{name}": column_index("header", name) for name in TIME_TEXTS}
+            | {"areas": F.filter("areas", lambda entry: F.size(entry["absent"]) == 0)}
         )
-        raw = self._source.lines(accepted).select("*", F.inline("areas")).select(
-            "area",
-            "origin",
-            cell_at("cells", "_at_time").alias(TIME_COLUMN),
-            *(
-                parse_decimal(cell_at("cells", F.get("indices", i))).alias(measure)
-                for i, measure in enumerate(self._measures)
-            ),
+        names = list(self._measures.values())
+        times = (cell_at("cells", f"_at_{name}").alias(name) for name in TIME_TEXTS)
+        cells = (cell_at("cells", F.get("indices", i)).alias(name) for i, name in enumerate(names))
+        return (
+            self._source.lines(accepted)
+            .select("*", F.inline("areas"))
+            .select("origin", "area", *times, *cells)
+            .withColumns({name: parse_decimal(name) for name in names})
         )
-        hours = clean_series(raw, ["area"], TIME_COLUMN, self._measures, "origin", period)
+
+    def hours(self, period: Period) -> DataFrame:
+        """One clean row per area and instant; the first path and line win."""
+        names = {name: name for name in self._measures.values()}
+        hours = clean_series(self.rows(), ["area"], TIME_COLUMN, names, "origin", period)
         return hours.drop("origin")

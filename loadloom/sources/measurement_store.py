@@ -25,7 +25,9 @@ class StoreMismatchError(RuntimeError):
     """The store does not hold what was imported."""
 
 
-def select_points(points: DataFrame, measurement: str, start: datetime, stop: datetime) -> DataFrame:
+def select_points(
+    points: DataFrame, measurement: str, start: datetime, stop: datetime
+) -> DataFrame:
     """The points of one measurement from ``start`` up to, but without, ``stop``.
 
     On a store written by `publish_points` this prunes folders; elsewhere it reaches the scan.

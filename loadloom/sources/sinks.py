@@ -44,11 +44,10 @@ def table_writer(
         rows = rows.hint("rebalance", *partition_by)
     if order_by:
         rows = rows.sortWithinPartitions(*partition_by, *order_by)
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        .partitionBy(*partition_by)
-    )
+    # Spark commits a dynamic overwrite partition by partition, which a first write can do without.
+    replaced = "dynamic" if keep_other_partitions and entries else "static"
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", replaced)
+    return writer.partitionBy(*partition_by)
 
 
 def write_csv(rows: DataFrame, folder: str, **layout) -> None:
@@ -63,7 +62,7 @@ def write_parquet(rows: DataFrame, folder: str, **layout) -> DataFrame:
 
 
 def publish(rows: DataFrame, folder: str, **csv_layout) -> DataFrame:
-    """Compute a table once into ``<folder>/parquet``, and copy it from there to ``<folder>/csv``."""
+    """Compute a table once into ``<folder>/parquet``, and copy that to ``<folder>/csv``."""
     written = write_parquet(rows, f"{folder}/parquet")
     write_csv(written, f"{folder}/csv", **csv_layout)
     return written

@@ -12,7 +12,7 @@ from loadloom.session import configure
 from loadloom.sources.filesystem import Location
 from loadloom.sources.sinks import table_writer
 
-# For tables with frequent small batches: a partition is rewritten once in this many of them.
+# A partition is rewritten once in this many of the batches that touch it.
 MAX_LAYERS = 8
 
 
@@ -36,9 +36,9 @@ class StoredTable:
     letters, digits and dashes with few values, such as the month.
 
     A batch is written to a new folder, a *layer*, and becomes visible with a small commit file that
-    lists each partition's layers. No file is ever changed or removed, so readers and restarts always
-    find a whole state. A partition with more than ``max_layers`` layers is rewritten as one: 1 makes
-    reads cheapest, while more let a frequent small batch cost a write of only its own size.
+    lists each partition's layers. No file is ever changed or removed, so readers and restarts
+    always find a whole state. A partition with more than ``max_layers`` layers is rewritten as one:
+    1 makes reads cheapest, while more let a small batch cost a write of only its own size.
     """
 
     def __init__(
@@ -48,7 +48,7 @@ class StoredTable:
         schema: str,
         partition: Column,
         resolve: Callable[[DataFrame], DataFrame],
-        max_layers: int = 1,
+        max_layers: int = MAX_LAYERS,
     ):
         self._spark = configure(spark)
         self._folder = folder

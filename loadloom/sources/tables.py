@@ -3,6 +3,8 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadloom.session import configure
 from loadloom.sources.csv_files import CsvFiles, CsvFolder, CsvTable, read_csv
@@ -25,7 +27,9 @@ SCHEMAS = {
         "sunrise_avg_seconds int, sunset_avg_seconds int"
     ),
     "holidays_raw": "area string, year int, holiday_name string, date_raw string",
-    "day_length_monthly": "row_id bigint, area string, city string, month string, day_length string",
+    "day_length_monthly": (
+        "row_id bigint, area string, city string, month string, day_length string"
+    ),
     "measurements": (
         "write_id bigint, area string, _time timestamp, _measurement string, _field string, "
         "_value double"
@@ -89,6 +93,13 @@ def read_csv_files(spark: SparkSession, source_dir: str, name: str) -> CsvFiles:
     return CsvFolder(spark, path)
 
 
+def in_schema(rows: DataFrame, name: str) -> DataFrame:
+    """Rows in the columns and types of a source; a column that they lack is null."""
+    fields = StructType.fromDDL(SCHEMAS[name])
+    whole = rows.withColumns({new: F.lit(None) for new in fields.names if new not in rows.columns})
+    return whole.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+
 def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.parquet(path)

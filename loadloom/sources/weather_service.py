@@ -80,7 +80,7 @@ def observations(checked: DataFrame, measures: Iterable[str] = RAW_MEASURES) ->
 
 
 def station_updates(checked: DataFrame, period: Period) -> DataFrame:
-    """Clean station hours from responses: the highest ``response_id`` wins, then its first record."""
+    """Clean station hours from responses; the newest response wins, then its first record."""
     precedence = F.struct(F.bitwise_not("response_id"), "record_no").alias("precedence")
     candidates = observations(checked, WEATHER_NAMES).where(period.has_hour()).select(
         *STATION,

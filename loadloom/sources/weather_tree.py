@@ -1,16 +1,19 @@
 """The folder tree of monthly weather files, ``<area>/<city>/<city>_YYYY_MM.csv``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions import all_of
 from loadloom.functions.csv_text import cell_at, column_index
 from loadloom.functions.numbers import parse_decimal
-from loadloom.operators.cleaning import clean_series
+from loadloom.operators.cleaning import clean_series, require_none
 from loadloom.period import Period
-from loadloom.series.weather import STATION, WEATHER_NAMES
+from loadloom.series.weather import STATION, WEATHER_NAMES, with_station
 from loadloom.sources.csv_files import CsvFiles
 from loadloom.sources.text_files import partition_value
+from loadloom.workspace import small_table
 
 REQUIRED_COLUMNS = ("time", *WEATHER_NAMES)
 
@@ -50,17 +53,34 @@ def audit_files(source: CsvFiles) -> DataFrame:
     return _with_status(source).select("path", *STATION, "year", "month", "status", n_rows)
 
 
+def rejected_files(source: CsvFiles) -> DataFrame:
+    """The files that give no rows at all, with their ``status``."""
+    return audit_files(source).where("status != 'ok'").drop("n_rows")
+
+
+def require_stations(source: CsvFiles, folders: Sequence[str]) -> None:
+    """Fail unless each of the ``folders``, written ``<area>/<city>``, has a file that is ``ok``."""
+    names = [tuple(folder.split("/", 1)) for folder in folders]
+    expected = small_table(source.files.sparkSession, names, "area string, city string")
+    usable = audit_files(source).where("status = 'ok'")
+    absent = with_station(expected).join(usable, STATION, "left_anti")
+    require_none(absent, "stations have no usable file")
+
+
+def read_lines(source: CsvFiles, measures: Sequence[str]) -> DataFrame:
+    """The lines of the files that are ``ok``, with their ``origin`` and the time as text."""
+    names = ["time", *measures]
+    indices = {f"_at_{name}": column_index("header", name) for name in names}
+    lines = source.lines(_with_status(source).where("status = 'ok'").withColumns(indices))
+    cells = (cell_at("cells", f"_at_{name}").alias(name) for name in names)
+    texts = lines.select("origin", *STATION, *cells)
+    return texts.withColumns({name: parse_decimal(name) for name in measures})
+
+
 def read_stations(source: CsvFiles, period: Period) -> DataFrame:
     """Clean station hours from the files that are ``ok``; the first path and line win.
 
     ``origin`` tells which those were.
     """
-    indices = {f"_at_{name}": column_index("header", name) for name in REQUIRED_COLUMNS}
-    lines = source.lines(_with_status(source).where("status = 'ok'").withColumns(indices))
-    raw = lines.select(
-        *STATION,
-        "origin",
-        cell_at("cells", "_at_time").alias("time"),
-        *(parse_decimal(cell_at("cells", f"_at_{name}")).alias(name) for name in WEATHER_NAMES),
-    )
-    return clean_series(raw, STATION, "time", WEATHER_NAMES, "origin", period)
+    lines = read_lines(source, list(WEATHER_NAMES))
+    return clean_series(lines, STATION, "time", WEATHER_NAMES, "origin", period)

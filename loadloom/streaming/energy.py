@@ -9,7 +9,7 @@ from loadloom.functions.times import month_label, parse_instant
 from loadloom.operators.cleaning import keep_first
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.series.calendar import AREA_DAY
-from loadloom.series.energy import AREA_HOUR, first_deliveries
+from loadloom.series.energy import AREA_HOUR, PAIR_NAMES, first_deliveries
 from loadloom.sources.sinks import write_parquet
 from loadloom.streaming.live import LiveTable, arrivals, of_batch
 from loadloom.workspace import job_folder, run_together
@@ -64,7 +64,7 @@ class LiveForecastError(LiveTable):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = first_deliveries(batch, self._period, {"load_actual": "y", "load_forecast": "yhat"})
+        arrived = first_deliveries(batch, self._period, PAIR_NAMES)
         change = self._hours.merge_unique(arrived.withColumn("date", F.to_date("timestamp")))
         hours = self._hours.read(change.partitions, change.keys(*AREA_DAY))
         actual = F.when(is_finite("y") & is_finite("yhat"), F.col("y"))

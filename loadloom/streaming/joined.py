@@ -27,7 +27,7 @@ _HOURS_SCHEMA = "area string, timestamp timestamp, load_mw double, solar_mw doub
 
 
 def interleave(energy_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
-    """Both sources as one table or stream, in which a row holds an ``energy`` or a ``weather`` row."""
+    """Both sources as one table or stream, whose rows hold an ``energy`` or a ``weather`` row."""
     energy_row = F.struct("row_id", "area", "utc_timestamp", *ENERGY_NAMES).alias("energy")
     weather_row = F.struct("row_id", *STATION, "time", *WEATHER_NAMES).alias("weather")
     return union_by_name([energy_raw.select(energy_row), weather_raw.select(weather_row)])
@@ -120,7 +120,11 @@ def stream_load_weather_join(
 ) -> DataFrame:
     """Bring the energy and weather streams together into live rows of load and mean weather."""
     live = LiveLoadWeather(spark, job_folder(spark, output_dir, "stream_load_weather_join"), period)
-    sides = (arrivals(spark, source_dir, name, live.folder) for name in ("energy_raw", "weather_raw"))
+    sides = run_together(
+        spark,
+        lambda: arrivals(spark, source_dir, "energy_raw", live.folder),
+        lambda: arrivals(spark, source_dir, "weather_raw", live.folder),
+    )
     return live.follow(interleave(*sides), every)
 
 
@@ -144,7 +148,8 @@ def features_incremental_refresh(
     done = live.result.progress()
     pending = [cut_deliveries(rows, "row_id", batches, done.get(k)) for k, rows in sources.items()]
     for number, cuts in enumerate(zip_longest(*pending), start=done.get("batch", -1) + 1):
-        sides = (cut.rows if cut else rows.limit(0) for cut, rows in zip(cuts, growing, strict=True))
+        paired = zip(cuts, growing, strict=True)
+        sides = (cut.rows if cut else rows.limit(0) for cut, rows in paired)
         reached = {key: cut.last_id for key, cut in zip(sources, cuts, strict=True) if cut}
         live.apply(interleave(*sides), number, **reached)
     return live.read()

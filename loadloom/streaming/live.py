@@ -15,6 +15,7 @@ from loadloom.sources.filesystem import Location
 from loadloom.sources.stored_table import MAX_LAYERS, StoredTable
 from loadloom.sources.tables import SCHEMAS, require_sources
 from loadloom.sources.text_files import path_below
+from loadloom.workspace import spread
 
 
 class LiveTable(ABC):
@@ -77,9 +78,12 @@ def arrivals(
     is first cut into deliveries below ``folder`` and then replayed.
     """
     (path,) = require_sources(spark, source_dir, [name])
+    if path.endswith(".csv"):
+        raise ValueError(f"{path} cannot be streamed; deliver the rows as Parquet")
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if Location(spark, path).is_file():
-        path = _replay(spark.read.schema(SCHEMAS[name]).parquet(path), f"{folder}/replay/{name}")
+        history = spark.read.schema(SCHEMAS[name]).parquet(path)
+        path = _replay(history, f"{folder}/replay/{name}", batches)
     n_files = len(spark.read.text(path, recursiveFileLookup=True).inputFiles())
     if n_files >= batches:
         reader = reader.option("maxFilesPerTrigger", math.ceil(n_files / batches))
@@ -87,19 +91,20 @@ def arrivals(
     if path == f"{source_dir}/weather_files":
         files = reader.text(path, wholetext=True)
         return files.select(path_below(spark, path).alias("path"), F.col("value").alias("content"))
-    if path.endswith(".csv"):
-        raise ValueError(f"{path} cannot be streamed; deliver the rows as Parquet")
     return reader.schema(SCHEMAS[name]).parquet(path)
 
 
-def _replay(history: DataFrame, folder: str) -> str:
-    """Write a table as successive deliveries in the order of its first column, unless done before."""
+def _replay(history: DataFrame, folder: str, batches: int) -> str:
+    """Write a table as successive deliveries in the order of its first column, unless done before.
+
+    Each delivery gets the same number of files, so that batches and deliveries coincide.
+    """
     spark = history.sparkSession
     if not Location(spark, folder).exists():
-        name, kind = history.dtypes[0]
-        parts = [cut.rows for cut in cut_deliveries(history, F.hash(name) if kind == "string" else name)]
+        key, kind = history.dtypes[0]
+        cuts = cut_deliveries(history, F.hash(key) if kind == "string" else key, batches)
         draft = f"{folder}-draft-{uuid.uuid4().hex}"
-        for number, rows in enumerate(parts or [history]):
-            rows.repartition(spark.sparkContext.defaultParallelism, name).write.parquet(f"{draft}/{number}")
+        for number, rows in enumerate([cut.rows for cut in cuts] or [history]):
+            spread(rows, key).write.parquet(f"{draft}/{number}")
         Location(spark, draft).rename_to(Location(spark, folder))
     return folder

@@ -52,13 +52,15 @@ class LivePredictions(LiveTable):
         months = self._points.partitions_for(days)
         if not months:
             return
-        hours = materialize(to_rows(self._points.read(months, days.select(*AREA_DAY)), FEATURE_FIELDS))
+        points = self._points.read(months, days.select(*AREA_DAY))
+        hours = materialize(to_rows(points, FEATURE_FIELDS))
         affected = (
             hours.where(F.col("timestamp") >= self._start)
             .select(*AREA_HOUR, F.to_date("timestamp").alias("date"))
             .join(days.where("affected"), AREA_DAY, "left_semi")
         )
-        scored = self._model.predict(usable_rows(hours, self._start).join(affected, AREA_HOUR, "left_semi"))
+        usable = usable_rows(hours, self._start).join(affected, AREA_HOUR, "left_semi")
+        scored = self._model.predict(usable)
         # An affected hour that cannot be scored is stored with nulls, withdrawing its prediction.
         rows = affected.join(scored, AREA_HOUR, "left").select(*AREA_HOUR, LABEL, "prediction")
         self._predictions.merge_unique(of_batch(rows, number))
@@ -94,7 +96,7 @@ def stream_model_scoring(
     model_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Score the hours from ``test_start`` on with the model in ``model_dir`` as their points arrive.
+    """Score the hours from ``test_start`` on with the model in ``model_dir`` as points arrive.
 
     Without ``model_dir``, the first run fits a model on the earlier hours and later runs reuse it.
     """

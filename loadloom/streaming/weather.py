@@ -8,6 +8,7 @@ from loadloom.functions.times import HOUR_MICROS
 from loadloom.operators.cleaning import is_missing, keep_first
 from loadloom.operators.instants import (
     MASK_SCHEMA,
+    RUN_SCHEMA,
     instant_masks,
     mask_runs,
     subtract_masks,
@@ -25,9 +26,9 @@ from loadloom.series.weather import (
     area_means,
     timed_deliveries,
 )
-from loadloom.sources.csv_files import CsvTable
+from loadloom.sources.csv_files import ORIGIN_TYPE, CsvTable
 from loadloom.sources.sinks import write_parquet
-from loadloom.sources.weather_tree import audit_files, read_stations
+from loadloom.sources.weather_tree import read_stations, rejected_files
 from loadloom.streaming.live import LiveTable, arrivals, of_batch
 from loadloom.workspace import job_folder, materialize, run_together
 
@@ -46,7 +47,7 @@ class LiveWeatherMeans(LiveTable):
         self._period = period
         self._stations = self.table(
             "stations",
-            f"{STATION_HOURS_SCHEMA}, origin struct<path: string, _line: int>",
+            f"{STATION_HOURS_SCHEMA}, origin {ORIGIN_TYPE}",
             lambda rows: keep_first(rows, STATION_HOUR, "origin"),
         )
         self._means = self.derived_table(
@@ -57,7 +58,7 @@ class LiveWeatherMeans(LiveTable):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         files = CsvTable(batch)
-        rejected = audit_files(files).where("status != 'ok'").drop("n_rows")
+        rejected = rejected_files(files)
         change, _ = run_together(
             self.spark,
             lambda: self._stations.merge_unique(read_stations(files, self._period)),
@@ -131,7 +132,7 @@ class LiveStationUptime(LiveTable):
         )
         self._stretches = self.table(
             "stretches",
-            "area string, city string, first_time timestamp, last_time timestamp, n_instants bigint",
+            f"area string, city string, {RUN_SCHEMA}",
             unite_stretches,
             partition=F.pmod(F.hash(*STATION), F.lit(_STRETCH_PARTITIONS)),
         )
@@ -139,7 +140,7 @@ class LiveStationUptime(LiveTable):
     def apply(self, batch: DataFrame, number: int) -> None:
         timed = timed_deliveries(batch).where("timestamp IS NOT NULL")
         arrived = materialize(instant_masks(timed, STATION))
-        # Stretches go first: until they are committed, a repeated batch finds the same new instants.
+        # Stretches go first: until their commit, a repeated batch finds the same new instants.
         if number > self._stretches.progress().get("batch", -1):
             known = self._seen.read(self._seen.partitions_for(arrived))
             new = subtract_masks(arrived, known, STATION)

@@ -54,13 +54,19 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for work whose size Spark cannot see: one per core, or the session's own choice."""
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(spark.sparkContext.defaultParallelism, chosen)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal compact rows out to all cores before each of them is expanded into many.
 
     The partition count is explicit because adaptive execution sizes partitions by the bytes it
     sees, which say nothing about the expansion that follows.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def spread_scan(documents: DataFrame, key: str) -> DataFrame:

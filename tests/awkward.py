@@ -124,13 +124,14 @@ def _weather(dice):
 
 def _sun_days(dice):
     days = sorted({instant.date() for instant in _instants(dice)})
+    sunsets = (None, 57_600, 59_000)
     for area in ("AA", "B_2", "007", "SUN"):
         for day in dice.choices(days, k=2 * len(days)):
             yield {
                 "area": area,
                 "date": dice.choices((str(day), f" {day}", "2019-02-30", None), (20, 1, 1, 1))[0],
                 "sunrise_avg_seconds": dice.choice((None, 25_200, 27_001, 28_800, 70_000)),
-                "sunset_avg_seconds": None if area == "007" else dice.choice((None, 57_600, 59_000)),
+                "sunset_avg_seconds": None if area == "007" else dice.choice(sunsets),
             }
 
 
@@ -171,12 +172,14 @@ def _points(dice):
             if dice.random() < 0.01:
                 values = {"price": 1.0}
             for field, value in values.items():
+                measurement = "features_hourly" if dice.random() < 0.997 else "Features_hourly"
+                written = value if dice.random() < 0.99 else dice.choice((None, NAN, INF, -INF))
                 yield {
                     "area": area,
                     "_time": instant,
-                    "_measurement": "features_hourly" if dice.random() < 0.997 else "Features_hourly",
+                    "_measurement": measurement,
                     "_field": field,
-                    "_value": value if dice.random() < 0.99 else dice.choice((None, NAN, INF, -INF)),
+                    "_value": written,
                 }
 
 
@@ -307,7 +310,9 @@ def _holiday_pages():
         "<p>table</p>",
         None,
     )
-    return [{"page_id": n, "area": "AA", "year": 2019, "html": html} for n, html in enumerate(pages)]
+    return [
+        {"page_id": n, "area": "AA", "year": 2019, "html": html} for n, html in enumerate(pages)
+    ]
 
 
 def _place_files():

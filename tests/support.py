@@ -75,7 +75,7 @@ def stopping_at_commit(number: int) -> Iterator[None]:
             raise InterruptedError("stopped by the test")
         create(location, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
         patch.setattr(Location, "create_text", create_or_stop)
         yield
 

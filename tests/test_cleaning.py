@@ -35,7 +35,7 @@ def test_missing_and_infinite_values(spark):
     present = cleaning.drop_missing(rows, ["x"])
     assert tuples(present, "x") == [(-INF,), (1,), (INF,)]
     assert cleaning.require_complete(present, ["x"]) is present
-    with pytest.raises(cleaning.IncompleteRowsError, match="nan"):
+    with pytest.raises(cleaning.BadRowsError, match="nan"):
         cleaning.require_complete(rows, ["x"])
 
 

@@ -9,8 +9,9 @@ from html.parser import HTMLParser
 import pyarrow.parquet as pq
 import pytest
 
+from loadloom.operators.cleaning import BadRowsError
 from loadloom.plans import ingest
-from tests.support import data_dir, read_csv_files, tuples
+from tests.support import data_dir, read_csv_files, tuples, write_sources
 
 
 class HolidayTable(HTMLParser):
@@ -100,6 +101,13 @@ def test_pages_without_a_list_are_quarantined(spark, awkward_dir, tmp_path):
     assert reasons == {2: "no_table_body", 4: "no_table", 5: "no_page"}
 
 
+@pytest.mark.parametrize(("page", "problem"), [(4, "no holiday table"), (1, "no real date")])
+def test_a_strict_job_stops_at_a_bad_page_or_date(spark, awkward, tmp_path, page, problem):
+    source_dir = write_sources(tmp_path, holiday_pages=[awkward["holiday_pages"][page]])
+    with pytest.raises(BadRowsError, match=problem):
+        ingest.holidays_clean(spark, source_dir, strict=True)
+
+
 def listed_places(source_dir: str) -> list[tuple]:
     places = []
     for file in pq.read_table(f"{source_dir}/place_files.parquet").to_pylist():

@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadloom import Period
+from loadloom.operators.cleaning import BadRowsError
 from loadloom.operators.columns import MissingColumnsError
-from loadloom.plans import almanac, collection, from_files, hourly, ingest, ingest_sql
+from loadloom.plans import almanac, collection, features, from_files, hourly, ingest, ingest_sql
 from loadloom.plans.hourly_sql import ENERGY_HOURLY
 from loadloom.series.weather import WEATHER_MEASURES
 from loadloom.sources.csv_files import read_csv
@@ -22,13 +23,17 @@ def folders(tmp_path_factory, awkward):
     root = tmp_path_factory.mktemp("delivered files")
     for name in ("energy_files", "weather_files"):
         write_files(root / name, {file["path"]: file["content"] for file in awkward[name]})
-    pages = {"{area}/{year}_{page_id}.html".format(**p): p["html"] for p in awkward["holiday_pages"]}
-    write_files(root / "holiday_pages", pages)
-    write_files(root / "place_files", {f"{f['area']}.json": f["body"] for f in awkward["place_files"]})
+    for page in awkward["holiday_pages"]:
+        path = "holiday_pages/{area}/{year}_{page_id}.html".format(**page)
+        write_files(root, {path: page["html"]})
+    for file in awkward["place_files"]:
+        write_files(root, {f"place_files/{file['area']}.json": file["body"]})
     return str(root)
 
 
-@pytest.mark.parametrize("job", ["energy_export_ingest", "weather_file_audit", "weather_tree_ingest"])
+@pytest.mark.parametrize(
+    "job", ["energy_export_ingest", "weather_file_audit", "weather_tree_ingest"]
+)
 def test_a_folder_reads_like_the_table_even_when_files_are_split(spark, folders, awkward_dir, job):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         found = getattr(ingest, job)(spark, folders).toArrow()
@@ -57,6 +62,12 @@ def test_exports_may_name_their_measures_differently(spark, tmp_path):
     assert tuples(hours) == [("A_B", utc("2019-01-01"), 7)]
 
 
+def test_expected_stations_must_have_a_usable_file(spark, awkward_dir):
+    ingest.weather_tree_ingest(spark, awkward_dir, expected_stations=["AA/St_Öd", "B_2/berg"])
+    with pytest.raises(BadRowsError, match="no usable file.*\n.*'B_2'.*'tal'"):
+        ingest.weather_tree_ingest(spark, awkward_dir, expected_stations=["AA/st_öd", "B_2/Tal"])
+
+
 def test_collected_months_are_a_weather_tree(spark, awkward_dir, tmp_path):
     collected = collection.weather_collect_monthly(spark, awkward_dir, tmp_path)
     tree = tmp_path / "weather_collect_monthly"
@@ -98,7 +109,9 @@ def test_feature_file_times_are_cut_to_microseconds(spark, tmp_path, name, kind,
     ]
 
 
-@pytest.mark.parametrize(("column", "message"), [("load_mw", "no time.*load_mw"), ("_time", "load_mw")])
+@pytest.mark.parametrize(
+    ("column", "message"), [("load_mw", "no time.*load_mw"), ("_time", "load_mw")]
+)
 def test_feature_files_need_a_time_and_a_load(spark, tmp_path, column, message):
     pq.write_table(pa.table({column: [1]}), tmp_path / "features.parquet")
     with pytest.raises(MissingColumnsError, match=message):
@@ -109,12 +122,14 @@ def test_features_from_files_join_the_processed_sources(spark, awkward_dir):
     found = from_files.features_from_files(spark, awkward_dir)
     means = ", ".join(f"avg({name}) AS {name}" for name in WEATHER_MEASURES)
     expected = f"""
-        SELECT *, (isodow(timestamp) - 1)::INT AS weekday, (isodow(timestamp) > 5)::INT AS is_weekend,
+        SELECT *, (isodow(timestamp) - 1)::INT AS weekday,
+               (isodow(timestamp) > 5)::INT AS is_weekend,
                (area = 'AA' AND timestamp::DATE IN ('2018-12-31', '2019-01-01'))::INT AS is_holiday
         FROM ({ingest_sql.ENERGY_EXPORT_INGEST})
         LEFT JOIN (SELECT area, timestamp, {means} FROM ({ingest_sql.WEATHER_TREE_INGEST})
                    GROUP BY ALL) USING (area, timestamp)"""
-    assert_same_table(found.drop("daylight_hours", "daylight_seconds"), run_sql(expected, awkward_dir))
+    without_daylight = found.drop("daylight_hours", "daylight_seconds")
+    assert_same_table(without_daylight, run_sql(expected, awkward_dir))
 
     days = tuples(almanac.area_sun_times(spark, awkward_dir))
     lengths = {(area, day): sunset - sunrise for area, day, _, _, sunrise, sunset in days}
@@ -151,3 +166,38 @@ def test_all_absent_sources_are_named_before_anything_is_written(spark, tmp_path
     with pytest.raises(FileNotFoundError, match="weather_files.*holiday_pages.*place_files"):
         from_files.features_from_files(spark, tmp_path, tmp_path / "out")
     assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("form", ["folders", "awkward_dir"])
+def test_raw_tables_give_the_same_series_as_the_files(spark, awkward_dir, tmp_path, request, form):
+    source_dir = request.getfixturevalue(form)
+    coverage = from_files.raw_tables_from_files(spark, source_dir, tmp_path)
+    assert tuples(coverage.where("ready").select("area")) == [("AA",)]
+
+    staged = tmp_path / "raw_tables_from_files"
+    for job, statement in (
+        (hourly.energy_hourly, ingest_sql.ENERGY_EXPORT_INGEST),
+        (hourly.weather_city_hourly, ingest_sql.WEATHER_TREE_INGEST),
+    ):
+        assert_same_table(job(spark, staged), run_sql(statement, awkward_dir))
+    direct = from_files.features_from_files(spark, awkward_dir)
+    assert_same_table(features.features_hourly(spark, staged), direct)
+
+    lines = run_sql(f"SELECT sum(n_rows) AS n FROM ({ingest_sql.WEATHER_FILE_AUDIT})", awkward_dir)
+    ids = pq.read_table(staged / "weather_raw.parquet")["row_id"]
+    assert len(ids) == len(ids.unique()) == lines["n"][0].as_py()
+    assert len(pq.read_table(staged / "rejected/energy_raw")) == 4
+
+
+def test_raw_energy_keeps_bad_times_and_may_lack_forecast_and_price(spark, tmp_path):
+    header = "utc_timestamp,A_load,A_solar,A_wind,A_ahead,B_wind,B_solar,B_load,C_load"
+    write_files(tmp_path, {"energy_files/export.csv": f"{header}\nsoon,1,2,3,4,5,6,7,8\n"})
+    for name in from_files.FILE_SOURCES:
+        (tmp_path / name).mkdir(exist_ok=True)
+    measures = dict(zip(("load", "solar", "wind", "ahead"), from_files.EXPORTED_MEASURES))
+    from_files.raw_tables_from_files(spark, tmp_path, tmp_path, measures=measures)
+    raw = spark.read.parquet(f"{tmp_path}/raw_tables_from_files/energy_raw.parquet")
+    assert [row[1:] for row in tuples(raw, "row_id")] == [
+        ("A", "soon", None, 1, 4, None, 2, 3),
+        ("B", "soon", None, 7, None, None, 6, 5),
+    ]

@@ -14,6 +14,7 @@ from loadloom.forecasting.model import Boosting, LoadModel, predictions
 from loadloom.forecasting.rows import FEATURES, TEST_START
 from loadloom.forecasting.training import stored_usable_rows
 from loadloom.forecasting.training_sql import FEATURE_VECTORS, TRAINING_TABLE_V2
+from loadloom.plans import provider
 from tests.support import assert_same_table, data_dir, records, run_sql, tuples, write_sources
 
 QUICK = Boosting(trees=6, depth=4)
@@ -43,6 +44,12 @@ def held_out(vectors):
     return in_order(vectors.query("split == 'test'"))
 
 
+@pytest.fixture(scope="module")
+def later_rows(spark, awkward_dir):
+    rows = stored_usable_rows(spark, awkward_dir, DEFAULT_PERIOD, TEST_START)
+    return rows.where("split = 'test'")
+
+
 @pytest.fixture(scope="module")
 def forecast_dir(spark, awkward_dir, tmp_path_factory):
     output_dir = tmp_path_factory.mktemp("forecast")
@@ -70,15 +77,30 @@ def test_the_forecast_covers_the_test_rows_and_beats_the_mean(spark, forecast_di
     assert pd.read_parquet(forecast_dir / "importances")["importance"].is_monotonic_decreasing
 
 
-def test_the_saved_model_predicts_the_same_and_checks_its_features(spark, awkward_dir, forecast_dir):
+def test_the_saved_model_predicts_the_same_and_checks_its_features(spark, later_rows, forecast_dir):
     model = LoadModel.load(spark, f"{forecast_dir}/model", FEATURES)
     assert model.boosting == QUICK
-    rows = stored_usable_rows(spark, awkward_dir, DEFAULT_PERIOD, TEST_START).where("split = 'test'")
-    assert_same_table(predictions(model, rows), spark.read.parquet(f"{forecast_dir}/predictions"))
+    written = spark.read.parquet(f"{forecast_dir}/predictions")
+    assert_same_table(predictions(model, later_rows), written)
     with pytest.raises(ValueError, match="the model reads"):
         LoadModel.load(spark, f"{forecast_dir}/model", FEATURES[::-1])
 
 
+def test_written_predictions_are_judged_like_the_providers(spark, awkward_dir, forecast_dir):
+    model = {"predictions": f"{forecast_dir}/predictions"}
+    written = in_order(pd.read_parquet(model["predictions"]))
+    plotted = in_order(provider.forecast_residuals(spark, awkward_dir, **model).toPandas())
+    assert plotted["residual"].tolist() == written["residual"].tolist()
+
+    errors = written.groupby("area")["residual"]
+    breakdown = provider.forecast_error_breakdown(spark, awkward_dir, **model)
+    totals = tuples(breakdown.where("dimension = 'all'").select("area", "rmse"))
+    assert dict(totals) == pytest.approx(errors.agg(rmse).to_dict())
+    worst = provider.worst_forecast_hours(spark, awkward_dir, n_hours=1, **model)
+    largest = errors.agg(lambda residuals: max(residuals, key=abs)).to_dict()
+    assert dict(tuples(worst.select("area", "residual"))) == largest
+
+
 def test_no_test_row_influences_the_model(spark, awkward, forecast_dir, tmp_path):
     earlier = [point for point in awkward["measurements"] if point["_time"] < TEST_START]
     source_dir = write_sources(tmp_path, measurements=earlier[::-1])
@@ -93,10 +115,11 @@ def test_without_train_rows_there_is_no_model(spark, awkward, tmp_path):
     for job in (forecasts.load_forecast, forecasts.recursive_day_ahead, experiments.boosting_curve):
         assert job(spark, source_dir).count() == 0
     scores = records(experiments.lag_ablation(spark, source_dir))
-    assert [(row["n_train"], row["n_test"] > 0, row["rmse"]) for row in scores] == [(0, True, None)] * 3
+    outcomes = [(row["n_train"], row["n_test"] > 0, row["rmse"]) for row in scores]
+    assert outcomes == [(0, True, None)] * 3
 
 
-def test_lags_help_and_scores_follow_from_the_written_predictions(spark, awkward_dir, tmp_path, train):
+def test_lags_help_and_scores_follow_from_the_predictions(spark, awkward_dir, tmp_path, train):
     scores = experiments.lag_ablation(spark, awkward_dir, tmp_path, boosting=QUICK)
     scores = scores.toPandas().set_index("model")
     assert scores["n_features"].to_dict() == {"all_lags": 17, "lags_24_168": 16, "no_lags": 14}
@@ -130,14 +153,21 @@ def test_the_curve_falls_and_ends_at_the_whole_model(spark, awkward_dir, forecas
 def test_the_backtest_trains_on_earlier_years_only(spark, awkward_dir, train, held_out):
     (fold,) = records(experiments.rolling_backtest(spark, awkward_dir, boosting=QUICK))
     assert (fold["test_year"], fold["n_train"], fold["n_test"]) == (2019, len(train), len(held_out))
-    assert fold["weekly_rmse"] == pytest.approx(rmse(held_out["label"] - held_out["features"].str[-1]))
+    last_week = held_out["features"].str[-1]
+    assert fold["weekly_rmse"] == pytest.approx(rmse(held_out["label"] - last_week))
     assert fold["mean_rmse"] == pytest.approx(rmse(held_out["label"] - train["label"].mean()))
     assert fold["mae"] <= fold["rmse"] < fold["mean_rmse"]
 
 
-def test_grid_search_refits_the_best_and_keeps_its_scores(spark, awkward_dir, tmp_path, train, monkeypatch):
-    grid = {"depths": (1, 4), "tree_counts": (2, 5)}
-    first = records(experiments.model_grid_search(spark, awkward_dir, tmp_path, **grid), "valid_rmse")
+def test_grid_search_refits_the_best_and_keeps_its_scores(
+    spark, awkward_dir, tmp_path, train, monkeypatch
+):
+    def search():
+        grid = {"depths": (1, 4), "tree_counts": (2, 5)}
+        scores = experiments.model_grid_search(spark, awkward_dir, tmp_path, **grid)
+        return records(scores, "valid_rmse")
+
+    first = search()
     n_valid = (train.groupby("area").size() // 5).sum()
     assert {(row["n_fit"], row["n_valid"]) for row in first} == {(len(train) - n_valid, n_valid)}
     assert [row["is_best"] for row in first] == [True, False, False, False]
@@ -147,14 +177,13 @@ def test_grid_search_refits_the_best_and_keeps_its_scores(spark, awkward_dir, tm
 
     fitted, fit = [], LoadModel.fit
     monkeypatch.setattr(LoadModel, "fit", lambda *given: fitted.append(given[-1]) or fit(*given))
-    again = records(experiments.model_grid_search(spark, awkward_dir, tmp_path, **grid), "valid_rmse")
+    again = search()
     assert fitted == [best]
     assert again == [pytest.approx(row) for row in first]
 
 
-def test_recursive_predictions_equal_a_plain_loop(spark, awkward_dir, forecast_dir, held_out):
+def test_recursive_predictions_equal_a_plain_loop(spark, later_rows, forecast_dir, held_out):
     model = LoadModel.load(spark, f"{forecast_dir}/model")
-    rows = stored_usable_rows(spark, awkward_dir, DEFAULT_PERIOD, TEST_START).where("split = 'test'")
     expected, following = [], None
     for row in held_out.itertuples():
         features = row.features.copy()
@@ -164,7 +193,7 @@ def test_recursive_predictions_equal_a_plain_loop(spark, awkward_dir, forecast_d
         expected.append((step, row.label, one_step, model.trees.predict(Vectors.dense(features))))
         following = row.area, row.timestamp + pd.Timedelta(hours=1)
     assert max(expected)[0] > 10
-    assert [row[2:] for row in tuples(forecasts.roll_forward(model, rows), *KEY)] == expected
+    assert [row[2:] for row in tuples(forecasts.roll_forward(model, later_rows), *KEY)] == expected
 
 
 def test_models_with_province_temperatures_beat_the_mean_given_enough_rows(spark):
@@ -194,7 +223,8 @@ def test_model_and_provider_are_scored_on_the_same_hours(spark, awkward_dir, tmp
         for side, column in (("provider", "forecast_mw"), ("model", "prediction")):
             errors = (own[column] - own["load_mw"]).abs()
             expected = errors.mean(), rmse(errors), errors.mean() / own["load_mw"].mean()
-            assert [row[f"{side}_{name}"] for name in ("mae", "rmse", "rmae")] == pytest.approx(expected)
+            found = [row[f"{side}_{name}"] for name in ("mae", "rmse", "rmae")]
+            assert found == pytest.approx(expected)
 
 
 def test_areas_get_their_own_model_in_a_task_or_across_the_cluster(
@@ -212,7 +242,9 @@ def test_areas_get_their_own_model_in_a_task_or_across_the_cluster(
         assert rmse(own["prediction"] - own["load_mw"]) < 0.7 * rmse(labels.mean() - own["load_mw"])
 
 
-def test_other_areas_do_not_matter_and_untestable_ones_are_listed(spark, awkward, awkward_dir, tmp_path):
+def test_other_areas_do_not_matter_and_untestable_ones_are_listed(
+    spark, awkward, awkward_dir, tmp_path
+):
     kept = [p for p in awkward["measurements"] if p["area"] == "AA" or p["_time"] < TEST_START]
     source_dir = write_sources(tmp_path, measurements=kept)
     alone = per_area.per_area_forecast(spark, source_dir, tmp_path, boosting=QUICK)

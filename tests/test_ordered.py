@@ -76,6 +76,18 @@ def test_positions_and_totals(rows, series, block):
     assert tuples(numbered, "key", "timestamp") == expected
 
 
+@pytest.mark.parametrize("block", BLOCKS)
+def test_running_max(rows, series, block):
+    expected = [
+        max((x for _, x in line[: i + 1] if x is not None), default=None)
+        for line in series.values()
+        for i in range(len(line))
+    ]
+    blocks = time_block("timestamp", block)
+    highest = ordered.with_running_max(rows, ["key"], "timestamp", blocks, "x", "highest")
+    assert [row[-1] for row in tuples(highest, "key", "timestamp")] == expected
+
+
 @pytest.mark.parametrize("block", BLOCKS)
 def test_runs(rows, series, block):
     expected = []
@@ -108,7 +120,8 @@ def test_top_rows(rows, series):
 
 def test_fills_stay_within_a_key_and_change_nothing_the_second_time(spark):
     values = [("a", None), ("a", 5), ("a", None), ("a", 7), ("a", None), ("b", None)]
-    gaps = spark.createDataFrame([(n, *v) for n, v in enumerate(values)], "n int, key string, x int")
+    numbered = [(n, *value) for n, value in enumerate(values)]
+    gaps = spark.createDataFrame(numbered, "n int, key string, x int")
 
     def after(*fills):
         filled = gaps

@@ -9,12 +9,20 @@ import pytest
 
 from loadloom import Period, cli
 from loadloom.jobs import JOBS
-from loadloom.operators.cleaning import IncompleteRowsError
+from loadloom.operators.cleaning import BadRowsError
 from loadloom.operators.columns import MissingColumnsError
 from loadloom.plans import almanac, collection, features, hourly
+from loadloom.plans.hourly_sql import ENERGY_HOURLY, WEATHER_CITY_HOURLY
 from loadloom.sources.sinks import write_parquet
 from loadloom.workspace import job_folder, shared_folder
-from tests.support import assert_same_table, read_csv_files, source_table, tuples, write_sources
+from tests.support import (
+    assert_same_table,
+    read_csv_files,
+    run_sql,
+    source_table,
+    tuples,
+    write_sources,
+)
 
 TURN_OF_YEAR = Period(date(2018, 12, 24), date(2019, 1, 2))
 
@@ -22,7 +30,8 @@ TURN_OF_YEAR = Period(date(2018, 12, 24), date(2019, 1, 2))
 def test_csv_is_in_time_order_and_a_rerun_replaces_it(spark, awkward_dir, tmp_path):
     hourly.energy_hourly(spark, awkward_dir, tmp_path)
     hours = tuples(hourly.energy_hourly(spark, awkward_dir, tmp_path, TURN_OF_YEAR))
-    files = [[(r["area"], r["timestamp"]) for r in rows] for rows in read_csv_files(tmp_path).values()]
+    written = read_csv_files(tmp_path).values()
+    files = [[(row["area"], row["timestamp"]) for row in rows] for rows in written]
     assert all(keys == sorted(keys) for keys in files)
     assert sorted(key for keys in files for key in keys) == sorted(
         (area, f"{time:%Y-%m-%dT%H:%M:%SZ}") for area, time, *_ in hours
@@ -52,7 +61,7 @@ def test_the_feature_table_comes_with_its_completeness(spark, awkward_dir, tmp_p
     ("job", "series"),
     [
         (features.features_hourly, features.PROCESSED_SERIES),
-        (features.features_hourly_v2, features.PROCESSED_DETAILED_SERIES),
+        (features.features_hourly_v2, features.processed_detailed_series()),
     ],
 )
 def test_processed_csv_merges_into_the_same_table(spark, awkward_dir, tmp_path, job, series):
@@ -68,6 +77,19 @@ def test_processed_csv_merges_into_the_same_table(spark, awkward_dir, tmp_path,
     assert_same_table(merged, job(spark, awkward_dir, period=TURN_OF_YEAR))
 
 
+def test_the_detailed_table_can_have_a_temperature_column_per_city(spark, awkward_dir):
+    table = features.features_hourly_v2(spark, awkward_dir, cities=["ÖD", "fern"])
+    expected = f"""
+        SELECT * FROM (SELECT area, timestamp FROM ({ENERGY_HOURLY})) LEFT JOIN (
+            SELECT area, timestamp, max(temp_c) FILTER (city = 'öd') AS temp_c_öd,
+                   max(temp_c) FILTER (city = 'fern') AS temp_c_fern,
+                   avg(temp_c) AS temp_c_mean, stddev_pop(temp_c) AS temp_c_std
+            FROM ({WEATHER_CITY_HOURLY}) WHERE city IN ('öd', 'fern') GROUP BY ALL
+        ) USING (area, timestamp)"""
+    temperatures = table.select("area", "timestamp", table.colRegex("`temp_c_.*`"))
+    assert_same_table(temperatures, run_sql(expected, awkward_dir))
+
+
 def test_the_calendar_reports_its_holidays(spark, awkward_dir, tmp_path):
     almanac.calendar_hourly(spark, awkward_dir, tmp_path, TURN_OF_YEAR)
     (figures,) = tmp_path.glob("calendar_hourly/figures/*.json")
@@ -79,7 +101,7 @@ def test_an_area_without_sunsets_is_rejected(spark, awkward_dir, tmp_path, caplo
     rejected = pq.read_table(tmp_path / "daylight_local_hourly/rejected_areas").to_pylist()
     assert rejected == [{"area": "007", "reason": "no_sunset"}]
     assert caplog.text.count("'007'") == 5
-    with pytest.raises(IncompleteRowsError, match="007"):
+    with pytest.raises(BadRowsError, match="007"):
         almanac.daylight_local_hourly(spark, awkward_dir, period=TURN_OF_YEAR, strict=True)
 
 
@@ -94,11 +116,13 @@ def test_collecting_again_replaces_only_the_months_it_brings(spark, awkward, awk
     before = {path.parent.name: rows for path, rows in read_csv_files(folder).items()}
 
     body = '{"data": [{"time": "2019-01-02 03:00:00", "temp": 4}]}'
-    again = write_sources(tmp_path, weather_responses=[awkward["weather_responses"][0] | {"body": body}])
+    response = awkward["weather_responses"][0] | {"body": body}
+    again = write_sources(tmp_path, weather_responses=[response])
     collection.weather_collect_monthly(spark, again, tmp_path / "out")
     after = {path.parent.name: rows for path, rows in read_csv_files(folder).items()}
     assert after["month=12"] == before["month=12"]
-    assert [(row["time"], row["temp"]) for row in after["month=1"]] == [("2019-01-02T03:00:00Z", "4.0")]
+    (only,) = after["month=1"]
+    assert (only["time"], only["temp"]) == ("2019-01-02T03:00:00Z", "4.0")
 
 
 def test_absent_columns_and_tables_are_named(spark, tmp_path):
@@ -137,7 +161,7 @@ def test_the_command_line_runs_a_job_with_options(spark, awkward_dir, tmp_path):
 
 
 def test_the_command_line_parses_model_settings():
-    arguments = ["load_forecast", "in", "--boosting", "trees=7,step=0.5", "--test-start", "2018-06-01"]
-    options = cli.build_parser().parse_args(arguments)
+    arguments = "load_forecast in --boosting trees=7,step=0.5 --test-start 2018-06-01"
+    options = cli.build_parser().parse_args(arguments.split())
     assert (options.boosting.trees, options.boosting.depth, options.boosting.step) == (7, 6, 0.5)
     assert options.test_start.isoformat() == "2018-06-01T00:00:00+00:00"

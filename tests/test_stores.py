@@ -81,7 +81,9 @@ def test_deliveries_cover_the_pending_rows_once(spark):
     ],
     ids=["upsert", "refresh"],
 )
-def test_a_stopped_job_resumes_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path, job, statement):
+def test_a_stopped_job_resumes_and_a_rerun_changes_nothing(
+    spark, awkward_dir, tmp_path, job, statement
+):
     with stopping_at_commit(2):
         job(spark, awkward_dir, tmp_path)
     for _ in range(2):
@@ -95,7 +97,8 @@ def test_the_published_store_reads_back_and_keeps_other_measurements(spark, awkw
     published = f"{tmp_path}/store_publish"
     assert spark.read.parquet(f"{published}/measurements.parquet").count() == 2 * n_points
 
-    wide = store.store_feature_table(spark, published, start=utc("2019-01-01"), stop=utc("2019-01-02"))
+    one_day = {"start": utc("2019-01-01"), "stop": utc("2019-01-02")}
+    wide = store.store_feature_table(spark, published, **one_day)
     points = to_points(wide, "features_hourly", wide.columns[2:])
     expected = f"FROM ({store_sql.STORE_PUBLISH}) WHERE _time::DATE = '2019-01-01'"
     assert_same_table(points, run_sql(expected, awkward_dir))

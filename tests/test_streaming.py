@@ -46,7 +46,9 @@ def deliver(source_dir, name, number, rows):
         ("stream_load_weather_join", ["weather_raw", "energy_raw"], 3),
     ],
 )
-def test_shuffled_deliveries_with_a_stop(spark, awkward, tmp_path, monkeypatch, name, sources, stop_at):
+def test_shuffled_deliveries_with_a_stop(
+    spark, awkward, tmp_path, monkeypatch, name, sources, stop_at
+):
     monkeypatch.setattr(live, "MAX_LAYERS", 2)
     source_dir, output_dir = tmp_path / "in", tmp_path / "out"
     for number in range(3):
@@ -173,7 +175,8 @@ def test_a_challenger_serves_only_if_it_beats_the_serving_model(spark, tmp_path)
     contests = records(model.read(), "batch")
     outcomes = [(row["batch"], row["promoted"], row["serving_version"]) for row in contests]
     assert outcomes == [(0, True, 1), (2, False, 1), (3, True, 2)]
-    assert all(row["promoted"] == (row["challenger_rmse"] < row["serving_rmse"]) for row in contests[1:])
+    for row in contests[1:]:
+        assert row["promoted"] == (row["challenger_rmse"] < row["serving_rmse"])
     assert all(a["trained_until"] <= b["trained_until"] for a, b in pairwise(contests))
     serving = model.serving_model()
     hour = spark.range(1).select(*(F.lit(5000.0).alias(name) for name in serving.features))

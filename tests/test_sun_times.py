@@ -43,7 +43,8 @@ def crossings(day: date, latitude: float, longitude: float) -> list[list[int]]:
     start, stop = (datetime.combine(day + timedelta(n), time(), zone).timestamp() for n in (0, 1))
     moments = np.arange(start, stop + 1, 10)
     change = np.diff((altitude(moments, latitude, longitude) > -0.833).astype(int))
-    clocks = [[datetime.fromtimestamp(t + 5, zone) for t in moments[:-1][change == s]] for s in (1, -1)]
+    events = (moments[:-1][change == direction] for direction in (1, -1))
+    clocks = [[datetime.fromtimestamp(moment + 5, zone) for moment in event] for event in events]
     return [[c.hour * 3600 + c.minute * 60 + c.second for c in event] for event in clocks]
 
 
@@ -56,7 +57,8 @@ def test_events_are_within_half_a_minute_at_any_longitude(spark):
     assert len(found) == 365 * len(PLACES)
     for _, place, day, sunrise, sunset, length in found:
         for seconds, true in zip((sunrise, sunset), crossings(day, *PLACES[place]), strict=True):
-            if any(min(clock, 86400 - clock) < 30 for clock in (*true, seconds) if clock is not None):
+            clocks = [clock for clock in (*true, seconds) if clock is not None]
+            if any(min(clock, 86400 - clock) < 30 for clock in clocks):
                 continue
             assert (seconds is None) == (not true), (place, day)
             assert not true or min(abs(seconds - clock) for clock in true) <= 30, (place, day)
