@@ -18,11 +18,13 @@ from loadloom.forecasting.model import (
     predictions,
 )
 from loadloom.forecasting.rows import (
+    DAY_BEFORE,
     FEATURES,
     LABEL,
     LAG_VARIANTS,
     TEST_START,
     HoldOut,
+    day_ahead_rows,
     detailed_rows,
 )
 from loadloom.forecasting.training import stored_usable_rows
@@ -31,6 +33,7 @@ from loadloom.functions.times import time_block
 from loadloom.operators.ordered import BLOCK, with_position
 from loadloom.period import DEFAULT_PERIOD, LOCAL_ZONE, Period
 from loadloom.plans.features import build_detailed_features
+from loadloom.plans.store import stored_hours
 from loadloom.sources.sinks import write_parquet
 from loadloom.sources.stages import Stages
 from loadloom.workspace import job_folder, materialize, run_together, small_table
@@ -79,6 +82,26 @@ def temperature_detail_ablation(
     return compare_models(HoldOut.of(rows), variants, boosting, folder)
 
 
+def foresight_ablation(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    test_start: datetime = TEST_START,
+    boosting: Boosting = DEFAULT_BOOSTING,
+) -> DataFrame:
+    """Test how much of the model's accuracy comes from seeing the weather of the hour it predicts.
+
+    ``observed`` sees that hour's weather and generation, and ``day_before`` only those of a day
+    earlier. A forecast made in advance, from a weather forecast, can expect an error between them.
+    """
+    rows = HoldOut.of(day_ahead_rows(stored_hours(spark, source_dir, period), test_start))
+    observed = LAG_VARIANTS["lags_24_168"]
+    variants = {"observed": observed, "day_before": [DAY_BEFORE.get(f, f) for f in observed]}
+    folder = job_folder(spark, output_dir, "foresight_ablation")
+    return compare_models(rows, variants, boosting, folder)
+
+
 def compare_models(
     rows: HoldOut, variants: Mapping[str, Sequence[str]], boosting: Boosting, folder: str
 ) -> DataFrame:

@@ -6,18 +6,20 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions.times import DAY_HOURS
 from loadloom.operators.cleaning import drop_missing, finite_rows
 from loadloom.operators.columns import require_columns, select_features
-from loadloom.operators.ordered import with_row_lags
+from loadloom.operators.ordered import with_row_lags, with_time_lags
 from loadloom.series.energy import AREA_HOUR, LOAD_LAGS
 from loadloom.series.features import FEATURE_FIELDS, TIME_FEATURES, with_time_features
+from loadloom.series.weather import WEATHER_MEASURES
 from loadloom.workspace import materialize
 
 LABEL = "load_mw"
 TEST_START = datetime(2019, 1, 1, tzinfo=UTC)
 
 # A day ahead, the load of the hour before is not known yet.
-DAY_AHEAD_LAGS = {name: n for name, n in LOAD_LAGS.items() if n >= 24}
+DAY_AHEAD_LAGS = {name: n for name, n in LOAD_LAGS.items() if n >= DAY_HOURS}
 
 OBSERVED_FEATURES = tuple(name for name in FEATURE_FIELDS if name != LABEL)
 FEATURES = (*OBSERVED_FEATURES, *TIME_FEATURES, *LOAD_LAGS)
@@ -28,6 +30,9 @@ LAG_VARIANTS = {
 }
 DETAILED_FEATURES = (*OBSERVED_FEATURES, "temp_c_*", *TIME_FEATURES, *DAY_AHEAD_LAGS)
 
+# What is only known once its hour has passed, and the column of its value a day earlier.
+DAY_BEFORE = {name: f"{name}_day_before" for name in ("solar_mw", "wind_mw", *WEATHER_MEASURES)}
+
 # The measures with gaps, without which an hour is left out of the training table.
 REQUIRED_MEASURES = ("pressure_hpa", "solar_mw", "wind_mw")
 
@@ -66,6 +71,17 @@ def detailed_rows(hours: DataFrame, test_start: datetime) -> tuple[DataFrame, li
     return rows.select(*AREA_HOUR, "split", LABEL, *features), features
 
 
+def day_ahead_rows(hours: DataFrame, test_start: datetime) -> DataFrame:
+    """The hours that have finite features both as observed and as known exactly a day before."""
+    packed = hours.withColumn("observed", F.struct(LABEL, *DAY_BEFORE))
+    lagged = with_time_lags(packed, ["area"], "observed", DAY_AHEAD_LAGS)
+    earlier = {name: F.col("load_lag_24")[measure] for measure, name in DAY_BEFORE.items()}
+    loads = {name: F.col(name)[LABEL] for name in DAY_AHEAD_LAGS}
+    numbers = [LABEL, *LAG_VARIANTS["lags_24_168"], *earlier]
+    rows = with_time_features(lagged.withColumns(earlier | loads)).select(*AREA_HOUR, *numbers)
+    return with_split(finite_rows(rows, numbers), test_start)
+
+
 @dataclass(frozen=True)
 class HoldOut:
     """Rows to fit on and later rows to test on, with their counts."""

@@ -1,6 +1,6 @@
 """All jobs by name."""
 
-from loadloom.forecasting import experiments, forecasts, per_area, training
+from loadloom.forecasting import diagnostics, experiments, forecasts, per_area, training
 from loadloom.plans import (
     almanac,
     anomalies,
@@ -28,6 +28,7 @@ JOBS = {
         features.features_hourly,
         features.features_hourly_v2,
         features.merge_report,
+        features.feature_coverage,
         from_files.features_from_files,
         from_files.raw_tables_from_files,
         hourly.energy_hourly,
@@ -95,6 +96,7 @@ JOBS = {
         load_analysis.load_autocorrelation,
         provider.provider_baseline,
         provider.forecast_residuals,
+        provider.forecast_density,
         provider.forecast_error_breakdown,
         provider.worst_forecast_hours,
         provider.forecast_intervals,
@@ -103,12 +105,15 @@ JOBS = {
         training.training_table_v2,
         training.training_report,
         training.naive_lag_baselines,
+        diagnostics.feature_redundancy,
+        diagnostics.feature_drift,
         forecasts.load_forecast,
         forecasts.province_temperature_model,
         forecasts.model_vs_provider,
         forecasts.recursive_day_ahead,
         experiments.lag_ablation,
         experiments.temperature_detail_ablation,
+        experiments.foresight_ablation,
         experiments.feature_importance,
         experiments.boosting_curve,
         experiments.rolling_backtest,

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.functions import all_of
+from loadloom.functions.times import on_full_hour
 from loadloom.operators.cleaning import clean_series, is_missing
 from loadloom.operators.columns import require_columns
 from loadloom.operators.ordered import top_rows
@@ -19,7 +21,7 @@ from loadloom.series.daylight import (
     filled_sun_days,
 )
 from loadloom.series.energy import AREA_HOUR, ENERGY_MEASURES, clean_energy
-from loadloom.series.features import assemble_detailed_features, assemble_features
+from loadloom.series.features import FEATURE_FIELDS, assemble_detailed_features, assemble_features
 from loadloom.series.weather import (
     WEATHER_MEASURES,
     clean_stations,
@@ -30,7 +32,7 @@ from loadloom.series.weather import (
 from loadloom.sources.csv_files import read_csv
 from loadloom.sources.filesystem import Location
 from loadloom.sources.sinks import write_csv, write_parquet
-from loadloom.sources.tables import read_tables
+from loadloom.sources.tables import read_table, read_tables
 from loadloom.workspace import job_folder, run_together
 
 RAW_SOURCES = ("energy_raw", "weather_raw", "sun_daily", "holidays_raw")
@@ -174,3 +176,35 @@ def merge_report(
     return top_rows(counts, ["area"], [F.desc("n_missing"), "column_name"], n_columns).select(
         "area", "rank", "column_name", "n_missing", "n_rows", "first_time", "last_time"
     )
+
+
+def feature_coverage(
+    spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Count per area and month the full hours for which each source fills all of its features.
+
+    An absent holiday list leaves no gap, only flags of 0, so ``holidays_listed`` tells whether the
+    area has any holiday in the month's year.
+    """
+    supplied = {
+        "n_energy": ENERGY_MEASURES,
+        "n_weather": WEATHER_MEASURES,
+        "n_daylight": DAY_LENGTH_COLUMNS,
+        "n_complete": FEATURE_FIELDS,
+    }
+    months = (
+        build_features(spark, source_dir, period)
+        .where(on_full_hour())
+        .groupBy("area", F.trunc("timestamp", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("n_hours"),
+            *(F.count_if(all_of(map(F.isnotnull, c))).alias(name) for name, c in supplied.items()),
+        )
+    )
+    holidays = holiday_dates(read_table(spark, source_dir, "holidays_raw"))
+    years = holidays.select("area", F.year("date").alias("year"), F.lit(True).alias("listed"))
+    return (
+        months.withColumn("year", F.year("month_start"))
+        .join(years.distinct(), ["area", "year"], "left")
+        .select(*months.columns, F.isnotnull("listed").alias("holidays_listed"))
+    )

@@ -1,6 +1,12 @@
 """The results of `features` in DuckDB's SQL."""
 
-from loadloom.plans.almanac_sql import CALENDAR_HOURLY, DAYLIGHT_HOURLY, DAYLIGHT_LOCAL_HOURLY
+from loadloom.plans.almanac_sql import (
+    CALENDAR_HOURLY,
+    DAYLIGHT_HOURLY,
+    DAYLIGHT_LOCAL_HOURLY,
+    HOLIDAY_DATES,
+)
+from loadloom.plans.common_sql import FIELDS, ON_FULL_HOUR, WEATHER, each
 from loadloom.plans.hourly_sql import ENERGY_HOURLY, WEATHER_MEAN_HOURLY, WEATHER_WIDE_HOURLY
 
 FEATURES_HOURLY = f"""
@@ -27,3 +33,12 @@ SELECT area,
        row_number() OVER (PARTITION BY area ORDER BY n_missing DESC, column_name)::INT AS rank,
        column_name, n_missing, n_rows, first_time, last_time
 FROM gaps JOIN extent USING (area) QUALIFY rank <= 15"""
+
+FEATURE_COVERAGE = f"""
+SELECT *, (area, year(month_start)) IN (SELECT (area, year(date)) FROM ({HOLIDAY_DATES}))
+              AS holidays_listed
+FROM (SELECT area, date_trunc('month', timestamp)::DATE AS month_start, count(*) AS n_hours,
+             count(load_mw + solar_mw + wind_mw) AS n_energy,
+             count({each("@", WEATHER, " + ")}) AS n_weather, count(daylight_seconds) AS n_daylight,
+             count({each("@", FIELDS, " + ")}) AS n_complete
+      FROM ({FEATURES_HOURLY}) WHERE {ON_FULL_HOUR} GROUP BY area, month_start)"""

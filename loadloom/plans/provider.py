@@ -87,6 +87,22 @@ def plot_data(pairs: DataFrame) -> DataFrame:
     return numbered.select(*AREA_HOUR, "position", "y", "yhat", "residual", *axis)
 
 
+def forecast_density(
+    spark: SparkSession,
+    source_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    cell_mw: float = 100.0,
+    predictions: str | None = None,
+) -> DataFrame:
+    """Count the hours per cell of the actual-versus-forecast plot, to draw it as a heat map.
+
+    A cell is a square of ``cell_mw`` that starts at ``y_from`` and ``yhat_from``.
+    """
+    corners = [(F.floor(F.col(c) / cell_mw) * cell_mw).alias(f"{c}_from") for c in ("y", "yhat")]
+    pairs = _pairs(spark, source_dir, period, predictions)
+    return pairs.groupBy("area", *corners).agg(F.count("*").alias("n"))
+
+
 def forecast_error_breakdown(
     spark: SparkSession,
     source_dir: str,

@@ -22,6 +22,10 @@ SELECT area, timestamp, row_number() OVER (w ORDER BY timestamp) AS position, y,
        min(least(y, yhat)) OVER w AS axis_min, max(greatest(y, yhat)) OVER w AS axis_max
 FROM ({_PAIRS}) WINDOW w AS (PARTITION BY area)"""
 
+FORECAST_DENSITY = f"""
+SELECT area, {each("floor(@ / 100) * 100 AS @_from", ("y", "yhat"))}, count(*) AS n
+FROM ({_PAIRS}) GROUP BY ALL"""
+
 FORECAST_ERROR_BREAKDOWN = f"""
 SELECT area, dimension, bucket::INT AS bucket, count(*) AS n,
        {errors("y", "yhat", "bias", "mae", "rmse")}

@@ -1,6 +1,7 @@
 """The input tables: their schemas, and how a job finds them in a source folder."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from loadloom.session import configure
 from loadloom.sources.csv_files import CsvFiles, CsvFolder, CsvTable, read_csv
 from loadloom.sources.filesystem import Location
 from loadloom.sources.text_files import read_holiday_page_files, read_place_json_files
+from loadloom.workspace import run_together
 
 SCHEMAS = {
     "energy_raw": (
@@ -67,7 +69,8 @@ def find_source(spark: SparkSession, source_dir: str, name: str) -> str | None:
 
 def require_sources(spark: SparkSession, source_dir: str, names: Iterable[str]) -> list[str]:
     """The paths of the sources; fails before any work is done, naming every absent one."""
-    paths = {name: find_source(configure(spark), source_dir, name) for name in names}
+    configure(spark)
+    paths = {name: find_source(spark, source_dir, name) for name in names}
     absent = [name for name, path in paths.items() if path is None]
     if absent:
         raise FileNotFoundError(f"{source_dir} lacks the sources {absent}")
@@ -77,12 +80,14 @@ def require_sources(spark: SparkSession, source_dir: str, names: Iterable[str])
 def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
     """Read several sources, in whichever form `find_source` finds each."""
     paths = require_sources(spark, source_dir, names)
-    return [_read(spark, name, path) for name, path in zip(names, paths, strict=True)]
+    readers = (partial(_read, spark, *source) for source in zip(names, paths, strict=True))
+    return run_together(spark, *readers)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source; see `read_tables`."""
-    return read_tables(spark, source_dir, name)[0]
+    (path,) = require_sources(spark, source_dir, [name])
+    return _read(spark, name, path)
 
 
 def read_csv_files(spark: SparkSession, source_dir: str, name: str) -> CsvFiles:

@@ -3,7 +3,8 @@
 import csv
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -80,6 +81,17 @@ def stopping_at_commit(number: int) -> Iterator[None]:
         yield
 
 
+def run_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[str, Future]]:
+    """For a module's fixture: start ``work(**parameters)`` for its selected tests, by their names.
+
+    Jobs on small sources mostly wait for Spark's scheduler, so several can run side by side.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(work, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 def read_csv_files(folder: Path) -> dict[Path, list[dict]]:
     """The rows of each CSV file below a folder, as Python's own reader sees them."""
     found = {}

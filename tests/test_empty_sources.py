@@ -3,6 +3,7 @@
 import pytest
 
 from loadloom.jobs import JOBS
+from tests.support import run_ahead
 
 # The reports that have lines even when there is nothing to count.
 FIXED_LINES = {
@@ -11,9 +12,15 @@ FIXED_LINES = {
     "training_report": 78,
     "lag_ablation": 3,
     "temperature_detail_ablation": 2,
+    "foresight_ablation": 2,
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    yield from run_ahead(request, lambda name: JOBS[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_sources_without_rows(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_LINES.get(name, 0)
+def test_sources_without_rows(request, results, name):
+    assert len(results[request.node.name].result()) == FIXED_LINES.get(name, 0)

@@ -11,11 +11,14 @@ from pyspark.ml.linalg import Vectors
 from loadloom import DEFAULT_PERIOD
 from loadloom.forecasting import area_trees, experiments, forecasts, per_area
 from loadloom.forecasting.model import Boosting, LoadModel, predictions
-from loadloom.forecasting.rows import FEATURES, TEST_START
+from loadloom.forecasting.rows import DAY_BEFORE, FEATURES, TEST_START, day_ahead_rows
 from loadloom.forecasting.training import stored_usable_rows
 from loadloom.forecasting.training_sql import FEATURE_VECTORS, TRAINING_TABLE_V2
 from loadloom.plans import provider
-from tests.support import assert_same_table, data_dir, records, run_sql, tuples, write_sources
+from loadloom.plans.common_sql import FIELDS, SPLIT, each
+from loadloom.plans.store import stored_hours
+from loadloom.plans.store_sql import FINITE_HOURS
+from tests.support import assert_same_table, data_dir, records, run_sql, tuples, utc, write_sources
 
 QUICK = Boosting(trees=6, depth=4)
 KEY = ["area", "timestamp"]
@@ -131,6 +134,38 @@ def test_lags_help_and_scores_follow_from_the_predictions(spark, awkward_dir, tm
         assert (score["n_test"], score["rmse"], score["mae"]) == pytest.approx(expected)
 
 
+def test_the_day_before_model_sees_values_exactly_a_day_old(spark, awkward_dir):
+    expected = run_sql(
+        f"""WITH hours AS ({FINITE_HOURS})
+            SELECT *, {SPLIT} AS split FROM (
+                SELECT h.area, h.timestamp, {each("h.@", FIELDS)}, h.hour, h.month,
+                       d.load_mw AS load_lag_24, w.load_mw AS load_lag_168,
+                       {each("d.@ AS @_day_before", DAY_BEFORE)}
+                FROM hours h
+                JOIN hours d ON d.area = h.area AND d.timestamp + INTERVAL 1 DAY = h.timestamp
+                JOIN hours w ON w.area = h.area AND w.timestamp + INTERVAL 7 DAY = h.timestamp)""",
+        awkward_dir,
+    ).drop_null()
+    hours = stored_hours(spark, awkward_dir, DEFAULT_PERIOD)
+    assert_same_table(day_ahead_rows(hours, TEST_START), expected)
+
+
+def test_foresight_pays_when_the_load_follows_erratic_weather(spark, tmp_path):
+    temperatures = np.random.default_rng(9).uniform(-10, 10, 800).tolist()
+    points = []
+    for hour, temp in enumerate(temperatures, start=-600):
+        key = {"area": "AA", "_measurement": "features_hourly", "_time": utc("2019-01-01", hour)}
+        values = dict.fromkeys(FIELDS, 1.0) | {"temp_c": temp, "load_mw": 5000 - 100 * temp}
+        for field, value in values.items():
+            points.append(key | {"write_id": len(points), "_field": field, "_value": value})
+    source_dir = write_sources(tmp_path, measurements=points)
+    scores = experiments.foresight_ablation(spark, source_dir, boosting=QUICK)
+    day_before, observed = tuples(scores, "model")
+    assert day_before[:4] == ("day_before", 16, 600 - 168, 200)
+    assert observed[:4] == ("observed", 16, 600 - 168, 200)
+    assert 10 * observed[4] < day_before[4]
+
+
 def test_importances_sum_to_one_and_the_last_hour_leads(spark, awkward_dir):
     ranking = experiments.feature_importance(spark, awkward_dir, boosting=QUICK).toPandas()
     assert len(ranking) == 47

@@ -7,7 +7,7 @@ import pytest
 
 import loadloom
 from loadloom.jobs import JOBS
-from tests.support import assert_same_table, data_dir, run_sql
+from tests.support import assert_same_table, data_dir, run_ahead, run_sql
 
 STATEMENTS = {
     name.lower(): statement
@@ -18,14 +18,19 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_awkward_rows(spark, awkward_dir, name):
-    expected = run_sql(STATEMENTS[name], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_dir):
+    def run_both(name, tables):
+        source_dir = awkward_dir if tables == "awkward" else data_dir(tables)
+        return JOBS[name](spark, source_dir).toArrow(), run_sql(STATEMENTS[name], source_dir)
+
+    yield from run_ahead(request, run_both)
 
 
+@pytest.mark.parametrize("tables", ["awkward", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_given_tables(spark, name):
-    source_dir = data_dir("sf0.001")
-    assert_same_table(JOBS[name](spark, source_dir), run_sql(STATEMENTS[name], source_dir))
+def test_the_job_returns_what_its_statement_does(request, outcomes, name, tables):
+    found, expected = outcomes.pop(request.node.name).result()
+    if tables == "awkward":
+        assert expected.num_rows > 0
+    assert_same_table(found, expected)
