@@ -96,11 +96,18 @@ def finite_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(all_of(is_finite(name) for name in columns))
 
 
+def examples(rows: DataFrame) -> str:
+    """A few of the rows, one per line, for a message; empty if there are none.
+
+    They are ordered so that one job searches all partitions, where ``take`` would try them in turn.
+    """
+    first = rows.orderBy(*rows.columns[:2]).take(SHOWN_ROWS)
+    return "\n".join(str(row.asDict()) for row in first)
+
+
 def require_none(offenders: DataFrame, problem: str) -> None:
     """Fail if there are any ``offenders``, and show a few of them."""
-    examples = offenders.take(SHOWN_ROWS)
-    if examples:
-        shown = "\n".join(str(row.asDict()) for row in examples)
+    if shown := examples(offenders):
         raise BadRowsError(f"{problem}, such as:\n{shown}")
 
 

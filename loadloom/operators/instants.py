@@ -45,17 +45,18 @@ def subtract_masks(masks: DataFrame, known: DataFrame, keys: Sequence[str]) -> D
 
 def mask_runs(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each mask's runs of consecutive hours: ``first_time``, ``last_time`` and ``n_instants``."""
-
-    def edges(neighbours: Column) -> Column:
-        alone = F.col("mask").bitwiseAND(F.bitwise_not(neighbours))
-        slots = F.sequence(F.lit(0), F.lit(MASK_HOURS - 1))
-        return F.filter(slots, lambda slot: F.getbit(alone, slot) == 1)
-
-    runs = F.arrays_zip(edges(F.shiftleft("mask", 1)), edges(F.shiftrightunsigned("mask", 1)))
-    first, last = F.col("first"), F.col("last")
-    return masks.select(*keys, "mask_start", F.inline(runs).alias("first", "last")).select(
-        *keys,
-        add_hours("mask_start", first).alias("first_time"),
-        add_hours("mask_start", last).alias("last_time"),
-        (last - first + 1).cast("long").alias("n_instants"),
+    mask, slot = F.col("mask"), F.col("slot")
+    starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+    from_slot = F.bin(F.call_function("shiftrightunsigned", mask, slot))
+    trailing_ones = F.length(F.substring_index(from_slot, "0", -1)).cast("long")
+    return (
+        masks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(MASK_HOURS - 1))))
+        .where(F.getbit(starts, slot) == 1)
+        .withColumn("n_instants", trailing_ones)
+        .select(
+            *keys,
+            add_hours("mask_start", slot).alias("first_time"),
+            add_hours("mask_start", slot + F.col("n_instants") - 1).alias("last_time"),
+            "n_instants",
+        )
     )

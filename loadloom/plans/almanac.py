@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.operators.cleaning import SHOWN_ROWS, require_complete
+from loadloom.operators.cleaning import examples, require_complete
 from loadloom.operators.columns import require_columns
 from loadloom.operators.spines import for_each_date, for_each_hour
 from loadloom.period import DEFAULT_PERIOD, LOCAL_ZONE, Period
@@ -109,9 +109,8 @@ def _ready_for_hours(days: DataFrame) -> DataFrame:
 
 
 def _report_incomplete(days: DataFrame, folder: str) -> None:
-    examples = days.drop("complete").take(SHOWN_ROWS)
-    if examples:
-        log.warning("areas without any sunrise or sunset are left out, such as: %s", examples)
+    if shown := examples(days.drop("complete")):
+        log.warning("areas without any sunrise or sunset are left out, such as:\n%s", shown)
     reason = F.when(F.isnull(SUNRISE), "no_sunrise").otherwise("no_sunset")
     write_parquet(days.select("area", reason.alias("reason")).distinct(), folder)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadloom.functions import all_of
 from loadloom.functions.numbers import count_present, without_nan
 from loadloom.functions.times import month_label
-from loadloom.operators.cleaning import SHOWN_ROWS, keep_last
+from loadloom.operators.cleaning import examples, keep_last
 from loadloom.operators.columns import require_columns
 from loadloom.sources.sinks import write_parquet
 from loadloom.sources.stored_table import StoredTable
@@ -109,9 +109,8 @@ def verify_points(points: DataFrame, rows: DataFrame, fields: Sequence[str]) ->
     same_values = all_of(F.col(field).eqNullSafe(F.col(f"stored_{field}")) for field in fields)
     same_number = F.coalesce("n_points", F.lit(0)) == count_present(fields)
     compared = rows.join(found, ["area", "timestamp"], "full")
-    differences = compared.where(~(same_values & same_number)).take(SHOWN_ROWS)
-    if differences:
-        raise StoreMismatchError(f"the store differs from the imported rows, as in {differences}")
+    if shown := examples(compared.where(~(same_values & same_number))):
+        raise StoreMismatchError(f"the store differs from the imported rows, as in:\n{shown}")
 
 
 def last_writes(points: DataFrame) -> DataFrame:

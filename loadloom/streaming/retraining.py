@@ -96,10 +96,15 @@ def continuous_retraining(
     period: Period = DEFAULT_PERIOD,
     boosting: Boosting = DEFAULT_BOOSTING,
     min_new_hours: int = MIN_NEW_HOURS,
+    batches: int = 2,
     every: str | None = None,
 ) -> DataFrame:
-    """Retrain the load model as hours arrive, and let a new model serve only if it does better."""
+    """Retrain the load model as hours arrive, and let a new model serve only if it does better.
+
+    Every batch can cost a fit, so a backlog is taken in few ``batches``: by default its older half
+    gives the first model, and the newer half its first challenger.
+    """
     folder = job_folder(spark, output_dir, "continuous_retraining")
-    points = arrivals(spark, source_dir, "measurements", folder)
+    points = arrivals(spark, source_dir, "measurements", folder, batches)
     live = LiveModel(spark, folder, boosting, min_new_hours)
     return live.follow(select_points(points, MEASUREMENT, period.start, period.stop), every)

@@ -1,6 +1,7 @@
 """Streams must end in the batch result, whatever the order of arrival and wherever they stop."""
 
 import random
+from functools import partial
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -23,6 +24,7 @@ from tests.support import (
     stopping_at_commit,
     utc,
     write_files,
+    write_sources,
 )
 
 QUICK = Boosting(trees=4, depth=4)
@@ -181,3 +183,14 @@ def test_a_challenger_serves_only_if_it_beats_the_serving_model(spark, tmp_path)
     serving = model.serving_model()
     hour = spark.range(1).select(*(F.lit(5000.0).alias(name) for name in serving.features))
     assert serving.predict(hour).first()["prediction"] > 4000
+
+
+def test_retraining_follows_the_store_and_resumes_without_a_new_contest(spark, tmp_path):
+    history = points("2018-01-01", 600, 0) + points("2018-03-01", 600, 10_000, lambda hour: 5000.0)
+    source_dir = write_sources(tmp_path / "in", measurements=history)
+    retrain = partial(JOBS["continuous_retraining"], spark, source_dir, tmp_path, boosting=QUICK)
+    first, second = records(retrain(), "batch")
+    assert (first["serving_rmse"], first["promoted"], first["serving_version"]) == (None, True, 1)
+    assert second["challenger_rmse"] < second["serving_rmse"]
+    assert (second["promoted"], second["serving_version"]) == (True, 2)
+    assert records(retrain(), "batch") == [first, second]
