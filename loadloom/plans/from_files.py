@@ -29,6 +29,9 @@ from loadloom.workspace import job_folder, materialize, run_together
 FILE_SOURCES = ("energy_files", "weather_files", "holiday_pages", "place_files")
 EXPORTED_MEASURES = {name: name for name in (*ENERGY_NAMES, *FURTHER_ENERGY_NAMES)}
 
+# A raw table's rows, and by kind what was left out of it.
+RawTable = tuple[DataFrame, dict[str, DataFrame]]
+
 
 def features_from_files(
     spark: SparkSession,
@@ -93,38 +96,51 @@ def raw_tables_from_files(
     """Turn delivered files into the four raw tables, and count each area's rows in them.
 
     Nothing is cleaned: bad times, repeats and sparse measures stay, so that the job's folder can be
-    the ``source_dir`` of the quality reports as well as of the feature tables and models. Files
-    that cannot be read are listed under ``rejected``. ``period`` bounds only the sun times, and
+    the ``source_dir`` of the quality reports as well as of the feature tables and models. What
+    cannot be read is listed under ``rejected``. ``period`` bounds only the sun times, and
     ``measures`` maps the ends of the exports' column names to the columns of ``energy_raw``.
     """
     require_sources(spark, source_dir, FILE_SOURCES)
     folder = job_folder(spark, output_dir, "raw_tables_from_files")
     stages = Stages(spark, folder, source=source_dir, period=period, zone=zone, measures=measures)
+    readers = {
+        "energy_raw": partial(_energy_raw, measures=measures),
+        "weather_raw": _weather_raw,
+        "holidays_raw": _holidays_raw,
+        "sun_daily": partial(_sun_daily, period=period.local_days(zone), zone=zone),
+    }
 
-    def energy_raw() -> tuple[DataFrame, DataFrame]:
-        files = read_csv_files(spark, source_dir, "energy_files")
-        exports = EnergyExports(files, measures, optional=FURTHER_ENERGY_NAMES)
-        return with_row_id(exports.rows(), "area"), exports.rejected_files()
+    def build(name: str, draft: str) -> None:
+        rows, left_out = readers[name](spark, source_dir)
+        for kind, rejected in left_out.items():
+            write_parquet(rejected, f"{folder}/rejected/{kind}")
+        write_parquet(in_schema(rows, name), f"{draft}/{name}.parquet")
 
-    def weather_raw() -> tuple[DataFrame, DataFrame]:
-        files = read_csv_files(spark, source_dir, "weather_files")
-        return with_row_id(read_lines(files, RAW_MEASURES)), rejected_files(files)
+    run_together(
+        spark,
+        *(partial(stages.folder, f"{name}.parquet", partial(build, name)) for name in readers),
+    )
+    return source_coverage(spark, folder)
 
-    def holidays_raw() -> tuple[DataFrame, DataFrame]:
-        return extract_holidays(read_table(spark, source_dir, "holiday_pages"))
 
-    def sun_daily() -> tuple[DataFrame, DataFrame]:
-        days, rejected = _sun_days(spark, source_dir, period.local_days(zone), zone)
-        return days.withColumn("row_id", F.monotonically_increasing_id()), rejected
+def _energy_raw(spark: SparkSession, source_dir: str, measures: Mapping[str, str]) -> RawTable:
+    files = read_csv_files(spark, source_dir, "energy_files")
+    exports = EnergyExports(files, measures, optional=FURTHER_ENERGY_NAMES)
+    left_out = {"energy_files": exports.rejected_files(), "energy_areas": exports.skipped_areas()}
+    return with_row_id(exports.rows(), "area"), left_out
 
-    def stage(name: str) -> None:
-        def build(draft: str) -> None:
-            rows, rejected = readers[name]()
-            write_parquet(rejected, f"{folder}/rejected/{name}")
-            write_parquet(in_schema(rows, name), f"{draft}/{name}.parquet")
 
-        stages.folder(f"{name}.parquet", build)
+def _weather_raw(spark: SparkSession, source_dir: str) -> RawTable:
+    files = read_csv_files(spark, source_dir, "weather_files")
+    return with_row_id(read_lines(files, RAW_MEASURES)), {"weather_files": rejected_files(files)}
 
-    readers = {read.__name__: read for read in (energy_raw, weather_raw, holidays_raw, sun_daily)}
-    run_together(spark, *(partial(stage, name) for name in readers))
-    return source_coverage(spark, folder)
+
+def _holidays_raw(spark: SparkSession, source_dir: str) -> RawTable:
+    listed, rejected = extract_holidays(read_table(spark, source_dir, "holiday_pages"))
+    return listed, {"holiday_pages": rejected}
+
+
+def _sun_daily(spark: SparkSession, source_dir: str, period: Period, zone: str) -> RawTable:
+    days, rejected = _sun_days(spark, source_dir, period, zone)
+    # An area has each date once, so any unique id will do.
+    return days.withColumn("row_id", F.monotonically_increasing_id()), {"places": rejected}

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadloom.session import configure
 from loadloom.sources.filesystem import Location
@@ -52,7 +53,7 @@ class StoredTable:
     ):
         self._spark = configure(spark)
         self._folder = folder
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._partition = partition
         self._resolve = resolve
         self._max_layers = max_layers
@@ -131,7 +132,7 @@ class StoredTable:
     def _write_layer(self, rows: DataFrame) -> dict[str, list[str]]:
         layer = uuid.uuid4().hex
         folder = f"{self._folder}/data/{layer}"
-        placed = rows.to(self._scan({}).schema).withColumn("part", self._partition)
+        placed = rows.to(self._schema).withColumn("part", self._partition)
         table_writer(placed, folder, partition_by=["part"]).parquet(folder)
         return {name: [layer] for name in self._partitions_of(layer)}
 

@@ -186,7 +186,8 @@ def test_raw_tables_give_the_same_series_as_the_files(spark, awkward_dir, tmp_pa
     lines = run_sql(f"SELECT sum(n_rows) AS n FROM ({ingest_sql.WEATHER_FILE_AUDIT})", awkward_dir)
     ids = pq.read_table(staged / "weather_raw.parquet")["row_id"]
     assert len(ids) == len(ids.unique()) == lines["n"][0].as_py()
-    assert len(pq.read_table(staged / "rejected/energy_raw")) == 4
+    assert len(pq.read_table(staged / "rejected/energy_files")) == 4
+    assert set(pq.read_table(staged / "rejected/energy_areas")["area"].to_pylist()) == {"HALF"}
 
 
 def test_raw_energy_keeps_bad_times_and_may_lack_forecast_and_price(spark, tmp_path):
