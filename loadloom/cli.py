@@ -15,16 +15,19 @@ from loadloom.sources.sinks import write_parquet
 
 
 def period(text: str) -> Period:
+    """Read ``2018-01-01/2019-12-31``."""
     first_day, last_day = text.split("/")
     return Period(date.fromisoformat(first_day), date.fromisoformat(last_day))
 
 
 def instant(text: str) -> datetime:
+    """Read an ISO date or time; without an offset it is UTC."""
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
 def boosting(text: str) -> Boosting:
+    """Read settings such as ``trees=50,depth=4``; the others keep their defaults."""
     settings = (setting.split("=") for setting in text.split(","))
     return Boosting(**{name: json.loads(value) for name, value in settings})
 
@@ -59,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
+                help="default: %(default)s",
                 **_OPTIONS.get(parameter.annotation, _JSON_OPTION),
             )
     return parser

@@ -21,6 +21,9 @@ class Period:
         if self.first_day > self.last_day:
             raise ValueError(f"period starts on {self.first_day}, after its end {self.last_day}")
 
+    def __str__(self) -> str:
+        return f"{self.first_day}/{self.last_day}"
+
     @property
     def start(self) -> datetime:
         """The first instant."""
