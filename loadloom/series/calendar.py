@@ -1,6 +1,6 @@
 """Holidays, weekdays and weekends. All of them follow the UTC date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import first_dotted_date, first_parenthesised, is_weekend
@@ -47,10 +47,29 @@ def holiday_dates(listed: DataFrame) -> DataFrame:
 def with_calendar(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the `CALENDAR_COLUMNS` of each row's area and ``date``, given distinct holiday dates."""
     flagged = rows.join(holidays.withColumn("_listed", F.lit(True)), AREA_DAY, "left")
-    return flagged.withColumns(
-        {
-            "weekday": F.weekday("date"),
-            "is_weekend": is_weekend("date").cast("int"),
-            "is_holiday": F.col("_listed").isNotNull().cast("int"),
-        }
-    ).drop("_listed")
+    return flagged.withColumns(_calendar_of(F.col("date"), F.col("_listed"))).drop("_listed")
+
+
+def with_calendar_by_local_date(hours: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add the `CALENDAR_COLUMNS` of each ``timestamp`` to hours whose ``date`` is a local one.
+
+    In any zone the local and the UTC date are at most a day apart, so every holiday is offered to
+    three local dates. Hours that also join another table of local days are then shuffled only once.
+    """
+    around = F.sequence(F.date_sub("date", 1), F.date_add("date", 1))
+    nearby = (
+        holidays.select("area", F.col("date").alias("_holiday"), F.explode(around).alias("date"))
+        .groupBy(*AREA_DAY)
+        .agg(F.collect_set("_holiday").alias("_nearby"))
+    )
+    day = F.to_date("timestamp")
+    calendar = _calendar_of(day, F.array_contains("_nearby", day))
+    return hours.join(nearby, AREA_DAY, "left").withColumns(calendar).drop("_nearby")
+
+
+def _calendar_of(day: Column, is_listed: Column) -> dict[str, Column]:
+    return {
+        "weekday": F.weekday(day),
+        "is_weekend": is_weekend(day).cast("int"),
+        "is_holiday": is_listed.eqNullSafe(True).cast("int"),
+    }

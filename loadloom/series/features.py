@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.times import local_date, on_full_hour
 from loadloom.operators.reshape import merge_on_time
-from loadloom.series.calendar import AREA_DAY, CALENDAR_COLUMNS, with_calendar
+from loadloom.series.calendar import (
+    AREA_DAY,
+    CALENDAR_COLUMNS,
+    with_calendar,
+    with_calendar_by_local_date,
+)
 from loadloom.series.daylight import DAY_LENGTH_COLUMNS, SUN_COLUMNS, with_sun_position
 from loadloom.series.energy import ENERGY_MEASURES
 from loadloom.series.weather import WEATHER_MEASURES
@@ -45,10 +50,9 @@ def assemble_detailed_features(
     ``sun_days`` are filled local days, as from `daylight.filled_sun_days`.
     """
     hours = merge_on_time(energy, [temperatures], ["area"])
-    days = (
-        with_calendar(hours.withColumn("date", F.to_date("timestamp")), holidays)
-        .withColumn("date", local_date("timestamp", zone))
-        .join(sun_days.where("complete"), AREA_DAY, "left")
+    dated = hours.withColumn("date", local_date("timestamp", zone))
+    days = with_calendar_by_local_date(dated, holidays).join(
+        sun_days.where("complete"), AREA_DAY, "left"
     )
     return with_sun_position(days, zone).select(
         *(f"`{name}`" for name in hours.columns),

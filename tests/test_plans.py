@@ -62,6 +62,15 @@ def test_repeats_are_folded_before_the_first_shuffle(spark, awkward_dir):
     assert "SortAggregate" not in plan
 
 
+def test_the_detailed_hours_are_shuffled_once_for_both_daily_joins(spark, awkward_dir):
+    with settings(spark, NO_BROADCASTS):
+        rows = features.build_detailed_features(spark, awkward_dir, DEFAULT_PERIOD, "Europe/Vienna")
+        plan = plan_of(rows)
+    above_the_hours, *_ = re.split(r"SortMergeJoin \[area#\d+, timestamp#", plan)
+    assert above_the_hours.count("SortMergeJoin") == 2
+    assert above_the_hours.count("Exchange") == 1
+
+
 def test_positions_and_their_offsets_share_one_scan(spark, awkward_dir):
     rows = provider.forecast_residuals(spark, awkward_dir)
     rows.collect()
