@@ -11,7 +11,7 @@ from loadloom.forecasting.model import Boosting
 from loadloom.jobs import JOBS
 from loadloom.period import Period
 from loadloom.session import build_session
-from loadloom.sources.sinks import write_parquet
+from loadloom.sources.filesystem import Location
 
 
 def period(text: str) -> Period:
@@ -57,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source_dir", help="the folder that holds the sources")
-        command.add_argument("--result", help="write the result here as Parquet, not to the screen")
+        command.add_argument("--result", help="a new folder to write the result to as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
@@ -74,8 +74,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_dir = JOBS[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loadloom").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    if result_dir and Location(spark, result_dir).exists():
+        raise FileExistsError(f"{result_dir} exists already; --result takes a new folder")
+    result = job(spark, **options)
     if result_dir:
-        write_parquet(result, result_dir)
+        result.write.parquet(result_dir)
     else:
         result.show(truncate=False)

@@ -36,6 +36,7 @@ from loadloom.plans.features import build_detailed_features
 from loadloom.plans.store import stored_hours
 from loadloom.sources.sinks import write_parquet
 from loadloom.sources.stages import Stages
+from loadloom.sources.tables import require_sources
 from loadloom.workspace import job_folder, materialize, run_together, small_table
 
 TOP_FEATURES = 15
@@ -201,14 +202,16 @@ def model_grid_search(
     A smaller model is the start of a larger one, so each depth takes one fit. A second run into the
     same ``output_dir`` skips the depths that are already scored.
     """
+    sources = require_sources(spark, source_dir, ["measurements"])
     folder = job_folder(spark, output_dir, "model_grid_search")
+    largest = Boosting(trees=max(tree_counts))
+    stages = Stages(spark, folder, sources, period=period, test_start=test_start, fit=largest)
     rows = HoldOut.of(stored_usable_rows(spark, source_dir, period, test_start))
     tuning = HoldOut.of(with_validation_split(rows.train))
     if not tuning.n_test:
         return small_table(spark, [], _GRID_SCHEMA)
 
-    counts, largest = (tuning.n_train, tuning.n_test), Boosting(trees=max(tree_counts))
-    stages = Stages(spark, folder, source_dir=source_dir, period=period, rows=counts, fit=largest)
+    counts = tuning.n_train, tuning.n_test
 
     def errors_at(depth: int) -> list[float]:
         boosting = replace(largest, depth=depth)

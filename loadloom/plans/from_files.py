@@ -44,12 +44,13 @@ def features_from_files(
     """Publish the feature table from energy exports, weather files, holiday pages and place files.
 
     Each source is processed into its own folder, next to what it rejected. A folder appears only
-    when it is complete, and a second run into the same ``output_dir`` builds only the absent ones.
-    ``measures`` maps the ends of the exports' column names to clean names.
+    when it is complete. A second run into the same ``output_dir`` builds only the absent ones, and
+    fails if the files have changed in between. ``measures`` maps the ends of the exports' column
+    names to clean names.
     """
-    require_sources(spark, source_dir, FILE_SOURCES)
+    sources = require_sources(spark, source_dir, FILE_SOURCES)
     folder = job_folder(spark, output_dir, "features_from_files")
-    stages = Stages(spark, folder, source=source_dir, period=period, zone=zone, measures=measures)
+    stages = Stages(spark, folder, sources, period=period, zone=zone, measures=measures)
     jobs = {
         "energy_export_ingest": partial(energy_export_ingest, period=period, measures=measures),
         "weather_tree_ingest": partial(weather_tree_ingest, period=period),
@@ -100,9 +101,9 @@ def raw_tables_from_files(
     cannot be read is listed under ``rejected``. ``period`` bounds only the sun times, and
     ``measures`` maps the ends of the exports' column names to the columns of ``energy_raw``.
     """
-    require_sources(spark, source_dir, FILE_SOURCES)
+    sources = require_sources(spark, source_dir, FILE_SOURCES)
     folder = job_folder(spark, output_dir, "raw_tables_from_files")
-    stages = Stages(spark, folder, source=source_dir, period=period, zone=zone, measures=measures)
+    stages = Stages(spark, folder, sources, period=period, zone=zone, measures=measures)
     readers = {
         "energy_raw": partial(_energy_raw, measures=measures),
         "weather_raw": _weather_raw,

@@ -20,6 +20,17 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How the entries begin that Spark's file writers leave in a folder, finished or not.
+_WRITER_PREFIXES = (
+    "part-",
+    ".part-",
+    "_SUCCESS",
+    "._SUCCESS",
+    "_temporary",
+    ".spark-staging-",
+    "__magic",
+)
+
 
 def table_writer(
     rows: DataFrame,
@@ -34,7 +45,7 @@ def table_writer(
     With ``keep_other_partitions`` only the partitions that ``rows`` bring are replaced. With
     ``rebalance`` a small partition gets one file and a hot one is split over many tasks.
     """
-    own_prefixes = ("_", ".", "part-", *(f"{name}=" for name in partition_by[:1]))
+    own_prefixes = (*_WRITER_PREFIXES, *(f"{name}=" for name in partition_by[:1]))
     entries = Location(configure(rows.sparkSession), folder).names()
     foreign = [name for name in entries if not name.startswith(own_prefixes)]
     if foreign:

@@ -3,10 +3,11 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadloom.sources.filesystem import Location
 
@@ -14,21 +15,24 @@ log = logging.getLogger(__name__)
 
 
 class Stages:
-    """The stages of one run in ``folder``, which is refused to a run with other ``settings``.
+    """The stages of one run over the files or folders ``sources``, kept in ``folder``.
 
-    A stage is built under a hidden name and then renamed, so the folder must lie on a file system
-    that renames folders in one step.
+    The folder is refused to a run with other ``settings`` or with changed sources, for which its
+    finished stages would be out of date. A stage is built under a hidden name and then renamed, so
+    the folder must lie on a file system that renames folders in one step.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **settings: object):
+    def __init__(
+        self, spark: SparkSession, folder: str, sources: Sequence[str], **settings: object
+    ):
         self._spark = spark
         self._folder = folder
-        wanted = json.dumps(settings, default=str, sort_keys=True)
-        recorded = Location(spark, f"{folder}/_settings.json")
-        if not recorded.exists():
-            recorded.create_text(wanted)
-        elif recorded.read_text() != wanted:
-            raise ValueError(f"{folder} belongs to a run with the settings {recorded.read_text()}")
+        wanted = json.loads(json.dumps(settings | {"sources": sources}, default=str))
+        if (recorded := self.value("_settings", lambda: wanted)) != wanted:
+            raise ValueError(f"{folder} belongs to a run with the settings {recorded}")
+        checksum = _listing_checksum(spark, sources)
+        if self.value("_listing", lambda: checksum) != checksum:
+            raise ValueError(f"the sources have changed since {folder} was begun; use a new folder")
 
     def folder(self, name: str, build: Callable[[str], object]) -> str:
         """The stage's folder. If it is absent, ``build(parent)`` must write ``<parent>/<name>``."""
@@ -51,3 +55,9 @@ class Stages:
         if not kept.exists():
             kept.create_text(json.dumps(compute()))
         return json.loads(kept.read_text())
+
+
+def _listing_checksum(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A checksum of the names, sizes and modification times of all files; no content is read."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -57,6 +57,8 @@ class StoredTable:
         self._partition = partition
         self._resolve = resolve
         self._max_layers = max_layers
+        commits = (name for name in self._at("commits").names() if name.endswith(".json"))
+        self._known_version = max((int(name.removesuffix(".json")) for name in commits), default=0)
 
     def progress(self) -> dict[str, int]:
         """What the last merge recorded about the input applied so far."""
@@ -105,7 +107,7 @@ class StoredTable:
             "progress": commit["progress"] | progress,
             "layers": commit["layers"] | stacks,
         }
-        self._at(f"commits/{version:012d}.json").create_text(json.dumps(state))
+        self._commit_file(version).create_text(json.dumps(state))
         return Change(self._scan(added), list(added))
 
     def superseded_folders(self) -> list[str]:
@@ -123,11 +125,18 @@ class StoredTable:
     def _at(self, path: str) -> Location:
         return Location(self._spark, f"{self._folder}/{path}")
 
+    def _commit_file(self, version: int) -> Location:
+        return self._at(f"commits/{version:012d}.json")
+
     def _last_commit(self) -> dict:
-        commits = [name for name in self._at("commits").names() if name.endswith(".json")]
-        if not commits:
+        """Step on from the known version; listing would slow a stream down with every batch."""
+        version = self._known_version
+        while self._commit_file(version + 1).exists():
+            version += 1
+        self._known_version = version
+        if version == 0:
             return {"version": 0, "progress": {}, "layers": {}}
-        return json.loads(self._at(f"commits/{commits[-1]}").read_text())
+        return json.loads(self._commit_file(version).read_text())
 
     def _write_layer(self, rows: DataFrame) -> dict[str, list[str]]:
         layer = uuid.uuid4().hex

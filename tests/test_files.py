@@ -1,6 +1,7 @@
 """Reading real folders of files, and the restartable run over them."""
 
 from datetime import date
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -15,6 +16,7 @@ from loadloom.plans.hourly_sql import ENERGY_HOURLY
 from loadloom.series.weather import WEATHER_MEASURES
 from loadloom.sources.csv_files import read_csv
 from loadloom.sources.feature_files import read_feature_files
+from loadloom.sources.stages import Stages
 from tests.support import assert_same_table, run_sql, settings, tuples, utc, write_files
 
 
@@ -161,6 +163,16 @@ def test_a_stopped_run_resumes_without_redoing_stages(
         from_files.features_from_files(spark, folders, tmp_path, Period(date.min, date.max))
 
 
+@pytest.mark.parametrize("delivery", [{"in/a/2.csv": "new"}, {"in/a/1.csv": "revised"}])
+def test_finished_stages_are_not_passed_off_for_changed_sources(spark, tmp_path, delivery):
+    write_files(tmp_path, {"in/a/1.csv": "first"})
+    begin = partial(Stages, spark, f"{tmp_path}/run", [f"{tmp_path}/in"], zone="UTC")
+    assert [begin().value("answer", compute) for compute in (lambda: 1, lambda: 2)] == [1, 1]
+    write_files(tmp_path, delivery)
+    with pytest.raises(ValueError, match="the sources have changed"):
+        begin()
+
+
 def test_all_absent_sources_are_named_before_anything_is_written(spark, tmp_path):
     (tmp_path / "energy_files").mkdir()
     with pytest.raises(FileNotFoundError, match="weather_files.*holiday_pages.*place_files"):

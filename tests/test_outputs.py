@@ -90,6 +90,15 @@ def test_the_detailed_table_can_have_a_temperature_column_per_city(spark, awkwar
     assert_same_table(temperatures, run_sql(expected, awkward_dir))
 
 
+@pytest.mark.parametrize("zone", ["Pacific/Kiritimati", "Pacific/Pago_Pago"])
+def test_the_detailed_calendar_follows_the_utc_date_in_any_zone(spark, awkward_dir, zone):
+    calendar = ["area", "timestamp", "weekday", "is_weekend", "is_holiday"]
+    plain = features.build_features(spark, awkward_dir, TURN_OF_YEAR).select(calendar).toArrow()
+    detailed = features.build_detailed_features(spark, awkward_dir, TURN_OF_YEAR, zone)
+    assert 1 in plain["is_holiday"].to_pylist()
+    assert_same_table(detailed.select(calendar), plain)
+
+
 def test_the_calendar_reports_its_holidays(spark, awkward_dir, tmp_path):
     almanac.calendar_hourly(spark, awkward_dir, tmp_path, TURN_OF_YEAR)
     (figures,) = tmp_path.glob("calendar_hourly/figures/*.json")
@@ -134,11 +143,12 @@ def test_absent_columns_and_tables_are_named(spark, tmp_path):
         features.features_hourly(spark, tmp_path)
 
 
-def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", "_notes", ".notes"])
+def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(FileExistsError, match=name):
         write_parquet(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert (tmp_path / name).read_text() == "keep"
 
 
 def test_runs_without_an_output_folder_get_a_new_one_in_the_shared_folder(spark):
@@ -160,6 +170,13 @@ def test_the_command_line_runs_a_job_with_options(spark, awkward_dir, tmp_path):
     assert_same_table(pq.read_table(tmp_path / "out"), expected)
 
 
+def test_the_command_line_never_puts_its_result_in_place_of_a_table(spark, awkward_dir, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/table")
+    with pytest.raises(FileExistsError, match="new folder"):
+        cli.main(["series_preview", awkward_dir, "--result", f"{tmp_path}/table"])
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 3
+
+
 def test_the_command_line_parses_model_settings():
     arguments = "load_forecast in --boosting trees=7,step=0.5 --test-start 2018-06-01"
     options = cli.build_parser().parse_args(arguments.split())

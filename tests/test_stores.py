@@ -56,6 +56,14 @@ def test_a_stopped_merge_leaves_the_earlier_state(spark, tmp_path):
     assert (tuples(table.read()), table.progress()) == ([("a1", 1)], {"step": 1})
 
 
+def test_an_open_table_finds_later_commits_without_listing_them(spark, tmp_path, monkeypatch):
+    writer, reader = (new_table(spark, tmp_path, 8) for _ in range(2))
+    for step in (1, 2, 3):
+        writer.merge(spark.createDataFrame([("a1", step)], SCHEMA), step=step)
+    monkeypatch.delattr(Location, "names")
+    assert (tuples(reader.read()), reader.progress()) == ([("a1", 3)], {"step": 3})
+
+
 def test_a_commit_never_replaces_another(spark, tmp_path):
     commit = Location(spark, f"{tmp_path}/1.json")
     commit.create_text("früh")
