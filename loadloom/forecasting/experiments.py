@@ -16,6 +16,7 @@ from loadloom.forecasting.model import (
     LoadModel,
     fit_if_possible,
     predictions,
+    saved_or_fitted,
 )
 from loadloom.forecasting.rows import (
     DAY_BEFORE,
@@ -145,11 +146,15 @@ def boosting_curve(
     period: Period = DEFAULT_PERIOD,
     test_start: datetime = TEST_START,
     boosting: Boosting = DEFAULT_BOOSTING,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Trace train and test error tree by tree, to see how many trees are worth their time."""
+    """Trace train and test error tree by tree, to see how many trees are worth their time.
+
+    With ``model_dir``, the model that `load_forecast` saved there is traced and none is fitted.
+    """
     rows = HoldOut.of(stored_usable_rows(spark, source_dir, period, test_start))
     curve = []
-    if model := fit_if_possible(rows, FEATURES, boosting):
+    if model := saved_or_fitted(rows, FEATURES, boosting, model_dir):
         train = model.rmse_by_trees(rows.train)
         test = model.rmse_by_trees(rows.test) if rows.n_test else [None] * len(train)
         curve = [(n, rows.n_train, rows.n_test, *rmse) for n, *rmse in zip(count(1), train, test)]

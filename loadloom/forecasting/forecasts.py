@@ -17,6 +17,7 @@ from loadloom.forecasting.model import (
     LoadModel,
     fit_if_possible,
     predictions,
+    saved_or_fitted,
     with_prediction,
 )
 from loadloom.forecasting.rows import (
@@ -53,11 +54,15 @@ def load_forecast(
     period: Period = DEFAULT_PERIOD,
     test_start: datetime = TEST_START,
     boosting: Boosting = DEFAULT_BOOSTING,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Fit the load model on the store's hours before ``test_start`` and predict the later ones."""
+    """Fit the load model on the store's hours before ``test_start`` and predict the later ones.
+
+    With ``model_dir``, the ``model`` folder of an earlier run, that model predicts without a fit.
+    """
     rows = HoldOut.of(stored_usable_rows(spark, source_dir, period, test_start))
     folder = job_folder(spark, output_dir, "load_forecast")
-    return publish_forecast(rows, FEATURES, boosting, folder)
+    return publish_forecast(rows, saved_or_fitted(rows, FEATURES, boosting, model_dir), folder)
 
 
 def province_temperature_model(
@@ -78,16 +83,14 @@ def province_temperature_model(
     if feature_files is None:
         feature_files = f"{folder}/features"
         write_parquet(build_detailed_features(spark, source_dir, period, zone), feature_files)
-    rows, features = detailed_rows(read_feature_files(spark, feature_files), test_start)
-    return publish_forecast(HoldOut.of(rows), features, boosting, folder)
+    hours, features = detailed_rows(read_feature_files(spark, feature_files), test_start)
+    rows = HoldOut.of(hours)
+    return publish_forecast(rows, fit_if_possible(rows, features, boosting), folder)
 
 
-def publish_forecast(
-    rows: HoldOut, features: Sequence[str], boosting: Boosting, folder: str
-) -> DataFrame:
-    """Fit a model and write its test ``predictions``, ``figures``, ``importances`` and itself."""
+def publish_forecast(rows: HoldOut, model: LoadModel | None, folder: str) -> DataFrame:
+    """Write a model's test ``predictions``, ``figures`` and ``importances``, and the ``model``."""
     spark = rows.train.sparkSession
-    model = fit_if_possible(rows, features, boosting)
     written = write_parquet(predictions(model, rows.test), f"{folder}/predictions")
     errors = written.agg(*error_metrics(LABEL, "prediction", "rmse", "mae")).first().asDict()
     figures = {"n_train": rows.n_train, "n_test": rows.n_test} | errors
@@ -137,15 +140,16 @@ def recursive_day_ahead(
     period: Period = DEFAULT_PERIOD,
     test_start: datetime = TEST_START,
     boosting: Boosting = DEFAULT_BOOSTING,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Forecast each test day hour by hour, feeding the model its own last prediction.
 
     ``one_step`` is the estimate from the observed last load, for comparison. How the error grows
-    through the day is written to ``errors_by_step``.
+    through the day is written to ``errors_by_step``. ``model_dir`` is as in `load_forecast`.
     """
     folder = job_folder(spark, output_dir, "recursive_day_ahead")
     rows = HoldOut.of(stored_usable_rows(spark, source_dir, period, test_start))
-    model = fit_if_possible(rows, FEATURES, boosting)
+    model = saved_or_fitted(rows, FEATURES, boosting, model_dir)
     chains = roll_forward(model, rows.test) if model else small_table(spark, [], _RECURSIVE_SCHEMA)
     written = write_parquet(chains, f"{folder}/predictions")
     errors = written.groupBy("step").agg(

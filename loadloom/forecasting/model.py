@@ -151,6 +151,15 @@ def fit_if_possible(rows: HoldOut, features: Sequence[str], boosting: Boosting)
     return LoadModel.fit(rows, features, boosting) if rows.n_train else None
 
 
+def saved_or_fitted(
+    rows: HoldOut, features: Sequence[str], boosting: Boosting, model_dir: str | None
+) -> LoadModel | None:
+    """The newest model in ``model_dir``, which must read ``features``, or else a new fit."""
+    if model_dir is None:
+        return fit_if_possible(rows, features, boosting)
+    return LoadModel.load(rows.train.sparkSession, model_dir, features)
+
+
 def with_prediction(model: LoadModel | None, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` and ``residual``, which is prediction minus load; null without a model."""
     if model is None:

@@ -1,6 +1,6 @@
 """All jobs by name."""
 
-from loadloom.forecasting import diagnostics, experiments, forecasts, per_area, training
+from loadloom.forecasting import diagnostics, experiments, forecasts, per_area, scenarios, training
 from loadloom.plans import (
     almanac,
     anomalies,
@@ -16,6 +16,7 @@ from loadloom.plans import (
     profiles,
     provider,
     sketches,
+    skill,
     stations,
     store,
     timeliness,
@@ -100,6 +101,8 @@ JOBS = {
         provider.forecast_error_breakdown,
         provider.worst_forecast_hours,
         provider.forecast_intervals,
+        skill.forecast_comparison,
+        skill.daily_peak_errors,
         training.training_table,
         training.feature_vectors,
         training.training_table_v2,
@@ -119,6 +122,7 @@ JOBS = {
         experiments.rolling_backtest,
         experiments.model_grid_search,
         per_area.per_area_forecast,
+        scenarios.load_scenarios,
         energy.stream_energy_hourly,
         energy.stream_forecast_error,
         weather.stream_weather_files,

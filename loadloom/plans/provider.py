@@ -59,7 +59,7 @@ def provider_baseline(
     )
 
 
-def _pairs(
+def read_pairs(
     spark: SparkSession, source_dir: str, period: Period, predictions: str | None
 ) -> DataFrame:
     """The provider's pairs of load and forecast, or those that a model job has written."""
@@ -77,7 +77,7 @@ def forecast_residuals(
     predictions: str | None = None,
 ) -> DataFrame:
     """Give a forecast's residual series and the data of its actual-versus-forecast plot."""
-    return plot_data(_pairs(spark, source_dir, period, predictions))
+    return plot_data(read_pairs(spark, source_dir, period, predictions))
 
 
 def plot_data(pairs: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def forecast_density(
     A cell is a square of ``cell_mw`` that starts at ``y_from`` and ``yhat_from``.
     """
     corners = [(F.floor(F.col(c) / cell_mw) * cell_mw).alias(f"{c}_from") for c in ("y", "yhat")]
-    pairs = _pairs(spark, source_dir, period, predictions)
+    pairs = read_pairs(spark, source_dir, period, predictions)
     return pairs.groupBy("area", *corners).agg(F.count("*").alias("n"))
 
 
@@ -110,7 +110,7 @@ def forecast_error_breakdown(
     predictions: str | None = None,
 ) -> DataFrame:
     """Give each area's forecast error by year, month, weekday and hour, and in total."""
-    pairs = _pairs(spark, source_dir, period, predictions)
+    pairs = read_pairs(spark, source_dir, period, predictions)
     buckets = {
         "year": F.year("timestamp"),
         "month": F.month("timestamp"),
@@ -139,7 +139,7 @@ def forecast_intervals(
     The band spans the central residuals of the area's month before, so it is known in advance. A
     month that follows fewer than ``min_hours`` pairs gets no rows.
     """
-    pairs = materialize(_pairs(spark, source_dir, period, predictions))
+    pairs = materialize(read_pairs(spark, source_dir, period, predictions))
     monthly, keys = pairs.withColumn("month", F.trunc("timestamp", "month")), ["area", "month"]
     tails = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
     bands = (
@@ -171,9 +171,9 @@ def worst_forecast_hours(
     the raw weather without shuffling it.
     """
     weather, listed = read_tables(spark, source_dir, "weather_raw", "holidays_raw")
-    worst_first = [F.abs("residual").desc(), "timestamp"]
+    pairs = read_pairs(spark, source_dir, period, predictions)
     misses = write_parquet(
-        top_rows(_pairs(spark, source_dir, period, predictions), ["area"], worst_first, n_hours),
+        top_rows(pairs, ["area"], [F.abs("residual").desc(), "timestamp"], n_hours),
         f"{job_folder(spark, output_dir, 'worst_forecast_hours')}/misses",
     )
     at_misses = timed_deliveries(weather).join(misses, AREA_HOUR, "left_semi")

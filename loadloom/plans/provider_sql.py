@@ -4,7 +4,7 @@ from loadloom.plans.almanac_sql import CALENDAR_HOURLY
 from loadloom.plans.common_sql import KEPT_ENERGY, each, errors
 from loadloom.plans.hourly_sql import WEATHER_MEAN_HOURLY
 
-_PAIRS = f"""
+PAIRS = f"""
 SELECT area, timestamp, load_mw AS y, load_forecast AS yhat, yhat - y AS residual
 FROM ({KEPT_ENERGY}) WHERE isfinite(load_mw) AND isfinite(load_forecast)"""
 
@@ -20,11 +20,11 @@ GROUP BY area"""
 FORECAST_RESIDUALS = f"""
 SELECT area, timestamp, row_number() OVER (w ORDER BY timestamp) AS position, y, yhat, residual,
        min(least(y, yhat)) OVER w AS axis_min, max(greatest(y, yhat)) OVER w AS axis_max
-FROM ({_PAIRS}) WINDOW w AS (PARTITION BY area)"""
+FROM ({PAIRS}) WINDOW w AS (PARTITION BY area)"""
 
 FORECAST_DENSITY = f"""
 SELECT area, {each("floor(@ / 100) * 100 AS @_from", ("y", "yhat"))}, count(*) AS n
-FROM ({_PAIRS}) GROUP BY ALL"""
+FROM ({PAIRS}) GROUP BY ALL"""
 
 FORECAST_ERROR_BREAKDOWN = f"""
 SELECT area, dimension, bucket::INT AS bucket, count(*) AS n,
@@ -32,18 +32,18 @@ SELECT area, dimension, bucket::INT AS bucket, count(*) AS n,
 FROM (SELECT *, unnest(['year', 'month', 'weekday', 'hour', 'all']) AS dimension,
              unnest([year(timestamp), month(timestamp), isodow(timestamp) - 1, hour(timestamp), 0])
                  AS bucket
-      FROM ({_PAIRS}))
+      FROM ({PAIRS}))
 GROUP BY area, dimension, bucket"""
 
 WORST_FORECAST_HOURS = f"""
 SELECT area, rank::INT AS rank, timestamp, y, yhat, residual, temp_c, is_holiday
 FROM (SELECT *, row_number() OVER (PARTITION BY area ORDER BY abs(residual) DESC, timestamp) AS rank
-      FROM ({_PAIRS}) QUALIFY rank <= 10)
+      FROM ({PAIRS}) QUALIFY rank <= 10)
 LEFT JOIN ({WEATHER_MEAN_HOURLY}) USING (area, timestamp)
 LEFT JOIN ({CALENDAR_HOURLY}) USING (area, timestamp)"""
 
 FORECAST_INTERVALS = f"""
-WITH pairs AS (SELECT *, date_trunc('month', timestamp) AS start FROM ({_PAIRS}))
+WITH pairs AS (SELECT *, date_trunc('month', timestamp) AS start FROM ({PAIRS}))
 SELECT area, timestamp, y, yhat, yhat - band[2] AS lower_mw, yhat - band[1] AS upper_mw,
        residual BETWEEN band[1] AND band[2] AS covered
 FROM pairs

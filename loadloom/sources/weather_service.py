@@ -28,7 +28,7 @@ def plan_pieces(requests: DataFrame, max_days: int = MAX_CHUNK_DAYS) -> DataFram
 def check_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by its ``records``, as JSON texts, or by the ``reason`` it is unusable."""
     parsed = evaluate_once(
-        with_station(spread_scan(responses, "response_id")),
+        with_station(spread_scan(responses)),
         _complete=is_one_json_object("body"),
         records=parse_json("body", "data array<string>")["data"],
     )

@@ -69,10 +69,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def spread_scan(documents: DataFrame, key: str) -> DataFrame:
-    """Spread documents that are costly to parse, unless they come in a file or more per core."""
+def spread_scan(documents: DataFrame, *keys: str) -> DataFrame:
+    """Spread documents that are costly to parse, unless they come in a file or more per core.
+
+    Name only unique ``keys``. Without any, documents are dealt out in turn, copies included.
+    """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if len(documents.inputFiles()) >= cores else spread(documents, key)
+    return documents if len(documents.inputFiles()) >= cores else spread(documents, *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

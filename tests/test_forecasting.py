@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.linalg import Vectors
 
 from loadloom import DEFAULT_PERIOD
-from loadloom.forecasting import area_trees, experiments, forecasts, per_area
+from loadloom.forecasting import area_trees, experiments, forecasts, per_area, scenarios
 from loadloom.forecasting.model import Boosting, LoadModel, predictions
 from loadloom.forecasting.rows import DAY_BEFORE, FEATURES, TEST_START, day_ahead_rows
 from loadloom.forecasting.training import stored_usable_rows
@@ -32,6 +32,16 @@ def in_order(rows) -> pd.DataFrame:
     return rows.sort_values(KEY, ignore_index=True)
 
 
+def write_store(folder, hours: list[dict]) -> str:
+    """Store one area's hours, the first 600 before the test period; fields not given are 1."""
+    points = []
+    for hour, values in enumerate(hours, start=-600):
+        key = {"area": "AA", "_measurement": "features_hourly", "_time": utc("2019-01-01", hour)}
+        for field, value in (dict.fromkeys(FIELDS, 1.0) | values).items():
+            points.append(key | {"write_id": len(points), "_field": field, "_value": value})
+    return write_sources(folder, measurements=points)
+
+
 @pytest.fixture(scope="module")
 def vectors(awkward_dir):
     return in_order(run_sql(FEATURE_VECTORS, awkward_dir).to_pandas())
@@ -89,6 +99,17 @@ def test_the_saved_model_predicts_the_same_and_checks_its_features(spark, later_
         LoadModel.load(spark, f"{forecast_dir}/model", FEATURES[::-1])
 
 
+def test_jobs_take_a_saved_model_in_place_of_a_fit(spark, awkward_dir, forecast_dir, monkeypatch):
+    monkeypatch.delattr(LoadModel, "fit")
+    saved = {"model_dir": f"{forecast_dir}/model"}
+    written = spark.read.parquet(f"{forecast_dir}/predictions")
+    assert_same_table(forecasts.load_forecast(spark, awkward_dir, **saved), written)
+    chains = forecasts.recursive_day_ahead(spark, awkward_dir, **saved)
+    one_step = chains.selectExpr(*KEY, "one_step AS prediction")
+    assert_same_table(one_step, written.select(*KEY, "prediction"))
+    assert experiments.boosting_curve(spark, awkward_dir, **saved).count() == QUICK.trees
+
+
 def test_written_predictions_are_judged_like_the_providers(spark, awkward_dir, forecast_dir):
     model = {"predictions": f"{forecast_dir}/predictions"}
     written = in_order(pd.read_parquet(model["predictions"]))
@@ -152,20 +173,30 @@ def test_the_day_before_model_sees_values_exactly_a_day_old(spark, awkward_dir):
 
 def test_foresight_pays_when_the_load_follows_erratic_weather(spark, tmp_path):
     temperatures = np.random.default_rng(9).uniform(-10, 10, 800).tolist()
-    points = []
-    for hour, temp in enumerate(temperatures, start=-600):
-        key = {"area": "AA", "_measurement": "features_hourly", "_time": utc("2019-01-01", hour)}
-        values = dict.fromkeys(FIELDS, 1.0) | {"temp_c": temp, "load_mw": 5000 - 100 * temp}
-        for field, value in values.items():
-            points.append(key | {"write_id": len(points), "_field": field, "_value": value})
-    source_dir = write_sources(tmp_path, measurements=points)
-    scores = experiments.foresight_ablation(spark, source_dir, boosting=QUICK)
+    hours = [{"temp_c": temp, "load_mw": 5000 - 100 * temp} for temp in temperatures]
+    scores = experiments.foresight_ablation(spark, write_store(tmp_path, hours), boosting=QUICK)
     day_before, observed = tuples(scores, "model")
     assert day_before[:4] == ("day_before", 16, 600 - 168, 200)
     assert observed[:4] == ("observed", 16, 600 - 168, 200)
     assert 10 * observed[4] < day_before[4]
 
 
+def test_scenarios_recover_planted_effects(spark, tmp_path):
+    drivers = [(5.0 * (hour % 3), float(hour % 4 == 0)) for hour in range(600 + 120)]
+    hours = [
+        {"temp_c": temp, "is_holiday": off, "load_mw": 5000 - 30 * temp - 800 * off}
+        for temp, off in drivers
+    ]
+    source_dir = write_store(tmp_path, [*hours, {"temp_c": None}])
+    found = records(scenarios.load_scenarios(spark, source_dir, boosting=QUICK))
+    # Trees stay flat beyond their train rows, so a third of the hours cannot follow a shift.
+    effects = {"colder": 100, "warmer": -100, "holiday": -800}
+    effects |= dict.fromkeys(["sunday", "shorter_day", "longer_day"], 0)
+    assert {row["scenario"]: row["change_mw"] for row in found} == pytest.approx(effects, abs=1e-6)
+    counts = dict.fromkeys(effects, 120) | {"holiday": 90}
+    assert {row["scenario"]: row["n"] for row in found} == counts
+
+
 def test_importances_sum_to_one_and_the_last_hour_leads(spark, awkward_dir):
     ranking = experiments.feature_importance(spark, awkward_dir, boosting=QUICK).toPandas()
     assert len(ranking) == 47
