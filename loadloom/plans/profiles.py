@@ -33,7 +33,7 @@ from loadloom.series.weather import (
 )
 from loadloom.sources.sinks import write_parquet
 from loadloom.sources.tables import read_table
-from loadloom.workspace import job_folder
+from loadloom.workspace import job_folder, materialize, run_together
 
 AREA = ["area"]
 DESCRIBED_WEATHER = ("pres", "rhum", "temp", "wspd")
@@ -70,27 +70,34 @@ def weather_report(
         | limit_checks(WEATHER_LIMITS, "implausible")
         | correlation_checks(DESCRIBED_WEATHER)
     )
-    stations = _station_totals(raw)
-    totals = {("table", name): F.sum(name) for name in ("rows", "invalid_times", "duplicates")}
-    city_means = (
-        with_station(raw).groupBy(*STATION).agg(F.avg(without_nan("temp")).alias("mean_temp"))
+    stations, statistics = run_together(
+        spark,
+        lambda: materialize(_station_totals(raw)),
+        lambda: describe(raw, AREA, DESCRIBED_WEATHER),
     )
+    totals = {("table", name): F.sum(name) for name in ("rows", "invalid_times", "duplicates")}
     parts = [
         run_checks(raw, AREA, checks),
         run_checks(stations, AREA, totals | {("table", "cities"): F.count("*")}),
-        as_report(city_means, AREA, "city", ["mean_temp"]),
-        as_report(describe(raw, AREA, DESCRIBED_WEATHER), AREA, "measure", STATISTICS),
+        as_report(stations, AREA, "city", ["mean_temp"]),
+        as_report(statistics, AREA, "measure", STATISTICS),
     ]
     return _write_report(parts, job_folder(spark, output_dir, "weather_report"))
 
 
 def _station_totals(raw: DataFrame) -> DataFrame:
-    """Each station's rows, invalid times and repeats; invalid times repeat one another."""
-    masks = instant_masks(timed_deliveries(raw), STATION, F.count("*").alias("n"))
+    """Each station's rows, invalid times, repeats and mean temperature.
+
+    Invalid times repeat one another.
+    """
+    temp = without_nan("temp")
+    sums = F.count("*").alias("n"), F.count(temp).alias("n_temps"), F.sum(temp).alias("temps")
+    masks = instant_masks(timed_deliveries(raw), STATION, *sums)
     return masks.groupBy(*STATION).agg(
         F.sum("n").alias("rows"),
         sum_if(F.isnull("mask"), "n").alias("invalid_times"),
         F.sum(F.col("n") - F.coalesce(F.bit_count("mask"), F.lit(1))).alias("duplicates"),
+        F.try_divide(F.sum("temps"), F.sum("n_temps")).alias("mean_temp"),
     )
 
 

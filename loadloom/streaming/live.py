@@ -97,7 +97,8 @@ def arrivals(
 def _replay(history: DataFrame, folder: str, batches: int) -> str:
     """Write a table as successive deliveries in the order of its first column, unless done before.
 
-    Each delivery gets the same number of files, so that batches and deliveries coincide.
+    Each delivery gets the same number of files, so that batches and deliveries coincide. Rows are
+    dealt out by their place in the file, as copies of a row share their id.
     """
     spark = history.sparkSession
     if not Location(spark, folder).exists():
@@ -105,6 +106,6 @@ def _replay(history: DataFrame, folder: str, batches: int) -> str:
         cuts = cut_deliveries(history, F.hash(key) if kind == "string" else key, batches)
         draft = f"{folder}-draft-{uuid.uuid4().hex}"
         for number, rows in enumerate([cut.rows for cut in cuts] or [history]):
-            spread(rows, key).write.parquet(f"{draft}/{number}")
+            spread(rows, "_metadata.row_index").write.parquet(f"{draft}/{number}")
         Location(spark, draft).rename_to(Location(spark, folder))
     return folder

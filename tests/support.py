@@ -1,11 +1,12 @@
 """Helpers that tests share."""
 
 import csv
+import io
 import math
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -22,6 +23,7 @@ from loadloom.sources.filesystem import Location
 from loadloom.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -66,6 +68,15 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The plan as it ran, or as it would start if the rows have not been computed."""
+    text = io.StringIO()
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with redirect_stdout(text):
+            rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def stopping_at_commit(number: int) -> Iterator[None]:
     """Expect the block to be stopped just before it creates its ``number``-th commit file."""

@@ -1,13 +1,10 @@
 """Properties of the physical plans that small data cannot show but a cluster depends on."""
 
-import contextlib
 import inspect
-import io
 import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom import DEFAULT_PERIOD, Period
@@ -15,7 +12,7 @@ from loadloom.jobs import JOBS
 from loadloom.operators.ordered import in_slices
 from loadloom.plans import features, provider, store
 from loadloom.workspace import materialize, shared_folder
-from tests.support import records, settings, tuples, utc, write_sources
+from tests.support import NO_BROADCASTS, plan_of, records, settings, tuples, utc, write_sources
 
 # Jobs that write nothing and fit no model return the plan that does their work.
 LAZY_JOBS = [
@@ -23,16 +20,6 @@ LAZY_JOBS = [
     for name, job in JOBS.items()
     if not {"output_dir", "boosting"} & inspect.signature(job).parameters.keys()
 ]
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def plan_of(rows: DataFrame) -> str:
-    """The plan as it ran, or as it would start if the rows have not been computed."""
-    text = io.StringIO()
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        with contextlib.redirect_stdout(text):
-            rows.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
 
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
