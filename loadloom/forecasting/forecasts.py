@@ -4,7 +4,6 @@ The models see each hour's observed weather and generation, so their errors are
 a forecast made in advance would be.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window

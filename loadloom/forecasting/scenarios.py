@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.model import DEFAULT_BOOSTING, Boosting, LoadModel
-from loadloom.forecasting.rows import LAG_VARIANTS, TEST_START, HoldOut
+from loadloom.forecasting.rows import LABEL, LAG_VARIANTS, TEST_START, HoldOut
 from loadloom.forecasting.training import stored_usable_rows
 from loadloom.functions import any_of
 from loadloom.functions.times import HOUR_SECONDS
+from loadloom.operators.reshape import join_summary
 from loadloom.period import DEFAULT_PERIOD, Period
-from loadloom.workspace import small_table
+from loadloom.workspace import materialize, small_table
 
 # The values that some features take in place of the observed ones.
 Scenario = Mapping[str, Column]
@@ -36,7 +37,8 @@ def load_scenarios(
     the model without lags, as an observed earlier load would hold each estimate near the true one.
     The changes are what the model has learned to go together, and need not be causes.
     """
-    rows = HoldOut.of(stored_usable_rows(spark, source_dir, period, test_start))
+    hours = materialize(stored_usable_rows(spark, source_dir, period, test_start))
+    rows = HoldOut.of(with_relative_load(hours))
     if not (rows.n_train and rows.n_test):
         return small_table(spark, [], _SCHEMA)
     scenarios = {
@@ -51,6 +53,15 @@ def load_scenarios(
     return scenario_effects(model, rows.test, scenarios)
 
 
+def with_relative_load(hours: DataFrame) -> DataFrame:
+    """Divide the load by its area's ``mean_mw``, for the areas in which that is positive.
+
+    A model without lags cannot see an area's size, and would explain it by weather and daylight.
+    """
+    sizes = hours.groupBy("area").agg(F.avg(LABEL).alias("mean_mw")).where("mean_mw > 0")
+    return join_summary(hours, sizes, ["area"]).withColumn(LABEL, F.col(LABEL) / F.col("mean_mw"))
+
+
 def _longer_day(hours: float) -> Scenario:
     return {
         "daylight_hours": F.col("daylight_hours") + hours,
@@ -63,13 +74,15 @@ def scenario_effects(
 ) -> DataFrame:
     """Per area, month and scenario: the mean estimate as observed, and its mean change.
 
-    Only the ``n`` hours that a scenario alters count, so real holidays do not dilute the effect of
-    a holiday. All scenarios are scored in one pass over the rows.
+    The model and rows are those of `with_relative_load`. Only the ``n`` hours that a scenario
+    alters count, so real holidays do not dilute the effect of a holiday. All scenarios are scored
+    in one pass over the rows.
     """
-    scored = model.predict(rows, "base_mw")
+    size = F.col("mean_mw")
+    scored = model.predict(rows, "base").withColumn("base_mw", F.col("base") * size)
     for name, inputs in scenarios.items():
         is_altered = any_of(value != F.col(feature) for feature, value in inputs.items())
-        change = F.when(is_altered, F.col(name) - F.col("base_mw"))
+        change = F.when(is_altered, (F.col(name) - F.col("base")) * size)
         scored = model.predict(scored, name, inputs).withColumn(name, change)
     means = (F.avg(name).alias(name) for name in ("base_mw", "change_mw"))
     return (

@@ -18,6 +18,7 @@ from loadloom.plans import provider
 from loadloom.plans.common_sql import FIELDS, SPLIT, each
 from loadloom.plans.store import stored_hours
 from loadloom.plans.store_sql import FINITE_HOURS
+from loadloom.series.features import MEASUREMENT
 from tests.support import assert_same_table, data_dir, records, run_sql, tuples, utc, write_sources
 
 QUICK = Boosting(trees=6, depth=4)
@@ -32,13 +33,14 @@ def in_order(rows) -> pd.DataFrame:
     return rows.sort_values(KEY, ignore_index=True)
 
 
-def write_store(folder, hours: list[dict]) -> str:
-    """Store one area's hours, the first 600 before the test period; fields not given are 1."""
+def write_store(folder, **areas: list[dict]) -> str:
+    """Store each area's hours, the first 600 before the test period; fields not given are 1."""
     points = []
-    for hour, values in enumerate(hours, start=-600):
-        key = {"area": "AA", "_measurement": "features_hourly", "_time": utc("2019-01-01", hour)}
-        for field, value in (dict.fromkeys(FIELDS, 1.0) | values).items():
-            points.append(key | {"write_id": len(points), "_field": field, "_value": value})
+    for area, hours in areas.items():
+        for hour, values in enumerate(hours, start=-600):
+            key = {"area": area, "_measurement": MEASUREMENT, "_time": utc("2019-01-01", hour)}
+            for field, value in (dict.fromkeys(FIELDS, 1.0) | values).items():
+                points.append(key | {"write_id": len(points), "_field": field, "_value": value})
     return write_sources(folder, measurements=points)
 
 
@@ -174,27 +176,33 @@ def test_the_day_before_model_sees_values_exactly_a_day_old(spark, awkward_dir):
 def test_foresight_pays_when_the_load_follows_erratic_weather(spark, tmp_path):
     temperatures = np.random.default_rng(9).uniform(-10, 10, 800).tolist()
     hours = [{"temp_c": temp, "load_mw": 5000 - 100 * temp} for temp in temperatures]
-    scores = experiments.foresight_ablation(spark, write_store(tmp_path, hours), boosting=QUICK)
+    scores = experiments.foresight_ablation(spark, write_store(tmp_path, AA=hours), boosting=QUICK)
     day_before, observed = tuples(scores, "model")
     assert day_before[:4] == ("day_before", 16, 600 - 168, 200)
     assert observed[:4] == ("observed", 16, 600 - 168, 200)
     assert 10 * observed[4] < day_before[4]
 
 
-def test_scenarios_recover_planted_effects(spark, tmp_path):
+def test_scenarios_recover_planted_effects_in_areas_of_any_size(spark, tmp_path):
     drivers = [(5.0 * (hour % 3), float(hour % 4 == 0)) for hour in range(600 + 120)]
     hours = [
         {"temp_c": temp, "is_holiday": off, "load_mw": 5000 - 30 * temp - 800 * off}
         for temp, off in drivers
     ]
-    source_dir = write_store(tmp_path, [*hours, {"temp_c": None}])
+    larger = [hour | {"load_mw": 8 * hour["load_mw"]} for hour in hours]
+    idle = [hour | {"load_mw": 0.0} for hour in hours]
+    source_dir = write_store(tmp_path, small=[*hours, {"temp_c": None}], large=larger, idle=idle)
     found = records(scenarios.load_scenarios(spark, source_dir, boosting=QUICK))
     # Trees stay flat beyond their train rows, so a third of the hours cannot follow a shift.
     effects = {"colder": 100, "warmer": -100, "holiday": -800}
     effects |= dict.fromkeys(["sunday", "shorter_day", "longer_day"], 0)
-    assert {row["scenario"]: row["change_mw"] for row in found} == pytest.approx(effects, abs=1e-6)
     counts = dict.fromkeys(effects, 120) | {"holiday": 90}
-    assert {row["scenario"]: row["n"] for row in found} == counts
+    assert {row["area"] for row in found} == {"small", "large"}
+    for area, size in {"small": 1, "large": 8}.items():
+        own = [row for row in found if row["area"] == area]
+        changes = {row["scenario"]: row["change_mw"] / size for row in own}
+        assert changes == pytest.approx(effects, abs=1e-6)
+        assert {row["scenario"]: row["n"] for row in own} == counts
 
 
 def test_importances_sum_to_one_and_the_last_hour_leads(spark, awkward_dir):
