@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 MAX_CONCURRENT_ACTIONS = 4
+MAX_BROADCAST_ROWS = 250_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +48,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, name: str) -> DataFrame:
+    """Like `materialize`, but as Parquet, for wide rows of which some readers need few columns."""
+    spark = rows.sparkSession
+    folder = job_folder(spark, None, name)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once for a join: a broadcast one if they prove few, else a shuffled."""
+    stored = materialize(rows)
+    return stored.hint("broadcast") if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A handful of computed figures as a table. Going through Arrow starts no Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
