@@ -192,33 +192,14 @@ def _unite(spans: DataFrame, keys: Sequence[str], continues: Callable) -> DataFr
     )
 
 
-def fill_forward(
-    rows: DataFrame, keys: Sequence[str], order: ColumnOrName, columns: Sequence[str]
+def fill_gaps(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Replace nulls in ``columns`` by the key's nearest earlier value, at any distance.
+    """Replace nulls by the key's nearest earlier value, or else its nearest later one, in one sort.
 
     For series on a grid of days or hours, whose length the calendar bounds: a year has at most
     8,784 hours.
     """
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
-
-
-def fill_backward(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
-) -> DataFrame:
-    """Replace nulls in ``columns`` by the key's nearest later value; see `fill_forward`.
-
-    The series is walked in reverse, because Spark recomputes a frame that ends at the last row
-    for every row.
-    """
-    return fill_forward(rows, keys, F.desc(order), columns)
-
-
-def fill_gaps(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
-) -> DataFrame:
-    """Fill forward, and give what is left at the start of a series its first value, in one sort."""
     in_order = Window.partitionBy(*keys).orderBy(order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -46,11 +46,6 @@ def for_each_hour(days: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
-def hour_spine(spark: SparkSession, period: Period) -> DataFrame:
-    """Every UTC hour (``timestamp``) of the period."""
-    return for_each_hour(date_spine(spark, period)).select("timestamp")
-
-
 def for_each_month(ranges: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat every row for each ``month_start`` from the month of ``start`` up to ``end``."""
     return ranges.withColumn("month_start", steps(F.trunc(start, "month"), end, "1 MONTH"))

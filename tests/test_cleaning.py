@@ -66,7 +66,8 @@ def test_union_keeps_repeats_and_fills_absent_columns(spark):
 
 def test_spines_cover_the_period_once(spark):
     assert spines.date_spine(spark, DEFAULT_PERIOD).distinct().count() == 1826
-    hours = [hour for (hour,) in tuples(spines.hour_spine(spark, DEFAULT_PERIOD), "timestamp")]
+    spine = spines.for_each_hour(spines.date_spine(spark, DEFAULT_PERIOD))
+    hours = [hour for _, hour in tuples(spine, "timestamp")]
     assert hours == [utc("2015-01-01", n) for n in range(43824)]
 
 

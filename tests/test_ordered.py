@@ -129,7 +129,5 @@ def test_fills_stay_within_a_key_and_change_nothing_the_second_time(spark):
             filled = fill(filled, ["key"], "n", ["x"])
         return [row[-1] for row in tuples(filled, "n")]
 
-    assert after(ordered.fill_forward) == [None, 5, 5, 7, 7, None]
-    assert after(ordered.fill_backward) == [5, 5, 7, 7, None, None]
     assert after(ordered.fill_gaps) == [5, 5, 5, 7, 7, None]
     assert after(ordered.fill_gaps, ordered.fill_gaps) == after(ordered.fill_gaps)
