@@ -5,21 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from loadloom.operators.columns import MissingColumnsError, require_columns
-from loadloom.session import configure
+from loadloom.session import configure, temporary_settings
 
 TIME_COLUMNS = ("timestamp", "_time")
 
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
-def read_feature_files(spark: SparkSession, path: str, label: str = "load_mw") -> DataFrame:
+def read_feature_files(
+    spark: SparkSession, path: str, label: str = "load_mw", **options: object
+) -> DataFrame:
     """Read features whose time column is ``timestamp`` or ``_time``, in any precision.
 
-    Spark has no nanosecond type, so the session is told to read such times as integers; they are
-    then cut to microseconds. Times without a zone are UTC.
+    Spark has no nanosecond type, so such times are read as integers and then cut to microseconds.
+    Times without a zone are UTC. ``options`` are those of Spark's Parquet reader.
     """
-    configure(spark).conf.set(_NANOS_AS_LONG, "true")
-    stored = spark.read.parquet(path)
+    with temporary_settings(spark, {_NANOS_AS_LONG: "true"}):
+        schema = spark.read.parquet(path, **options).schema
+    stored = configure(spark).read.schema(schema).parquet(path, **options)
     name = next((name for name in TIME_COLUMNS if name in stored.columns), None)
     if name is None:
         raise MissingColumnsError(f"{path} has no time column; found {stored.columns}")

@@ -17,8 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from loadloom.session import temporary_settings as settings
 from loadloom.sources.filesystem import Location
 from loadloom.sources.tables import SCHEMAS
 
@@ -55,19 +56,6 @@ def tuples(rows: DataFrame, *order: str) -> list[tuple]:
     return [tuple(record.values()) for record in records(rows, *order)]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def plan_of(rows: DataFrame) -> str:
     """The plan as it ran, or as it would start if the rows have not been computed."""
     text = io.StringIO()
@@ -103,10 +91,10 @@ def run_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[s
     pool.shutdown(cancel_futures=True)
 
 
-def read_csv_files(folder: Path) -> dict[Path, list[dict]]:
+def read_csv_files(folder: Path, pattern: str = "*.csv") -> dict[Path, list[dict]]:
     """The rows of each CSV file below a folder, as Python's own reader sees them."""
     found = {}
-    for path in sorted(folder.rglob("*.csv")):
+    for path in sorted(folder.rglob(pattern)):
         with path.open(encoding="utf-8", newline="") as file:
             found[path] = list(csv.DictReader(file))
     return found
