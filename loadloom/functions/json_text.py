@@ -7,6 +7,9 @@ from loadloom.functions import ColumnOrName, as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_WITHOUT_QUOTES = r'"(?:[^"\\]++|\\(?!"|u0022).)*+"'
+
 
 def parse_json(text: ColumnOrName, schema: str) -> Column:
     """A JSON value in the given schema; members that are absent or of another type are null."""
@@ -22,3 +25,14 @@ def is_one_json_object(text: ColumnOrName) -> Column:
     text = as_column(text)
     elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     return text.rlike(r"^\s*\{") & elements.eqNullSafe(2)
+
+
+def without_embedded_json(text: ColumnOrName) -> Column:
+    """A JSON text in which every string value that holds a quote is emptied.
+
+    Read as text, an object and a string that spells that object look alike. After this, no string
+    can pass for an object with members.
+    """
+    text = as_column(text)
+    pattern = rf'({_STRING}\s*:|{_STRING_WITHOUT_QUOTES})|(?=(")){_STRING}'
+    return F.when(text.contains("\\"), F.regexp_replace(text, pattern, "$1$2$2")).otherwise(text)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.json_text import is_one_json_object, parse_json
+from loadloom.functions.json_text import is_one_json_object, parse_json, without_embedded_json
 from loadloom.operators.cleaning import keep_last
 from loadloom.operators.columns import require_columns
 from loadloom.sources.sinks import table_writer
@@ -17,7 +17,8 @@ def check_places(files: DataFrame) -> DataFrame:
     A file that cannot be read gives one row without a place. The last entry of a name counts.
     """
     require_columns(files, ["area", "body"], "place_files")
-    entries = F.when(is_one_json_object("body"), parse_json("body", "map<string, string>"))
+    members = parse_json(without_embedded_json("body"), "map<string, string>")
+    entries = F.when(is_one_json_object("body"), members)
     listed = (
         files.select("area", entries.alias("entries"))
         .where(F.col("entries").isNull() | (F.size("entries") > 0))

@@ -48,6 +48,7 @@ SCHEMAS = {
     "energy_files": "path string, content string",
     "holiday_pages": "page_id bigint, area string, year int, html string",
     "place_files": "area string, body string",
+    "station_register": "row_id bigint, area string, city string, province int",
 }
 
 _DOCUMENT_READERS = {"holiday_pages": read_holiday_page_files, "place_files": read_place_json_files}

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.json_text import is_one_json_object, parse_json
+from loadloom.functions.json_text import is_one_json_object, parse_json, without_embedded_json
 from loadloom.operators.cleaning import keep_first, keep_last, with_timestamp
 from loadloom.operators.columns import evaluate_once
 from loadloom.operators.spines import for_each_chunk
@@ -30,7 +30,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         with_station(spread_scan(responses)),
         _complete=is_one_json_object("body"),
-        records=parse_json("body", "data array<string>")["data"],
+        records=parse_json(without_embedded_json("body"), "data array<string>")["data"],
     )
     reason = (
         F.when(~F.col("status").eqNullSafe(200), "bad_status")

@@ -45,6 +45,7 @@ def awkward_sources() -> dict[str, list[dict]]:
         "energy_files": _energy_files(dice),
         "holiday_pages": _holiday_pages(),
         "place_files": _place_files(),
+        "station_register": _station_register(),
     }
 
 
@@ -207,7 +208,8 @@ def _responses(dice):
             | {name: dice.choice(members) for name in dice.sample(RAW_MEASURES, 7)}
             for _ in range(12)
         ]
-        return json.dumps({"meta": {"data": 1}, "data": [*observed, None, 5, {"time": 7}]})
+        no_records = [None, 5, {"time": 7}, json.dumps({"time": "2019-01-09 09:00:00", "temp": 1})]
+        return json.dumps({"meta": {"data": 1}, "data": [*observed, *no_records]})
 
     unusable = (None, "", "{}", '{"data": null}', '{"data": "[]"}', '{"data": {}}', "{'data': []}")
     unusable += (body()[:-1], body() + " x", f"[{body()}]")
@@ -323,6 +325,7 @@ def _place_files():
             "Öd": {"latitude": 48.2082, "longitude": 16.3738},
             "Gestrichen": {"latitude": 47, "longitude": 15}, "Gestrichen": null,
             "Text": {"latitude": "47", "longitude": 15}, "Halb": {"latitude": 47},
+            "Zitat": "{\\"latitude\\": 47, \\u0022longitude\\u0022: 15}",
             "Zahl": 5, "Jenseits": {"latitude": 90.0000001, "longitude": 0}
         }""",
         "B_2": '{"Pol \\"N\\"": {"latitude": 90, "longitude": -180}}',
@@ -332,3 +335,11 @@ def _place_files():
         "NULL": None,
     }
     return [{"area": area, "body": body} for area, body in bodies.items()]
+
+
+def _station_register():
+    entries = [("ST_ÖD", 99), ("St_Öd", 2), ("st_öd", 3), ("a+b c", None), ("ohne", 4)]
+    return [
+        {"row_id": n, "area": "AA", "city": city, "province": province}
+        for n, (city, province) in enumerate(entries)
+    ]

@@ -137,6 +137,6 @@ def test_rejected_places_have_reasons(spark, awkward_dir, tmp_path):
     rejected = pq.read_table(tmp_path / "place_coordinates/rejected_places").to_pylist()
     assert {row["place"] or row["area"]: row["reason"] for row in rejected} == {
         **dict.fromkeys(["aa", "007", "NULL"], "no_json_object"),
-        **dict.fromkeys(["Gestrichen", "Text", "Halb", "Zahl"], "missing_coordinate"),
+        **dict.fromkeys(["Gestrichen", "Text", "Halb", "Zahl", "Zitat"], "missing_coordinate"),
         "Jenseits": "impossible_coordinate",
     }
