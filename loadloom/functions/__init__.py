@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A name that Spark takes whole, even if it comes from data and holds a dot."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

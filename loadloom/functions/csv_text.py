@@ -58,3 +58,13 @@ def column_index(header: ColumnOrName, name: Column | str) -> Column:
 def cell_at(cells: ColumnOrName, index: ColumnOrName) -> Column:
     """The text of the cell at ``index``; null if the record has no such cell."""
     return unquote(F.get(cells, index))
+
+
+def csv_record(texts: Column) -> Column:
+    """The record of an array of texts, each in quotes if it needs them. Null is an empty cell."""
+
+    def cell(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+    return F.array_join(F.transform(texts, cell), ",", "")

@@ -39,11 +39,13 @@ def energy_export_ingest(
     """
     folder = job_folder(spark, output_dir, "energy_export_ingest")
     exports = EnergyExports(read_csv_files(spark, source_dir, "energy_files"), measures)
-    hours, *_ = run_together(
-        spark,
-        lambda: publish(exports.hours(period), folder, order_by=AREA_HOUR),
-        lambda: write_parquet(exports.rejected_files(), f"{folder}/rejected_files"),
-        lambda: write_parquet(exports.skipped_areas(), f"{folder}/skipped_areas"),
+
+    def list_left_out() -> None:
+        write_parquet(exports.rejected_files(), f"{folder}/rejected_files")
+        write_parquet(exports.skipped_areas(), f"{folder}/skipped_areas")
+
+    hours, _ = run_together(
+        spark, lambda: publish(exports.hours(period), folder, order_by=AREA_HOUR), list_left_out
     )
     return hours
 
@@ -79,7 +81,7 @@ def weather_tree_ingest(
     folder = job_folder(spark, output_dir, "weather_tree_ingest")
     files = read_csv_files(spark, source_dir, "weather_files")
     if expected_stations:
-        require_stations(files, expected_stations)
+        require_stations(audit_files(files).where("status = 'ok'"), expected_stations)
     stations, _ = run_together(
         spark,
         lambda: publish_stations(read_stations(files, period).drop("origin"), folder),

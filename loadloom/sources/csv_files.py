@@ -1,8 +1,10 @@
 """Collections of headed CSV files in which every file may have its own columns."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
@@ -37,6 +39,7 @@ class CsvFiles(ABC):
         """Repeat each chosen row of ``files``, with any added columns, for each of its data lines.
 
         Adds the line's ``cells`` and its ``origin``, which orders lines by path, then by position.
+        Its ``number`` counts a file's data lines from 1.
         """
 
 
@@ -63,24 +66,22 @@ class CsvTable(CsvFiles):
 class CsvFolder(CsvFiles):
     """Files in a folder tree. They are read by lines, so a large file is split over many tasks.
 
-    A first pass finds each file's header and width, and a second one joins them to the lines.
-    Line breaks within quotes are not supported.
+    One pass finds each file's header and width. If lines are asked for, a second one stores them
+    with their numbers, so that nothing depends on two scans being split alike. Line breaks within
+    quotes are not supported.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         scan = configure(spark).read.text(root, recursiveFileLookup=True)
-        line = F.struct(
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("number"),
-        )
+        # These numbers are consecutive within a split, but begin anywhere.
         self._records = scan.where("value != ''").select(
             F.col("_metadata.file_path").alias("_uri"),
-            line.alias("_line"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_number"),
             F.col("value").alias("_record"),
         )
         summaries = self._records.groupBy("_uri").agg(
-            F.min("_line").alias("_header_line"),
-            csv_header(F.min_by("_record", "_line")).alias("header"),
+            csv_header(F.min_by("_record", F.struct("_split", "_number"))).alias("header"),
             (F.count("*") - 1).alias("n_rows"),
             F.max(csv_width("_record")).alias("width"),
         )
@@ -88,12 +89,23 @@ class CsvFolder(CsvFiles):
         self.files = materialize(listed_paths(scan, root).join(with_lines, "path", "left"))
 
     def lines(self, chosen: DataFrame) -> DataFrame:
-        is_header = (F.col("_line.split") == F.col("_header_line.split")) & (
-            F.col("_line.number") == F.col("_header_line.number")
+        records, splits = self._stored
+        number = F.col("_number") + F.col("_shift")
+        # Joining by split and not by file keeps a large file spread over many tasks.
+        data = records.join(chosen.join(splits, "_uri"), ["_uri", "_split"]).where(number > 0)
+        data = data.withColumn("origin", F.struct("path", "_split", number).cast(ORIGIN_TYPE))
+        with_cells = evaluate_once(data, cells=csv_cells("_record"))
+        return with_cells.drop("_record", "_split", "_number", "_shift")
+
+    @cached_property
+    def _stored(self) -> tuple[DataFrame, DataFrame]:
+        """The records, and per split what turns their numbers into places after the header."""
+        records = materialize(self._records)
+        sizes = records.groupBy("_uri", "_split").agg(
+            F.min("_number").alias("first"), F.count("*").alias("size")
         )
-        data = self._records.join(chosen, "_uri").where(~is_header)
-        data = data.withColumn("origin", F.struct("path", "_line.*"))
-        return evaluate_once(data, cells=csv_cells("_record")).drop("_record", "_line")
+        before = F.sum("size").over(Window.partitionBy("_uri").orderBy("_split")) - F.col("size")
+        return records, sizes.select("_uri", "_split", (before - F.col("first")).alias("_shift"))
 
 
 def with_row_id(lines: DataFrame, *tiebreakers: str) -> DataFrame:
@@ -117,14 +129,22 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     found = source.files.agg(*(F.bool_or(F.array_contains("header", n)) for n in declared.names))
     fields = [field for field, is_found in zip(declared, found.first(), strict=True) if is_found]
 
-    indices = {f"_at_{field.name}": column_index("header", field.name) for field in fields}
-    lines = source.lines(source.files.withColumns(indices))
-    rows = lines.select("origin", *(_typed_cell(field).alias(field.name) for field in fields))
+    rows = typed_lines(source, source.files, fields)
     if "row_id" in declared.names and "row_id" not in rows.columns:
         rows = with_row_id(rows)
     return rows.select(*(name for name in declared.names if name in rows.columns))
 
 
+def typed_lines(source: CsvFiles, chosen: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """The ``origin`` and ``fields`` of the chosen files' lines.
+
+    A cell that is empty, absent or does not fit its type is null.
+    """
+    indices = {f"_at_{field.name}": column_index("header", field.name) for field in fields}
+    cells = (_typed_cell(field).alias(field.name) for field in fields)
+    return source.lines(chosen.withColumns(indices)).select("origin", *cells)
+
+
 def _typed_cell(field: StructField) -> Column:
     text = F.nullif(cell_at("cells", f"_at_{field.name}"), F.lit(""))
     if isinstance(field.dataType, IntegralType):

@@ -1,17 +1,21 @@
 """Wide energy exports: time columns, and a column ``<area>_<measure>`` per area and measure."""
 
 from collections.abc import Collection, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from loadloom.functions.csv_text import cell_at, column_index
 from loadloom.functions.numbers import parse_decimal
+from loadloom.functions.times import parse_instant
 from loadloom.operators.cleaning import clean_series
 from loadloom.operators.columns import evaluate_once
 from loadloom.period import Period
 from loadloom.series.energy import ENERGY_NAMES, TIME_TEXTS
-from loadloom.sources.csv_files import CsvFiles
+from loadloom.sources.csv_files import CsvFiles, typed_lines
+from loadloom.workspace import materialize
 
 TIME_COLUMN = "utc_timestamp"
 
@@ -55,14 +59,19 @@ class EnergyExports:
 
         return F.transform(F.array_distinct(F.array_remove(prefixes, "")), located)
 
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """Per ``path``, computed once: the ``reason`` to reject it, and the header's ``areas``."""
+        return materialize(self._files.select("path", "reason", "areas"))
+
     def rejected_files(self) -> DataFrame:
         """The ``path`` of each file that gives no rows at all, and the ``reason``."""
-        return self._files.where("reason IS NOT NULL").select("path", "reason")
+        return self.verdicts.where("reason IS NOT NULL").select("path", "reason")
 
     def skipped_areas(self) -> DataFrame:
         """The areas of accepted files that lack a measure, with their ``absent_columns``."""
         return (
-            self._files.where("reason IS NULL")
+            self.verdicts.where("reason IS NULL")
             .select("path", F.inline("areas"))
             .where(F.size("absent") > 0)
             .select("path", "area", F.col("absent").alias("absent_columns"))
@@ -84,8 +93,25 @@ class EnergyExports:
             .withColumns({name: parse_decimal(name) for name in names})
         )
 
-    def hours(self, period: Period) -> DataFrame:
-        """One clean row per area and instant; the first path and line win."""
+    def hours(self, period: Period, per_file: bool = False) -> DataFrame:
+        """One clean row per area and instant; the first path and line win.
+
+        With ``per_file`` each file keeps its own rows, under its ``path``.
+        """
         names = {name: name for name in self._measures.values()}
-        hours = clean_series(self.rows(), ["area"], TIME_COLUMN, names, "origin", period)
-        return hours.drop("origin")
+        rows = self.rows().withColumn("path", F.col("origin.path"))
+        keys = ["path", "area"] if per_file else ["area"]
+        return clean_series(rows, keys, TIME_COLUMN, names, "origin", period).drop("origin")
+
+    def first_bad_times(self) -> DataFrame:
+        """Per accepted ``path`` with a stated but invalid time: its first ``line`` and ``text``."""
+        accepted = self._files.where("reason IS NULL")
+        times = typed_lines(self._source, accepted, [StructField(TIME_COLUMN, StringType())])
+        return (
+            times.where(F.isnotnull(TIME_COLUMN) & parse_instant(TIME_COLUMN).isNull())
+            .groupBy("origin.path")
+            .agg(
+                F.min("origin.number").alias("line"),
+                F.min_by(TIME_COLUMN, "origin.number").alias("text"),
+            )
+        )

@@ -1,8 +1,10 @@
 """Folder checks and small metadata files, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -37,6 +39,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def numbered_entries(self) -> list[int]:
+        """The ascending numbers that name entries of a folder, such as versions."""
+        return sorted(int(name) for name in self.names() if name.isdigit())
+
     def size(self) -> int:
         """A file's length in bytes."""
         return self._files.getFileStatus(self._path).getLen()
@@ -69,3 +75,10 @@ class Location:
         """Move to a name that is still free."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}; is another writer at work?")
+
+
+def file_listing(spark: SparkSession, paths: Sequence[str]) -> tuple[int, int]:
+    """A checksum of all files' names, sizes and times, and their bytes. No content is read."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    totals = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.sum("length"))
+    return tuple(total or 0 for total in totals.first())

@@ -3,9 +3,11 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadloom.functions import quoted
+from loadloom.functions.csv_text import csv_record
 from loadloom.functions.times import ISO_INSTANT_FORMAT
 from loadloom.session import configure
 from loadloom.sources.filesystem import Location
@@ -66,10 +68,26 @@ def write_csv(rows: DataFrame, folder: str, **layout) -> None:
     table_writer(rows, folder, **layout).options(**CSV_OPTIONS).csv(folder)
 
 
+def write_csv_per_key(
+    rows: DataFrame, folder: str, key: str, order: str, header: Column, cells: Column
+) -> None:
+    """Write one CSV file for each key, in which every key may have columns of its own.
+
+    ``header`` and ``cells`` are arrays of texts, and ``header`` must be the same within a key. One
+    task writes a key's file, so use this for series that the calendar bounds. Spark's CSV writer
+    knows only one header, so the files come from its text writer and end in ``.txt``.
+    """
+    is_first = F.row_number().over(Window.partitionBy(key).orderBy(order)) == 1
+    text = F.concat_ws("\n", F.when(is_first, csv_record(header)), csv_record(cells))
+    lines = rows.select(key, order, text.alias("_text")).sortWithinPartitions(key, order)
+    table_writer(lines.drop(order), folder, partition_by=[key], rebalance=False).text(folder)
+
+
 def write_parquet(rows: DataFrame, folder: str, **layout) -> DataFrame:
     """Write Parquet and return the written table, which later steps read instead of recomputing."""
     table_writer(rows, folder, **layout).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return written.select(*map(quoted, rows.columns))
 
 
 def publish(rows: DataFrame, folder: str, **csv_layout) -> DataFrame:

@@ -7,9 +7,8 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadloom.sources.filesystem import Location
+from loadloom.sources.filesystem import Location, file_listing
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +29,7 @@ class Stages:
         wanted = json.loads(json.dumps(settings | {"sources": sources}, default=str))
         if (recorded := self.value("_settings", lambda: wanted)) != wanted:
             raise ValueError(f"{folder} belongs to a run with the settings {recorded}")
-        checksum = _listing_checksum(spark, sources)
+        checksum, _ = file_listing(spark, sources)
         if self.value("_listing", lambda: checksum) != checksum:
             raise ValueError(f"the sources have changed since {folder} was begun; use a new folder")
 
@@ -55,9 +54,3 @@ class Stages:
         if not kept.exists():
             kept.create_text(json.dumps(compute()))
         return json.loads(kept.read_text())
-
-
-def _listing_checksum(spark: SparkSession, paths: Sequence[str]) -> int | None:
-    """A checksum of the names, sizes and modification times of all files; no content is read."""
-    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

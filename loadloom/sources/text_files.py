@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import ColumnOrName
 from loadloom.sources.filesystem import Location
-from loadloom.workspace import small_table
 
 _SCHEME_AND_HOST_PATTERN = r"^[^:/]+:(?://[^/]*)?"
 
@@ -18,10 +17,17 @@ def path_below(spark: SparkSession, root: str, uri: ColumnOrName = "_metadata.fi
 
 
 def listed_paths(scan: DataFrame, root: str) -> DataFrame:
-    """The ``path`` of every file that Spark listed for a scan, even if it yields no row."""
+    """The ``path`` of every file that Spark listed for a scan, even if it yields no row.
+
+    No scan sees an empty file, so the table is made from Spark's own listing, within the JVM.
+    """
     spark = scan.sparkSession
-    uris = small_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    return uris.select(path_below(spark, root, "uri").alias("path"))
+    jvm = spark.sparkContext._jvm
+    uris = spark._jsparkSession.createDataset(
+        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
+        jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    return DataFrame(uris.toDF(), spark).select(path_below(spark, root, "value").alias("path"))
 
 
 def read_text_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:

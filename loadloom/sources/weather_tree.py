@@ -58,12 +58,18 @@ def rejected_files(source: CsvFiles) -> DataFrame:
     return audit_files(source).where("status != 'ok'").drop("n_rows")
 
 
-def require_stations(source: CsvFiles, folders: Sequence[str]) -> None:
-    """Fail unless each of the ``folders``, written ``<area>/<city>``, has a file that is ``ok``."""
+def station_files(source: CsvFiles) -> DataFrame:
+    """Each well-named file's station and ``status``, and its header's ``absent_columns``."""
+    absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header").alias("absent_columns")
+    named = _with_status(source).where("status != 'bad_name'")
+    return named.select("path", *STATION, "status", absent)
+
+
+def require_stations(files: DataFrame, folders: Sequence[str]) -> None:
+    """Fail unless each of the ``folders``, written ``<area>/<city>``, has one of the ``files``."""
     names = [tuple(folder.split("/", 1)) for folder in folders]
-    expected = small_table(source.files.sparkSession, names, "area string, city string")
-    usable = audit_files(source).where("status = 'ok'")
-    absent = with_station(expected).join(usable, STATION, "left_anti")
+    expected = small_table(files.sparkSession, names, "area string, city string")
+    absent = with_station(expected).join(files, STATION, "left_anti")
     require_none(absent, "stations have no usable file")
 
 

@@ -90,7 +90,9 @@ def spread_scan(documents: DataFrame, *keys: str) -> DataFrame:
     Name only unique ``keys``. Without any, documents are dealt out in turn, copies included.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if len(documents.inputFiles()) >= cores else spread(documents, *keys)
+    # Asking the JVM's array for its length keeps the paths themselves out of Python.
+    n_files = len(documents._jdf.inputFiles())
+    return documents if n_files >= cores else spread(documents, *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
