@@ -74,9 +74,10 @@ def temperature_detail_ablation(
     zone: str = LOCAL_ZONE,
     test_start: datetime = TEST_START,
     boosting: Boosting = DEFAULT_BOOSTING,
+    cities: Sequence[str] = (),
 ) -> DataFrame:
-    """Test whether temperatures per province predict load better than their mean alone."""
-    hours = build_detailed_features(spark, source_dir, period, zone)
+    """Test whether temperatures per province, or of ``cities``, beat their mean alone."""
+    hours = build_detailed_features(spark, source_dir, period, zone, cities)
     rows, features = detailed_rows(hours, test_start)
     coarse = [name for name in features if name == "temp_c_mean" or not name.startswith("temp_c_")]
     variants = {"province_temps": features, "mean_temp": coarse}

@@ -4,6 +4,7 @@ The models see each hour's observed weather and generation, so their errors are
 a forecast made in advance would be.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -73,15 +74,18 @@ def province_temperature_model(
     test_start: datetime = TEST_START,
     boosting: Boosting = DEFAULT_BOOSTING,
     feature_files: str | None = None,
+    cities: Sequence[str] = (),
 ) -> DataFrame:
     """Fit and test the model that sees each province's temperature but not the last hour's load.
 
-    It reads the Parquet table ``feature_files``; without one, it first publishes its own.
+    It reads the Parquet table ``feature_files``; without one, it first publishes its own, in which
+    ``cities`` may take the place of the provinces.
     """
     folder = job_folder(spark, output_dir, "province_temperature_model")
     if feature_files is None:
         feature_files = f"{folder}/features"
-        write_parquet(build_detailed_features(spark, source_dir, period, zone), feature_files)
+        table = build_detailed_features(spark, source_dir, period, zone, cities)
+        write_parquet(table, feature_files)
     hours, features = detailed_rows(read_feature_files(spark, feature_files), test_start)
     rows = HoldOut.of(hours)
     return publish_forecast(rows, fit_if_possible(rows, features, boosting), folder)

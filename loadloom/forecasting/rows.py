@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions import quoted
 from loadloom.functions.times import DAY_HOURS
 from loadloom.operators.cleaning import drop_missing, finite_rows
 from loadloom.operators.columns import require_columns, select_features
@@ -48,6 +49,11 @@ def with_split(rows: DataFrame, test_start: datetime) -> DataFrame:
     return rows.withColumn("split", F.when(is_train, "train").otherwise("test"))
 
 
+def split_counts() -> list[Column]:
+    """The aggregates ``n_train`` and ``n_test``."""
+    return [F.count_if(F.col("split") == name).alias(f"n_{name}") for name in ("train", "test")]
+
+
 def lagged_rows(hours: DataFrame) -> DataFrame:
     """Feature rows with time features and lags. Lags are taken before any row is dropped."""
     return with_time_features(with_load_lags(hours)).select(*AREA_HOUR, LABEL, *FEATURES)
@@ -67,8 +73,9 @@ def detailed_rows(hours: DataFrame, test_start: datetime) -> tuple[DataFrame, li
     """The usable rows of any feature table, and those of `DETAILED_FEATURES` that it offers."""
     lagged = with_time_features(with_load_lags(hours, DAY_AHEAD_LAGS))
     features = select_features(lagged, LABEL, DETAILED_FEATURES)
-    rows = with_split(finite_rows(lagged, [LABEL, *features]), test_start)
-    return rows.select(*AREA_HOUR, "split", LABEL, *features), features
+    numbers = [LABEL, *map(quoted, features)]
+    rows = with_split(finite_rows(lagged, numbers), test_start)
+    return rows.select(*AREA_HOUR, "split", *numbers), features
 
 
 def day_ahead_rows(hours: DataFrame, test_start: datetime) -> DataFrame:

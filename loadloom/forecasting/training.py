@@ -1,5 +1,6 @@
 """Jobs that prepare and describe the models' rows."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from loadloom.forecasting.rows import (
     TEST_START,
     detailed_rows,
     lagged_rows,
+    split_counts,
     training_rows,
     usable_rows,
 )
@@ -40,8 +42,7 @@ def training_table(
     folder = job_folder(spark, output_dir, "training_table")
     rows = training_rows(stored_hours(spark, source_dir, period), test_start)
     written = write_parquet(rows, f"{folder}/parquet")
-    counts = (F.count_if(F.col("split") == name).alias(f"n_{name}") for name in ("train", "test"))
-    write_figures(spark, written.agg(*counts).first().asDict(), f"{folder}/figures")
+    write_figures(spark, written.agg(*split_counts()).first().asDict(), f"{folder}/figures")
     return written
 
 
@@ -70,9 +71,11 @@ def training_table_v2(
     period: Period = DEFAULT_PERIOD,
     zone: str = LOCAL_ZONE,
     test_start: datetime = TEST_START,
+    cities: Sequence[str] = (),
 ) -> DataFrame:
-    """Prepare the rows of the model that sees each province's temperature."""
-    rows, _ = detailed_rows(build_detailed_features(spark, source_dir, period, zone), test_start)
+    """Prepare the rows of the model that sees the temperatures of provinces, or of ``cities``."""
+    hours = build_detailed_features(spark, source_dir, period, zone, cities)
+    rows, _ = detailed_rows(hours, test_start)
     return rows
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
-from loadloom.functions import ColumnOrName, all_of, any_of
+from loadloom.functions import ColumnOrName, all_of, any_of, quoted
 from loadloom.functions.numbers import is_finite, without_nan
 from loadloom.functions.times import parse_instant
 from loadloom.operators.columns import evaluate_once
@@ -78,7 +78,8 @@ def clean_series(
 
 def _nan_free(rows: DataFrame, name: str) -> Column:
     is_floating = isinstance(rows.schema[name].dataType, DoubleType | FloatType)
-    return without_nan(name) if is_floating else F.col(name)
+    column = F.col(quoted(name))
+    return without_nan(column) if is_floating else column
 
 
 def is_missing(rows: DataFrame, name: str) -> Column:

@@ -36,16 +36,18 @@ from loadloom.series.weather import (
     with_station,
 )
 from loadloom.sources.sinks import write_parquet
-from loadloom.sources.tables import read_table, read_tables
+from loadloom.sources.tables import find_source, read_table, read_tables
 from loadloom.workspace import job_folder
 
+_DAY_LENGTHS = "day_length_monthly"
+
 # The text columns of each source and how they are parsed.
 _PARSED_COLUMNS = {
     "energy_raw": (TIME_TEXTS, parse_instant),
     "weather_raw": (["time"], parse_instant),
     "sun_daily": (["date"], parse_iso_date),
     "holidays_raw": (["date_raw"], first_dotted_date),
-    "day_length_monthly": (["day_length"], parse_minutes),
+    _DAY_LENGTHS: (["day_length"], parse_minutes),
 }
 
 
@@ -68,10 +70,10 @@ def source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unparsed_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a quarantine table of every time, date and duration that fails to parse."""
-    tables = read_tables(spark, source_dir, *_PARSED_COLUMNS)
+    tables = _audited_tables(spark, source_dir, *_PARSED_COLUMNS)
     failures = union_by_name(
         _unparsed(rows, *_PARSED_COLUMNS[source]).withColumn("source", F.lit(source))
-        for source, rows in zip(_PARSED_COLUMNS, tables, strict=True)
+        for source, rows in tables.items()
     )
     return write_parquet(
         failures.select("source", "column_name", "area", "row_id", "raw_text"),
@@ -79,6 +81,12 @@ def unparsed_rows(spark: SparkSession, source_dir: str, output_dir: str | None =
     )
 
 
+def _audited_tables(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
+    """The sources by name. No feature needs the hand-typed day lengths, so they may be absent."""
+    wanted = [n for n in names if n != _DAY_LENGTHS or find_source(spark, source_dir, n)]
+    return dict(zip(wanted, read_tables(spark, source_dir, *wanted), strict=True))
+
+
 def _unparsed(rows: DataFrame, columns: Sequence[str], parse: Callable[[str], Column]) -> DataFrame:
     identity = [name for name in ("area", "row_id") if name in rows.columns]
     texts = rows.unpivot(identity, list(columns), "column_name", "raw_text")
@@ -90,13 +98,15 @@ def range_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     limits = {
         "energy_raw": ENERGY_LIMITS,
         "weather_raw": WEATHER_LIMITS,
-        "day_length_monthly": {"day_length": DAY_MINUTES_LIMITS},
+        _DAY_LENGTHS: {"day_length": DAY_MINUTES_LIMITS},
     }
-    energy, weather, day_lengths = read_tables(spark, source_dir, *limits)
-    tables = [energy, weather, evaluate_once(day_lengths, day_length=parse_minutes("day_length"))]
+    tables = _audited_tables(spark, source_dir, *limits)
+    if _DAY_LENGTHS in tables:
+        minutes = parse_minutes("day_length")
+        tables[_DAY_LENGTHS] = evaluate_once(tables[_DAY_LENGTHS], day_length=minutes)
     return union_by_name(
         _violations(rows, limits[source]).withColumn("source", F.lit(source))
-        for source, rows in zip(limits, tables, strict=True)
+        for source, rows in tables.items()
     ).select("source", "row_id", "column_name", "area", "value")
 
 

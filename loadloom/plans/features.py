@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions import all_of
+from loadloom.functions import all_of, quoted
 from loadloom.functions.times import on_full_hour
 from loadloom.operators.cleaning import clean_series, is_missing
 from loadloom.operators.columns import require_columns
@@ -161,7 +161,7 @@ def completeness(features: DataFrame, keys: list[str]) -> DataFrame:
     counts = [F.count_if(is_missing(features, name)).alias(name) for name in columns]
     totals = features.groupBy(*keys).agg(*extent_columns(), *counts)
     kept = [name for name in totals.columns if name not in columns]
-    return totals.unpivot(kept, columns, "column_name", "n_missing")
+    return totals.unpivot(kept, [quoted(name) for name in columns], "column_name", "n_missing")
 
 
 def merge_report(
@@ -170,9 +170,11 @@ def merge_report(
     period: Period = DEFAULT_PERIOD,
     zone: str = LOCAL_ZONE,
     n_columns: int = 15,
+    cities: Sequence[str] = (),
 ) -> DataFrame:
     """Rank each area's columns of the detailed feature table by their missing values."""
-    counts = completeness(build_detailed_features(spark, source_dir, period, zone), ["area"])
+    features = build_detailed_features(spark, source_dir, period, zone, cities)
+    counts = completeness(features, ["area"])
     return top_rows(counts, ["area"], [F.desc("n_missing"), "column_name"], n_columns).select(
         "area", "rank", "column_name", "n_missing", "n_rows", "first_time", "last_time"
     )

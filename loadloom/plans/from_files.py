@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.operators.reshape import join_summary
 from loadloom.period import DEFAULT_PERIOD, LOCAL_ZONE, Period
 from loadloom.plans.audits import source_coverage
 from loadloom.plans.features import publish_features
@@ -15,20 +16,28 @@ from loadloom.series.daylight import with_day_length
 from loadloom.series.energy import ENERGY_NAMES, FURTHER_ENERGY_NAMES
 from loadloom.series.features import assemble_features
 from loadloom.series.sun_times import mean_sun_times, sun_times
-from loadloom.series.weather import RAW_MEASURES, mean_weather
+from loadloom.series.weather import RAW_MEASURES, STATION, mean_weather, station_provinces
 from loadloom.sources.csv_files import with_row_id
 from loadloom.sources.energy_exports import EnergyExports
 from loadloom.sources.holiday_pages import extract_holidays
 from loadloom.sources.places import check_places, rejected_places, usable_places
 from loadloom.sources.sinks import publish, write_parquet
 from loadloom.sources.stages import Stages
-from loadloom.sources.tables import in_schema, read_csv_files, read_table, require_sources
-from loadloom.sources.weather_tree import read_lines, rejected_files
+from loadloom.sources.tables import (
+    find_source,
+    in_schema,
+    read_csv_files,
+    read_table,
+    require_sources,
+)
+from loadloom.sources.weather_tree import audit_files, read_lines
 from loadloom.workspace import job_folder, materialize, run_together
 
 FILE_SOURCES = ("energy_files", "weather_files", "holiday_pages", "place_files")
 EXPORTED_MEASURES = {name: name for name in (*ENERGY_NAMES, *FURTHER_ENERGY_NAMES)}
 
+_REGISTER = "station_register"
+
 # A raw table's rows, and by kind what was left out of it.
 RawTable = tuple[DataFrame, dict[str, DataFrame]]
 
@@ -48,8 +57,28 @@ def features_from_files(
     fails if the files have changed in between. ``measures`` maps the ends of the exports' column
     names to clean names.
     """
-    sources = require_sources(spark, source_dir, FILE_SOURCES)
     folder = job_folder(spark, output_dir, "features_from_files")
+    stages, tables = process_files(spark, source_dir, folder, period, zone, measures)
+    energy, stations, holidays, sun_days = tables
+    features = assemble_features(
+        energy,
+        mean_weather(stations),
+        with_day_length(sun_days),
+        holidays.select(*AREA_DAY).distinct(),
+    )
+    return stages.table("features", lambda draft: publish_features(features, f"{draft}/features"))
+
+
+def process_files(
+    spark: SparkSession,
+    source_dir: str,
+    folder: str,
+    period: Period,
+    zone: str,
+    measures: Mapping[str, str],
+) -> tuple[Stages, list[DataFrame]]:
+    """A run's stages in ``folder``, and its clean energy, station hours, holidays and sun days."""
+    sources = require_sources(spark, source_dir, FILE_SOURCES)
     stages = Stages(spark, folder, sources, period=period, zone=zone, measures=measures)
     jobs = {
         "energy_export_ingest": partial(energy_export_ingest, period=period, measures=measures),
@@ -58,16 +87,8 @@ def features_from_files(
         "area_sun_times": partial(_publish_sun_times, period=period, zone=zone),
     }
     builds = {name: partial(job, spark, source_dir) for name, job in jobs.items()}
-    energy, stations, holidays, sun_days = run_together(
-        spark, *(partial(stages.table, name, build) for name, build in builds.items())
-    )
-    features = assemble_features(
-        energy,
-        mean_weather(stations),
-        with_day_length(sun_days),
-        holidays.select(*AREA_DAY).distinct(),
-    )
-    return stages.table("features", lambda draft: publish_features(features, f"{draft}/features"))
+    steps = (partial(stages.table, name, build) for name, build in builds.items())
+    return stages, run_together(spark, *steps)
 
 
 def _publish_sun_times(
@@ -100,8 +121,13 @@ def raw_tables_from_files(
     the ``source_dir`` of the quality reports as well as of the feature tables and models. What
     cannot be read is listed under ``rejected``. ``period`` bounds only the sun times, and
     ``measures`` maps the ends of the exports' column names to the columns of ``energy_raw``.
+
+    Stations get their province from the source ``station_register``. If none gets one, the table
+    has no such column, so that a job by province fails rather than returns nothing; give that job
+    ``cities`` instead.
     """
-    sources = require_sources(spark, source_dir, FILE_SOURCES)
+    register = [_REGISTER] if find_source(spark, source_dir, _REGISTER) else []
+    sources = require_sources(spark, source_dir, [*FILE_SOURCES, *register])
     folder = job_folder(spark, output_dir, "raw_tables_from_files")
     stages = Stages(spark, folder, sources, period=period, zone=zone, measures=measures)
     readers = {
@@ -115,7 +141,8 @@ def raw_tables_from_files(
         rows, left_out = readers[name](spark, source_dir)
         for kind, rejected in left_out.items():
             write_parquet(rejected, f"{folder}/rejected/{kind}")
-        write_parquet(in_schema(rows, name), f"{draft}/{name}.parquet")
+        unknown = {"province"} - set(rows.columns)
+        write_parquet(in_schema(rows, name).drop(*unknown), f"{draft}/{name}.parquet")
 
     run_together(
         spark,
@@ -133,7 +160,12 @@ def _energy_raw(spark: SparkSession, source_dir: str, measures: Mapping[str, str
 
 def _weather_raw(spark: SparkSession, source_dir: str) -> RawTable:
     files = read_csv_files(spark, source_dir, "weather_files")
-    return with_row_id(read_lines(files, RAW_MEASURES)), {"weather_files": rejected_files(files)}
+    rows, audit = with_row_id(read_lines(files, RAW_MEASURES)), materialize(audit_files(files))
+    if find_source(spark, source_dir, _REGISTER):
+        provinces = station_provinces(read_table(spark, source_dir, _REGISTER))
+        if not provinces.join(audit.where("status = 'ok'"), STATION, "left_semi").isEmpty():
+            rows = join_summary(rows, provinces, STATION, "left")
+    return rows, {"weather_files": audit.where("status != 'ok'").drop("n_rows")}
 
 
 def _holidays_raw(spark: SparkSession, source_dir: str) -> RawTable:

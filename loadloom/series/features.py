@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions import quoted
 from loadloom.functions.times import local_date, on_full_hour
 from loadloom.operators.reshape import merge_on_time
 from loadloom.series.calendar import (
@@ -55,7 +56,7 @@ def assemble_detailed_features(
         sun_days.where("complete"), AREA_DAY, "left"
     )
     return with_sun_position(days, zone).select(
-        *(f"`{name}`" for name in hours.columns),
+        *map(quoted, hours.columns),
         *only_on_full_hours(SUN_COLUMNS + CALENDAR_COLUMNS),
     )
 

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions import quoted
 from loadloom.functions.numbers import Limits, row_mean, row_std
-from loadloom.operators.cleaning import clean_series, with_timestamp
+from loadloom.operators.cleaning import clean_series, keep_first, with_timestamp
 from loadloom.operators.columns import require_columns
 from loadloom.operators.reshape import widen
 from loadloom.period import Period
@@ -47,6 +48,14 @@ def with_station(rows: DataFrame) -> DataFrame:
     return rows.withColumn("city", F.lower("city"))
 
 
+def station_provinces(register: DataFrame) -> DataFrame:
+    """Each registered station's ``province``: that of its first entry with a valid one."""
+    columns = ["row_id", *STATION, "province"]
+    entries = with_station(require_columns(register, columns, "station_register")).select(*columns)
+    valid = entries.where(F.col("province").isin(*PROVINCES))
+    return keep_first(valid, STATION, "row_id").drop("row_id")
+
+
 def timed_deliveries(raw: DataFrame) -> DataFrame:
     """Every raw row with its station and ``timestamp``, which is null for an invalid time."""
     require_columns(raw, [*STATION, "time"], "weather_raw")
@@ -90,7 +99,7 @@ def temperature_columns(stations: DataFrame, by: str, entries: Sequence[object])
     deviation), however many stations stand behind it.
     """
     names = {entry: f"temp_c_{entry}" for entry in entries}
-    columns = [f"`{name}`" for name in names.values()]
+    columns = [quoted(name) for name in names.values()]
     return (
         widen(stations, AREA_HOUR, by, names, "temp_c")
         .withColumn("temp_c_mean", row_mean(columns))

@@ -14,10 +14,18 @@ from loadloom.operators.columns import MissingColumnsError
 from loadloom.plans import almanac, collection, features, from_files, hourly, ingest, ingest_sql
 from loadloom.plans.hourly_sql import ENERGY_HOURLY
 from loadloom.series.weather import WEATHER_MEASURES
-from loadloom.sources.csv_files import read_csv
+from loadloom.sources.csv_files import CsvFolder, read_csv
 from loadloom.sources.feature_files import read_feature_files
 from loadloom.sources.stages import Stages
-from tests.support import assert_same_table, run_sql, settings, tuples, utc, write_files
+from tests.support import (
+    assert_same_table,
+    run_sql,
+    settings,
+    tuples,
+    utc,
+    write_files,
+    write_sources,
+)
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +38,7 @@ def folders(tmp_path_factory, awkward):
         write_files(root, {path: page["html"]})
     for file in awkward["place_files"]:
         write_files(root, {f"place_files/{file['area']}.json": file["body"]})
-    return str(root)
+    return write_sources(root, station_register=awkward["station_register"])
 
 
 @pytest.mark.parametrize(
@@ -88,6 +96,15 @@ def test_csv_columns_are_matched_by_name_and_rows_numbered_in_file_order(spark,
     assert tuples(rows, "row_id") == [(1, "a,1", 1), (2, "b", 2), (3, "c", 3), (4, None, None)]
 
 
+def test_lines_do_not_depend_on_how_each_scan_is_split(spark, tmp_path):
+    content = "\n\nn\n" + "".join(f"{n}\n\n" for n in range(1, 51))
+    write_files(tmp_path, {f"{name}.csv": content for name in range(12)})
+    folder = CsvFolder(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "61"}):
+        lines = tuples(folder.lines(folder.files).select("origin.number", "cells"))
+    assert sorted(lines) == sorted([(n, [str(n)]) for n in range(1, 51)] * 12)
+
+
 def test_a_raw_source_may_be_one_csv_file(spark, awkward, awkward_dir, tmp_path):
     rows = pd.DataFrame(awkward["energy_raw"]).sort_values("row_id").drop(columns="row_id")
     rows.replace("\n", "?", regex=True).to_csv(tmp_path / "energy_raw.csv", index=False)
@@ -109,6 +126,7 @@ def test_feature_file_times_are_cut_to_microseconds(spark, tmp_path, name, kind,
         (utc("1969-12-31T23:59:59.999999"), 1),
         (utc("1970-01-01T00:00:00.123456"), None),
     ]
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
 
 
 @pytest.mark.parametrize(
@@ -198,6 +216,8 @@ def test_raw_tables_give_the_same_series_as_the_files(spark, awkward_dir, tmp_pa
     lines = run_sql(f"SELECT sum(n_rows) AS n FROM ({ingest_sql.WEATHER_FILE_AUDIT})", awkward_dir)
     ids = pq.read_table(staged / "weather_raw.parquet")["row_id"]
     assert len(ids) == len(ids.unique()) == lines["n"][0].as_py()
+    stations = spark.read.parquet(f"{staged}/weather_raw.parquet").select("city", "province")
+    assert dict(tuples(stations)) == {"st_öd": 2, "a+b c": None, "berg": None}
     assert len(pq.read_table(staged / "rejected/energy_files")) == 4
     assert set(pq.read_table(staged / "rejected/energy_areas")["area"].to_pylist()) == {"HALF"}
 
