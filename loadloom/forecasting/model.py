@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.rows import LABEL, HoldOut
+from loadloom.functions import quoted
 from loadloom.functions.aggregates import error_metrics
 from loadloom.series.energy import AREA_HOUR
 from loadloom.sources.filesystem import Location
@@ -21,6 +22,9 @@ IMPORTANCES_SCHEMA = "feature string, importance double, rank int"
 # Boosting runs a Spark job per tree level. Tasks below the first size cost more to start than to
 # run, and tasks above the second no longer fit comfortably in an executor's cache.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 8_000, 2_000_000
+# Tasks grow from the first size to the second once there are this many. Their number does not
+# follow the cores at hand, because MLlib's split points would then differ from cluster to cluster.
+_USUAL_TASKS = 64
 _TREES_PER_CHECKPOINT = 5
 
 
@@ -41,7 +45,7 @@ DEFAULT_BOOSTING = Boosting()
 def feature_array(features: Sequence[str], inputs: Mapping[str, Column] | None = None) -> Column:
     """The features as doubles in list order, each from ``inputs`` or else from its own column."""
     inputs = inputs or {}
-    return F.array(*(inputs.get(name, F.col(name)).cast("double") for name in features))
+    return F.array(*(inputs.get(name, F.col(quoted(name))).cast("double") for name in features))
 
 
 @dataclass(frozen=True)
@@ -61,9 +65,8 @@ class LoadModel:
         are checkpointed into the shared folder, so a lost executor costs a few trees and not the
         fit, and the many small tasks carry little lineage.
         """
-        spark = rows.train.sparkSession
         tasks = max(
-            min(math.ceil(rows.n_train / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism),
+            min(math.ceil(rows.n_train / _MIN_TASK_ROWS), _USUAL_TASKS),
             math.ceil(rows.n_train / _MAX_TASK_ROWS),
         )
         train = rows.train.repartition(tasks, *AREA_HOUR).sortWithinPartitions(*AREA_HOUR)
@@ -107,7 +110,7 @@ class LoadModel:
 
     def save(self, spark: SparkSession, folder: str) -> int:
         """Add the model to ``folder`` as a new version and return its number. Older ones stay."""
-        version = max(_numbered_entries(spark, folder), default=0) + 1
+        version = max(Location(spark, folder).numbered_entries(), default=0) + 1
         self.trees.save(f"{folder}/{version}/trees")
         description = {"features": self.features, "boosting": asdict(self.boosting)}
         Location(spark, f"{folder}/{version}/model.json").create_text(json.dumps(description))
@@ -116,7 +119,7 @@ class LoadModel:
     @staticmethod
     def versions(spark: SparkSession, folder: str) -> list[int]:
         """The versions in ``folder`` that were saved to the end, oldest first."""
-        started = _numbered_entries(spark, folder)
+        started = Location(spark, folder).numbered_entries()
         return [n for n in started if Location(spark, f"{folder}/{n}/model.json").exists()]
 
     @classmethod
@@ -138,10 +141,6 @@ class LoadModel:
         return cls(trees, tuple(description["features"]), Boosting(**description["boosting"]))
 
 
-def _numbered_entries(spark: SparkSession, folder: str) -> list[int]:
-    return sorted(int(name) for name in Location(spark, folder).names() if name.isdigit())
-
-
 def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select(LABEL, array_to_vector(feature_array(features)).alias("features"))
 
