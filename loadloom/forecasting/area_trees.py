@@ -11,8 +11,8 @@ def _binned(features: np.ndarray, n_train: int, bins: int) -> np.ndarray:
     return np.column_stack([np.searchsorted(np.unique(edge), values) for edge, values in pairs])
 
 
-def _best_splits(sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the feature and last left bin that cut squared error most.
+def _best_splits(sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per node, the feature and last left bin that cut squared error most, and by how much.
 
     The histograms are indexed by node, feature and bin. A node that cannot be split gets the last
     bin, which sends every row left.
@@ -22,43 +22,70 @@ def _best_splits(sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     score = left_sum**2 / np.maximum(left_n, 1) + right_sum**2 / np.maximum(right_n, 1)
     score[(left_n == 0) | (right_n == 0)] = -2
     score[..., -1] = -1
-    return np.divmod(score.reshape(len(score), -1).argmax(axis=1), score.shape[2])
+    per_node = score.reshape(len(score), -1)
+    unsplit = left_sum[:, 0, -1] ** 2 / np.maximum(left_n[:, 0, -1], 1)
+    gain = np.maximum(per_node.max(axis=1) - unsplit, 0)
+    return *np.divmod(per_node.argmax(axis=1), score.shape[2]), gain
 
 
-def _grow_tree(binned: np.ndarray, residuals: np.ndarray, depth: int, bins: int) -> np.ndarray:
-    """Fit a tree to the residuals of the first rows, and return its estimate for all rows."""
+def _grow_tree(
+    binned: np.ndarray, residuals: np.ndarray, depth: int, bins: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit a tree to the residuals of the first rows.
+
+    Returns its estimate for all rows, and the squared error that each feature's splits removed.
+    """
     (n_rows, width), n_train = binned.shape, len(residuals)
     cells = binned[:n_train] + bins * np.arange(width)
     weights = residuals.repeat(width)
     rows, node = np.arange(n_rows), np.zeros(n_rows, dtype=np.intp)
+    gains = np.zeros(width)
     for level in range(depth):
         slots = (cells + (node[:n_train] * (width * bins))[:, None]).ravel()
         sums, counts = (
             np.bincount(slots, summed, 2**level * width * bins).reshape(-1, width, bins)
             for summed in (weights, None)
         )
-        feature, last_left = _best_splits(sums, counts)
+        feature, last_left, gain = _best_splits(sums, counts)
+        gains += np.bincount(feature, gain, width)
         node = 2 * node + (binned[rows, feature[node]] > last_left[node])
     sums, counts = (np.bincount(node[:n_train], summed, 2**depth) for summed in (residuals, None))
-    return (sums / np.maximum(counts, 1))[node]
+    return (sums / np.maximum(counts, 1))[node], gains
 
 
-def boosted_estimates(
+def boost(
     features: np.ndarray, labels: np.ndarray, trees: int, depth: int, step: float, bins: int
-) -> np.ndarray:
-    """Fit on the first rows of ``features``, which have ``labels``, and estimate the other rows."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit on the first rows of ``features``, which have ``labels``.
+
+    Returns the estimates for all rows, and each feature's share of the error reduction.
+    """
     n_train = len(labels)
     binned = _binned(features, n_train, bins)
-    estimates = np.full(len(features), labels.mean())
+    estimates, gains = np.full(len(features), labels.mean()), np.zeros(features.shape[1])
     for _ in range(trees):
-        estimates += step * _grow_tree(binned, labels - estimates[:n_train], depth, bins)
-    return estimates[n_train:]
+        change, gain = _grow_tree(binned, labels - estimates[:n_train], depth, bins)
+        estimates += step * change
+        gains += gain
+    return estimates, gains / (gains.sum() or 1)
 
 
 def forecast_area(rows: pa.Table, settings: dict) -> pa.Table:
-    """Predict one area's rows that follow its first ``n_train`` in time."""
-    rows = rows.sort_by("timestamp")
-    n_train = rows["n_train"][0].as_py()
-    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    estimates = boosted_estimates(features, rows["load_mw"].to_numpy()[:n_train], **settings)
-    return rows.slice(n_train).drop_columns("features").append_column("prediction", [estimates])
+    """Fit on one area's train rows and predict all its rows; none if it has no train row.
+
+    The first row carries the model's ``importances``.
+    """
+    rows = rows.sort_by([("is_train", "descending"), ("timestamp", "ascending")])
+    n_train = rows["is_train"].combine_chunks().true_count
+    estimates, importances = [], []
+    if n_train:
+        features = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        estimates, shares = boost(features, rows["load_mw"].to_numpy()[:n_train], **settings)
+        importances = [shares] + [None] * (len(rows) - 1)
+    return (
+        rows.slice(0, len(estimates))
+        .drop_columns("features")
+        .append_column("prediction", pa.array(estimates, pa.float64()))
+        .append_column("n_train", pa.array([n_train] * len(estimates), pa.int64()))
+        .append_column("importances", pa.array(importances, pa.list_(pa.float64())))
+    )

@@ -4,25 +4,23 @@ from datetime import datetime
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.forecasting import area_trees
-from loadloom.forecasting.model import DEFAULT_BOOSTING, Boosting, LoadModel, feature_array
-from loadloom.forecasting.rows import FEATURES, LABEL, TEST_START, HoldOut
+from loadloom.forecasting.model import DEFAULT_BOOSTING, Boosting, feature_array
+from loadloom.forecasting.rows import FEATURES, LABEL, TEST_START, split_counts
 from loadloom.forecasting.training import stored_usable_rows
 from loadloom.functions.aggregates import error_metrics
-from loadloom.operators.columns import union_by_name
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.series.energy import AREA_HOUR
 from loadloom.sources.sinks import write_parquet
 from loadloom.workspace import job_folder, materialize, run_together, spread
 
-# More than twenty years of hours, and about 100 MB of working memory.
-MAX_ROWS_PER_TASK = 200_000
-
-_COLUMNS = [*AREA_HOUR, LABEL, "prediction", "n_train"]
-_SCHEMA = "area string, timestamp timestamp, load_mw double, prediction double, n_train bigint"
+_FITTED_SCHEMA = (
+    "area string, timestamp timestamp, load_mw double, is_train boolean, prediction double, "
+    "n_train bigint, importances array<double>"
+)
 
 # Ship the task code with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(area_trees)
@@ -35,43 +33,38 @@ def per_area_forecast(
     period: Period = DEFAULT_PERIOD,
     test_start: datetime = TEST_START,
     boosting: Boosting = DEFAULT_BOOSTING,
-    max_rows_per_task: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
-    """Fit a model per area and predict its test hours; write ``errors`` and ``skipped_areas``.
-
-    An MLlib fit takes over a thousand Spark jobs, which cannot be repeated for thousands of areas.
-    So each area is fitted inside a task, and only an area that has been counted at more than
-    ``max_rows_per_task`` rows gets a distributed fit.
-    """
+    """Fit a model per area and predict its test hours; write ``errors`` and ``skipped_areas``."""
     folder = job_folder(spark, output_dir, "per_area_forecast")
     rows = materialize(stored_usable_rows(spark, source_dir, period, test_start))
-    counts = (F.count_if(F.col("split") == name).alias(f"n_{name}") for name in ("train", "test"))
-    areas = write_parquet(rows.groupBy("area").agg(*counts), f"{folder}/areas")
-    testable = F.least("n_train", "n_test") > 0
-    fits_a_task = F.col("n_train") + F.col("n_test") <= max_rows_per_task
-
-    parts = [_fit_in_tasks(rows.join(areas.where(testable & fits_a_task), "area"), boosting)]
-    for area, n_train, n_test in areas.where(testable & ~fits_a_task).toLocalIterator():
-        own = rows.where(F.col("area") == area)
-        split = HoldOut(own.where("split = 'train'"), own.where("split = 'test'"), n_train, n_test)
-        scored = LoadModel.fit(split, FEATURES, boosting).predict(split.test)
-        parts.append(scored.withColumn("n_train", F.lit(n_train)).select(*_COLUMNS))
-
-    written = write_parquet(union_by_name(parts), f"{folder}/predictions")
+    tested = fit_per_area(rows, feature_array(FEATURES), boosting).where("NOT is_train")
+    written = write_parquet(
+        tested.select(*AREA_HOUR, LABEL, "prediction", "n_train"), f"{folder}/predictions"
+    )
     errors = written.groupBy("area").agg(*error_metrics(LABEL, "prediction", "rmse", "mae"))
+    skipped = rows.groupBy("area").agg(*split_counts()).where("least(n_train, n_test) = 0")
     run_together(
         spark,
         lambda: write_parquet(errors, f"{folder}/errors"),
-        lambda: write_parquet(areas.where(~testable), f"{folder}/skipped_areas"),
+        lambda: write_parquet(skipped, f"{folder}/skipped_areas"),
     )
     return written
 
 
-def _fit_in_tasks(rows: DataFrame, boosting: Boosting) -> DataFrame:
+def fit_per_area(rows: DataFrame, features: Column, boosting: Boosting) -> DataFrame:
+    """Fit each area's model on its train rows, and give all its rows a ``prediction``.
+
+    ``features`` is an array of finite doubles, whose length may differ between areas. One row of
+    each area has their ``importances``. Areas without train rows are left out.
+
+    An MLlib fit takes over a thousand Spark jobs, which cannot be repeated for thousands of areas.
+    So each area is fitted inside a task. The calendar bounds that: five years have 43,824 hours.
+    """
     settings = {name: getattr(boosting, name) for name in ("trees", "depth", "step", "bins")}
 
     def forecast(area_rows: pa.Table) -> pa.Table:
         return area_trees.forecast_area(area_rows, settings)
 
-    packed = rows.select(*AREA_HOUR, LABEL, "n_train", feature_array(FEATURES).alias("features"))
-    return spread(packed, "area").groupBy("area").applyInArrow(forecast, _SCHEMA)
+    is_train = (F.col("split") == "train").alias("is_train")
+    packed = rows.select(*AREA_HOUR, LABEL, is_train, features.alias("features"))
+    return spread(packed, "area").groupBy("area").applyInArrow(forecast, _FITTED_SCHEMA)
