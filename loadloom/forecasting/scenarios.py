@@ -1,19 +1,19 @@
 """What the load would be under other weather, day lengths and calendars."""
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.model import DEFAULT_BOOSTING, Boosting, LoadModel
-from loadloom.forecasting.rows import LABEL, LAG_VARIANTS, TEST_START, HoldOut
+from loadloom.forecasting.rows import LABEL, LAG_VARIANTS, HoldOut
 from loadloom.forecasting.training import stored_usable_rows
 from loadloom.functions import any_of
 from loadloom.functions.times import HOUR_SECONDS
 from loadloom.operators.reshape import join_summary
 from loadloom.period import DEFAULT_PERIOD, Period
-from loadloom.workspace import materialize, small_table
+from loadloom.sources.sinks import write_parquet
+from loadloom.workspace import job_folder, materialize, small_table
 
 # The values that some features take in place of the observed ones.
 Scenario = Mapping[str, Column]
@@ -25,8 +25,8 @@ _SCHEMA = "area string, month int, scenario string, n bigint, base_mw double, ch
 def load_scenarios(
     spark: SparkSession,
     source_dir: str,
+    output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
-    test_start: datetime = TEST_START,
     boosting: Boosting = DEFAULT_BOOSTING,
     degrees: float = 5.0,
     daylight_hours: float = 1.0,
@@ -36,10 +36,16 @@ def load_scenarios(
     Importances say that a feature matters, but not in which direction or by how many MW. This uses
     the model without lags, as an observed earlier load would hold each estimate near the true one.
     The changes are what the model has learned to go together, and need not be causes.
+
+    This is no test of the model, so all usable hours are fitted and scored. Areas without a
+    positive mean load have no size to scale by, and are listed under ``skipped_areas``.
     """
-    hours = materialize(stored_usable_rows(spark, source_dir, period, test_start))
-    rows = HoldOut.of(with_relative_load(hours))
-    if not (rows.n_train and rows.n_test):
+    hours = materialize(stored_usable_rows(spark, source_dir, period, test_start=period.stop))
+    sizes = hours.groupBy("area").agg(F.avg(LABEL).alias("mean_mw"))
+    folder = job_folder(spark, output_dir, "load_scenarios")
+    write_parquet(sizes.where("mean_mw <= 0"), f"{folder}/skipped_areas")
+    rows = HoldOut.of(with_relative_load(hours, sizes.where("mean_mw > 0")))
+    if not rows.n_train:
         return small_table(spark, [], _SCHEMA)
     scenarios = {
         "colder": {"temp_c": F.col("temp_c") - degrees},
@@ -50,15 +56,14 @@ def load_scenarios(
         "holiday": {"is_holiday": F.lit(1)},
     }
     model = LoadModel.fit(rows, LAG_VARIANTS["no_lags"], boosting)
-    return scenario_effects(model, rows.test, scenarios)
+    return scenario_effects(model, rows.train, scenarios)
 
 
-def with_relative_load(hours: DataFrame) -> DataFrame:
-    """Divide the load by its area's ``mean_mw``, for the areas in which that is positive.
+def with_relative_load(hours: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Divide the load by its area's ``mean_mw``, for the areas that ``sizes`` lists.
 
     A model without lags cannot see an area's size, and would explain it by weather and daylight.
     """
-    sizes = hours.groupBy("area").agg(F.avg(LABEL).alias("mean_mw")).where("mean_mw > 0")
     return join_summary(hours, sizes, ["area"]).withColumn(LABEL, F.col(LABEL) / F.col("mean_mw"))
 
 

@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.aggregates import at_highest
-from loadloom.functions.times import hours_between, hours_in_local_day, local_date, on_full_hour
-from loadloom.operators.ordered import with_time_lags
+from loadloom.functions.times import (
+    add_hours,
+    hours_between,
+    hours_in_local_day,
+    local_date,
+    on_full_hour,
+)
+from loadloom.operators.cleaning import finite_rows, keep_first
+from loadloom.operators.columns import union_by_name
 from loadloom.period import DEFAULT_PERIOD, LOCAL_ZONE, Period
 from loadloom.plans.provider import read_pairs
-from loadloom.series.energy import AREA_HOUR, LOAD_LAGS
+from loadloom.plans.store import stored_hours
+from loadloom.series.energy import AREA_HOUR, LOAD_LAGS, clean_energy
+from loadloom.sources.tables import find_source, read_table
 
 # A verdict needs this many weeks and standard errors. The latter is the two-sided 5 percent point
 # of Student's t for ten weeks, and so is cautious for more.
@@ -31,11 +40,33 @@ def forecast_comparison(
     """
     pairs = read_pairs(spark, source_dir, period, predictions)
     if rival is None:
-        hours = with_time_lags(pairs, ["area"], "y", {"rival": LOAD_LAGS["load_lag_168"]})
+        loads = _known_loads(spark, source_dir, period, pairs if predictions else None)
+        week_later = add_hours("timestamp", LOAD_LAGS["load_lag_168"]).alias("timestamp")
+        others = loads.select("area", week_later, F.col("load_mw").alias("rival"))
     else:
         others = read_pairs(spark, source_dir, period, rival)
-        hours = pairs.join(others.select(*AREA_HOUR, F.col("yhat").alias("rival")), AREA_HOUR)
-    return compare_errors(hours.where("rival IS NOT NULL"))
+        others = others.select(*AREA_HOUR, F.col("yhat").alias("rival"))
+    return compare_errors(pairs.join(others, AREA_HOUR))
+
+
+def _known_loads(
+    spark: SparkSession, source_dir: str, period: Period, predicted: DataFrame | None
+) -> DataFrame:
+    """Each hour's finite ``load_mw``, whether or not the hour had a forecast.
+
+    A model's ``predicted`` pairs state the loads of its test hours. Those of other hours come from
+    whichever of the raw energy and the store the source folder has.
+    """
+    loads = [] if predicted is None else [predicted.withColumnRenamed("y", "load_mw")]
+    if find_source(spark, source_dir, "energy_raw"):
+        loads.append(clean_energy(read_table(spark, source_dir, "energy_raw"), period))
+    if predicted is not None and find_source(spark, source_dir, "measurements"):
+        loads.append(stored_hours(spark, source_dir, period))
+    ranked = union_by_name(
+        hours.select(*AREA_HOUR, "load_mw", F.lit(rank).alias("rank"))
+        for rank, hours in enumerate(loads)
+    )
+    return keep_first(finite_rows(ranked, ["load_mw"]), AREA_HOUR, "rank")
 
 
 def compare_errors(hours: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
 """The results of `skill` in DuckDB's SQL."""
 
 from loadloom.plans.common_sql import ON_FULL_HOUR, local_clock
+from loadloom.plans.hourly_sql import ENERGY_HOURLY
 from loadloom.plans.provider_sql import PAIRS
 
 FORECAST_COMPARISON = f"""
 WITH pairs AS ({PAIRS}),
 hours AS (
     SELECT p.area, date_trunc('week', p.timestamp) AS week, abs(p.residual) AS own,
-           abs(b.y - p.y) AS rival
+           abs(b.load_mw - p.y) AS rival
     FROM pairs p
-    JOIN pairs b ON b.area = p.area AND b.timestamp + INTERVAL 168 HOUR = p.timestamp),
+    JOIN ({ENERGY_HOURLY}) b
+      ON b.area = p.area AND b.timestamp + INTERVAL 168 HOUR = p.timestamp AND isfinite(b.load_mw)),
 areas AS (
     SELECT area, count(*) AS n_hours, count(DISTINCT week) AS n_weeks, avg(own) AS mae,
            avg(rival) AS rival_mae, avg(own - rival) AS difference

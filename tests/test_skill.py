@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from loadloom.plans import skill
-from tests.support import NAN, records, tuples, utc
+from tests.support import NAN, records, tuples, utc, write_sources
 
 WEEK = 168
 
@@ -50,6 +50,19 @@ def test_a_verdict_needs_a_lead_that_holds_over_many_weeks(spark, tmp_path):
     ]
 
 
+def test_an_hour_is_judged_even_if_last_week_had_no_forecast(spark, tmp_path):
+    hours = [
+        {"utc_timestamp": "2019-01-01 00:00:00", "load_actual": 100.0},
+        {"utc_timestamp": "2019-01-08 00:00:00", "load_actual": 130.0, "load_forecast": 120.0},
+    ]
+    rows = [{"row_id": n, "area": "AA"} | hour for n, hour in enumerate(hours)]
+    source_dir = write_sources(tmp_path, energy_raw=rows)
+    model = write_predictions(tmp_path / "own.parquet", "2019-01-08", {"AA": [(130.0, 135.0)]})
+    for predictions, mae in ((None, 10), (model, 5)):
+        found = skill.forecast_comparison(spark, source_dir, predictions=predictions)
+        assert tuples(found.select("n_hours", "mae", "rival_mae")) == [(1, mae, 30)]
+
+
 def test_peaks_are_compared_in_elapsed_hours_on_a_day_of_25(spark, tmp_path):
     pairs = [(100.0, 100.0)] * 26
     pairs[1], pairs[6], pairs[9] = (150.0, 100.0), (100.0, 140.0), (150.0, 140.0)
