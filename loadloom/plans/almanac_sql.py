@@ -11,7 +11,7 @@ SELECT s.area, timestamp, (isodow(timestamp) - 1)::INT AS weekday,
 FROM (SELECT area, {ALL_HOURS} AS timestamp FROM (SELECT DISTINCT area FROM energy_raw)) s
 LEFT JOIN ({HOLIDAY_DATES}) h ON h.area = s.area AND h.date = timestamp::DATE"""
 
-_SUN_DAYS = f"""
+SUN_DAYS = f"""
 SELECT area, {SUN_DATE} AS day, sunrise_avg_seconds AS sunrise, sunset_avg_seconds AS sunset,
        sunset - sunrise AS seconds
 FROM sun_daily QUALIFY row_number() OVER (PARTITION BY area, day ORDER BY row_id) = 1"""
@@ -20,7 +20,7 @@ _SUN_HOURS = f"SELECT area, {ALL_HOURS} AS timestamp FROM (SELECT DISTINCT area
 
 DAYLIGHT_HOURLY = f"""
 SELECT s.area, timestamp, seconds / 3600 AS daylight_hours, seconds AS daylight_seconds
-FROM ({_SUN_HOURS}) s LEFT JOIN ({_SUN_DAYS}) d ON d.area = s.area AND day = timestamp::DATE"""
+FROM ({_SUN_HOURS}) s LEFT JOIN ({SUN_DAYS}) d ON d.area = s.area AND day = timestamp::DATE"""
 
 _FILLED = "coalesce(last_value(@ IGNORE NULLS) OVER up, last_value(@ IGNORE NULLS) OVER down) AS @"
 
@@ -32,7 +32,7 @@ SELECT area, timestamp, seconds / 3600 AS daylight_hours, seconds AS daylight_se
 FROM (SELECT s.area, timestamp, hour(wall) * 3600 AS clock,
              {each(_FILLED, ("sunrise", "sunset", "seconds"))}
       FROM (SELECT *, {local_clock("timestamp")} AS wall FROM ({_SUN_HOURS})) s
-      LEFT JOIN ({_SUN_DAYS}) d ON d.area = s.area AND day = wall::DATE
+      LEFT JOIN ({SUN_DAYS}) d ON d.area = s.area AND day = wall::DATE
       WINDOW up AS (PARTITION BY s.area ORDER BY timestamp),
              down AS (PARTITION BY s.area ORDER BY timestamp DESC))
 WHERE sunrise IS NOT NULL AND sunset IS NOT NULL"""

@@ -9,9 +9,10 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.linalg import Vectors
 
 from loadloom import DEFAULT_PERIOD
-from loadloom.forecasting import area_trees, experiments, forecasts, per_area, scenarios
+from loadloom.forecasting import area_trees, experiments, forecasts, next_day, per_area, scenarios
 from loadloom.forecasting.model import Boosting, LoadModel, predictions
-from loadloom.forecasting.rows import DAY_BEFORE, FEATURES, TEST_START, day_ahead_rows
+from loadloom.forecasting.next_day_sql import NEXT_DAY_FEATURES
+from loadloom.forecasting.rows import DAY_BEFORE, FEATURES, TEST_START, HoldOut, day_ahead_rows
 from loadloom.forecasting.training import stored_usable_rows
 from loadloom.forecasting.training_sql import FEATURE_VECTORS, TRAINING_TABLE_V2
 from loadloom.plans import provider
@@ -191,22 +192,31 @@ def test_scenarios_recover_planted_effects_in_areas_of_any_size(spark, tmp_path)
     ]
     larger = [hour | {"load_mw": 8 * hour["load_mw"]} for hour in hours]
     idle = [hour | {"load_mw": 0.0} for hour in hours]
-    source_dir = write_store(tmp_path, small=[*hours, {"temp_c": None}], large=larger, idle=idle)
-    found = records(scenarios.load_scenarios(spark, source_dir, boosting=QUICK))
+    small = [*hours, {"temp_c": None}]
+    source_dir = write_store(tmp_path, small=small, large=larger, early=hours[:480], idle=idle)
+    found = records(scenarios.load_scenarios(spark, source_dir, tmp_path, boosting=QUICK))
+    assert pd.read_parquet(tmp_path / "load_scenarios/skipped_areas")["area"].tolist() == ["idle"]
     # Trees stay flat beyond their train rows, so a third of the hours cannot follow a shift.
     effects = {"colder": 100, "warmer": -100, "holiday": -800}
     effects |= dict.fromkeys(["sunday", "shorter_day", "longer_day"], 0)
-    counts = dict.fromkeys(effects, 120) | {"holiday": 90}
-    assert {row["area"] for row in found} == {"small", "large"}
-    for area, size in {"small": 1, "large": 8}.items():
-        own = [row for row in found if row["area"] == area]
+    usable_hours = {("early", 12): 480 - 168}
+    for area in ("small", "large"):
+        usable_hours |= {(area, 12): 600 - 168, (area, 1): 120}
+    assert {(row["area"], row["month"]) for row in found} == usable_hours.keys()
+    for (area, month), n in usable_hours.items():
+        size = 8 if area == "large" else 1
+        counts = dict.fromkeys(effects, n) | {"holiday": n * 0.75}
+        own = [row for row in found if (row["area"], row["month"]) == (area, month)]
         changes = {row["scenario"]: row["change_mw"] / size for row in own}
         assert changes == pytest.approx(effects, abs=1e-6)
         assert {row["scenario"]: row["n"] for row in own} == counts
 
 
-def test_importances_sum_to_one_and_the_last_hour_leads(spark, awkward_dir):
-    ranking = experiments.feature_importance(spark, awkward_dir, boosting=QUICK).toPandas()
+def test_importances_sum_to_one_and_the_last_hour_leads(spark, awkward_dir, tmp_path):
+    ranking = experiments.feature_importance(spark, awkward_dir, tmp_path, boosting=QUICK)
+    top = spark.read.parquet(f"{tmp_path}/feature_importance/top_features")
+    assert_same_table(top, ranking.where("rank <= 15"))
+    ranking = ranking.toPandas()
     assert len(ranking) == 47
     for _, own in ranking.groupby("model"):
         assert own["importance"].sum() == pytest.approx(1)
@@ -270,6 +280,26 @@ def test_recursive_predictions_equal_a_plain_loop(spark, later_rows, forecast_di
     assert [row[2:] for row in tuples(forecasts.roll_forward(model, later_rows), *KEY)] == expected
 
 
+def test_the_error_of_each_step_ahead_is_written(spark, awkward_dir, forecast_dir, tmp_path):
+    saved = f"{forecast_dir}/model"
+    chains = forecasts.recursive_day_ahead(spark, awkward_dir, tmp_path, model_dir=saved).toPandas()
+    errors = (chains["prediction"] - chains["load_mw"]).abs().groupby(chains["step"])
+    written = pd.read_parquet(tmp_path / "recursive_day_ahead/errors_by_step").set_index("step")
+    np.testing.assert_allclose(written.sort_index(), errors.agg(["size", rmse, "mean"]))
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows = spark.range(40_000).selectExpr(
+        "'AA' AS area", "timestamp_seconds(id) AS timestamp", "sin(id) AS x", "x * x AS load_mw"
+    )
+    errors = []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = LoadModel.fit(HoldOut(rows, rows, 40_000, 0), ["x"], Boosting(trees=1, depth=3))
+        errors.append(model.rmse(rows))
+    assert errors[0] == pytest.approx(errors[1], rel=1e-9)
+
+
 def test_models_with_province_temperatures_beat_the_mean_given_enough_rows(spark):
     source_dir = data_dir("sf0.01")
     rows = in_order(run_sql(TRAINING_TABLE_V2, source_dir).to_pandas())
@@ -301,19 +331,33 @@ def test_model_and_provider_are_scored_on_the_same_hours(spark, awkward_dir, tmp
             assert found == pytest.approx(expected)
 
 
-def test_areas_get_their_own_model_in_a_task_or_across_the_cluster(
-    spark, awkward_dir, vectors, train, held_out
-):
-    limit = int(vectors.groupby("area").size().max()) - 1
-    found = per_area.per_area_forecast(
-        spark, awkward_dir, boosting=Boosting(trees=20, depth=3), max_rows_per_task=limit
-    )
-    found = in_order(found.toPandas())
-    assert found["load_mw"].tolist() == held_out["label"].tolist()
+def test_areas_get_their_own_model_and_errors(spark, awkward_dir, tmp_path, train, held_out):
+    boosting = Boosting(trees=20, depth=3)
+    found = per_area.per_area_forecast(spark, awkward_dir, tmp_path, boosting=boosting).toPandas()
+    assert in_order(found)["load_mw"].tolist() == held_out["label"].tolist()
+    written = pd.read_parquet(tmp_path / "per_area_forecast/errors").set_index("area")
     for area, own in found.groupby("area"):
-        labels = train["label"][train["area"] == area]
+        labels, errors = train["label"][train["area"] == area], own["prediction"] - own["load_mw"]
         assert set(own["n_train"]) == {len(labels)}
-        assert rmse(own["prediction"] - own["load_mw"]) < 0.7 * rmse(labels.mean() - own["load_mw"])
+        assert rmse(errors) < 0.7 * rmse(labels.mean() - own["load_mw"])
+        assert written.loc[area].tolist() == pytest.approx([rmse(errors), errors.abs().mean()])
+
+
+def test_a_large_and_a_small_area_get_the_same_learner(spark):
+    def area(name: str, repeats: int):
+        return spark.range(-100 * repeats, 100).selectExpr(
+            f"'{name}' AS area",
+            "timestamp_seconds(id) AS timestamp",
+            "if(id < 0, 'train', 'test') AS split",
+            "array(double(pmod(id, 4)), double(pmod(id, 25))) AS inputs",
+            "inputs[0] * inputs[1] AS load_mw",
+        )
+
+    rows = area("small", 1).union(area("large", 2100))
+    found = per_area.fit_per_area(rows, rows.inputs, QUICK).where("NOT is_train").toPandas()
+    large, small = (own for _, own in in_order(found).groupby("area"))
+    assert set(large["n_train"]) == {210_000}
+    assert large["prediction"].tolist() == pytest.approx(small["prediction"].tolist())
 
 
 def test_other_areas_do_not_matter_and_untestable_ones_are_listed(
@@ -341,5 +385,25 @@ def test_a_task_side_tree_equals_an_exhaustive_search():
         best = min(sides, key=lambda pair: sum(labels[side].var() * side.sum() for side in pair))
         return sum(exhaustive(side, depth - 1) for side in best)
 
-    found = area_trees.boosted_estimates(np.vstack([features] * 2), labels, 1, 3, 1.0, 32)
-    assert found == pytest.approx(exhaustive(np.ones(300, dtype=bool), 3))
+    found, shares = area_trees.boost(np.vstack([features] * 2), labels, 1, 3, 1.0, 32)
+    assert found == pytest.approx(np.tile(exhaustive(np.ones(300, dtype=bool), 3), 2))
+    assert shares.sum() == pytest.approx(1) and min(shares[:2]) > 0.3 and shares[2] < 0.01
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sf0.01"])
+def test_the_next_day_follows_each_areas_last_load(spark, awkward_dir, tmp_path, tables):
+    source_dir = awkward_dir if tables == "awkward" else data_dir(tables)
+    found = next_day.next_day_forecast(spark, source_dir, tmp_path, boosting=QUICK).toArrow()
+    assert_same_table(found.drop_columns("prediction"), run_sql(NEXT_DAY_FEATURES, source_dir))
+
+    folder, hours = tmp_path / "next_day_forecast", found.to_pandas().set_index(["area", "horizon"])
+    is_missing = hours[list(next_day.KNOWN_AHEAD)].isna()
+    # The awkward series end after a long gap, so none has the load of a week before.
+    assert is_missing.any(axis=None) and hours["prediction"].notna().any() == (tables == "sf0.01")
+    assert hours["prediction"].isna().equals(is_missing.any(axis=1))
+    listed = pd.read_parquet(folder / "unpredicted_hours").set_index(["area", "horizon"])
+    assert listed["missing_features"].map(list).to_dict() == {
+        key: list(row.index[row]) for key, row in is_missing.iterrows() if row.any()
+    }
+    again = next_day.next_day_forecast(spark, source_dir, tmp_path, model_dir=f"{folder}/model")
+    assert_same_table(again, found)
