@@ -8,10 +8,13 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from loadloom.forecasting.model import Boosting
-from loadloom.jobs import JOBS
+from loadloom.jobs import IMPORTS, JOBS
 from loadloom.period import Period
 from loadloom.session import build_session
 from loadloom.sources.filesystem import Location
+from loadloom.streaming.live import Sizing
+
+COMMANDS = JOBS | IMPORTS
 
 
 def period(text: str) -> Period:
@@ -28,8 +31,17 @@ def instant(text: str) -> datetime:
 
 def boosting(text: str) -> Boosting:
     """Read settings such as ``trees=50,depth=4``; the others keep their defaults."""
+    return Boosting(**_settings(text))
+
+
+def sizing(text: str) -> Sizing:
+    """Read settings such as ``area_buckets=256``; the others keep their defaults."""
+    return Sizing(**_settings(text))
+
+
+def _settings(text: str) -> dict:
     settings = (setting.split("=") for setting in text.split(","))
-    return Boosting(**{name: json.loads(value) for name, value in settings})
+    return {name: json.loads(value) for name, value in settings}
 
 
 # How a job's parameters become options, by their annotation.
@@ -45,12 +57,13 @@ _OPTIONS = {
     datetime: {"type": instant, "metavar": "ISO_TIME"},
     Period: {"type": period, "metavar": "FIRST_DAY/LAST_DAY"},
     Boosting: {"type": boosting, "metavar": "trees=N,depth=N"},
+    Sizing: {"type": sizing, "metavar": "batch_bytes=N,area_buckets=N"},
 }
 _JSON_OPTION = {"type": json.loads, "metavar": "JSON"}
 
 
-def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
-    """A subcommand per job, with an option for each of its optional parameters."""
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
+    """A subcommand per job, with an option for each of its further parameters."""
     parser = argparse.ArgumentParser(prog="loadloom", description="Run a job on a source folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
@@ -59,16 +72,18 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         command.add_argument("source_dir", help="the folder that holds the sources")
         command.add_argument("--result", help="a new folder to write the result to as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            is_required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
-                help="default: %(default)s",
+                required=is_required,
+                help="required" if is_required else "default: %(default)s",
                 **_OPTIONS.get(parameter.annotation, _JSON_OPTION),
             )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> None:
     """Run one job in the current session, or in the one that ``spark-submit`` configures."""
     options = vars(build_parser(jobs).parse_args(arguments))
     job, result_dir = jobs[options.pop("job")], options.pop("result")

@@ -1,9 +1,19 @@
 """All jobs by name."""
 
-from loadloom.forecasting import diagnostics, experiments, forecasts, per_area, scenarios, training
+from loadloom.forecasting import (
+    city_models,
+    diagnostics,
+    experiments,
+    forecasts,
+    next_day,
+    per_area,
+    scenarios,
+    training,
+)
 from loadloom.plans import (
     almanac,
     anomalies,
+    area_files,
     audits,
     balance,
     collection,
@@ -19,9 +29,10 @@ from loadloom.plans import (
     skill,
     stations,
     store,
+    strict_load,
     timeliness,
 )
-from loadloom.streaming import energy, joined, lags, retraining, scoring, weather
+from loadloom.streaming import energy, joined, lags, points, retraining, scoring, weather
 
 JOBS = {
     job.__name__: job
@@ -50,6 +61,7 @@ JOBS = {
         ingest.holiday_page_rows,
         ingest.holidays_clean,
         ingest.place_coordinates,
+        strict_load.strict_file_load,
         collection.weather_fetch_plan,
         collection.weather_fetch_resume,
         collection.weather_collect_monthly,
@@ -82,7 +94,7 @@ JOBS = {
         sketches.weather_coverage_approx,
         store.store_feature_table,
         store.store_publish,
-        store.store_upsert,
+        points.store_upsert,
         store.store_inventory,
         dashboards.load_weather_series,
         dashboards.dashboard_rollups,
@@ -123,6 +135,8 @@ JOBS = {
         experiments.model_grid_search,
         per_area.per_area_forecast,
         scenarios.load_scenarios,
+        city_models.city_model_from_files,
+        next_day.next_day_forecast,
         energy.stream_energy_hourly,
         energy.stream_forecast_error,
         weather.stream_weather_files,
@@ -135,3 +149,6 @@ JOBS = {
         retraining.continuous_retraining,
     )
 }
+
+# These take a folder of loose files in place of the usual sources.
+IMPORTS = {job.__name__: job for job in (area_files.import_area, area_files.import_areas)}

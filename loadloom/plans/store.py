@@ -11,10 +11,8 @@ from loadloom.functions.numbers import finite_or_null
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.plans.features import build_features
 from loadloom.series.features import FEATURE_FIELDS, MEASUREMENT
-from loadloom.sources.deliveries import DELIVERIES, cut_deliveries
 from loadloom.sources.measurement_store import (
     POINT,
-    points_table,
     publish_points,
     select_points,
     to_rows,
@@ -74,22 +72,8 @@ def store_publish(
 ) -> DataFrame:
     """Import the feature table into the store, and fail unless it reads back unchanged.
 
-    The job's folder can serve as the ``source_dir`` of the batch jobs that read the store.
+    The job's folder can serve as the ``source_dir`` of all jobs that read the store.
     """
     features = materialize(build_features(spark, source_dir, period))
     store = f"{job_folder(spark, output_dir, 'store_publish')}/measurements.parquet"
     return publish_points(features, store, measurement, FEATURE_FIELDS)
-
-
-def store_upsert(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, batches: int = DELIVERIES
-) -> DataFrame:
-    """Apply the write log to a stored table of points in batches, the last write winning.
-
-    The table records the highest ``write_id`` it has taken, and a later run goes on from there.
-    """
-    writes = read_table(spark, source_dir, "measurements")
-    table = points_table(spark, f"{job_folder(spark, output_dir, 'store_upsert')}/table")
-    for batch in cut_deliveries(writes, "write_id", batches, table.progress().get("write_id")):
-        table.merge(batch.rows, write_id=batch.last_id)
-    return table.read()

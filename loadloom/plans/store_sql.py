@@ -3,7 +3,7 @@
 from loadloom.plans.common_sql import FIELDS, each, finite
 from loadloom.plans.features_sql import FEATURES_HOURLY
 
-STORE_UPSERT = """
+LAST_WRITES = """
 SELECT area, _measurement, _field, timezone('UTC', _time) AS _time, _value, write_id
 FROM measurements
 QUALIFY row_number() OVER (
@@ -12,7 +12,7 @@ QUALIFY row_number() OVER (
 STORE_FEATURE_TABLE = f"""
 SELECT area, _time AS timestamp,
        {each("max(_value) FILTER (_field = '@' AND NOT isnan(_value)) AS @", FIELDS)}
-FROM ({STORE_UPSERT})
+FROM ({LAST_WRITES})
 WHERE _measurement = 'features_hourly' AND year(_time) BETWEEN 2015 AND 2019
 GROUP BY area, _time"""
 
@@ -30,7 +30,7 @@ SELECT area, _measurement, _field, sum(writes)::BIGINT AS n_writes, count(*) AS
        count(*) FILTER (versions > 1) AS n_rewritten,
        count(*) FILTER (isfinite(_value) IS NOT TRUE) AS n_not_finite,
        min(_time) AS first_time, max(_time) AS last_time
-FROM ({STORE_UPSERT})
+FROM ({LAST_WRITES})
 JOIN (SELECT area, _measurement, _field, timezone('UTC', _time) AS _time, count(*) AS writes,
              count(DISTINCT write_id) AS versions
       FROM measurements GROUP BY ALL) USING (area, _measurement, _field, _time)

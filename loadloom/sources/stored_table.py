@@ -2,13 +2,14 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadloom.functions import all_of
 from loadloom.session import configure
 from loadloom.sources.filesystem import Location
 from loadloom.sources.sinks import table_writer
@@ -39,7 +40,8 @@ class StoredTable:
     A batch is written to a new folder, a *layer*, and becomes visible with a small commit file that
     lists each partition's layers. No file is ever changed or removed, so readers and restarts
     always find a whole state. A partition with more than ``max_layers`` layers is rewritten as one:
-    1 makes reads cheapest, while more let a small batch cost a write of only its own size.
+    1 makes reads cheapest, while more let a small batch cost a write of only its own size. Files
+    are sorted by ``order_by``, so that a read of a few keys can skip most of them.
     """
 
     def __init__(
@@ -50,6 +52,7 @@ class StoredTable:
         partition: Column,
         resolve: Callable[[DataFrame], DataFrame],
         max_layers: int = MAX_LAYERS,
+        order_by: Sequence[str] = (),
     ):
         self._spark = configure(spark)
         self._folder = folder
@@ -57,6 +60,7 @@ class StoredTable:
         self._partition = partition
         self._resolve = resolve
         self._max_layers = max_layers
+        self._order_by = order_by
         commits = (name for name in self._at("commits").names() if name.endswith(".json"))
         self._known_version = max((int(name.removesuffix(".json")) for name in commits), default=0)
 
@@ -77,7 +81,8 @@ class StoredTable:
             return self._scan(settled).unionByName(self._resolve(self._scan(stacked)))
         rows = self._scan(layers)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            near = rows.where(_within_bounds_of(matching))
+            rows = near.join(matching, matching.columns, "left_semi").select(*rows.columns)
         return self._resolve(rows) if stacked else rows
 
     def partitions_for(self, rows: DataFrame) -> list[str]:
@@ -142,7 +147,7 @@ class StoredTable:
         layer = uuid.uuid4().hex
         folder = f"{self._folder}/data/{layer}"
         placed = rows.to(self._schema).withColumn("part", self._partition)
-        table_writer(placed, folder, partition_by=["part"]).parquet(folder)
+        table_writer(placed, folder, partition_by=["part"], order_by=self._order_by).parquet(folder)
         return {name: [layer] for name in self._partitions_of(layer)}
 
     def _partitions_of(self, layer: str) -> list[str]:
@@ -158,3 +163,12 @@ class StoredTable:
 
     def _scan(self, layers: Mapping[str, list[str]]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*self._folders(layers))
+
+
+def _within_bounds_of(keys: DataFrame) -> Column:
+    """A filter on each column's lowest and highest value, which unlike a join reaches the scan."""
+    ends = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+    return all_of(
+        F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in bounds))
+        for field, bounds in zip(keys.schema, keys.agg(*ends).first(), strict=True)
+    )

@@ -2,5 +2,6 @@
 
 Rows come months late and are repeated without a time limit, so no watermark could ever close a
 window, and Spark's state store would have to hold all of history. The streams therefore keep their
-state in stored tables partitioned by month, and a batch touches only the months that it brings.
+state in stored tables partitioned by month and area bucket, and a batch touches only the partitions
+that it brings.
 """

@@ -11,7 +11,7 @@ from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.series.calendar import AREA_DAY
 from loadloom.series.energy import AREA_HOUR, PAIR_NAMES, first_deliveries
 from loadloom.sources.sinks import write_parquet
-from loadloom.streaming.live import LiveTable, arrivals, of_batch
+from loadloom.streaming.live import DEFAULT_SIZING, LiveTable, Sizing, of_batch
 from loadloom.workspace import job_folder, run_together
 
 _KEY_SCHEMA = "area string, timestamp timestamp, row_id bigint"
@@ -26,10 +26,10 @@ def first_per_hour(rows: DataFrame) -> DataFrame:
 class LiveEnergy(LiveTable):
     """One clean row per area and instant. Rows with invalid times go to ``rejected_rows``."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, period: Period, sizing: Sizing):
+        super().__init__(spark, folder, sizing)
         self._period = period
-        self._hours = self.table("hours", ENERGY_SCHEMA, first_per_hour)
+        self._hours = self.table("hours", ENERGY_SCHEMA, AREA_HOUR, first_per_hour)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         rejected = batch.where(parse_instant("utc_timestamp").isNull())
@@ -52,11 +52,11 @@ class LiveForecastError(LiveTable):
 
     _METRICS = ("bias", "mae", "rmse", "rmae")
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, period: Period, sizing: Sizing):
+        super().__init__(spark, folder, sizing)
         self._period = period
         self._hours = self.table(
-            "hours", f"{_KEY_SCHEMA}, date date, y double, yhat double", first_per_hour
+            "hours", f"{_KEY_SCHEMA}, date date, y double, yhat double", AREA_HOUR, first_per_hour
         )
         metrics = ", ".join(f"{name} double" for name in self._METRICS)
         self._days = self.derived_table(
@@ -83,10 +83,12 @@ def stream_energy_hourly(
     output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
     every: str | None = None,
+    sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
     """Clean energy rows as they arrive, keeping one stored row per area and hour."""
-    live = LiveEnergy(spark, job_folder(spark, output_dir, "stream_energy_hourly"), period)
-    return live.follow(arrivals(spark, source_dir, "energy_raw", live.folder), every)
+    folder = job_folder(spark, output_dir, "stream_energy_hourly")
+    live = LiveEnergy(spark, folder, period, sizing)
+    return live.follow(live.arrivals(source_dir, "energy_raw"), every)
 
 
 def stream_forecast_error(
@@ -95,7 +97,9 @@ def stream_forecast_error(
     output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
     every: str | None = None,
+    sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
     """Monitor the provider's forecast error per area and day as energy rows arrive."""
-    live = LiveForecastError(spark, job_folder(spark, output_dir, "stream_forecast_error"), period)
-    return live.follow(arrivals(spark, source_dir, "energy_raw", live.folder), every)
+    folder = job_folder(spark, output_dir, "stream_forecast_error")
+    live = LiveForecastError(spark, folder, period, sizing)
+    return live.follow(live.arrivals(source_dir, "energy_raw"), every)

@@ -1,6 +1,7 @@
 """Tables that follow energy and weather together, whichever of the two arrives first."""
 
 from abc import abstractmethod
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,10 @@ from loadloom.series.weather import MEASURES_SCHEMA, STATION, STATION_HOUR, WEAT
 from loadloom.sources.deliveries import DELIVERIES, cut_deliveries
 from loadloom.sources.tables import read_tables
 from loadloom.streaming.energy import ENERGY_SCHEMA, first_per_hour
-from loadloom.streaming.live import LiveTable, arrivals, of_batch
+from loadloom.streaming.live import DEFAULT_SIZING, LiveTable, Sizing, of_batch
 from loadloom.workspace import job_folder, materialize, run_together
 
+_SIDES = ("energy", "weather")
 _HOURS_SCHEMA = "area string, timestamp timestamp, load_mw double, solar_mw double, wind_mw double"
 
 
@@ -39,13 +41,16 @@ class LiveJoin(LiveTable):
     Batches come from `interleave`, so a single writer sees both sides.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period, schema: str):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, period: Period, sizing: Sizing, schema: str
+    ):
+        super().__init__(spark, folder, sizing)
         self._period = period
-        self._energy = self.table("energy", ENERGY_SCHEMA, first_per_hour)
+        self._energy = self.table("energy", ENERGY_SCHEMA, AREA_HOUR, first_per_hour)
         self._stations = self.table(
             "stations",
             f"{weather.STATION_HOURS_SCHEMA}, row_id bigint",
+            AREA_HOUR,
             lambda rows: keep_first(rows, STATION_HOUR, "row_id"),
         )
         self.result = self.derived_table("result", schema, AREA_HOUR)
@@ -54,9 +59,14 @@ class LiveJoin(LiveTable):
     def combine(self, hours: DataFrame, stations: DataFrame) -> DataFrame:
         """The result's rows for some clean energy hours, given all station rows at those hours."""
 
-    def apply(self, batch: DataFrame, number: int, **progress: int) -> None:
+    def both_arrivals(self, source_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+        """The stream for `follow`."""
+        opened = (partial(self.arrivals, source_dir, f"{side}_raw", deliveries) for side in _SIDES)
+        return interleave(*run_together(self.spark, *opened))
+
+    def apply(self, batch: DataFrame, number: int, **progress: int | None) -> None:
         new_energy, new_weather = (
-            batch.where(F.isnotnull(side)).select(f"{side}.*") for side in ("energy", "weather")
+            batch.where(F.isnotnull(side)).select(f"{side}.*") for side in _SIDES
         )
         new_hours = energy.first_deliveries(new_energy, self._period)
         new_stations = weather.first_deliveries(new_weather, self._period)
@@ -65,9 +75,9 @@ class LiveJoin(LiveTable):
             lambda: self._energy.merge_unique(new_hours),
             lambda: self._stations.merge_unique(new_stations),
         )
-        months = {*energy_change.partitions, *weather_change.partitions}
+        parts = {*energy_change.partitions, *weather_change.partitions}
         touched = energy_change.keys(*AREA_HOUR).union(weather_change.keys(*AREA_HOUR))
-        hours, stations = (table.read(months, touched) for table in (self._energy, self._stations))
+        hours, stations = (table.read(parts, touched) for table in (self._energy, self._stations))
         rows = self.combine(hours.drop("row_id"), stations)
         self.result.merge_unique(of_batch(rows, number), batch=number, **progress)
 
@@ -78,9 +88,9 @@ class LiveJoin(LiveTable):
 class LiveLoadWeather(LiveJoin):
     """Each clean energy hour with the number of its stations and their mean weather."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD):
+    def __init__(self, spark: SparkSession, folder: str, period: Period, sizing: Sizing):
         schema = f"{_HOURS_SCHEMA}, n_stations bigint, {MEASURES_SCHEMA}"
-        super().__init__(spark, folder, period, schema)
+        super().__init__(spark, folder, period, sizing, schema)
 
     def combine(self, hours: DataFrame, stations: DataFrame) -> DataFrame:
         joined = merge_on_time(hours, [weather.area_means(stations)], ["area"])
@@ -88,7 +98,10 @@ class LiveLoadWeather(LiveJoin):
 
 
 class LiveFeatures(LiveJoin):
-    """The hourly feature table, for raw sun times and holidays that are known in advance."""
+    """The hourly feature table, for raw sun times and holidays that are known in advance.
+
+    A batch is committed in ``deliveries`` of ascending ``row_id``.
+    """
 
     def __init__(
         self,
@@ -96,15 +109,30 @@ class LiveFeatures(LiveJoin):
         folder: str,
         sun: DataFrame,
         holidays: DataFrame,
-        period: Period = DEFAULT_PERIOD,
+        period: Period,
+        deliveries: int,
+        sizing: Sizing,
     ):
         schema = (
             f"{_HOURS_SCHEMA}, {MEASURES_SCHEMA}, daylight_hours double, daylight_seconds int, "
             "weekday int, is_weekend int, is_holiday int"
         )
-        super().__init__(spark, folder, period, schema)
+        super().__init__(spark, folder, period, sizing, schema)
         self._sun_days = materialize(clean_sun_days(sun, period))
         self._holidays = materialize(holiday_dates(holidays))
+        self._deliveries = deliveries
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        done = self.result.progress()
+        reached = {side: done[side] if done.get("arrival") == number else None for side in _SIDES}
+        pending = [
+            cut_deliveries(batch, f"{side}.row_id", self._deliveries, after)
+            for side, after in reached.items()
+        ]
+        for step, cuts in enumerate(zip_longest(*pending), start=done.get("batch", -1) + 1):
+            reached |= {side: cut.last_id for side, cut in zip(_SIDES, cuts, strict=True) if cut}
+            rows = union_by_name(cut.rows for cut in cuts if cut)
+            super().apply(rows, step, arrival=number, **reached)
 
     def combine(self, hours: DataFrame, stations: DataFrame) -> DataFrame:
         means = weather.mean_weather(stations)
@@ -117,15 +145,12 @@ def stream_load_weather_join(
     output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
     every: str | None = None,
+    sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
     """Bring the energy and weather streams together into live rows of load and mean weather."""
-    live = LiveLoadWeather(spark, job_folder(spark, output_dir, "stream_load_weather_join"), period)
-    sides = run_together(
-        spark,
-        lambda: arrivals(spark, source_dir, "energy_raw", live.folder),
-        lambda: arrivals(spark, source_dir, "weather_raw", live.folder),
-    )
-    return live.follow(interleave(*sides), every)
+    folder = job_folder(spark, output_dir, "stream_load_weather_join")
+    live = LiveLoadWeather(spark, folder, period, sizing)
+    return live.follow(live.both_arrivals(source_dir), every)
 
 
 def features_incremental_refresh(
@@ -134,22 +159,14 @@ def features_incremental_refresh(
     output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
     batches: int = DELIVERIES,
+    sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
     """Bring the stored feature table up to date with the energy and weather rows it has not seen.
 
-    The table records the highest ``row_id`` applied of each source. A run takes the rows above them
-    in ``batches`` deliveries, so it also resumes a run that was stopped.
+    A run takes the rows that have arrived since the last, whatever their ids, in ``batches``
+    deliveries. The table records each, so a stopped run resumes with the first that is not applied.
     """
-    *growing, sun, holidays = read_tables(spark, source_dir, *RAW_SOURCES)
-    sources = dict(zip(("energy_row_id", "weather_row_id"), growing, strict=True))
+    *_, sun, holidays = read_tables(spark, source_dir, *RAW_SOURCES)
     folder = job_folder(spark, output_dir, "features_incremental_refresh")
-    live = LiveFeatures(spark, folder, sun, holidays, period)
-
-    done = live.result.progress()
-    pending = [cut_deliveries(rows, "row_id", batches, done.get(k)) for k, rows in sources.items()]
-    for number, cuts in enumerate(zip_longest(*pending), start=done.get("batch", -1) + 1):
-        paired = zip(cuts, growing, strict=True)
-        sides = (cut.rows if cut else rows.limit(0) for cut, rows in paired)
-        reached = {key: cut.last_id for key, cut in zip(sources, cuts, strict=True) if cut}
-        live.apply(interleave(*sides), number, **reached)
-    return live.read()
+    live = LiveFeatures(spark, folder, sun, holidays, period, batches, sizing)
+    return live.follow(live.both_arrivals(source_dir, deliveries=1))

@@ -11,7 +11,7 @@ from loadloom.operators.cleaning import keep_last
 from loadloom.operators.ordered import with_time_lags
 from loadloom.series.energy import AREA_HOUR, LOAD_LAGS
 from loadloom.series.features import MEASUREMENT
-from loadloom.streaming.live import LiveTable, arrivals, of_batch
+from loadloom.streaming.live import DEFAULT_SIZING, LiveTable, Sizing, of_batch
 from loadloom.workspace import job_folder
 
 _LOADS_SCHEMA = "area string, timestamp timestamp, load_mw double"
@@ -24,11 +24,12 @@ _TO_THEIR_INPUTS = {ahead - back for ahead in _TO_READERS for back in _TO_READER
 class LiveLags(LiveTable):
     """Each stored load with the loads exactly an hour, a day and a week before it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, sizing: Sizing):
+        super().__init__(spark, folder, sizing)
         self._loads = self.table(
             "loads",
             f"{_LOADS_SCHEMA}, write_id bigint",
+            AREA_HOUR,
             lambda rows: keep_last(rows, AREA_HOUR, "write_id"),
         )
         lags = ", ".join(f"{name} double" for name in LOAD_LAGS)
@@ -43,8 +44,8 @@ class LiveLags(LiveTable):
         )
         changed = self._loads.merge(arrived).rows
         needed = _shifted(changed, _TO_THEIR_INPUTS)
-        months = self._loads.partitions_for(needed)
-        rows = with_time_lags(self._loads.read(months, needed), ["area"], "load_mw", LOAD_LAGS)
+        parts = self._loads.partitions_for(needed)
+        rows = with_time_lags(self._loads.read(parts, needed), ["area"], "load_mw", LOAD_LAGS)
         affected = rows.join(_shifted(changed, _TO_READERS), AREA_HOUR, "left_semi")
         self._lags.merge_unique(of_batch(affected, number))
 
@@ -63,8 +64,13 @@ def load_points(points: DataFrame) -> DataFrame:
 
 
 def stream_lag_features(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
     """Keep every hour's load lags current; a late load also corrects the rows that refer to it."""
-    live = LiveLags(spark, job_folder(spark, output_dir, "stream_lag_features"))
-    return live.follow(load_points(arrivals(spark, source_dir, "measurements", live.folder)), every)
+    folder = job_folder(spark, output_dir, "stream_lag_features")
+    live = LiveLags(spark, folder, sizing)
+    return live.follow(load_points(live.arrivals(source_dir, "measurements")), every)

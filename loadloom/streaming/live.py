@@ -1,29 +1,47 @@
 """What all streams share: their input, the loop that applies batches, and their stored tables."""
 
-import math
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.times import month_label
 from loadloom.operators.cleaning import keep_last
-from loadloom.sources.deliveries import DELIVERIES, cut_deliveries
+from loadloom.sources.arrivals import BATCH_BYTES, arrivals
+from loadloom.sources.deliveries import DELIVERIES
 from loadloom.sources.filesystem import Location
 from loadloom.sources.stored_table import MAX_LAYERS, StoredTable
-from loadloom.sources.tables import SCHEMAS, require_sources
-from loadloom.sources.text_files import path_below
-from loadloom.workspace import spread
+
+
+@dataclass(frozen=True)
+class Sizing:
+    """What bounds the cost of a batch: its bytes of input, and the history that it reads back.
+
+    Each month of a stored table is kept in ``area_buckets`` parts, of which a late row touches one.
+    A job's folder keeps the number that it began with.
+    """
+
+    batch_bytes: int = BATCH_BYTES
+    area_buckets: int = 4
+
+
+DEFAULT_SIZING = Sizing()
 
 
 class LiveTable(ABC):
     """A result that is brought up to date batch by batch and keeps its state in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sizing: Sizing = DEFAULT_SIZING):
         self.spark = spark
         self.folder = folder
+        self._sizing = sizing
+        recorded = Location(spark, f"{folder}/area_buckets.txt")
+        if not recorded.exists():
+            recorded.create_bytes(b"%d" % sizing.area_buckets)
+        if (buckets := int(recorded.read_bytes())) != sizing.area_buckets:
+            raise ValueError(f"{folder} is laid out in {buckets} area buckets")
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -33,6 +51,11 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result over all batches so far."""
 
+    def arrivals(self, source_dir: str, name: str, deliveries: int = DELIVERIES) -> DataFrame:
+        """A source as a stream for `follow`; see `arrivals.arrivals`."""
+        batch_bytes = self._sizing.batch_bytes
+        return arrivals(self.spark, source_dir, name, self.folder, batch_bytes, deliveries)
+
     def follow(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Apply what has arrived since the last run, and return the result.
 
@@ -47,65 +70,28 @@ class LiveTable(ABC):
         self,
         name: str,
         schema: str,
+        keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
-        partition: Column | None = None,
+        span: Column | None = None,
     ) -> StoredTable:
-        """A stored table in the folder, by default partitioned by the month of ``timestamp``."""
-        partition = month_label("timestamp") if partition is None else partition
+        """A stored table in the folder, whose files are sorted by ``keys``.
+
+        It is partitioned by ``span``, by default the month of ``timestamp``, and by area bucket.
+        """
+        bucket = F.pmod(F.hash("area"), F.lit(self._sizing.area_buckets))
+        partition = F.concat_ws("-b", month_label("timestamp") if span is None else span, bucket)
         folder = f"{self.folder}/{name}"
-        return StoredTable(self.spark, folder, schema, partition, resolve, MAX_LAYERS)
+        return StoredTable(self.spark, folder, schema, partition, resolve, MAX_LAYERS, keys)
 
     def derived_table(
-        self, name: str, schema: str, keys: Sequence[str], partition: Column | None = None
+        self, name: str, schema: str, keys: Sequence[str], span: Column | None = None
     ) -> StoredTable:
         """A `table` of recomputed rows, in which the row of the latest ``batch`` wins."""
         return self.table(
-            name, f"{schema}, batch bigint", lambda rows: keep_last(rows, keys, "batch"), partition
+            name, f"{schema}, batch bigint", keys, lambda rows: keep_last(rows, keys, "batch"), span
         )
 
 
 def of_batch(rows: DataFrame, number: int) -> DataFrame:
     """Mark recomputed rows for a `LiveTable.derived_table`."""
     return rows.withColumn("batch", F.lit(number))
-
-
-def arrivals(
-    spark: SparkSession, source_dir: str, name: str, folder: str, batches: int = DELIVERIES
-) -> DataFrame:
-    """A source as a stream with its declared schema, whose backlog comes in ``batches`` parts.
-
-    A source that is a folder is watched for new files. One that is a single file is history, which
-    is first cut into deliveries below ``folder`` and then replayed.
-    """
-    (path,) = require_sources(spark, source_dir, [name])
-    if path.endswith(".csv"):
-        raise ValueError(f"{path} cannot be streamed; deliver the rows as Parquet")
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    if Location(spark, path).is_file():
-        history = spark.read.schema(SCHEMAS[name]).parquet(path)
-        path = _replay(history, f"{folder}/replay/{name}", batches)
-    n_files = len(spark.read.text(path, recursiveFileLookup=True).inputFiles())
-    if n_files >= batches:
-        reader = reader.option("maxFilesPerTrigger", math.ceil(n_files / batches))
-
-    if path == f"{source_dir}/weather_files":
-        files = reader.text(path, wholetext=True)
-        return files.select(path_below(spark, path).alias("path"), F.col("value").alias("content"))
-    return reader.schema(SCHEMAS[name]).parquet(path)
-
-
-def _replay(history: DataFrame, folder: str, batches: int) -> str:
-    """Write a table as successive deliveries in the order of its first column, unless done before.
-
-    Each delivery gets the same number of files, so that batches and deliveries coincide. Rows are
-    dealt out by their place in the file, as copies of a row share their id.
-    """
-    spark = history.sparkSession
-    if not Location(spark, folder).exists():
-        key, kind = history.dtypes[0]
-        cuts = cut_deliveries(history, F.hash(key) if kind == "string" else key, batches)
-        draft = f"{folder}-draft-{uuid.uuid4().hex}"
-        for number, rows in enumerate([cut.rows for cut in cuts] or [history]):
-            spread(rows, "_metadata.row_index").write.parquet(f"{draft}/{number}")
-        Location(spark, draft).rename_to(Location(spark, folder))
-    return folder

@@ -13,7 +13,7 @@ from loadloom.plans.common_sql import (
 from loadloom.plans.features_sql import FEATURES_HOURLY
 from loadloom.plans.hourly_sql import LOADS_HOURS_EARLIER
 from loadloom.plans.ingest_sql import WEATHER_TREE_INGEST
-from loadloom.plans.store_sql import STORE_UPSERT
+from loadloom.plans.store_sql import LAST_WRITES
 
 STREAM_ENERGY_HOURLY = f"SELECT * EXCLUDE (load_forecast, price_day_ahead) FROM ({KEPT_ENERGY})"
 
@@ -55,5 +55,7 @@ FEATURES_INCREMENTAL_REFRESH = FEATURES_HOURLY
 STREAM_LAG_FEATURES = f"""
 WITH hours AS (
     SELECT area, _time AS timestamp, {finite("_value")} AS load_mw
-    FROM ({STORE_UPSERT}) WHERE _measurement = 'features_hourly' AND _field = 'load_mw')
+    FROM ({LAST_WRITES}) WHERE _measurement = 'features_hourly' AND _field = 'load_mw')
 SELECT *, {LOADS_HOURS_EARLIER} FROM hours h"""
+
+STORE_UPSERT = LAST_WRITES

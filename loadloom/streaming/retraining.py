@@ -8,14 +8,17 @@ from loadloom.forecasting.rows import FEATURES, LABEL, HoldOut, lagged_rows
 from loadloom.functions.times import month_label
 from loadloom.operators.cleaning import finite_rows
 from loadloom.period import DEFAULT_PERIOD, Period
+from loadloom.series.energy import AREA_HOUR
 from loadloom.series.features import FEATURE_FIELDS, MEASUREMENT
 from loadloom.sources.measurement_store import POINTS_SCHEMA, last_writes, select_points, to_rows
-from loadloom.streaming.live import LiveTable, arrivals
+from loadloom.sources.stored_table import StoredTable
+from loadloom.streaming.live import DEFAULT_SIZING, LiveTable, Sizing, of_batch
 from loadloom.workspace import job_folder, materialize, small_table
 
 MIN_NEW_HOURS = 168
 VALIDATION_SHARE = 0.2
 
+_AREA_TIME = ("area", "_time")
 _CONTESTS_SCHEMA = (
     "batch bigint, trained_until timestamp, n_train bigint, n_valid bigint, "
     "challenger_rmse double, serving_rmse double, promoted boolean, serving_version int"
@@ -36,13 +39,21 @@ class LiveModel(LiveTable):
         folder: str,
         boosting: Boosting = DEFAULT_BOOSTING,
         min_new_hours: int = MIN_NEW_HOURS,
+        sizing: Sizing = DEFAULT_SIZING,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, sizing)
         self._boosting = boosting
         self._min_new_hours = min_new_hours
-        self._points = self.table("points", POINTS_SCHEMA, last_writes, month_label("_time"))
-        self._contests = self.table(
-            "contests", _CONTESTS_SCHEMA, lambda rows: rows, F.year("trained_until")
+        self._points = self.table(
+            "points", POINTS_SCHEMA, _AREA_TIME, last_writes, month_label("_time")
+        )
+        fields = ", ".join(f"{name} double" for name in FEATURE_FIELDS)
+        self._hours = self.derived_table(
+            "hours", f"area string, timestamp timestamp, {fields}", AREA_HOUR
+        )
+        by_year = F.year("trained_until")
+        self._contests = StoredTable(
+            spark, f"{folder}/contests", _CONTESTS_SCHEMA, by_year, lambda rows: rows
         )
 
     def serving_model(self) -> LoadModel | None:
@@ -56,14 +67,17 @@ class LiveModel(LiveTable):
         state = self._contests.progress()
         if number <= state.get("batch", -1):
             return
-        waiting = state.get("waiting", 0) + self._points.merge(batch).keys("area", "_time").count()
+        change = self._points.merge(batch)
+        touched = self._points.read(change.partitions, change.keys(*_AREA_TIME))
+        hours = self._hours.merge_unique(of_batch(to_rows(touched, FEATURE_FIELDS), number)).rows
+        waiting = state.get("waiting", 0) + hours.count()
         state |= {"batch": number, "waiting": waiting}
         contests = self._hold_contest(state) if waiting >= self._min_new_hours else []
         self._contests.merge(small_table(self.spark, contests, _CONTESTS_SCHEMA), **state)
 
     def _hold_contest(self, state: dict[str, int]) -> list[tuple]:
         """Fit and judge a challenger and update ``state``; no contest if a side has no rows."""
-        hours = to_rows(self._points.read(), FEATURE_FIELDS)
+        hours = self._hours.read().drop("batch")
         rows = materialize(finite_rows(lagged_rows(hours), [LABEL, *FEATURES]))
         micros = F.unix_micros("timestamp")
         cut = rows.agg(F.percentile_approx(micros, 1 - VALIDATION_SHARE)).first()[0]
@@ -98,13 +112,14 @@ def continuous_retraining(
     min_new_hours: int = MIN_NEW_HOURS,
     batches: int = 2,
     every: str | None = None,
+    sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
     """Retrain the load model as hours arrive, and let a new model serve only if it does better.
 
-    Every batch can cost a fit, so a backlog is taken in few ``batches``: by default its older half
-    gives the first model, and the newer half its first challenger.
+    Every batch can cost a fit, so a single file of history is replayed in few ``batches``: by
+    default its older half gives the first model, and the newer half its first challenger.
     """
     folder = job_folder(spark, output_dir, "continuous_retraining")
-    points = arrivals(spark, source_dir, "measurements", folder, batches)
-    live = LiveModel(spark, folder, boosting, min_new_hours)
+    live = LiveModel(spark, folder, boosting, min_new_hours, sizing)
+    points = live.arrivals(source_dir, "measurements", batches)
     return live.follow(select_points(points, MEASUREMENT, period.start, period.stop), every)

@@ -14,7 +14,7 @@ from loadloom.series.calendar import AREA_DAY
 from loadloom.series.energy import AREA_HOUR, LOAD_LAGS
 from loadloom.series.features import FEATURE_FIELDS, MEASUREMENT
 from loadloom.sources.measurement_store import POINTS_SCHEMA, last_writes, select_points, to_rows
-from loadloom.streaming.live import LiveTable, arrivals, of_batch
+from loadloom.streaming.live import DEFAULT_SIZING, LiveTable, Sizing, of_batch
 from loadloom.workspace import job_folder, materialize
 
 
@@ -26,12 +26,14 @@ class LivePredictions(LiveTable):
     those are read and scored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: LoadModel, start: datetime):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, model: LoadModel, start: datetime, sizing: Sizing
+    ):
+        super().__init__(spark, folder, sizing)
         self._model = model
         self._start = start
         self._points = self.table(
-            "points", f"{POINTS_SCHEMA}, date date", last_writes, month_label("date")
+            "points", f"{POINTS_SCHEMA}, date date", AREA_DAY, last_writes, month_label("date")
         )
         self._sizes = self.derived_table(
             "day_sizes", "area string, date date, n_rows bigint", AREA_DAY, F.year("date")
@@ -49,10 +51,10 @@ class LivePredictions(LiveTable):
         areas = self._sizes.merge_unique(of_batch(sizes, number)).keys("area")
 
         days = materialize(self._days_in_reach(self._sizes.read(matching=areas), number))
-        months = self._points.partitions_for(days)
-        if not months:
+        parts = self._points.partitions_for(days)
+        if not parts:
             return
-        points = self._points.read(months, days.select(*AREA_DAY))
+        points = self._points.read(parts, days.select(*AREA_DAY))
         hours = materialize(to_rows(points, FEATURE_FIELDS))
         affected = (
             hours.where(F.col("timestamp") >= self._start)
@@ -95,6 +97,7 @@ def stream_model_scoring(
     boosting: Boosting = DEFAULT_BOOSTING,
     model_dir: str | None = None,
     every: str | None = None,
+    sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
     """Score the hours from ``test_start`` on with the model in ``model_dir`` as points arrive.
 
@@ -109,6 +112,7 @@ def stream_model_scoring(
                 return predictions(None, rows.test).drop("residual")
             LoadModel.fit(rows, FEATURES, boosting).save(spark, model_dir)
 
-    live = LivePredictions(spark, folder, LoadModel.load(spark, model_dir, FEATURES), test_start)
-    points = arrivals(spark, source_dir, "measurements", folder)
+    model = LoadModel.load(spark, model_dir, FEATURES)
+    live = LivePredictions(spark, folder, model, test_start, sizing)
+    points = live.arrivals(source_dir, "measurements")
     return live.follow(select_points(points, MEASUREMENT, period.start, period.stop), every)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions import any_of
-from loadloom.functions.times import HOUR_MICROS
+from loadloom.functions.times import HOUR_MICROS, month_label
 from loadloom.operators.cleaning import is_missing, keep_first
 from loadloom.operators.instants import (
     MASK_SCHEMA,
@@ -29,11 +29,11 @@ from loadloom.series.weather import (
 from loadloom.sources.csv_files import ORIGIN_TYPE, CsvTable
 from loadloom.sources.sinks import write_parquet
 from loadloom.sources.weather_tree import read_stations, rejected_files
-from loadloom.streaming.live import LiveTable, arrivals, of_batch
+from loadloom.streaming.live import DEFAULT_SIZING, LiveTable, Sizing, of_batch
 from loadloom.workspace import job_folder, materialize, run_together
 
-# Stretches cross months, so their table is partitioned by a hash of the station instead.
-_STRETCH_PARTITIONS = 8
+# Stretches cross months, so their table is partitioned by a hash of the city instead.
+_STRETCH_PARTITIONS = 4
 
 
 class LiveWeatherMeans(LiveTable):
@@ -42,12 +42,13 @@ class LiveWeatherMeans(LiveTable):
     Files that cannot be used go to ``rejected_files``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, period: Period, sizing: Sizing):
+        super().__init__(spark, folder, sizing)
         self._period = period
         self._stations = self.table(
             "stations",
             f"{STATION_HOURS_SCHEMA}, origin {ORIGIN_TYPE}",
+            AREA_HOUR,
             lambda rows: keep_first(rows, STATION_HOUR, "origin"),
         )
         self._means = self.derived_table(
@@ -80,14 +81,15 @@ class LiveWeatherQuality(LiveTable):
 
     _COUNTS = ("n_rows", "n_incomplete", *(f"bad_{name}" for name in WEATHER_LIMITS))
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, sizing: Sizing):
+        super().__init__(spark, folder, sizing)
         totals = [F.sum(name).alias(name) for name in self._COUNTS]
         self._days = self.table(
             "days",
             ", ".join(["area string, day string", *(f"{name} bigint" for name in self._COUNTS)]),
+            ["area", "day"],
             lambda rows: rows.groupBy("area", "day").agg(*totals),
-            partition=F.substring_index("day", "-", 2),
+            span=F.substring_index("day", "-", 2),
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -122,19 +124,21 @@ class LiveStationUptime(LiveTable):
     history is not walked again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, sizing: Sizing):
+        super().__init__(spark, folder, sizing)
         self._seen = self.table(
             "instants",
             f"area string, city string, {MASK_SCHEMA}",
+            STATION,
             lambda masks: unite_masks(masks, STATION),
-            partition=F.year("mask_start"),
+            span=month_label("mask_start"),
         )
         self._stretches = self.table(
             "stretches",
             f"area string, city string, {RUN_SCHEMA}",
+            STATION,
             unite_stretches,
-            partition=F.pmod(F.hash(*STATION), F.lit(_STRETCH_PARTITIONS)),
+            span=F.pmod(F.hash("city"), F.lit(_STRETCH_PARTITIONS)),
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -142,7 +146,8 @@ class LiveStationUptime(LiveTable):
         arrived = materialize(instant_masks(timed, STATION))
         # Stretches go first: until their commit, a repeated batch finds the same new instants.
         if number > self._stretches.progress().get("batch", -1):
-            known = self._seen.read(self._seen.partitions_for(arrived))
+            touched = arrived.select(*STATION, "mask_start")
+            known = self._seen.read(self._seen.partitions_for(arrived), touched)
             new = subtract_masks(arrived, known, STATION)
             self._stretches.merge(mask_runs(new, STATION), batch=number)
         self._seen.merge_unique(arrived)
@@ -157,25 +162,37 @@ def stream_weather_files(
     output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
     every: str | None = None,
+    sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
     """Keep each area's hourly mean weather current as monthly station files land."""
-    live = LiveWeatherMeans(spark, job_folder(spark, output_dir, "stream_weather_files"), period)
-    return live.follow(arrivals(spark, source_dir, "weather_files", live.folder), every)
+    folder = job_folder(spark, output_dir, "stream_weather_files")
+    live = LiveWeatherMeans(spark, folder, period, sizing)
+    return live.follow(live.arrivals(source_dir, "weather_files"), every)
 
 
 def stream_weather_quality(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
     """Monitor arriving weather per area and day for missing and implausible values."""
-    live = LiveWeatherQuality(spark, job_folder(spark, output_dir, "stream_weather_quality"))
-    stream = arrivals(spark, source_dir, "weather_raw", live.folder)
+    folder = job_folder(spark, output_dir, "stream_weather_quality")
+    live = LiveWeatherQuality(spark, folder, sizing)
+    stream = live.arrivals(source_dir, "weather_raw")
     return live.follow(stream.select(*STATION, "time", *WEATHER_LIMITS), every)
 
 
 def stream_station_uptime(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
     """Track each station's unbroken reporting stretches, so that outages show as they happen."""
-    live = LiveStationUptime(spark, job_folder(spark, output_dir, "stream_station_uptime"))
-    stream = arrivals(spark, source_dir, "weather_raw", live.folder)
+    folder = job_folder(spark, output_dir, "stream_station_uptime")
+    live = LiveStationUptime(spark, folder, sizing)
+    stream = live.arrivals(source_dir, "weather_raw")
     return live.follow(stream.select(*STATION, "time"), every)

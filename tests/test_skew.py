@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from loadloom.plans import provider, provider_sql
+from loadloom.sources.arrivals import arrivals
+from loadloom.sources.csv_files import CsvFolder
 from loadloom.sources.stored_table import StoredTable
 from loadloom.sources.tables import read_table
 from loadloom.sources.weather_service import check_responses
-from loadloom.streaming.live import arrivals
 from tests.support import (
     NO_BROADCASTS,
     assert_same_table,
@@ -60,3 +61,13 @@ def test_the_weather_of_a_missed_hour_may_come_without_end(spark, tmp_path):
         worst = provider.worst_forecast_hours(spark, source_dir)
         assert_same_table(worst, run_sql(provider_sql.WORST_FORECAST_HOURS, source_dir))
     assert "skew=true" in plan_of(worst)
+
+
+def test_the_lines_of_one_large_file_stay_spread_without_broadcasts(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(30_000)))
+    with settings(spark, SCALED_DOWN | {"spark.sql.files.maxPartitionBytes": "4k"}):
+        folder = CsvFolder(spark, str(tmp_path))
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            tasks = folder.lines(folder.files).groupBy(F.spark_partition_id()).count()
+            sizes = [n for _, n in tuples(tasks)]
+    assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 2

@@ -9,6 +9,8 @@ from loadloom.sources.deliveries import cut_deliveries
 from loadloom.sources.filesystem import Location
 from loadloom.sources.measurement_store import StoreMismatchError, to_points, verify_points
 from loadloom.sources.stored_table import StoredTable
+from loadloom.streaming import results_sql
+from loadloom.streaming.points import store_upsert
 from tests.support import assert_same_table, run_sql, stopping_at_commit, tuples, utc
 
 SCHEMA = "key string, version int"
@@ -84,7 +86,7 @@ def test_deliveries_cover_the_pending_rows_once(spark):
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
-        (store.store_upsert, store_sql.STORE_UPSERT),
+        (store_upsert, results_sql.STORE_UPSERT),
         (collection.weather_refresh_merge, collection_sql.WEATHER_REFRESH_MERGE),
     ],
     ids=["upsert", "refresh"],

@@ -1,8 +1,9 @@
 """Streams must end in the batch result, whatever the order of arrival and wherever they stop."""
 
+import os
 import random
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,11 +14,15 @@ from loadloom.forecasting.model import Boosting, LoadModel, predictions
 from loadloom.forecasting.rows import TEST_START
 from loadloom.forecasting.training import stored_usable_rows
 from loadloom.jobs import JOBS
+from loadloom.operators.cleaning import BadRowsError
+from loadloom.operators.columns import MissingColumnsError
 from loadloom.series.features import FEATURE_FIELDS, MEASUREMENT
+from loadloom.sources.stored_table import StoredTable
 from loadloom.streaming import live, results_sql
 from loadloom.streaming.retraining import LiveModel
 from tests.support import (
     assert_same_table,
+    plan_of,
     records,
     run_sql,
     source_table,
@@ -111,7 +116,115 @@ def test_the_feature_table_follows_deliveries_and_rewrites_no_other_month(spark,
     deliver(source_dir, "weather_raw", 1, [late])
     table = refresh(spark, source_dir, tmp_path)
     assert_same_table(table, run_sql(results_sql.FEATURES_INCREMENTAL_REFRESH, source_dir))
-    assert [file.split("/")[-2] for file in before ^ set(table.inputFiles())] == ["part=2018-12"]
+    (changed,) = before ^ set(table.inputFiles())
+    assert changed.split("/")[-2].startswith("part=2018-12-")
+
+
+SOURCES_OF = {
+    "stream_energy_hourly": ["energy_raw"],
+    "stream_forecast_error": ["energy_raw"],
+    "stream_weather_quality": ["weather_raw"],
+    "stream_station_uptime": ["weather_raw"],
+    "stream_lag_features": ["measurements"],
+    "store_upsert": ["measurements"],
+    "stream_load_weather_join": ["weather_raw", "energy_raw"],
+    "features_incremental_refresh": ["weather_raw", "energy_raw"],
+}
+
+
+def known_in_advance(folder, awkward) -> str:
+    return write_sources(folder, **{name: awkward[name] for name in ("sun_daily", "holidays_raw")})
+
+
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, awkward, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("partitioned")
+    for name in ("energy_raw", "weather_raw", "measurements"):
+        rows = spark.read.parquet(f"{awkward_dir}/{name}.parquet")
+        rows.write.partitionBy("area").parquet(f"{folder}/{name}.parquet")
+    return known_in_advance(folder, awkward)
+
+
+@pytest.mark.parametrize("name", SOURCES_OF)
+def test_sources_may_be_partitioned_by_area(spark, awkward_dir, partitioned_dir, name):
+    expected = run_sql(getattr(results_sql, name.upper()), awkward_dir)
+    assert_same_table(JOBS[name](spark, partitioned_dir), expected)
+
+
+def test_the_published_store_can_be_streamed(spark, awkward_dir, tmp_path):
+    JOBS["store_publish"](spark, awkward_dir, tmp_path)
+    store = tmp_path / "store_publish"
+    points = records(spark.read.parquet(f"{store}/measurements.parquet").drop("month"))
+    as_log = write_sources(tmp_path / "log", measurements=points)
+    lags = run_sql(results_sql.STREAM_LAG_FEATURES, as_log)
+    assert_same_table(JOBS["stream_lag_features"](spark, store), lags)
+    scored = JOBS["stream_model_scoring"](spark, store, tmp_path, boosting=QUICK)
+    assert scored.count() > 100 and lags.num_rows > 1000
+    assert_same_table(scored, scored_at_once(spark, store, tmp_path))
+    assert JOBS["continuous_retraining"](spark, store, boosting=QUICK).count() == 1
+
+
+def test_a_source_without_a_key_column_is_refused(spark, awkward_dir, tmp_path):
+    rows = spark.read.parquet(f"{awkward_dir}/weather_raw.parquet")
+    rows.drop("city").write.parquet(f"{tmp_path}/weather_raw.parquet")
+    with pytest.raises(MissingColumnsError, match="weather_raw lacks the columns .'city'"):
+        JOBS["stream_weather_quality"](spark, tmp_path)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_weather_quality", "store_upsert", "features_incremental_refresh"]
+)
+def test_a_single_file_may_grow_by_rows_with_lower_ids(spark, awkward, awkward_dir, tmp_path, name):
+    source_dir = known_in_advance(tmp_path / "in", awkward)
+    for lowest_id in (0, -(2**40)):
+        for source in SOURCES_OF[name]:
+            rows = [r for r in awkward[source] if r.get("row_id", r.get("write_id")) >= lowest_id]
+            write_sources(tmp_path / "in", **{source: rows})
+        found = JOBS[name](spark, source_dir, tmp_path)
+    assert_same_table(found, run_sql(getattr(results_sql, name.upper()), awkward_dir))
+
+
+def test_a_single_file_that_lost_rows_is_refused(spark, awkward, tmp_path):
+    follow = partial(JOBS["stream_weather_quality"], spark, tmp_path / "in", tmp_path)
+    write_sources(tmp_path / "in", weather_raw=awkward["weather_raw"][:9])
+    follow()
+    write_sources(tmp_path / "in", weather_raw=awkward["weather_raw"][1:20])
+    with pytest.raises(BadRowsError, match="changed or gone"):
+        follow()
+
+
+def test_batches_are_bounded_by_bytes_and_take_files_of_any_age(spark, awkward, tmp_path):
+    source_dir, rows = tmp_path / "in", awkward["weather_raw"]
+    sizing = live.Sizing(batch_bytes=1)
+    for numbers in ([0, 1], [2, 3]):
+        for number in numbers:
+            deliver(source_dir, "weather_raw", number, rows[number::4])
+            year_before = 2e9 - number * 3e7
+            os.utime(source_dir / f"weather_raw.parquet/{number}.parquet", (0, year_before))
+        counts = JOBS["stream_weather_quality"](spark, source_dir, tmp_path, sizing=sizing)
+    assert sum(row["n_rows"] for row in records(counts)) == len(rows)
+    assert len(list(tmp_path.glob("stream_weather_quality/days/commits/*.json"))) == 4
+    with pytest.raises(ValueError, match="4 area buckets"):
+        JOBS["stream_weather_quality"](spark, source_dir, tmp_path, sizing=live.Sizing(1, 5))
+
+
+def test_a_late_row_reads_only_its_own_bucket_of_its_month(spark, tmp_path, monkeypatch):
+    hours = product(range(20), ("2018-01-05 00:00:00", "2018-02-05 00:00:00"))
+    rows = [
+        {"row_id": n, "area": f"A{area}", "utc_timestamp": time}
+        for n, (area, time) in enumerate(hours)
+    ]
+    deliver(tmp_path, "energy_raw", 0, rows)
+    JOBS["stream_forecast_error"](spark, tmp_path, tmp_path)
+    assert len(list(tmp_path.glob("stream_forecast_error/hours/data/*/part=*"))) == 8
+
+    reads, read = [], StoredTable.read
+    monkeypatch.setattr(StoredTable, "read", lambda *given: reads.append(read(*given)) or reads[-1])
+    deliver(tmp_path, "energy_raw", 1, [rows[0] | {"row_id": 99}])
+    JOBS["stream_forecast_error"](spark, tmp_path, tmp_path)
+    (partition,) = {file.split("/")[-2] for file in reads[0].inputFiles()}
+    assert partition.startswith("part=2018-01-")
+    assert "GreaterThanOrEqual(date,2018-01-05)" in plan_of(reads[0])
 
 
 def points(start, hours, first_id, load=lambda hour: 1000.0 + hour % 24 * 10):
