@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from loadloom.llm import super_kmers
 from loadloom.llm.documents import SPACE, WORD, identity, text_or_empty, unused_name, with_text
 from loadloom.llm.expressions import gaps, let
+from loadloom.llm.word_code import MAX_CHUNKS, WordCode
 from loadloom.llm.workers import map_batches
-from loadloom.workspace import materialize, task_count
+from loadloom.workspace import materialize, run_together, task_count
 
 WINDOW_WORDS = 20
 BUCKET_WINDOWS = 20_000
@@ -79,7 +80,7 @@ def _with_spans(documents: DataFrame, width: int, bucket_windows: int, name: str
     scattered = map_batches(
         texts,
         lambda batches: super_kmers.scatter(batches, width, routing.value),
-        f"bucket long, packed binary, {span}",
+        f"bucket int, packed binary, {span}",
     )
     # Super-k-mers overlap, so they take about twice the room of their texts.
     buckets = scattered.repartition(2 * task_count(spark), "bucket").sortWithinPartitions("bucket")
@@ -95,19 +96,23 @@ def _with_spans(documents: DataFrame, width: int, bucket_windows: int, name: str
 
 
 def _plan_routing(texts: DataFrame, width: int, bucket_windows: int) -> super_kmers.Routing:
-    """Find the most frequent words and the most crowded minimisers, in one pass over all texts."""
+    """Choose the word code and find the crowded minimisers, in one pass over all texts."""
     recurring = map_batches(
         texts.select("text"),
         partial(super_kmers.count_recurring, width=width),
-        "word binary, minimiser long, count long",
+        "word binary, chunk long, minimiser int, count long",
     )
-    totals = materialize(recurring.groupBy("word", "minimiser").agg(F.sum("count").alias("count")))
-    words = totals.where(F.length("word") <= MAX_CODED_WORD_BYTES)
-    crowded = totals.where(F.col("minimiser").isNotNull() & (F.col("count") > bucket_windows))
-    return super_kmers.Routing.of(
-        _most_frequent(words, "word", MAX_CODED_WORDS),
-        _most_frequent(crowded, "minimiser", MAX_CROWDED_MINIMISERS).to_numpy(),
+    kinds = ("word", "chunk", "minimiser")
+    totals = materialize(recurring.groupBy(*kinds).agg(F.sum("count").alias("count")))
+    short = totals.where(F.length("word") <= MAX_CODED_WORD_BYTES)
+    crowded = totals.where(F.col("count") > bucket_windows)
+    words, chunks, minimisers = run_together(
+        texts.sparkSession,
+        partial(_most_frequent, short, "word", MAX_CODED_WORDS),
+        partial(_most_frequent, totals, "chunk", MAX_CHUNKS),
+        partial(_most_frequent, crowded, "minimiser", MAX_CROWDED_MINIMISERS),
     )
+    return super_kmers.Routing(WordCode(words, chunks), minimisers)
 
 
 def _most_frequent(totals: DataFrame, column: str, limit: int) -> pa.Array:
@@ -116,7 +121,7 @@ def _most_frequent(totals: DataFrame, column: str, limit: int) -> pa.Array:
     A histogram by powers of two first rules out the rare ones, or else every partition would send
     up to ``limit`` rows.
     """
-    level = F.floor(F.log2("count"))
+    totals, level = totals.where(F.isnotnull(column)), F.floor(F.log2("count"))
     lowest, found = 0, 0
     for lowest, values in sorted(totals.groupBy(level).count().collect(), reverse=True):
         found += values

@@ -2,13 +2,9 @@
 
 A window's minimiser is the least hash among its short runs of words. Equal windows have equal
 minimisers, and neighbouring windows mostly do, so a stretch of them, a super-k-mer, can travel to
-its minimiser's bucket as one string with each word in it once.
-
-Words travel in a lossless code in which only a word's last byte has the top bit set. Frequent words
-take one to three bytes, and the others are spelled out. Windows are equal if their bytes are.
+its minimiser's bucket as one string with each word in it once, in the code of `word_code`.
 """
 
-import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,11 +23,11 @@ from loadloom.llm.arrays import (
     run_offsets,
     scramble,
 )
+from loadloom.llm.word_code import WordCode, chunks_of
 from loadloom.llm.workers import Batches, text_batches
 
 MINIMISER_WORDS = 4
 
-_SPELLED_OUT = b"\xff"
 _BYTE_HASHES = scramble(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -39,21 +35,8 @@ _BYTE_HASHES = scramble(np.arange(1, 257, dtype=np.uint64))
 class Routing:
     """What all tasks must agree on. It changes the size of the shuffle, but never the result."""
 
-    frequent_words: pa.Array
-    codes: pa.Array
-    crowded_minimisers: np.ndarray
-
-    @classmethod
-    def of(cls, frequent_words: pa.Array, crowded_minimisers: np.ndarray) -> "Routing":
-        """Give the shortest codes to the first words."""
-        codes = pa.array(map(_code, range(len(frequent_words))), pa.large_binary())
-        return cls(frequent_words.cast(pa.large_binary()), codes, crowded_minimisers)
-
-    def encode(self, words: pa.Array) -> pa.Array:
-        codes = self.codes.take(pc.index_in(words, self.frequent_words))
-        rare = words.filter(codes.is_null()).to_numpy(zero_copy_only=False)
-        spelled = pa.array(map(_spell_out, rare), pa.large_binary())
-        return pc.replace_with_mask(codes, codes.is_null(), spelled)
+    code: WordCode
+    crowded_minimisers: pa.Array
 
 
 class _Windows:
@@ -77,6 +60,7 @@ class _Windows:
         self.starts = self.first_words - offsets[self.texts]
 
     def minimisers(self) -> np.ndarray:
+        """The lower half of each window's minimiser, which unlike the upper is evenly spread."""
         covered = min(MINIMISER_WORDS, self.width)
         least = self._run_hashes(covered)
         reach = 1
@@ -84,10 +68,10 @@ class _Windows:
             step = min(reach, self.width - covered)
             least = np.minimum(least[:-step], least[step:])
             covered, reach = covered + step, reach + step
-        return scramble(least[self.first_words]).view(np.int64)
+        return least[self.first_words].astype(np.int32)
 
     def hashes(self) -> np.ndarray:
-        return self._run_hashes(self.width)[self.first_words].view(np.int64)
+        return self._run_hashes(self.width)[self.first_words].astype(np.int32)
 
     def _run_hashes(self, length: int) -> np.ndarray:
         """The hash of ``length`` words from each position on."""
@@ -99,20 +83,20 @@ class _Windows:
 
 
 def count_recurring(batches: Batches, width: int) -> Iterator[dict]:
-    """Count the words, and the windows of the minimisers, that recur within a batch of texts."""
+    """Count what recurs within a batch of texts: words, chunks of other words, and minimisers."""
+
+    def at_least(times: int, kind: str, values: pa.Array | np.ndarray, counts: np.ndarray) -> dict:
+        kept = pc.filter(values, counts >= times)
+        others = dict.fromkeys(("word", "chunk", "minimiser"), pa.nulls(len(kept)))
+        return others | {kind: kept, "count": counts[counts >= times]}
+
     for batch in text_batches(batches):
         windows = _Windows(batch["text"], width)
         counts = np.bincount(windows.words)
-        words = windows.vocabulary.filter(counts > 1)
-        yield {"word": words, "minimiser": pa.nulls(len(words)), "count": counts[counts > 1]}
-
-        minimisers, counts = np.unique(windows.minimisers(), return_counts=True)
-        recurs = counts > width
-        yield {
-            "word": pa.nulls(recurs.sum()),
-            "minimiser": minimisers[recurs],
-            "count": counts[recurs],
-        }
+        chunks, _ = chunks_of(windows.vocabulary.filter(counts == 1))
+        yield at_least(2, "word", windows.vocabulary, counts)
+        yield at_least(2, "chunk", *np.unique(chunks, return_counts=True))
+        yield at_least(width + 1, "minimiser", *np.unique(windows.minimisers(), return_counts=True))
 
 
 def scatter(batches: Batches, width: int, routing: Routing) -> Iterator[dict]:
@@ -126,13 +110,13 @@ def scatter(batches: Batches, width: int, routing: Routing) -> Iterator[dict]:
         if not len(windows.starts):
             continue
         buckets = windows.minimisers()
-        crowded = pc.is_in(buckets, pa.array(routing.crowded_minimisers))
+        crowded = pc.is_in(buckets, routing.crowded_minimisers)
         if crowded.true_count:
             buckets = np.where(crowded, windows.hashes(), buckets)
 
         runs = run_offsets(windows.texts, buckets)
         heads, word_counts = runs[:-1], np.diff(runs) + width - 1
-        content, bounds = flat_bytes(routing.encode(windows.vocabulary).take(windows.words))
+        content, bounds = flat_bytes(routing.code.encode(windows.vocabulary).take(windows.words))
         first_words = windows.first_words[heads]
         documents = batch["document"].take(windows.texts[heads])
         found = pa.record_batch(
@@ -149,7 +133,7 @@ def scatter(batches: Batches, width: int, routing: Routing) -> Iterator[dict]:
         yield {name: firsts[name] for name in firsts.column_names} | {"end": pa.nulls(len(firsts))}
 
         spans = _merged_spans(found.filter(is_repeat), word_counts[is_repeat])
-        anywhere = spans["place"] ^ spans["variant"] ^ spans["start"]
+        anywhere = (spans["place"] ^ spans["variant"] ^ spans["start"]).astype(np.int32)
         yield spans | {"bucket": anywhere, "packed": pa.nulls(len(anywhere))}
 
 
@@ -234,18 +218,3 @@ def _shared_values(values: np.ndarray) -> np.ndarray:
 
 def _slices(content: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
     return binary_array(content[ranges(begins, ends - begins)], offsets_of(ends - begins))
-
-
-def _code(rank: int) -> bytes:
-    """A last byte from 0x80 to 0xFE, after as few bytes below 0x80 as the rank needs."""
-    rest, last = divmod(rank, 127)
-    code = [0x80 + last]
-    while rest:
-        rest, digit = divmod(rest - 1, 128)
-        code.append(digit)
-    return bytes(reversed(code))
-
-
-def _spell_out(word: bytes) -> bytes:
-    # No word holds a space, so it can mark the words that had to be turned into ASCII.
-    return (word if word.isascii() else b" " + base64.b64encode(word)) + _SPELLED_OUT

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pytest
 
 from loadloom.llm import jobs, substrings, super_kmers
 from loadloom.llm.substrings import find_repeated_passages, remove_repeated_passages
+from loadloom.llm.word_code import WordCode, chunks_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     SMALL_BATCHES,
@@ -34,15 +36,16 @@ def assert_as_plain(spark, rows, width: int, **options) -> None:
 def scattered(texts: list[str], crowded=()) -> list[dict]:
     """What one task sends to the buckets for these texts, without the spans that it settles."""
     ids = [{"place": number, "variant": 0} for number in range(len(texts))]
-    routing = super_kmers.Routing.of(pa.array([], pa.binary()), np.array(crowded, np.int64))
+    code = WordCode(pa.array([], pa.binary()), pa.array([], pa.int64()))
+    routing = super_kmers.Routing(code, pa.array(crowded, pa.int64()))
     batch = pa.record_batch({"document": ids, "text": texts})
     return pa.record_batch(next(super_kmers.scatter([batch], 20, routing))).to_pylist()
 
 
 @pytest.mark.parametrize(("width", "bucket_windows"), [(1, 10), (3, 10**6), (6, 10), (20, 25)])
 def test_texts_of_few_words_lose_what_a_plain_scan_removes(spark, width, bucket_windows):
-    chance = random.Random(width)
-    phrases = [chance.choices(["a", "A", "é", "ab", "\x00"], k=chance.randint(1, 25)) for _ in range(9)]
+    chance, words = random.Random(width), ["a", "A", "é", "ab", "\x00"]
+    phrases = [chance.choices(words, k=chance.randint(1, 25)) for _ in range(9)]
     rows = [
         (doc_id, chance.choice(" \n\t").join(sum(chance.choices(phrases, k=doc_id % 6), [])))
         for doc_id in chance.sample(range(-50, 500), 80)
@@ -93,9 +96,10 @@ def test_a_crowded_minimiser_is_spread_over_many_buckets():
 
 def test_the_word_code_is_lossless_and_marks_where_words_end():
     frequent = pa.array([b"w%d" % number for number in range(20_000)], pa.large_binary())
-    rare = pa.array([b"\x00", b"\x01\x02", b"rare", "é".encode(), b"w6k="], pa.large_binary())
-    routing = super_kmers.Routing.of(frequent, np.empty(0, np.int64))
-    codes = routing.encode(pa.concat_arrays([rare, frequent])).to_pylist()
+    pieces = (b"", b"\x00", b"\x01\x02", b"rare", "é".encode(), "😀".encode())
+    rare = pa.array({b"".join(some) for some in product(pieces, repeat=4)}, pa.large_binary())
+    some_chunks = pa.array(np.unique(chunks_of(rare)[0])[::2])
+    codes = WordCode(frequent, some_chunks).encode(pa.concat_arrays([rare, frequent])).to_pylist()
     assert len(set(codes)) == len(codes)
     assert all(code[-1] >= 0x80 and code[:-1].isascii() for code in codes)
 
