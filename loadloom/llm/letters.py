@@ -37,10 +37,10 @@ _MARK, _NO_LETTER = len(SCRIPTS), len(SCRIPTS) + 1
 class Words:
     """The words of a batch of texts: runs of letters of one script, with their combining marks.
 
-    A Han character is a word by itself. Each word has its ``starts`` and ``ends`` in ``characters``,
-    where the texts begin at ``text_starts``, and its entry in the batch's vocabulary. ``offsets``
-    says which words are each text's. Each entry has a script, and lower-case ``letters`` between
-    two ``letter_offsets``.
+    A Han character is a word by itself. Each word has its ``starts`` and ``ends`` in
+    ``characters``, where the texts begin at ``text_starts``, and its entry in the batch's
+    vocabulary. ``offsets`` says which words are each text's. Each entry has a script, and
+    lower-case ``letters`` between two ``letter_offsets``.
     """
 
     def __init__(self, texts: pa.Array):

@@ -42,7 +42,8 @@ ANY_TEXT = Query(True, ())
 def trigram_query(pattern: str) -> Query:
     """A query that every text with a match satisfies; `ANY_TEXT` if no trigram is mandatory.
 
-    Patterns are Java's, since Spark runs them. One that Python would not read alike demands nothing.
+    Patterns are Java's, since Spark runs them. One that Python would not read alike demands
+    nothing.
     """
     if _READ_DIFFERENTLY.search(pattern):
         return ANY_TEXT

@@ -60,7 +60,8 @@ def test_queries_with_thin_buckets_probe_until_they_have_enough(spark):
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1, 0]), (3, [2, 1]), (2, [2, -1]), (4, [-1, 0]), (5, [3]), (5, [1, 1]), (2, [2, -1])]
+    usable = [(0, [1, 0]), (3, [2, 1]), (2, [2, -1]), (4, [-1, 0]), (5, [3])]
+    usable += [(5, [1, 1]), (2, [2, -1])]
     odd = [None, [], [0, -0.0], [1, None], [NAN, 1], [1, INF], [-INF, 1]]
     vectors = vectors_of(spark, [*usable, *enumerate(odd, 10), (None, [9, 9])])
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"))

@@ -61,7 +61,7 @@ def test_the_layout_does_not_depend_on_partitioning(spark):
 
 
 def test_documents_on_one_topic_become_neighbours(spark):
-    topics = ["sun rain wind snow", "bank loan rate debt", "cat dog bird fish", "red blue pink gold"]
+    topics = ["sun rain wind snow", "bank loan rate debt", "cat dog bird fish", "red blue pink tan"]
     rows = [(n, prose(n, 300, topics[n % 4])) for n in range(200)]
     pieces = pack(documents_of(spark, rows), TOKENIZER_PATH).where("start = 0")
     order = [piece["doc_id"] % 4 for piece in records(pieces, "sequence_id", "offset")]

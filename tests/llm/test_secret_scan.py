@@ -113,7 +113,7 @@ PATTERNS = st.recursive(
     lambda inner: st.one_of(
         st.lists(inner, min_size=2, max_size=4).map("".join),
         st.lists(inner, min_size=2, max_size=3).map(lambda parts: f"({'|'.join(parts)})"),
-        st.builds("(?:{}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{1,2}", "{4}"])),
+        st.builds("(?:{}){}".format, inner, st.sampled_from("? * + {2} {1,2} {4}".split())),
     ),
     max_leaves=8,
 )

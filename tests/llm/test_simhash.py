@@ -46,7 +46,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = rows_with_copies()
-    firsts = {row for row, group in zip(rows, plain_groups(rows), strict=True) if row[0] == group[2]}
+    grouped = zip(rows, plain_groups(rows), strict=True)
+    firsts = {row for row, (doc_id, _, least) in grouped if doc_id == least}
     assert edited_rows(simhash.drop_near_duplicates(documents_of(spark, rows))) == in_order(firsts)
 
 
@@ -94,5 +95,6 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_report_gives_fingerprints_in_hexadecimal(spark):
-    expected = [(doc_id, f"{bits:016x}", least) for doc_id, bits, least in plain_groups(given_rows())]
+    groups = plain_groups(given_rows())
+    expected = [(doc_id, f"{bits:016x}", least) for doc_id, bits, least in groups]
     assert tuples(jobs.near_duplicates(spark, data_dir("sf0.01")), "doc_id") == sorted(expected)

@@ -37,7 +37,8 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
     text = f"😀 {prose(1, 5000)}. Kalo Snarfle mine! {prose(2, 5000)}"
     (found,) = records(toxicity.score_toxicity(documents_of(spark, [(1, text)]), model))
     assert found["score"] > 0.9
-    assert [text[each["start"] : each["end"]] for each in found["sentences"]] == ["Kalo Snarfle mine"]
+    (sentence,) = found["sentences"]
+    assert text[sentence["start"] : sentence["end"]] == "Kalo Snarfle mine"
 
 
 def test_sentence_scores_combine_by_noisy_or(model):
