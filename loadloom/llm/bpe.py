@@ -17,6 +17,7 @@ from loadloom.llm.arrays import list_array, offsets_of
 from loadloom.llm.documents import text_or_empty
 from loadloom.llm.vocabulary import Vocabulary
 from loadloom.llm.workers import arrow_function, text_function
+from loadloom.operators.columns import evaluate_once
 
 # The pattern whose matches are encoded one by one, as published with GPT-2.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,7 +44,9 @@ def encode(documents: DataFrame, ranks_path: str, chunk_chars: int = CHUNK_CHARS
     to_ids = text_function(
         spark, lambda texts: ranks.load(BytePairCodec).encode(texts, chunk_chars), "array<int>"
     )
-    return documents.select("doc_id", to_ids(text_or_empty()).alias("token_ids"))
+    # Otherwise Spark would encode once more for each Python function that is given the ids.
+    encoded = evaluate_once(documents.select("doc_id", "text"), token_ids=to_ids(text_or_empty()))
+    return encoded.drop("text")
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
