@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import cycle, islice, repeat
+from itertools import count, cycle, islice, repeat
 from random import Random
 
 import numpy as np
@@ -14,6 +14,7 @@ from xxhash import xxh64_intdigest
 from loadloom.llm.documents import LAST_PLACE, identity, text_or_empty, unused_name
 from loadloom.llm.groups import connected_components, salted_left_join, with_group_minimum
 from loadloom.llm.workers import Batches, map_batches, text_function, whole_groups
+from loadloom.operators.columns import union_by_name
 from loadloom.workspace import lookup_table, materialize, spread
 
 SHINGLE_WORDS = 4
@@ -68,7 +69,7 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little")
 
 
-def covering_masks(max_distance: int) -> list[int]:
+def covering_masks(max_distance: int, seed: int = 0) -> list[int]:
     """Masks of about 32 bits, of which at least one avoids any ``max_distance`` given bits.
 
     This is Pagh's (2016) construction. Each bit gets a vector over GF(2) of one dimension more than
@@ -79,7 +80,8 @@ def covering_masks(max_distance: int) -> list[int]:
         raise ValueError("max_distance must be from 0 to 8; the tables double with each bit")
     vectors = range(1, 2 ** (max_distance + 1))
     # Dealing the vectors out in turn, rather than drawing each anew, keeps any mask from thinning.
-    of_bit = list(islice(cycle(Random(SEED).sample(vectors, len(vectors))), 64))
+    chance = Random(seed)
+    of_bit = chance.sample(list(islice(cycle(chance.sample(vectors, len(vectors))), 64)), 64)
     return [
         sum((own & vector).bit_count() % 2 << bit for bit, own in enumerate(of_bit))
         for vector in vectors
@@ -91,25 +93,26 @@ def close_links(
 ) -> DataFrame:
     """Links ``(node, root)`` that connect the same distinct fingerprints as all close pairs would.
 
-    Every fingerprint goes to one bucket per mask. A bucket of over two blocks is dealt into blocks,
-    and every two of those form a tile of their own. Tasks thus compare within groups of bounded
-    size, and give a spanning forest in place of the pairs.
+    Every fingerprint goes to one bucket per mask. A bucket of a few blocks is dealt into them, and
+    every two blocks form a tile of their own. A larger one is covered again by further masks, which
+    halves the bits that its members can differ in. Tasks thus compare within groups of bounded
+    size, no bucket costs the square of its size, and a spanning forest stands in for the pairs.
     """
-    masks = np.array(covering_masks(max_distance), np.uint64).view(np.int64).tolist()
-    masked = fingerprints.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    members = masked.select("fingerprint", bucket.alias("bucket"))
-
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = lookup_table(sizes.where("blocks > 2"))
-    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
-    other = F.pmod(own + F.col("step"), "blocks")
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    tiles = (
-        members.join(crowded, "bucket", "left")
-        .withColumn("step", F.explode_outer(F.sequence(F.lit(1), F.col("blocks") - 1)))
-        .select("fingerprint", tile.alias("tile"))
-    )
+    tiled, unsettled = [], fingerprints.withColumn("mask", F.lit(0))
+    for seed in count():
+        masks = covering_masks(max_distance, seed)
+        members = _in_buckets(unsettled, masks)
+        sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+        crowded = lookup_table(sizes.where("blocks > 2"))
+        members = members.join(crowded, "bucket", "left")
+        # Tiles take a copy of each member per other block, and covering takes one per mask.
+        needs_covering = F.coalesce("blocks", F.lit(1)) - 1 > len(masks)
+        tiled.append(_in_tiles(members.where(~needs_covering)))
+        if crowded.where(needs_covering).count() == 0:
+            break
+        unsettled = materialize(members.where(needs_covering).select("fingerprint", "mask"))
+
+    tiles = union_by_name(tiled)
     return map_batches(
         spread(tiles, "tile").sortWithinPartitions("tile"),
         partial(_spanning_links, max_distance=max_distance),
@@ -117,6 +120,25 @@ def close_links(
     )
 
 
+def _in_buckets(members: DataFrame, masks: list[int]) -> DataFrame:
+    """Repeat each row for each of the masks added to its own ``mask``, with that ``bucket``."""
+    signed = F.lit(np.array(masks, np.uint64).view(np.int64).tolist()).cast("array<long>")
+    return (
+        members.withColumn("added", F.explode(signed))
+        .select("fingerprint", F.col("mask").bitwiseOR(F.col("added")).alias("mask"))
+        .withColumn("bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+    )
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Repeat each member for each other of its bucket's ``blocks``; once where that is null."""
+    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
+    other = F.pmod(own + F.col("step"), "blocks")
+    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    steps = F.explode_outer(F.sequence(F.lit(1), F.col("blocks") - 1))
+    return members.withColumn("step", steps).select("fingerprint", tile.alias("tile"))
+
+
 def _with_roots(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's fingerprint, and as ``root`` the least fingerprint of its group."""
     if shingle_words < 1:

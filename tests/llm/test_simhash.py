@@ -68,7 +68,7 @@ def test_masks_cover_other_distances_too(distance):
     assert min(mask.bit_count() for mask in masks) >= 16
 
 
-@pytest.mark.parametrize("block_size", [4, 1000])
+@pytest.mark.parametrize("block_size", [1, 4, 40, 1000])
 def test_crowded_buckets_lose_no_link(spark, block_size):
     chance, mask = random.Random(3), simhash.covering_masks(4)[0]
     one_bucket = {chance.getrandbits(64) & chance.getrandbits(64) & ~mask for _ in range(400)}
@@ -81,6 +81,15 @@ def test_crowded_buckets_lose_no_link(spark, block_size):
     assert 20 < len(set(expected.values())) < 380
 
 
+def test_one_huge_bucket_costs_copies_in_proportion_to_its_size(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "map_batches", lambda tiles, *_: tiles)
+    free_bits = ~simhash.covering_masks(4)[0] % 2**63
+    one_bucket = spark.range(20_000).selectExpr(f"xxhash64(id) & {free_bits} AS fingerprint")
+    sizes = simhash.close_links(one_bucket.distinct(), 4, block_size=16).groupBy("tile").count()
+    copies, largest = sizes.selectExpr("sum(count)", "max(count)").first()
+    assert copies < 70 * 20_000 and largest < 80
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(4).sample(range(-100, 100), 200)
     edges = [*pairwise(chain), *((5000, leaf) for leaf in range(1000, 3000)), (7001, 7000)]
