@@ -69,7 +69,7 @@ def nearest_neighbours(
 
     bits = max(math.ceil(math.log2(n_rows / search.bucket_rows)), 1)
     family = CrossPolytopeHash(max(row_width, query_width), bits, search.tables)
-    index = _with_buckets(rows.distinct(), family, 1)
+    index = _with_buckets(_without_surplus_copies(rows, k), family, 1)
     probes = _tune_probes(index, asked, family, k, search)
 
     results = []
@@ -103,6 +103,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Let the ``k + 1`` smallest ids stand for a group of equal vectors, which changes no result.
+
+    Copies share all buckets and scores, and ties go to the smaller id, so no other one could ever
+    be returned. Each task thins a group out before the shuffle.
+    """
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").distinct()
+
+
 def _with_buckets(vectors: DataFrame, family: CrossPolytopeHash, probes: int) -> DataFrame:
     """Store each vector with its first ``probes`` ``buckets`` of every table."""
 

@@ -46,6 +46,7 @@ def test_recall_holds_with_uneven_lengths_and_a_third_of_the_rows_alike(spark):
     chance = np.random.default_rng(1)
     matrix = (chance.normal(size=(6000, 24)) * chance.uniform(0.2, 3, (6000, 1))).astype("f4")
     matrix[::3] = matrix[0]
+    matrix[1::6] = matrix[1] + chance.normal(scale=1e-3, size=(1000, 24))
     vectors = vectors_of(spark, list(enumerate(matrix)))
     search = Search(bucket_rows=32, block_rows=64, tuning_queries=100)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, search)
