@@ -143,41 +143,49 @@ def find_repeats(batches: Batches, width: int) -> Iterator[dict]:
     A bucket need not fit in a batch. Of the last bucket, only the super-k-mers that hold the so far
     earliest copy of some window are carried on, so copies take no memory however many they are.
     """
-    carried = []
+    held, n_carried = [], 0
     for batch in batches:
         settled = batch.filter(batch["packed"].is_null())
         yield {name: settled[name] for name in ("place", "variant", "start", "end")}
-
-        rows = pa.concat_batches([*carried, batch.filter(batch["packed"].is_valid())])
-        if not rows.num_rows:
-            continue
-        content, row_bounds = flat_bytes(rows["packed"])
-        bounds = np.concatenate([[0], np.flatnonzero(content >= 0x80) + 1])
-        row_words = np.searchsorted(bounds, row_bounds)
-        counts = np.diff(row_words) - width + 1
-        first_words = ranges(row_words[:-1], counts)
-        begins, ends = bounds[first_words], bounds[first_words + width]
-
-        # Windows with different bytes in them cannot be equal, which spares most the exact sort.
-        sums = np.cumulative_sum(_BYTE_HASHES[content], include_initial=True)
-        alike = _shared_values(sums[ends] - sums[begins])
-        row = owners(counts)[alike]
-        windows = pa.record_batch(
-            {
-                "packed": _slices(content, begins[alike], ends[alike]),
-                "place": rows["place"].take(row),
-                "variant": rows["variant"].take(row),
-                "start": rows["start"].to_numpy()[row] + first_words[alike] - row_words[row],
-            }
-        )
-        is_repeat = _repeats_an_earlier(windows)
-        yield _merged_spans(windows.filter(is_repeat), width)
-
-        is_first = np.ones(len(first_words), np.int64)
-        is_first[alike[is_repeat]] = 0
-        buckets = rows["bucket"].to_numpy()
-        holds_a_first = list_sums(is_first, offsets_of(counts)) > 0
-        carried = [rows.filter(holds_a_first & (buckets == buckets[-1]))]
+        held.append(batch.filter(batch["packed"].is_valid()))
+        # Waiting for as many new rows as are carried keeps a large bucket's cost linear.
+        if sum(map(len, held)) > 2 * n_carried:
+            spans, carried = _sort_windows(pa.concat_batches(held), width)
+            held, n_carried = [carried], len(carried)
+            yield spans
+    if sum(map(len, held)) > n_carried:
+        yield _sort_windows(pa.concat_batches(held), width)[0]
+
+
+def _sort_windows(rows: pa.RecordBatch, width: int) -> tuple[dict, pa.RecordBatch]:
+    """The spans of the repeated windows in some super-k-mers, and the super-k-mers to carry on."""
+    content, row_bounds = flat_bytes(rows["packed"])
+    bounds = np.concatenate([[0], np.flatnonzero(content >= 0x80) + 1])
+    row_words = np.searchsorted(bounds, row_bounds)
+    counts = np.diff(row_words) - width + 1
+    first_words = ranges(row_words[:-1], counts)
+    begins, ends = bounds[first_words], bounds[first_words + width]
+
+    # Windows with different bytes in them cannot be equal, which spares most the exact sort.
+    sums = np.cumulative_sum(_BYTE_HASHES[content], include_initial=True)
+    alike = _shared_values(sums[ends] - sums[begins])
+    row = owners(counts)[alike]
+    windows = pa.record_batch(
+        {
+            "packed": _slices(content, begins[alike], ends[alike]),
+            "place": rows["place"].take(row),
+            "variant": rows["variant"].take(row),
+            "start": rows["start"].to_numpy()[row] + first_words[alike] - row_words[row],
+        }
+    )
+    is_repeat = _repeats_an_earlier(windows)
+
+    is_first = np.ones(len(first_words), np.int64)
+    is_first[alike[is_repeat]] = 0
+    buckets = rows["bucket"].to_numpy()
+    holds_a_first = list_sums(is_first, offsets_of(counts)) > 0
+    carried = rows.filter(holds_a_first & (buckets == buckets[-1]))
+    return _merged_spans(windows.filter(is_repeat), width), carried
 
 
 def _repeats_an_earlier(rows: pa.RecordBatch) -> np.ndarray:
