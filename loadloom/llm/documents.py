@@ -28,7 +28,8 @@ def read_corpus_table(spark: SparkSession, source_dir: str, name: str = "documen
 
 
 def text_or_empty() -> Column:
-    return F.coalesce("text", F.lit(""))
+    """The text as operators read it: never null, and with U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
 def identity() -> Column:

@@ -61,6 +61,15 @@ def test_odd_rows_and_empty_tables_pass_all_stages(spark, tmp_path, rows):
     assert {row.doc_id for row in docs.collect()} == {n for n, _ in rows} - later_blank_ones
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"embedding_neighbours"}))
+def test_bytes_that_are_no_utf8_stop_no_report(spark, tmp_path, name):
+    # A deliberately corrupted text, made up for the test.
+    columns = ["id AS doc_id", "string(X'6120FF62C3') AS text", "'en' AS lang", "1 AS toxic"]
+    for table in ("documents", "labels"):
+        spark.range(3).selectExpr(*columns).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert {row.doc_id for row in JOBS[name](spark, str(tmp_path)).collect()} == {0, 1, 2}
+
+
 def test_the_reports_run_from_the_command_line(spark, tmp_path):
     options = ["--limit", "0", "--result", str(tmp_path / "out")]
     cli.main(["token_lengths", data_dir("sf0.001"), *options], JOBS)
