@@ -1,5 +1,7 @@
 """Feature tables written as Parquet by other tools."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -10,6 +12,8 @@ from loadloom.session import configure, temporary_settings
 TIME_COLUMNS = ("timestamp", "_time")
 
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+# The setting is the session's, so one thread must not restore it while another still needs it.
+_finding_schema = threading.Lock()
 
 
 def read_feature_files(
@@ -20,7 +24,7 @@ def read_feature_files(
     Spark has no nanosecond type, so such times are read as integers and then cut to microseconds.
     Times without a zone are UTC. ``options`` are those of Spark's Parquet reader.
     """
-    with temporary_settings(spark, {_NANOS_AS_LONG: "true"}):
+    with _finding_schema, temporary_settings(spark, {_NANOS_AS_LONG: "true"}):
         schema = spark.read.parquet(path, **options).schema
     stored = configure(spark).read.schema(schema).parquet(path, **options)
     name = next((name for name in TIME_COLUMNS if name in stored.columns), None)
