@@ -14,7 +14,7 @@ from loadloom.llm.expressions import count_below, hex_digits, let
 
 # Thai, Lao, kana and Han, which put no space between words, count character by character.
 _UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
-WORDS = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
+WORDS = rf"[!-\u0DFF]++(?!\S)|[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 
 # A k-mer is one long, which sorts fast: its hash in the upper half, its position in the lower.
@@ -49,6 +49,14 @@ class OrderMinHash:
         ring = F.sort_array(let(by_kmer, _number_occurrences))
         return let(ring, self._hash_tuples)
 
+    def likeness(self, one: Column, other: Column) -> Column:
+        """From two signatures, about the share of k-mers that both texts have in the same order.
+
+        A hash agrees only if all k-mers of its tuple do, so this is a root of the agreeing share.
+        """
+        agreements = F.zip_with(one, other, lambda left, right: left == right)
+        return (F.size(F.array_remove(agreements, False)) / self.size) ** (1 / self.tuple_size)
+
     def _kmers(self, tokens: Column) -> Column:
         def kmer(at: Column) -> Column:
             members = (F.get(tokens, at + step) for step in range(self.kmer_tokens))
@@ -79,12 +87,6 @@ def fingerprint_documents(documents: DataFrame, sketch: OrderMinHash = DEFAULT_S
     return documents.select("doc_id", sketch.signature(F.col("text")).alias("signature"))
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """The share of places in which two signatures agree: 1 for equal texts, 0 for unrelated."""
-    agreements = F.zip_with(one, other, lambda left, right: left == right)
-    return F.size(F.array_remove(agreements, False)) / F.size(one)
-
-
 def signature_text(signature: Column) -> Column:
     """A signature as text, with eight hexadecimal digits for each hash."""
     return F.array_join(F.transform(signature, lambda number: hex_digits(number, 8)), "")

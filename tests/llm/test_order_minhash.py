@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom.llm import jobs
-from loadloom.llm.order_minhash import CHARACTERS, OrderMinHash, fingerprint_documents, likeness
+from loadloom.llm.order_minhash import CHARACTERS, OrderMinHash, fingerprint_documents
 from tests.llm.corpus import documents_of, odd_rows, prose, words_of
 from tests.support import data_dir, plan_of, tuples
 
 
 def likenesses(spark, sketch: OrderMinHash, pairs: list[tuple[str, str]]) -> list[float]:
     table = spark.createDataFrame(pairs, "one string, other string")
-    alike = likeness(sketch.signature(F.col("one")), sketch.signature(F.col("other")))
+    alike = sketch.likeness(sketch.signature(F.col("one")), sketch.signature(F.col("other")))
     return [value for (value,) in table.select(alike).collect()]
 
 
@@ -29,7 +29,7 @@ def plain_likeness(one: list[str], other: list[str], trials: int = 1000) -> floa
         rank = {kmer: chance.random() for text in texts for kmer in text}
         first, second = (sorted(sorted(text, key=rank.get)[:2], key=text.index) for text in texts)
         agreements += first == second
-    return agreements / trials
+    return (agreements / trials) ** 0.5
 
 
 def test_odd_rows_have_equal_signatures_just_where_their_words_are_equal(spark):
@@ -60,8 +60,8 @@ def test_order_and_repeats_count_although_the_set_of_kmers_is_the_same(spark):
         OrderMinHash(size=512),
         [(f"{first} {second}", f"{second} {first}"), (first, f"{first} {first}")],
     )
-    assert swapped == pytest.approx(1 / 2, abs=0.08)
-    assert doubled == pytest.approx(1 / 4, abs=0.08)
+    assert swapped**2 == pytest.approx(1 / 2, abs=0.08)
+    assert doubled**2 == pytest.approx(1 / 4, abs=0.08)
 
 
 def test_characters_can_be_the_tokens(spark):
