@@ -11,6 +11,7 @@ from loadloom.llm.documents import SPACE, WORD, identity, text_or_empty, unused_
 from loadloom.llm.expressions import gaps, let
 from loadloom.llm.word_code import MAX_CHUNKS, WordCode
 from loadloom.llm.workers import map_batches
+from loadloom.session import temporary_settings
 from loadloom.workspace import materialize, run_together, task_count
 
 WINDOW_WORDS = 20
@@ -22,6 +23,15 @@ MAX_CODED_WORDS = 1 << 18
 MAX_CODED_WORD_BYTES = 40
 MAX_CROWDED_MINIMISERS = 1 << 19
 
+_WHILE_FINDING_SPANS = {
+    # Free the disk of the super-k-mers as soon as the spans are stored, before the texts need it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # What a task sends depends on which texts share a batch. If one that is run again after a loss
+    # gets its texts in another order, all buckets must be read again.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 
 def find_repeated_passages(
     documents: DataFrame, window_words: int = WINDOW_WORDS, bucket_windows: int = BUCKET_WINDOWS
@@ -87,11 +97,10 @@ def _with_spans(documents: DataFrame, width: int, bucket_windows: int, name: str
     spans = map_batches(buckets, partial(super_kmers.find_repeats, width=width), span)
 
     key = unused_name()
-    per_document = materialize(
-        spans.groupBy(F.struct("place", "variant").alias(key)).agg(
-            F.sort_array(F.collect_set(F.struct("start", "end"))).alias(name)
-        )
-    )
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias(name)
+    by_document = spans.groupBy(F.struct("place", "variant").alias(key))
+    with temporary_settings(spark, _WHILE_FINDING_SPANS):
+        per_document = materialize(by_document.agg(in_order))
     return documents.withColumn(key, identity()).join(per_document, key, "left").drop(key)
 
 
