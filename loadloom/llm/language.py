@@ -20,6 +20,7 @@ from loadloom.llm.arrays import (
 )
 from loadloom.llm.documents import text_or_empty
 from loadloom.llm.letters import SCRIPTS, Words
+from loadloom.llm.model_files import ArrayModel
 from loadloom.llm.workers import BATCH_BYTES, Batches, map_batches, text_batches, text_function
 
 UNDETERMINED = "und"
@@ -41,14 +42,14 @@ _LABEL = "struct<lang string, score double, spans array<struct<start long, end l
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(ArrayModel):
     """Naive Bayes on the hashed character n-grams of single words.
 
     ``log_shares`` has a row per bucket and ``candidates`` one per script; both have a column for
     each of the ``languages``, the most frequent first.
     """
 
-    languages: tuple[str, ...]
+    languages: np.ndarray
     log_shares: np.ndarray
     candidates: np.ndarray
 
@@ -57,11 +58,11 @@ class LanguageModel:
         """Count over the whole ``text`` of every row with a ``lang``. Each task sends its sums."""
         labelled = documents.where(F.col("lang").isNotNull())
         sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        languages = tuple(row.lang for row in sizes.take(MAX_LANGUAGES + 1))
+        languages = [row.lang for row in sizes.take(MAX_LANGUAGES + 1)]
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
-        names = F.lit(list(languages)).cast("array<string>")
+        names = F.lit(languages).cast("array<string>")
         number = F.array_position(names, F.col("lang")) - 1
         per_task = map_batches(
             labelled.select(number.alias("language"), text_or_empty().alias("text")),
@@ -79,13 +80,17 @@ class LanguageModel:
         candidates = script_shares >= MIN_SCRIPT_SHARE
         candidates[~candidates.any(axis=1)] = True
         # One floor for all languages, so that unseen n-grams do not favour those with little text.
-        return cls(languages, np.log(ngram_shares + 0.1 / _BUCKETS).astype(np.float32), candidates)
+        log_shares = np.log(ngram_shares + 0.1 / _BUCKETS).astype(np.float32)
+        return cls(np.array(languages, str), log_shares, candidates)
 
     def label(self, texts: pa.Array, switch_penalty: float = SWITCH_PENALTY) -> pa.Array:
         """Each text's ``lang``, ``score`` and ``spans``; see `identify_languages`."""
-        words = Words(texts if self.languages else pa.array([""] * len(texts)))
-        names = pa.array([*self.languages, UNDETERMINED])
-        scores = self._score_words(words) if self.languages else np.zeros((0, 1), np.float32)
+        if len(self.languages):
+            words = Words(texts)
+            scores = self._score_words(words)
+        else:
+            words, scores = Words(pa.array([""] * len(texts))), np.zeros((0, 1), np.float32)
+        names = pa.array([*self.languages.tolist(), UNDETERMINED])
         path = best_paths(scores, words.entries, words.offsets, switch_penalty)
 
         text_of_word = owners(np.diff(words.offsets))

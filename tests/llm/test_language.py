@@ -20,10 +20,14 @@ SYLLABLES = {
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def model(spark, tmp_path_factory):
+    """A model as a later run would get it: fitted, saved and loaded."""
     rows = [(lang, prose(n, 200, parts)) for lang, parts in SYLLABLES.items() for n in range(5)]
     odd = [(None, "unlabelled"), ("aa", None), ("aa", "123")]
-    return LanguageModel.fit(spark.createDataFrame(rows + odd, "lang string, text string"))
+    labelled = spark.createDataFrame(rows + odd, "lang string, text string")
+    path = str(tmp_path_factory.mktemp("languages") / "model.npz")
+    LanguageModel.fit(labelled).save(spark, path)
+    return LanguageModel.load(spark, path)
 
 
 def label(spark, model, text: str, **options) -> dict:
