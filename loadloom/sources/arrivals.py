@@ -6,6 +6,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from loadloom.operators.cleaning import require_none
@@ -58,8 +59,7 @@ def arrivals(
 
     reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if path.endswith(".parquet"):
-        stream = reader.schema(_folder_schema(spark, path, name)).parquet(path)
-        return _with_write_order(stream, name)
+        return _with_write_order(_watch(spark, reader, path, name), name)
     files = reader.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select(path_below(spark, path).alias("path"), F.col("value").alias("content"))
 
@@ -70,13 +70,16 @@ def _declared_part(rows: DataFrame, name: str) -> StructType:
     return StructType([f for f in StructType.fromDDL(SCHEMAS[name]) if f.name in rows.columns])
 
 
-def _folder_schema(spark: SparkSession, path: str, name: str) -> StructType:
+def _watch(spark: SparkSession, reader: DataStreamReader, path: str, name: str) -> DataFrame:
     try:
-        return _declared_part(spark.read.parquet(path), name)
+        return reader.schema(_declared_part(spark.read.parquet(path), name)).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return StructType.fromDDL(SCHEMAS[name])
+    # A stream learns of partition columns only as it starts, and this folder is still empty.
+    stream = reader.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
+    is_flat = ~path_below(spark, path).rlike("=.*/")
+    return stream.where(F.assert_true(is_flat, f"{path} is partitioned; start again").isNull())
 
 
 def _with_write_order(stream: DataFrame, name: str) -> DataFrame:

@@ -19,6 +19,7 @@ from loadloom.operators.columns import MissingColumnsError
 from loadloom.series.features import FEATURE_FIELDS, MEASUREMENT
 from loadloom.sources.stored_table import StoredTable
 from loadloom.streaming import live, results_sql
+from loadloom.streaming.lags import LiveLags, load_points
 from loadloom.streaming.retraining import LiveModel
 from tests.support import (
     assert_same_table,
@@ -164,6 +165,21 @@ def test_the_published_store_can_be_streamed(spark, awkward_dir, tmp_path):
     assert JOBS["continuous_retraining"](spark, store, boosting=QUICK).count() == 1
 
 
+def test_a_stream_that_began_before_the_first_partition_stops_and_resumes(
+    spark, awkward_dir, tmp_path
+):
+    folder = tmp_path / "measurements.parquet"
+    folder.mkdir()
+    table = LiveLags(spark, f"{tmp_path}/stream_lag_features", live.DEFAULT_SIZING)
+    begun = load_points(table.arrivals(tmp_path, "measurements"))
+    points = spark.read.parquet(f"{awkward_dir}/measurements.parquet")
+    points.write.parquet(str(folder), mode="append", partitionBy="_measurement")
+    with pytest.raises(Exception, match="is partitioned; start again"):
+        table.follow(begun)
+    expected = run_sql(results_sql.STREAM_LAG_FEATURES, awkward_dir)
+    assert_same_table(JOBS["stream_lag_features"](spark, tmp_path, tmp_path), expected)
+
+
 def test_a_source_without_a_key_column_is_refused(spark, awkward_dir, tmp_path):
     rows = spark.read.parquet(f"{awkward_dir}/weather_raw.parquet")
     rows.drop("city").write.parquet(f"{tmp_path}/weather_raw.parquet")
