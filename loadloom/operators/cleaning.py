@@ -64,16 +64,23 @@ def clean_series(
     columns: Mapping[str, str],
     order: str,
     period: Period | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """One row per key and valid instant of the period: the one that came first in ``order``.
 
     The result holds the keys, ``timestamp``, ``order`` and ``columns`` (old name to new), with NaN
-    turned into null.
+    turned into null. ``strict`` is as in `with_timestamp`.
+
+    A filter on parsed texts cannot reach a scan. But if the rows are partitioned by ``utc_month``,
+    written like ``2019-01``, only the period's months are read.
     """
     values = [_nan_free(rows, old).alias(new) for old, new in columns.items()]
     wanted = period.has_hour() if period else F.col("timestamp").isNotNull()
-    timed = with_timestamp(rows, time_text).where(wanted).select(*keys, "timestamp", order, *values)
-    return keep_first(timed, [*keys, "timestamp"], order)
+    if period and "utc_month" in rows.columns:
+        months = (day.isoformat()[:7] for day in (period.first_day, period.last_day))
+        rows = rows.where(F.col("utc_month").between(*months) | F.isnull("utc_month"))
+    timed = with_timestamp(rows, time_text, strict).where(wanted)
+    return keep_first(timed.select(*keys, "timestamp", order, *values), [*keys, "timestamp"], order)
 
 
 def _nan_free(rows: DataFrame, name: str) -> Column:

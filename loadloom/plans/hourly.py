@@ -21,7 +21,7 @@ from loadloom.series.weather import (
 )
 from loadloom.sources.sinks import publish, write_parquet
 from loadloom.sources.tables import read_table
-from loadloom.workspace import job_folder
+from loadloom.workspace import job_folder, materialize
 
 
 def energy_hourly(
@@ -29,9 +29,15 @@ def energy_hourly(
     source_dir: str,
     output_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
+    strict: bool = False,
 ) -> DataFrame:
-    """Publish one clean load, solar and wind series per area."""
-    hours = clean_energy(read_table(spark, source_dir, "energy_raw"), period)
+    """Publish one clean load, solar and wind series per area.
+
+    A ``strict`` job stops at an invalid time, before it has touched its earlier output.
+    """
+    hours = clean_energy(read_table(spark, source_dir, "energy_raw"), period, strict)
+    if strict:
+        hours = materialize(hours)
     return publish(hours, job_folder(spark, output_dir, "energy_hourly"), order_by=AREA_HOUR)
 
 

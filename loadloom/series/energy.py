@@ -35,16 +35,16 @@ AREA_HOUR = ["area", "timestamp"]
 
 
 def first_deliveries(
-    raw: DataFrame, period: Period, columns: Mapping[str, str] = ENERGY_NAMES
+    raw: DataFrame, period: Period, columns: Mapping[str, str] = ENERGY_NAMES, strict: bool = False
 ) -> DataFrame:
     """The row with the lowest ``row_id`` per area and valid instant, even if it has no values."""
     require_columns(raw, ["row_id", "area", "utc_timestamp", *columns], "energy_raw")
-    return clean_series(raw, ["area"], "utc_timestamp", columns, "row_id", period)
+    return clean_series(raw, ["area"], "utc_timestamp", columns, "row_id", period, strict)
 
 
-def clean_energy(raw: DataFrame, period: Period) -> DataFrame:
+def clean_energy(raw: DataFrame, period: Period, strict: bool = False) -> DataFrame:
     """One load, solar and wind series per area. Negative and extreme values stay."""
-    return first_deliveries(raw, period).drop("row_id")
+    return first_deliveries(raw, period, strict=strict).drop("row_id")
 
 
 def energy_with_forecast(raw: DataFrame, period: Period) -> DataFrame:

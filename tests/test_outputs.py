@@ -38,6 +38,13 @@ def test_csv_is_in_time_order_and_a_rerun_replaces_it(spark, awkward_dir, tmp_pa
     )
 
 
+def test_a_strict_run_stops_at_a_bad_time_and_keeps_its_last_output(spark, awkward_dir, tmp_path):
+    earlier = hourly.energy_hourly(spark, awkward_dir, tmp_path)
+    with pytest.raises(Exception, match="invalid time"):
+        hourly.energy_hourly(spark, awkward_dir, tmp_path, strict=True)
+    assert_same_table(earlier, run_sql(ENERGY_HOURLY, awkward_dir))
+
+
 def test_each_station_gets_one_ordered_file_and_a_line_in_the_report(spark, awkward_dir, tmp_path):
     hourly.weather_city_hourly(spark, awkward_dir, tmp_path)
     files = [[row["timestamp"] for row in rows] for rows in read_csv_files(tmp_path).values()]

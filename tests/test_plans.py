@@ -8,11 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom import DEFAULT_PERIOD, Period
+from loadloom.functions.times import month_label, parse_instant
 from loadloom.jobs import JOBS
 from loadloom.operators.ordered import in_slices
 from loadloom.plans import features, provider, store
+from loadloom.series.energy import clean_energy
 from loadloom.workspace import materialize, shared_folder
-from tests.support import NO_BROADCASTS, plan_of, records, settings, tuples, utc, write_sources
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_table,
+    plan_of,
+    records,
+    settings,
+    tuples,
+    utc,
+    write_sources,
+)
 
 # Jobs that write nothing and fit no model return the plan that does their work.
 LAZY_JOBS = [
@@ -79,6 +90,16 @@ def test_a_time_range_prunes_the_folders_of_the_published_store(spark, awkward_d
     assert "_measurement" in pruning and ">= 2019-01" in pruning
 
 
+def test_a_period_prunes_raw_rows_that_are_partitioned_by_month(spark, awkward_dir, tmp_path):
+    raw = spark.read.parquet(f"{awkward_dir}/energy_raw.parquet")
+    by_month = raw.withColumn("utc_month", month_label(parse_instant("utc_timestamp")))
+    by_month.write.partitionBy("utc_month").parquet(f"{tmp_path}/raw")
+    january = Period(date(2019, 1, 1), date(2019, 1, 31))
+    hours = clean_energy(spark.read.parquet(f"{tmp_path}/raw"), january)
+    assert ">= 2019-01" in re.search(r"PartitionFilters: \[(.*?)\], Pushed", plan_of(hours))[1]
+    assert_same_table(hours, clean_energy(raw, january))
+
+
 def test_slices_are_even_whatever_the_keys_and_ids(spark):
     rows = spark.range(9000).select(
         F.when(F.col("id") < 6000, "hot").otherwise(F.col("id").cast("string")).alias("key"),
