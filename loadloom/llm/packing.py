@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges
+from loadloom.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges, run_offsets
 from loadloom.llm.curve import CurveOrder
 from loadloom.llm.documents import identity, text_or_empty
 from loadloom.llm.expressions import count_below, struct_literals
@@ -21,6 +21,7 @@ END_ID = 1
 
 # The stored row number comes last, so that even one row repeated without end fills many ranges.
 _ORDER = ("curve_key", "place", "variant", "row")
+_STRETCHES_PER_RANGE = 16
 
 
 def pack(
@@ -38,8 +39,8 @@ def pack(
     - ``sequence_id``, from 0 without gaps, and ``offset`` within that sequence.
 
     Every sequence but the last is full, and the result does not depend on partitioning. Texts are
-    tokenized once and their ids shuffled once, into ranges of the curve. Only one bound and one
-    token total per range are collected.
+    tokenized once and their ids shuffled once, into ranges of the curve. Only a few bounds and
+    token totals per range are collected.
 
     A null or empty text is ``end_id`` alone. Ties on the curve go by id, with null ids last.
     Repeated rows are each packed.
@@ -106,20 +107,27 @@ def _tokenize(batches: Batches, vocabulary: Vocabulary, end_id: int) -> Iterator
 def _curve_ranges(stored: DataFrame, count: int) -> tuple[Column, np.ndarray]:
     """A row's range of the curve, and for each range the number of tokens before it.
 
-    Spark's range partitioner samples anew in every job. It therefore runs once, on the keys alone,
-    and its bounds are then fixed for the shuffle of the ids.
+    Spark's range partitioner evens out rows, not tokens, and samples anew in every job. So it only
+    sorts the keys, once, into `_STRETCHES_PER_RANGE` times as many short stretches. These are then
+    joined into ranges of about equal tokens.
     """
     key = F.struct(*_ORDER)
-    found = sorted(
-        stored.repartitionByRange(count, *_ORDER)
-        .groupBy(F.spark_partition_id())
+    stretch_rows = stored.count() // (count * _STRETCHES_PER_RANGE) + 1
+    stretches = sorted(
+        stored.select(*_ORDER, "doc_tokens")
+        .repartitionByRange(count, *_ORDER)
+        .sortWithinPartitions(*_ORDER)
+        .withColumn("stretch", F.expr(f"monotonically_increasing_id() DIV {stretch_rows}"))
+        .groupBy("stretch")
         .agg(F.max(key).alias("last"), F.sum("doc_tokens").alias("tokens"))
         .select("last", "tokens")
         .collect()
-    )[:-1]
+    )
+    starts = offsets_of([stretch.tokens for stretch in stretches])
+    later_firsts = run_offsets(starts[:-1] // (starts[-1] // count + 1))[1:-1]
     fields = ", ".join(f"{name} long" for name in _ORDER)
-    bounds = struct_literals([last for last, _ in found], fields)
-    return count_below(bounds, key), offsets_of([tokens for _, tokens in found])
+    bounds = struct_literals([stretches[first - 1].last for first in later_firsts], fields)
+    return count_below(bounds, key), starts[[0, *later_firsts]]
 
 
 def _cut(batches: Batches, range_starts: np.ndarray, sequence_length: int) -> Iterator[dict]:

@@ -3,6 +3,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loadloom.llm import jobs
 from loadloom.llm.curve import hilbert_keys
@@ -60,6 +61,13 @@ def test_the_layout_does_not_depend_on_partitioning(spark):
     assert sorted(once) == sorted(again)
 
 
+def test_tasks_get_equal_tokens_even_from_one_row_repeated_without_end(spark):
+    rows = [(7, prose(7, 400))] * 300 + [(n, prose(n, 5)) for n in range(600)]
+    pieces = pack(documents_of(spark, rows), TOKENIZER_PATH)
+    tokens = [n for _, n in tuples(pieces.groupBy(F.spark_partition_id()).sum("length"))]
+    assert len(tokens) >= 8 and max(tokens) < 1.5 * min(tokens)
+
+
 def test_documents_on_one_topic_become_neighbours(spark):
     topics = ["sun rain wind snow", "bank loan rate debt", "cat dog bird fish", "red blue pink tan"]
     rows = [(n, prose(n, 300, topics[n % 4])) for n in range(200)]
