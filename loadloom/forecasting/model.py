@@ -25,7 +25,7 @@ _MIN_TASK_ROWS, _MAX_TASK_ROWS = 8_000, 2_000_000
 # Tasks grow from the first size to the second once there are this many. Their number does not
 # follow the cores at hand, because MLlib's split points would then differ from cluster to cluster.
 _USUAL_TASKS = 64
-_TREES_PER_CHECKPOINT = 5
+_TREES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
