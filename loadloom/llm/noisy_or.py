@@ -5,15 +5,17 @@ A document is toxic if any of its sentences is, or by a small leak:
 Fitting that to document labels gives the blame to the sentences that best explain them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from loadloom.llm.arrays import (
     list_array,
     list_sums,
+    offsets_of,
     owners,
     ranges,
     run_offsets,
@@ -21,18 +23,23 @@ from loadloom.llm.arrays import (
     struct_array,
 )
 from loadloom.llm.letters import Words
-from loadloom.llm.workers import balanced_slices
+from loadloom.llm.model_files import ArrayModel
+from loadloom.llm.workers import Batches, text_batches
 
 SENTENCE_ENDS = ".!?\n。！？"
 MAX_SENTENCE_WORDS = 64
 # A word is seen whole and by its beginnings, which carry what is learned over to its other forms.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# The hash of a stem that is longer than its word.
+NO_FEATURE = 0
 
 LEAK = 0.005
 # The log odds of a sentence before its words are weighed. Weak hints thus count for little unless
 # they meet in one sentence.
 SENTENCE_BIAS = -6.0
 
+# Fitting holds several numbers for every feature of every word.
+_FITTING_BATCH_BYTES = 1 << 20
 _LEAK_HAZARD = -np.log1p(-LEAK)
 _POSITION_FACTORS = scramble(np.arange(1, 65, dtype=np.uint64)) | 1
 
@@ -42,7 +49,8 @@ class Training:
     """Settings of the fit: projected Adam on the log loss, plus ``sparsity`` times the weights.
 
     A feature gets a weight only if it is in ``min_documents`` toxic documents, and is ``min_lift``
-    times as frequent among the words of toxic documents as among those of clean ones.
+    times as frequent among the words of toxic documents as among those of clean ones. Of those, the
+    ``max_features`` in most documents are taken, which bounds the model.
     """
 
     steps: int = 300
@@ -50,6 +58,7 @@ class Training:
     sparsity: float = 0.3
     min_documents: int = 2
     min_lift: float = 4.0
+    max_features: int = 1 << 18
 
 
 DEFAULT_TRAINING = Training()
@@ -72,7 +81,7 @@ class Sentences:
         self.offsets = np.searchsorted(first_words, words.offsets)
 
     def features(self) -> np.ndarray:
-        """Per vocabulary entry, the hashes of the word and its stems; 0 for a stem too long."""
+        """Per vocabulary entry, the hashes of the word and its stems, or `NO_FEATURE`."""
         starts, lengths = self.words.letter_offsets[:-1], np.diff(self.words.letter_offsets)
         factors = _POSITION_FACTORS[ranges(np.zeros_like(starts), lengths) % 64]
         sums = np.cumulative_sum(self.words.letters * factors, include_initial=True)
@@ -81,35 +90,33 @@ class Sentences:
             scramble(sums[starts + np.where(lengths >= length, length, 0)] - sums[starts])
             for length in STEM_LENGTHS
         ]
-        return np.column_stack([whole, *stems])
+        return np.column_stack([whole, *stems]).view(np.int64)
 
 
 @dataclass(frozen=True)
-class NoisyOrModel:
-    """Positive ``weights`` of sorted feature hashes. A sentence without any has probability 0."""
+class NoisyOrModel(ArrayModel):
+    """Positive ``weights`` of feature hashes. A sentence without any has probability 0."""
 
     features: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def fit(
-        cls,
-        texts: pa.Array,
-        is_toxic: np.ndarray,
-        importance: np.ndarray,
-        training: Training = DEFAULT_TRAINING,
+        cls, features: np.ndarray, bags: pa.Table, importance: np.ndarray, training: Training
     ) -> "NoisyOrModel":
-        """Fit on labelled texts, each counting as often as its ``importance`` says."""
-        features = _telling_features(texts, is_toxic, training)
+        """Fit on the rows of `to_bags`, each counting as often as its ``importance`` says."""
         if not len(features):
             return cls(features, np.empty(0))
-        feature, sentence, document = _occurrences(texts, features)
+        is_toxic, sentences = bags["is_toxic"].to_numpy(), pc.list_flatten(bags["sentences"])
+        document = pc.list_parent_indices(bags["sentences"]).to_numpy()
+        sentence = pc.list_parent_indices(sentences).to_numpy()
+        feature = pc.list_flatten(sentences).to_numpy()
 
         weights = np.full(len(features), 0.5)
         momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
         for step in range(1, training.steps + 1):
             evidence = np.bincount(sentence, weights[feature])
-            hazards = _LEAK_HAZARD + np.bincount(document, _hazard(evidence), len(texts))
+            hazards = _LEAK_HAZARD + np.bincount(document, _hazard(evidence), len(bags))
             # The loss of a clean document is its hazard, that of a toxic one -log(P).
             slopes = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1) * importance
             per_sentence = slopes[document] / (1 + np.exp(-SENTENCE_BIAS - evidence))
@@ -142,52 +149,45 @@ class NoisyOrModel:
         )
 
 
-def _hazard(evidence: np.ndarray) -> np.ndarray:
-    """The hazard of a logistic sentence score, less that of no evidence, so length is no fault."""
-    return np.logaddexp(0, SENTENCE_BIAS + evidence) - np.logaddexp(0, SENTENCE_BIAS)
+def count_features(batches: Batches) -> Iterator[dict]:
+    """Per batch and class: the ``words`` and the ``documents`` that have each ``feature``.
 
-
-def _positions(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where each value stands in a sorted array, or -1."""
-    at = np.searchsorted(ascending, values)
-    return np.where(at < np.searchsorted(ascending, values, side="right"), at, -1)
-
-
-def _telling_features(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> np.ndarray:
-    """The sorted features that `Training` admits."""
-    toxic, clean = texts.filter(is_toxic), texts.filter(~is_toxic)
-    seen = [np.unique(Sentences(toxic[rows]).features()) for rows in balanced_slices(toxic)]
-    features = np.setdiff1d(_joined(seen, np.uint64), np.zeros(1, np.uint64))
-    features = features[_rates(toxic, features) >= training.min_lift * _rates(clean, features)]
-    feature, sentence, document = _occurrences(toxic, features)
-    once_each = np.unique(feature * len(toxic) + document[sentence]) // max(len(toxic), 1)
-    return features[np.bincount(once_each, minlength=len(features)) >= training.min_documents]
-
-
-def _rates(texts: pa.Array, features: np.ndarray) -> np.ndarray:
-    """The share of the texts' words that has each feature."""
-    counts, n_words = np.zeros(len(features)), 0
-    for rows in balanced_slices(texts):
-        sentences = Sentences(texts[rows])
-        known = _positions(features, sentences.features())
-        uses = np.bincount(sentences.words.entries)[np.nonzero(known >= 0)[0]]
-        counts += np.bincount(known[known >= 0], uses, len(features))
-        n_words += len(sentences.words.entries)
-    return counts / max(n_words, 1)
-
-
-def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The feature and the sentence of each occurrence, and the text of each such sentence."""
-    found, sentence_sizes, text_numbers = [], [], []
-    for rows in balanced_slices(texts):
-        sentences = Sentences(texts[rows])
+    `NO_FEATURE` counts all words.
+    """
+    for batch in text_batches(batches, _FITTING_BATCH_BYTES):
+        for is_toxic in pc.unique(batch["is_toxic"]):
+            sentences = Sentences(batch["text"].filter(pc.equal(batch["is_toxic"], is_toxic)))
+            words = sentences.words
+            features, of_entry = np.unique(sentences.features(), return_inverse=True)
+            of_word = of_entry[words.entries]
+            in_texts = np.sort(of_word * len(batch) + owners(np.diff(words.offsets))[:, None], None)
+            once_each = in_texts[run_offsets(in_texts)[:-1]] // len(batch)
+            is_real = features != NO_FEATURE
+            yield {
+                "feature": np.append(features[is_real], NO_FEATURE),
+                "is_toxic": pa.repeat(is_toxic, is_real.sum() + 1),
+                "words": np.append(np.bincount(of_word.ravel())[is_real], len(of_word)),
+                "documents": np.append(np.bincount(once_each)[is_real], 0),
+            }
+
+
+def to_bags(batches: Batches, features: np.ndarray) -> Iterator[dict]:
+    """Replace each text by its ``sentences`` that have any of the features, as their positions."""
+    for batch in text_batches(batches, _FITTING_BATCH_BYTES):
+        sentences = Sentences(batch["text"])
         known = _positions(features, sentences.features())[sentences.words.entries]
         sizes = list_sums((known >= 0).sum(axis=1), sentences.word_offsets)
-        found.append(known[known >= 0])
-        sentence_sizes.append(sizes[sizes > 0])
-        text_numbers.append(rows.start + owners(np.diff(sentences.offsets))[sizes > 0])
-    return _joined(found), owners(_joined(sentence_sizes)), _joined(text_numbers)
+        telling = list_array(known[known >= 0], offsets_of(sizes[sizes > 0]))
+        bags = list_array(telling, offsets_of(sizes > 0)[sentences.offsets])
+        yield {"key": batch["key"], "is_toxic": batch["is_toxic"], "sentences": bags}
+
+
+def _hazard(evidence: np.ndarray) -> np.ndarray:
+    """The hazard of a logistic sentence score, less that of no evidence, so length is no fault."""
+    return np.logaddexp(0, SENTENCE_BIAS + evidence) - np.logaddexp(0, SENTENCE_BIAS)
 
 
-def _joined(parts: Sequence[np.ndarray], kind: type = np.int64) -> np.ndarray:
-    return np.concatenate([np.empty(0, kind), *parts])
+def _positions(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands among the known ones, or -1."""
+    found = pc.index_in(values.ravel(), pa.array(known)).fill_null(-1)
+    return found.to_numpy().reshape(values.shape)

@@ -1,5 +1,6 @@
 """Scoring documents for toxicity, and pointing at the sentences that offend."""
 
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -7,8 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.documents import text_or_empty
-from loadloom.llm.noisy_or import DEFAULT_TRAINING, NoisyOrModel, Training
-from loadloom.llm.workers import text_function
+from loadloom.llm.noisy_or import (
+    DEFAULT_TRAINING,
+    NO_FEATURE,
+    NoisyOrModel,
+    Training,
+    count_features,
+    to_bags,
+)
+from loadloom.llm.workers import map_batches, text_function
 from loadloom.workspace import materialize, small_table
 
 THRESHOLD = 0.5
@@ -31,33 +39,17 @@ def fit_toxicity(
     draws alike from both classes while they last, and weighs each back to its true share. Copies of
     a text count once, with the label that most of them have; a tie is toxic. Null ids and null
     labels teach nothing, and a model that saw no toxic text finds none.
-    """
-    marks = labels.dropna(subset=["doc_id", "toxic"]).select("doc_id", "toxic").distinct()
-    text_key = F.xxhash64(text_or_empty()).alias("key")
-    sizes = documents.select("doc_id", text_key, F.octet_length(text_or_empty()).alias("bytes"))
-    labelled = materialize(
-        sizes.distinct()
-        .join(marks, "doc_id")
-        .groupBy("key", "bytes")
-        .agg((F.avg(F.col("toxic").cast("int")) >= 0.5).alias("is_toxic"))
-    )
-    n_toxic, n_clean = labelled.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
 
-    # A random number times the size of its class is about a text's rank within that class.
-    class_size = F.when(F.col("is_toxic"), n_toxic).otherwise(n_clean)
-    rank = F.shiftrightunsigned("key", 11) / 2**53 * class_size
-    fitting = labelled.where(F.col("bytes") <= sample_bytes)
-    drawn = fitting.orderBy(rank, "key").take(sample_documents)
-    totals = accumulate(row.bytes for row in drawn)
-    chosen = [row for row, total in zip(drawn, totals, strict=True) if total <= sample_bytes]
-
-    keys = small_table(documents.sparkSession, chosen, "key long, bytes int, is_toxic boolean")
-    texts = documents.select(text_key, text_or_empty().alias("text")).join(F.broadcast(keys), "key")
-    sample = texts.dropDuplicates(["key"]).toArrow().sort_by("key")
-    is_toxic = sample["is_toxic"].to_numpy().astype(bool)
+    The texts stay on the executors. Only the places of the admitted features in them are collected.
+    """
+    sample, n_toxic, n_clean = _draw_sample(documents, labels, sample_documents, sample_bytes)
+    features = _telling_features(sample, training)
+    schema = "key long, is_toxic boolean, sentences array<array<int>>"
+    bags = map_batches(sample, partial(to_bags, features=features), schema).toArrow().sort_by("key")
+    is_toxic = bags["is_toxic"].to_numpy().astype(bool)
     in_sample = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
     importance = np.where(is_toxic, n_toxic, n_clean) / in_sample
-    return NoisyOrModel.fit(sample["text"].combine_chunks(), is_toxic, importance, training)
+    return NoisyOrModel.fit(features, bags, importance, training)
 
 
 def score_toxicity(
@@ -80,6 +72,56 @@ def drop_toxic(
     return documents.where(_assessment(documents, model, threshold)["score"] < threshold)
 
 
+def _draw_sample(
+    documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
+) -> tuple[DataFrame, int, int]:
+    """Some distinct texts with ``key`` and ``is_toxic``, and the true size of either class."""
+    marks = labels.dropna(subset=["doc_id", "toxic"]).select("doc_id", "toxic").distinct()
+    text_key = F.xxhash64(text_or_empty()).alias("key")
+    sizes = documents.select("doc_id", text_key, F.octet_length(text_or_empty()).alias("bytes"))
+    labelled = materialize(
+        sizes.distinct()
+        .join(marks, "doc_id")
+        .groupBy("key", "bytes")
+        .agg((F.avg(F.col("toxic").cast("int")) >= 0.5).alias("is_toxic"))
+    )
+    n_toxic, n_clean = labelled.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
+
+    # A random number times the size of its class is about a text's rank within that class.
+    class_size = F.when(F.col("is_toxic"), n_toxic).otherwise(n_clean)
+    rank = F.shiftrightunsigned("key", 11) / 2**53 * class_size
+    fitting = labelled.where((F.col("bytes") <= max_bytes) & (rank < 2 * max_documents))
+    drawn = fitting.orderBy(rank, "key").take(max_documents)
+    totals = accumulate(row.bytes for row in drawn)
+    chosen = [row for row, total in zip(drawn, totals, strict=True) if total <= max_bytes]
+
+    keys = small_table(documents.sparkSession, chosen, "key long, bytes int, is_toxic boolean")
+    texts = documents.select(text_key, text_or_empty().alias("text")).join(F.broadcast(keys), "key")
+    return materialize(texts.dropDuplicates(["key"])), n_toxic, n_clean
+
+
+def _telling_features(sample: DataFrame, training: Training) -> np.ndarray:
+    """The features that `Training` admits."""
+    counts = map_batches(
+        sample, count_features, "feature long, is_toxic boolean, words long, documents long"
+    )
+    toxic = F.col("is_toxic").cast("int")
+    totals = materialize(
+        counts.groupBy("feature")
+        .agg(
+            F.sum(toxic * F.col("documents")).alias("documents"),
+            F.sum(toxic * F.col("words")).alias("toxic"),
+            F.sum((1 - toxic) * F.col("words")).alias("clean"),
+        )
+        .where((F.col("documents") >= training.min_documents) | (F.col("feature") == NO_FEATURE))
+    )
+    is_all_words = F.col("feature") == NO_FEATURE
+    all_toxic, all_clean = totals.where(is_all_words).agg(F.sum("toxic"), F.sum("clean")).first()
+    is_lifted = F.col("toxic") * all_clean >= training.min_lift * F.col("clean") * all_toxic
+    admitted = totals.where(is_lifted & ~is_all_words).orderBy(F.desc("documents"), "feature")
+    return admitted.limit(training.max_features).toArrow()["feature"].to_numpy()
+
+
 def _assessment(documents: DataFrame, model: NoisyOrModel, sentence_threshold: float) -> Column:
     spark = documents.sparkSession
     # The model has no feature that its bounded sample lacks.

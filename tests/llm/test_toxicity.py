@@ -27,10 +27,13 @@ def training_rows():
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def model(spark, tmp_path_factory):
+    """A model as a later run would get it: fitted, saved and loaded."""
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(None, 1), (1, None), (5, 1), (999, 1)]
     documents = documents_of(spark, [*training_rows(), (None, "x"), (2, None)])
-    return toxicity.fit_toxicity(documents, labels_of(spark, labels))
+    path = str(tmp_path_factory.mktemp("toxicity") / "model.npz")
+    toxicity.fit_toxicity(documents, labels_of(spark, labels)).save(spark, path)
+    return noisy_or.NoisyOrModel.load(spark, path)
 
 
 def test_document_labels_teach_which_sentence_offends(spark, model):
@@ -62,8 +65,9 @@ def test_the_sample_is_bounded_and_weighted_back(spark, monkeypatch, bound):
     monkeypatch.setattr(noisy_or.NoisyOrModel, "fit", lambda *sample: sample)
     rows = [*training_rows(), *((n, "one text, many copies") for n in range(301, 900, 5))]
     labels = labels_of(spark, [(n, int(n % 5 == 0)) for n, _ in rows])
-    texts, is_toxic, weights, _ = toxicity.fit_toxicity(documents_of(spark, rows), labels, **bound)
-    assert 30 <= len(texts) <= 41 and 10 < is_toxic.sum() < 30
+    _, bags, weights, _ = toxicity.fit_toxicity(documents_of(spark, rows), labels, **bound)
+    is_toxic = bags["is_toxic"].to_numpy()
+    assert 30 <= len(bags) <= 41 and 10 < is_toxic.sum() < 30
     assert (weights[is_toxic].sum(), weights[~is_toxic].sum()) == pytest.approx((60, 241))
 
 
