@@ -20,10 +20,13 @@ from loadloom.operators.columns import evaluate_once, require_columns
 from loadloom.operators.ordered import with_position
 from loadloom.session import configure
 from loadloom.sources.text_files import listed_paths, path_below
-from loadloom.workspace import materialize, spread_scan
+from loadloom.workspace import materialize, spread, spread_scan
 
 ORIGIN_TYPE = "struct<path: string, split: bigint, number: bigint>"
 
+LARGE_FILE_BYTES = 4 << 20
+BLOCK_LINES = 1000
+
 
 class CsvFiles(ABC):
     """Files are judged by their header first, and only then read line by line.
@@ -44,23 +47,35 @@ class CsvFiles(ABC):
 
 
 class CsvTable(CsvFiles):
-    """Files held in a table of ``path`` and ``content``. Nothing needs a shuffle."""
+    """Files held in a table of ``path`` and ``content``.
+
+    Only a file of over `LARGE_FILE_BYTES` is shuffled, in blocks of lines, so that the task which
+    reads it need not also parse and expand all of its cells.
+    """
 
     def __init__(self, table: DataFrame):
         table = require_columns(table, ["path", "content"], "the table of files")
-        parsed = evaluate_once(spread_scan(table, "path"), _records=csv_records("content"))
+        is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > LARGE_FILE_BYTES
+        sized = spread_scan(table, "path").withColumn("_is_large", is_large)
+        parsed = evaluate_once(sized, _records=csv_records("content"))
         self.files = evaluate_once(
-            parsed.select("path", "_records"),
+            parsed.select("path", "_is_large", "_records"),
             header=csv_header(F.get("_records", 0)),
             n_rows=(F.array_size("_records") - 1).cast("long"),
             width=F.array_max(F.transform("_records", csv_width)),
         )
 
     def lines(self, chosen: DataFrame) -> DataFrame:
-        records = chosen.select("*", F.posexplode("_records").alias("_line", "_record"))
-        origin = F.struct("path", F.lit(0), "_line").cast(ORIGIN_TYPE)
-        data = records.where("_line > 0").withColumn("origin", origin)
-        return evaluate_once(data, cells=csv_cells("_record")).drop("_records", "_record", "_line")
+        firsts = F.sequence(F.lit(0), F.array_size("_records"), F.lit(BLOCK_LINES))
+        slices = F.transform(firsts, lambda first: F.slice("_records", first + 1, BLOCK_LINES))
+        in_blocks = F.posexplode(slices).alias("_split", "_block")
+        large = chosen.where("_is_large").select("*", in_blocks)
+        small = chosen.where("NOT _is_large").withColumnRenamed("_records", "_block")
+        blocks = small.withColumn("_split", F.lit(0)).unionByName(spread(large.drop("_records")))
+
+        records = blocks.select("*", F.posexplode("_block").alias("_line", "_record"))
+        number = F.col("_split") * BLOCK_LINES + F.col("_line")
+        return _data_lines(records, number).drop("_block", "_line")
 
 
 class CsvFolder(CsvFiles):
@@ -90,12 +105,9 @@ class CsvFolder(CsvFiles):
 
     def lines(self, chosen: DataFrame) -> DataFrame:
         records, splits = self._stored
-        number = F.col("_number") + F.col("_shift")
         # Joining by split and not by file keeps a large file spread over many tasks.
-        data = records.join(chosen.join(splits, "_uri"), ["_uri", "_split"]).where(number > 0)
-        data = data.withColumn("origin", F.struct("path", "_split", number).cast(ORIGIN_TYPE))
-        with_cells = evaluate_once(data, cells=csv_cells("_record"))
-        return with_cells.drop("_record", "_split", "_number", "_shift")
+        joined = records.join(chosen.join(splits, "_uri"), ["_uri", "_split"])
+        return _data_lines(joined, F.col("_number") + F.col("_shift")).drop("_number", "_shift")
 
     @cached_property
     def _stored(self) -> tuple[DataFrame, DataFrame]:
@@ -108,6 +120,13 @@ class CsvFolder(CsvFiles):
         return records, sizes.select("_uri", "_split", (before - F.col("first")).alias("_shift"))
 
 
+def _data_lines(records: DataFrame, number: Column) -> DataFrame:
+    """Turn each ``_record`` but the header, of ``number`` 0, into ``origin`` and ``cells``."""
+    origin = F.struct("path", "_split", number).cast(ORIGIN_TYPE)
+    data = records.where(number > 0).withColumn("origin", origin)
+    return evaluate_once(data, cells=csv_cells("_record")).drop("_record", "_split")
+
+
 def with_row_id(lines: DataFrame, *tiebreakers: str) -> DataFrame:
     """Replace ``origin`` by ``row_id``, which numbers the rows from 1 in that order.
 

@@ -4,8 +4,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from loadloom.plans import provider, provider_sql
+from loadloom.sources import csv_files
 from loadloom.sources.arrivals import arrivals
-from loadloom.sources.csv_files import CsvFolder
 from loadloom.sources.stored_table import StoredTable
 from loadloom.sources.tables import read_table
 from loadloom.sources.weather_service import check_responses
@@ -66,8 +66,17 @@ def test_the_weather_of_a_missed_hour_may_come_without_end(spark, tmp_path):
 def test_the_lines_of_one_large_file_stay_spread_without_broadcasts(spark, tmp_path):
     (tmp_path / "large.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(30_000)))
     with settings(spark, SCALED_DOWN | {"spark.sql.files.maxPartitionBytes": "4k"}):
-        folder = CsvFolder(spark, str(tmp_path))
+        folder = csv_files.CsvFolder(spark, str(tmp_path))
         with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
             tasks = folder.lines(folder.files).groupBy(F.spark_partition_id()).count()
             sizes = [n for _, n in tuples(tasks)]
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 2
+
+
+def test_the_lines_of_one_large_cell_are_parsed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
+    files = [("large", "n\n" + "\n".join(map(str, range(1, 30_000)))), ("small", "n\n1")]
+    table = csv_files.CsvTable(spark.createDataFrame(files, "path string, content string"))
+    numbered = table.lines(table.files).where("origin.number = cells[0]")
+    sizes = [n for _, n in tuples(numbered.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
