@@ -18,10 +18,13 @@ def owners(lengths: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for each start, one after the other."""
+    starts, lengths = starts[lengths > 0], lengths[lengths > 0]
     offsets = offsets_of(lengths)
-    indices = np.repeat(starts - offsets[:-1], lengths)
-    indices += np.arange(offsets[-1])
-    return indices
+    # Summing steps in place needs no second array of the result's size.
+    steps = np.ones(offsets[-1], np.int64)
+    steps[offsets[:-1]] = starts
+    steps[offsets[1:-1]] -= (starts + lengths - 1)[:-1]
+    return np.cumsum(steps, out=steps)
 
 
 def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from loadloom.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ra
 from loadloom.llm.curve import CurveOrder
 from loadloom.llm.documents import identity, text_or_empty
 from loadloom.llm.expressions import count_below, struct_literals
-from loadloom.llm.tokenizing import load_encoder
+from loadloom.llm.tokenizing import BATCH_BYTES, load_encoder
 from loadloom.llm.vocabulary import Vocabulary
 from loadloom.llm.workers import Batches, map_batches, text_batches
 from loadloom.workspace import scratch_table, task_count
@@ -90,7 +90,7 @@ def _tokenize(batches: Batches, vocabulary: Vocabulary, end_id: int) -> Iterator
     encoder = load_encoder(vocabulary)
     curve = CurveOrder(encoder.vocabulary_size)
     stored_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4"
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, BATCH_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         lengths = np.diff(offsets) + 1
         ended = np.insert(ids.astype(stored_type), offsets[1:], end_id)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.documents import text_or_empty
-from loadloom.llm.tokenizing import load_encoder
+from loadloom.llm.tokenizing import BATCH_BYTES, load_encoder
 from loadloom.llm.vocabulary import Vocabulary
-from loadloom.llm.workers import BATCH_BYTES, text_function
+from loadloom.llm.workers import text_function
 
 
 def count_tokens(

@@ -20,6 +20,8 @@ from loadloom.llm.vocabulary import Vocabulary
 from loadloom.llm.workers import balanced_slices
 
 CACHE_BYTES = 16 << 20
+# Every batch of texts hashes the cache anew, so it should not be much smaller.
+BATCH_BYTES = 4 << 20
 CALL_BYTES = 1 << 16
 
 

@@ -21,7 +21,8 @@ from loadloom.session import configure
 from loadloom.sources.filesystem import Location
 from loadloom.workspace import job_folder
 
-BATCH_BYTES = 4 << 20
+# Work on a batch of text takes up to fifty times its bytes.
+BATCH_BYTES = 2 << 20
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -36,6 +37,7 @@ def arrow_function(
     """A column function that gives one value for each of an array's values."""
 
     def run(values: pa.Array) -> pa.Array:
+        _release_memory()
         return compute(values)
 
     _supply_package(spark)
@@ -68,6 +70,7 @@ def map_batches(
             batch = pa.record_batch(columns).select(schema.names).cast(schema)
             if batch.num_rows:
                 yield batch
+        _release_memory()
 
     _supply_package(rows.sparkSession)
     return rows.mapInArrow(run, returns)
@@ -101,6 +104,11 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
+def _release_memory() -> None:
+    """Arrow would keep what it has freed, where numpy and later tasks of a worker cannot use it."""
+    pa.default_memory_pool().release_unused()
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send this package to the executors once, so that they need not have it installed."""
     context = configure(spark).sparkContext
