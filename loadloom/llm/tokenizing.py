@@ -12,6 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -66,13 +67,13 @@ class PieceEncoder:
         self._may_cut = may_cut
         self._pieces = pa.array([], pa.large_binary())
         self._ids = np.empty(0, np.int32)
-        self._lengths = np.empty(0, np.int64)
-        self._uses = np.empty(0, np.int64)
+        self._lengths = np.empty(0, np.int32)
+        self._uses = np.empty(0, np.int32)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text, without assembling its ids."""
         entries, offsets = self._look_up(texts)
-        return list_sums(self._lengths[entries], offsets)
+        return list_sums(self._lengths[entries], offsets).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offsets in it."""
@@ -84,20 +85,18 @@ class PieceEncoder:
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The cache entry of each piece of the texts, and each text's offsets among them."""
         pieces, offsets = self._cut(texts)
-        if not len(pieces):
-            return np.empty(0, np.int64), offsets
         if self._pieces.nbytes > CACHE_BYTES:
             self._forget_rare_pieces()
-        known = len(self._pieces)
-        # Entries are numbered by first appearance, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = numbered.dictionary
-        self._learn(self._pieces[known:].cast(pa.large_string()))
-        entries = numbered.indices.to_numpy()[known:]
-        uses = np.bincount(entries, minlength=len(self._pieces))
-        uses[:known] += self._uses
-        self._uses = uses
-        return entries, offsets
+        numbered = pieces.dictionary_encode()
+        # Searching the batch for the cache, and not the reverse, keeps the hash table small.
+        in_batch = pc.index_in(self._pieces, numbered.dictionary)
+        entry_of = np.full(len(numbered.dictionary), -1)
+        entry_of[in_batch.drop_null()] = pc.indices_nonzero(in_batch.is_valid())
+        is_new = entry_of < 0
+        entry_of[is_new] = len(self._pieces) + np.arange(is_new.sum())
+        self._learn(numbered.dictionary.filter(is_new))
+        self._uses[entry_of] += 1
+        return entry_of[numbered.indices], offsets
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         content, bounds = flat_bytes(texts)
@@ -111,13 +110,16 @@ class PieceEncoder:
     def _learn(self, pieces: pa.Array) -> None:
         ids, lengths = [self._ids], [self._lengths]
         for rows in balanced_slices(pieces, CALL_BYTES):
-            encoded = self._encode_batch(pieces[rows].to_numpy(zero_copy_only=False).tolist())
+            texts = pieces[rows].cast(pa.large_string()).to_numpy(zero_copy_only=False)
+            encoded = self._encode_batch(texts.tolist())
             ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
+            lengths.append(np.fromiter(map(len, encoded), np.int32))
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._uses = np.pad(self._uses, (0, len(pieces)))
 
     def _forget_rare_pieces(self) -> None:
-        """Keep the most used pieces that fill half of the cache."""
+        """Keep the pieces that most batches had, as far as they fill half of the cache."""
         by_use = np.argsort(-self._uses)
         sizes = np.diff(flat_bytes(self._pieces)[1]) + 8
         kept = np.sort(by_use[np.cumsum(sizes[by_use]) <= CACHE_BYTES // 2])
