@@ -110,7 +110,8 @@ def close_links(
         tiled.append(_in_tiles(members.where(~needs_covering)))
         if crowded.where(needs_covering).count() == 0:
             break
-        unsettled = materialize(members.where(needs_covering).select("fingerprint", "mask"))
+        unsettled = members.where(needs_covering).select("fingerprint", "mask")
+        unsettled = materialize(unsettled.distinct())
 
     tiles = union_by_name(tiled)
     return map_batches(
