@@ -19,8 +19,8 @@ _PREFERRED = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.fileCompressionFactor": "10",
-    # A Python worker holds several times its batch, in memory that Spark does not manage.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # An executor and its Python workers hold each batch several times, outside the managed heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3800k",
 }
 
 _AT_START = {
