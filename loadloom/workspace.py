@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 MAX_CONCURRENT_ACTIONS = 4
 MAX_BROADCAST_ROWS = 250_000
+# Beyond this, tracking the blocks of a shuffle costs more than letting its tasks spill.
+MAX_SIZED_TASKS = 50_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,10 +71,14 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for work whose size Spark cannot see: one per core, or the session's own choice."""
+def task_count(spark: SparkSession, work: int = 0, per_task: int = 1) -> int:
+    """Tasks for work whose size Spark cannot see: one per core, or the session's own choice.
+
+    A caller that knows its amount of ``work`` gets more, so that a task has about ``per_task``.
+    """
     chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(spark.sparkContext.defaultParallelism, chosen)
+    needed = min(-(-work // per_task), MAX_SIZED_TASKS)
+    return max(spark.sparkContext.defaultParallelism, chosen, needed)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -9,6 +9,7 @@ from loadloom.sources.arrivals import arrivals
 from loadloom.sources.stored_table import StoredTable
 from loadloom.sources.tables import read_table
 from loadloom.sources.weather_service import check_responses
+from loadloom.workspace import MAX_SIZED_TASKS, task_count
 from tests.support import (
     NO_BROADCASTS,
     assert_same_table,
@@ -80,3 +81,9 @@ def test_the_lines_of_one_large_cell_are_parsed_by_many_tasks(spark, monkeypatch
     numbered = table.lines(table.files).where("origin.number = cells[0]")
     sizes = [n for _, n in tuples(numbered.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
+
+
+def test_tasks_multiply_with_the_work_once_it_outgrows_the_session(spark):
+    assert task_count(spark, 5, per_task=100) == task_count(spark)
+    assert task_count(spark, 100_001, per_task=100) == 1001
+    assert task_count(spark, 10**15, per_task=100) == MAX_SIZED_TASKS
