@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from loadloom.llm.arrays import list_array, ranges, run_offsets
 from loadloom.llm.cross_polytope import CrossPolytopeHash
 from loadloom.llm.workers import Batches, arrow_function, map_batches, whole_groups
-from loadloom.workspace import lookup_table, materialize, spread
+from loadloom.workspace import lookup_table, materialize, task_count
 
 log = logging.getLogger(__name__)
 
 NEIGHBOURS = 20
+# The components of all vectors that one task sorts into tiles: 128 MB of floats.
+TASK_COMPONENTS = 1 << 25
 
 _MATCH = "query_id long, vec_id long, score double"
 _MATCHES_AT_ONCE = 1 << 19
@@ -178,7 +180,9 @@ def _matches(index: DataFrame, queries: DataFrame, k: int, block_rows: int) -> D
         .withColumn("tile", F.xxhash64("bucket", "query_block", "row_block"))
         .select("tile", "is_query", "vec_id", "embedding")
     )
-    in_order = spread(tiles, "tile").sortWithinPartitions("tile")
+    n_components = members.agg(F.sum(F.size("embedding"))).first()[0]
+    tasks = task_count(index.sparkSession, n_components, TASK_COMPONENTS)
+    in_order = tiles.repartition(tasks, "tile").sortWithinPartitions("tile")
     return map_batches(in_order, partial(_search_tiles, k=k), _MATCH)
 
 

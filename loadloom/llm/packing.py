@@ -18,6 +18,8 @@ from loadloom.workspace import scratch_table, task_count
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
+# What one task sorts and cuts: 128 MB of 16-bit ids.
+RANGE_TOKENS = 1 << 26
 
 # The stored row number comes last, so that even one row repeated without end fills many ranges.
 _ORDER = ("curve_key", "place", "variant", "row")
@@ -55,7 +57,7 @@ def pack(
     )
     stored = scratch_table(tokenized.withColumn("row", F.monotonically_increasing_id()), "tokens")
 
-    range_number, range_starts = _curve_ranges(stored, task_count(spark))
+    range_number, range_starts = _curve_ranges(stored)
     in_order = (
         stored.withColumn("range", range_number)
         .repartitionById(len(range_starts), "range")
@@ -104,7 +106,7 @@ def _tokenize(batches: Batches, vocabulary: Vocabulary, end_id: int) -> Iterator
         }
 
 
-def _curve_ranges(stored: DataFrame, count: int) -> tuple[Column, np.ndarray]:
+def _curve_ranges(stored: DataFrame) -> tuple[Column, np.ndarray]:
     """A row's range of the curve, and for each range the number of tokens before it.
 
     Spark's range partitioner evens out rows, not tokens, and samples anew in every job. So it only
@@ -112,7 +114,9 @@ def _curve_ranges(stored: DataFrame, count: int) -> tuple[Column, np.ndarray]:
     joined into ranges of about equal tokens.
     """
     key = F.struct(*_ORDER)
-    stretch_rows = stored.count() // (count * _STRETCHES_PER_RANGE) + 1
+    n_rows, n_tokens = stored.agg(F.count("*"), F.sum("doc_tokens")).first()
+    count = task_count(stored.sparkSession, n_tokens or 0, RANGE_TOKENS)
+    stretch_rows = n_rows // (count * _STRETCHES_PER_RANGE) + 1
     stretches = sorted(
         stored.select(*_ORDER, "doc_tokens")
         .repartitionByRange(count, *_ORDER)

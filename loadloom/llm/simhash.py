@@ -15,12 +15,14 @@ from loadloom.llm.documents import LAST_PLACE, identity, text_or_empty, unused_n
 from loadloom.llm.groups import connected_components, salted_left_join, with_group_minimum
 from loadloom.llm.workers import Batches, map_batches, text_function, whole_groups
 from loadloom.operators.columns import union_by_name
-from loadloom.workspace import lookup_table, materialize, spread
+from loadloom.workspace import lookup_table, materialize, task_count
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 BLOCK_SIZE = 256
 SEED = 42
+# The bucket members that one task makes or sorts; a fingerprint is one for each mask.
+TASK_MEMBERS = 1 << 22
 
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -113,14 +115,19 @@ def close_links(
         unsettled = members.where(needs_covering).select("fingerprint", "mask")
         unsettled = materialize(unsettled.distinct())
 
-    tiles = union_by_name(tiled)
+    tiles = union_by_name(tiled).repartition(_search_tasks(fingerprints, max_distance), "tile")
     return map_batches(
-        spread(tiles, "tile").sortWithinPartitions("tile"),
+        tiles.sortWithinPartitions("tile"),
         partial(_spanning_links, max_distance=max_distance),
         "node long, root long",
     )
 
 
+def _search_tasks(fingerprints: DataFrame, max_distance: int) -> int:
+    members = fingerprints.count() * len(covering_masks(max_distance))
+    return task_count(fingerprints.sparkSession, members, TASK_MEMBERS)
+
+
 def _in_buckets(members: DataFrame, masks: list[int]) -> DataFrame:
     """Repeat each row for each of the masks added to its own ``mask``, with that ``bucket``."""
     signed = F.lit(np.array(masks, np.uint64).view(np.int64).tolist()).cast("array<long>")
@@ -155,7 +162,8 @@ def _with_roots(documents: DataFrame, shingle_words: int, max_distance: int) ->
         )
     )
     # Equal fingerprints take part in the search as one, however many copies a text has.
-    distinct = materialize(spread(hashed.select("fingerprint").distinct(), "fingerprint"))
+    distinct = hashed.select("fingerprint").distinct()
+    distinct = materialize(distinct.repartition(_search_tasks(hashed, max_distance), "fingerprint"))
     roots = connected_components(close_links(distinct, max_distance))
     linked = salted_left_join(
         hashed, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "document"

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions import all_of
 from loadloom.llm import super_kmers
 from loadloom.llm.documents import SPACE, WORD, identity, text_or_empty, unused_name, with_text
 from loadloom.llm.expressions import gaps, let
@@ -16,6 +17,8 @@ from loadloom.workspace import materialize, run_together, task_count
 
 WINDOW_WORDS = 20
 BUCKET_WINDOWS = 20_000
+# The windows in about 100 MB of prose.
+TASK_WINDOWS = 1 << 24
 
 # These bound the routing table that is broadcast, at about 20 MB. Words beyond them are spelled
 # out, and minimisers beyond them keep a bucket of their own.
@@ -85,7 +88,8 @@ def _with_spans(documents: DataFrame, width: int, bucket_windows: int, name: str
         raise ValueError("window_words must be at least 1")
     spark = documents.sparkSession
     texts = documents.select(identity().alias("document"), text_or_empty().alias("text"))
-    routing = spark.sparkContext.broadcast(_plan_routing(texts, width, bucket_windows))
+    planned, n_windows = _plan_routing(texts, width, bucket_windows)
+    routing = spark.sparkContext.broadcast(planned)
     span = "place long, variant long, start int, end int"
     scattered = map_batches(
         texts,
@@ -93,7 +97,8 @@ def _with_spans(documents: DataFrame, width: int, bucket_windows: int, name: str
         f"bucket int, packed binary, {span}",
     )
     # Super-k-mers overlap, so they take about twice the room of their texts.
-    buckets = scattered.repartition(2 * task_count(spark), "bucket").sortWithinPartitions("bucket")
+    tasks = 2 * task_count(spark, n_windows, TASK_WINDOWS)
+    buckets = scattered.repartition(tasks, "bucket").sortWithinPartitions("bucket")
     spans = map_batches(buckets, partial(super_kmers.find_repeats, width=width), span)
 
     key = unused_name()
@@ -104,8 +109,10 @@ def _with_spans(documents: DataFrame, width: int, bucket_windows: int, name: str
     return documents.withColumn(key, identity()).join(per_document, key, "left").drop(key)
 
 
-def _plan_routing(texts: DataFrame, width: int, bucket_windows: int) -> super_kmers.Routing:
-    """Choose the word code and find the crowded minimisers, in one pass over all texts."""
+def _plan_routing(
+    texts: DataFrame, width: int, bucket_windows: int
+) -> tuple[super_kmers.Routing, int]:
+    """Choose the word code, find the crowded minimisers and count the windows, in one pass."""
     recurring = map_batches(
         texts.select("text"),
         partial(super_kmers.count_recurring, width=width),
@@ -115,13 +122,15 @@ def _plan_routing(texts: DataFrame, width: int, bucket_windows: int) -> super_km
     totals = materialize(recurring.groupBy(*kinds).agg(F.sum("count").alias("count")))
     short = totals.where(F.length("word") <= MAX_CODED_WORD_BYTES)
     crowded = totals.where(F.col("count") > bucket_windows)
-    words, chunks, minimisers = run_together(
+    overall = totals.where(all_of(map(F.isnull, kinds))).agg(F.sum("count"))
+    words, chunks, minimisers, (n_windows,) = run_together(
         texts.sparkSession,
         partial(_most_frequent, short, "word", MAX_CODED_WORDS),
         partial(_most_frequent, totals, "chunk", MAX_CHUNKS),
         partial(_most_frequent, crowded, "minimiser", MAX_CROWDED_MINIMISERS),
+        overall.first,
     )
-    return super_kmers.Routing(WordCode(words, chunks), minimisers)
+    return super_kmers.Routing(WordCode(words, chunks), minimisers), n_windows or 0
 
 
 def _most_frequent(totals: DataFrame, column: str, limit: int) -> pa.Array:

@@ -83,7 +83,10 @@ class _Windows:
 
 
 def count_recurring(batches: Batches, width: int) -> Iterator[dict]:
-    """Count what recurs within a batch of texts: words, chunks of other words, and minimisers."""
+    """Count what recurs within a batch of texts: words, chunks of other words, and minimisers.
+
+    A row that names none of these counts all windows.
+    """
 
     def at_least(times: int, kind: str, values: pa.Array | np.ndarray, counts: np.ndarray) -> dict:
         kept = pc.filter(values, counts >= times)
@@ -94,6 +97,7 @@ def count_recurring(batches: Batches, width: int) -> Iterator[dict]:
         windows = _Windows(batch["text"], width)
         counts = np.bincount(windows.words)
         chunks, _ = chunks_of(windows.vocabulary.filter(counts == 1))
+        yield at_least(1, "word", pa.nulls(1), np.array([len(windows.starts)]))
         yield at_least(2, "word", windows.vocabulary, counts)
         yield at_least(2, "chunk", *np.unique(chunks, return_counts=True))
         yield at_least(width + 1, "minimiser", *np.unique(windows.minimisers(), return_counts=True))
