@@ -24,10 +24,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 CHUNK_CHARS = 1 << 16
 
-# Places that no match of the split pattern crosses or looks across: where white space begins, and
-# between an ASCII letter or digit and ASCII punctuation.
+# Places that no match of the split pattern crosses or looks across: where white space begins,
+# between an ASCII letter or digit and ASCII punctuation, and between kana or Han and their stops.
 _SAFE_BOUNDARY = regex.compile(
     r"(?<=\P{White_Space})(?=\p{White_Space})|(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{-~])"
+    r"|(?<=[\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5])(?=[、。，])"
 )
 # A long match of the split pattern's look-ahead branch, which overflows tiktoken's regex stack.
 _LONG_SPACE = regex.compile(r"(?<!\p{White_Space})(\p{White_Space}{1024,}(?!\P{White_Space}))")

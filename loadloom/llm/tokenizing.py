@@ -30,10 +30,19 @@ def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def _utf8_numbers(characters: str) -> list[int]:
+    return [int.from_bytes(character.encode()) for character in characters]
+
+
 _SPACE = _byte_set(b" \t\n\v\f\r")
 _OPENS_PIECE = _SPACE | _byte_set(b'!"(),./:;?')
 _ALPHANUMERIC = _byte_set(bytes(byte for byte in range(128) if chr(byte).isalnum()))
 
+# Chinese and Japanese have no spaces between words, but full stops and commas of their own.
+_WIDE_STOPS = _utf8_numbers("、。，")
+# Where the letters of hiragana, katakana and Han begin, and what follows the last of each.
+_WIDE_LETTER_BOUNDS = _utf8_numbers("\u3041\u3097\u30a1\u30fb\u4e00\u9fa6")
+
 
 def load_encoder(vocabulary: Vocabulary) -> "PieceEncoder":
     """This process's encoder for a ``.model`` of sentencepiece or a ``.json`` of tokenizers."""
@@ -43,14 +52,25 @@ def load_encoder(vocabulary: Vocabulary) -> "PieceEncoder":
 def safe_boundaries(content: np.ndarray) -> np.ndarray:
     """The places in UTF-8 bytes at which byte-level pre-tokenizing always starts afresh.
 
-    These are ASCII white space after anything that is surely not white space, and common
-    punctuation after an ASCII letter or digit.
+    These are ASCII white space after anything that is surely not white space, common punctuation
+    after an ASCII letter or digit, and ideographic stops after kana or Han. They come in no order.
     """
     at = np.flatnonzero(_OPENS_PIECE[content])
     one, two, three = (content.take(at - back, mode="clip") for back in (1, 2, 3))
-    # All white space beyond ASCII has the lead byte C2, E1, E2 or E3.
-    maybe_space = (one <= 0x20) | (two == 0xC2) | ((three >= 0xE1) & (three <= 0xE3))
-    return at[np.where(_SPACE[content[at]], ~maybe_space, _ALPHANUMERIC[one])]
+    # White space beyond ASCII has the lead byte C2, E1 or E2, or is E3 80 80.
+    maybe_space = (one <= 0x20) | (two == 0xC2) | (three == 0xE1) | (three == 0xE2)
+    maybe_space |= (three == 0xE3) & (two == 0x80) & (one == 0x80)
+    narrow = at[np.where(_SPACE[content[at]], ~maybe_space, _ALPHANUMERIC[one])]
+    return np.concatenate([narrow, _wide_stops_after_letters(content)])
+
+
+def _wide_stops_after_letters(content: np.ndarray) -> np.ndarray:
+    def three_bytes(starts: np.ndarray) -> np.ndarray:
+        return content.take(starts[:, None] + np.arange(3), mode="clip") @ [1 << 16, 1 << 8, 1]
+
+    at = np.flatnonzero((content == 0xE3) | (content == 0xEF))
+    at = at[np.isin(three_bytes(at), _WIDE_STOPS)]
+    return at[np.searchsorted(_WIDE_LETTER_BOUNDS, three_bytes(at - 3), "right") % 2 == 1]
 
 
 class PieceEncoder:

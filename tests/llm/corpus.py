@@ -40,6 +40,9 @@ ODD_TEXTS = [
     "nul\x00byte \x00 12345 67 !!! ... --",
 ]
 
+# Kana and Han from the ends of their ranges, their punctuation, and what may stand beside them.
+UNSPACED_CHARACTERS = "ぁゖァヺ一龥日の、。，・」ー \n\u3000a1'."
+
 Rows = list[tuple[int | None, str | None]]
 
 

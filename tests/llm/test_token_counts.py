@@ -2,6 +2,7 @@ from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -15,6 +16,7 @@ from loadloom.llm.workers import balanced_slices
 from tests.llm.corpus import (
     TOKENIZER_DIR,
     TOKENIZER_PATH,
+    UNSPACED_CHARACTERS,
     documents_of,
     given_rows,
     in_order,
@@ -63,6 +65,18 @@ def test_cutting_into_pieces_changes_no_id(texts):
     assert encode(texts) == [token_ids(text) for text in texts]
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.text(UNSPACED_CHARACTERS, max_size=20), max_size=4))
+def test_cutting_chinese_and_japanese_changes_no_id(texts):
+    assert encode(texts) == [token_ids(text) for text in texts]
+
+
+@pytest.mark.parametrize("clause", ["没有空格，", "テキストです。", "「はい」\n"])
+def test_a_long_text_without_spaces_is_cut_at_every_clause(clause):
+    content = np.frombuffer(clause.encode() * 1000, np.uint8)
+    assert len(tokenizing.safe_boundaries(content)) == 1000
+
+
 def test_a_full_cache_forgets_without_changing_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2000)
     for seed in range(6):
