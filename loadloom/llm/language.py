@@ -1,7 +1,7 @@
 """Language identification that also labels the spans of mixed-language texts."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ from loadloom.llm.arrays import (
     list_sums,
     offsets_of,
     owners,
+    ranges,
     run_offsets,
     scramble,
     struct_array,
@@ -38,6 +39,8 @@ MAX_WORD_EVIDENCE = 6.0
 
 _BUCKETS = 1 << BUCKET_BITS
 _RULED_OUT = -1e6
+_STRETCHES_PER_TEXT = 64
+_MIN_STRETCH_WORDS = 256
 _LABEL = "struct<lang string, score double, spans array<struct<start long, end long, lang string>>>"
 
 
@@ -158,29 +161,57 @@ def best_paths(
 ) -> np.ndarray:
     """The column for each word that gives its text the highest score, less a penalty per change.
 
-    Word ``i`` scores ``scores[entries[i]]``. All texts advance together, a word at a time. They are
-    taken longest first, so that those which have not ended are always the first ones.
+    Word ``i`` scores ``scores[entries[i]]``.
     """
-    lengths = np.diff(offsets)
-    by_length = np.argsort(-lengths, kind="stable")
-    firsts = offsets[by_length]
-    unfinished = np.searchsorted(-lengths[by_length], -np.arange(lengths.max(initial=0))).tolist()
-
-    behind = np.zeros((len(lengths), scores.shape[1]), np.float32)
-    trail = np.empty((len(entries), scores.shape[1]), np.float32)
-    for step, count in enumerate(unfinished):
-        at = firsts[:count] + step
-        behind = np.maximum(behind[:count], -switch_penalty) + scores.take(entries[at], axis=0)
-        behind -= behind.max(axis=1, keepdims=True)
-        trail[at] = behind
+
+    def behind_best(totals: np.ndarray) -> np.ndarray:
+        return totals - totals.max(axis=1, keepdims=True)
+
+    def forward(behind: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return behind_best(np.maximum(behind, -switch_penalty) + scores.take(entries[at], axis=0))
+
+    trail = behind_best(scores).take(entries, axis=0)
+    _propagate(trail, offsets, forward)
+    from_end = trail[::-1]
+    leaders = trail.argmax(axis=1)[::-1]
 
     # A path stays in its later language unless that lay further behind than a change costs.
-    path = trail.argmax(axis=1)
-    for step in range(len(unfinished) - 1, 0, -1):
-        at = firsts[: unfinished[step]] + (step - 1)
-        later = path[at + 1]
-        path[at] = np.where(trail[at, later] >= -switch_penalty, later, path[at])
-    return path
+    def backward(later: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return np.where(from_end[at, later] >= -switch_penalty, later, leaders[at])
+
+    path = leaders.copy()
+    _propagate(path, offsets[-1] - offsets[::-1], backward)
+    return path[::-1]
+
+
+def _propagate(
+    states: np.ndarray, offsets: np.ndarray, advance: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> None:
+    """Set ``states[i] = advance(states[i - 1], i)`` for all but the first word of each text.
+
+    A step costs about as much for one word as for hundreds. So long texts are cut into stretches,
+    which all advance together as if each began a text. Then the true state is carried over each
+    seam for as long as it changes anything: few words as a rule, since Viterbi soon forgets.
+    """
+    lengths = np.diff(offsets)
+    stretch = max(lengths.max(initial=0) // _STRETCHES_PER_TEXT, _MIN_STRETCH_WORDS)
+    counts = -(-lengths // stretch)
+    heads = np.repeat(offsets[:-1], counts) + stretch * ranges(np.zeros_like(counts), counts)
+    continues_text = np.ones(len(states) + 1, bool)
+    continues_text[offsets] = False
+    continues_stretch = continues_text.copy()
+    continues_stretch[heads] = False
+
+    at = heads + 1
+    while len(at := at[continues_stretch[at]]):
+        states[at] = advance(states[at - 1], at)
+        at += 1
+    at = heads
+    while len(at := at[continues_text[at]]):
+        mended = advance(states[at - 1], at)
+        has_changed = (mended != states[at]).reshape(len(at), -1).any(axis=1)
+        states[at] = mended
+        at = at[has_changed] + 1
 
 
 def _ngram_buckets(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:

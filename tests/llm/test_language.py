@@ -68,6 +68,21 @@ def test_viterbi_finds_the_best_of_all_paths():
             assert values[0] == pytest.approx(values.max(), abs=1e-4)
 
 
+@pytest.mark.parametrize("penalty", [0, 3, 40, 10_000])
+def test_long_texts_get_the_best_path_also_if_it_never_forgets_its_start(penalty):
+    chance, offsets = np.random.default_rng(1), offsets_of([3000, 0, 256, 257, 1, 700])
+    # Whole numbers add up without rounding.
+    scores = chance.integers(-4, 1, (500, 3)).astype(np.float32)
+    entries = chance.integers(500, size=offsets[-1])
+    path = best_paths(scores, entries, offsets, penalty)
+    for start, stop in pairwise(offsets):
+        best = np.zeros(3)
+        for entry in entries[start:stop]:
+            best = np.maximum(best, best.max() - penalty) + scores[entry]
+        gain = scores[entries[start:stop], path[start:stop]].sum()
+        assert gain - penalty * np.count_nonzero(np.diff(path[start:stop])) == best.max()
+
+
 def test_odd_rows_are_undetermined_just_if_they_have_no_letter(spark, model):
     rows = [*odd_rows(), (30, "12 + 3 = 15 😀"), (31, "́́"), (32, "ª")]
     found = records(identify_languages(documents_of(spark, rows), model))
