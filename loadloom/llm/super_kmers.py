@@ -107,8 +107,11 @@ def scatter(batches: Batches, width: int, routing: Routing) -> Iterator[dict]:
     """Cut texts into super-k-mers, each with its ``bucket`` and its ``packed`` words.
 
     The windows of a crowded minimiser go by their own hashes instead. A super-k-mer that repeats an
-    earlier one of its batch is settled at once, and travels only as a span without words.
+    earlier one of its batch is settled at once, and travels only as a span without words. The
+    earliest copies of a batch's crowded windows are remembered for the next, so a passage that is
+    everywhere reaches its bucket about once per task.
     """
+    remembered = []
     for batch in text_batches(batches):
         windows = _Windows(batch["text"], width)
         if not len(windows.starts):
@@ -132,7 +135,10 @@ def scatter(batches: Batches, width: int, routing: Routing) -> Iterator[dict]:
                 "bucket": buckets[heads],
             }
         )
-        is_repeat = _repeats_an_earlier(found)
+        known = pa.concat_batches([found, *remembered])
+        earliest = _earliest_copies(known)
+        is_repeat = _lies_elsewhere(known, earliest)[: len(found)]
+        remembered = [known.take(pc.unique(pc.filter(earliest[: len(found)], crowded.take(heads))))]
         firsts = found.filter(~is_repeat)
         yield {name: firsts[name] for name in firsts.column_names} | {"end": pa.nulls(len(firsts))}
 
@@ -182,7 +188,7 @@ def _sort_windows(rows: pa.RecordBatch, width: int) -> tuple[dict, pa.RecordBatc
             "start": rows["start"].to_numpy()[row] + first_words[alike] - row_words[row],
         }
     )
-    is_repeat = _repeats_an_earlier(windows)
+    is_repeat = _lies_elsewhere(windows, _earliest_copies(windows))
 
     is_first = np.ones(len(first_words), np.int64)
     is_first[alike[is_repeat]] = 0
@@ -192,15 +198,19 @@ def _sort_windows(rows: pa.RecordBatch, width: int) -> tuple[dict, pa.RecordBatc
     return _merged_spans(windows.filter(is_repeat), width), carried
 
 
-def _repeats_an_earlier(rows: pa.RecordBatch) -> np.ndarray:
-    """Whether each row's ``packed`` bytes also stand at an earlier place, found by sorting."""
+def _earliest_copies(rows: pa.RecordBatch) -> np.ndarray:
+    """For each row, the one that has its ``packed`` bytes at the earliest place, by sorting."""
     keys = [(name, "ascending") for name in ("packed", "place", "variant", "start")]
     order = pc.sort_indices(rows, keys).to_numpy()
     content = rows["packed"].dictionary_encode().indices.to_numpy()
     runs = run_offsets(content[order])
     earliest = np.empty_like(order)
     earliest[order] = np.repeat(order[runs[:-1]], np.diff(runs))
-    # A row that was delivered twice is at the earliest place twice.
+    return earliest
+
+
+def _lies_elsewhere(rows: pa.RecordBatch, earliest: np.ndarray) -> np.ndarray:
+    """Whether each row is a repeat. One that was delivered twice is at the earliest place twice."""
     positions = (rows[name].to_numpy() for name in ("place", "variant", "start"))
     return np.logical_or.reduce([position != position[earliest] for position in positions])
 

@@ -33,13 +33,14 @@ def assert_as_plain(spark, rows, width: int, **options) -> None:
     ]
 
 
-def scattered(texts: list[str], crowded=()) -> list[dict]:
+def scattered(texts: list[str], crowded=(), batch_rows: int | None = None) -> list[dict]:
     """What one task sends to the buckets for these texts, without the spans that it settles."""
     ids = [{"place": number, "variant": 0} for number in range(len(texts))]
     code = WordCode(pa.array([], pa.binary()), pa.array([], pa.int64()))
     routing = super_kmers.Routing(code, pa.array(crowded, pa.int64()))
-    batch = pa.record_batch({"document": ids, "text": texts})
-    return pa.record_batch(next(super_kmers.scatter([batch], 20, routing))).to_pylist()
+    batches = pa.table({"document": ids, "text": texts}).to_batches(batch_rows)
+    sent = map(pa.record_batch, super_kmers.scatter(batches, 20, routing))
+    return [row for batch in sent for row in batch.to_pylist() if row["packed"]]
 
 
 @pytest.mark.parametrize(("width", "bucket_windows"), [(1, 10), (3, 10**6), (6, 10), (20, 25)])
@@ -83,6 +84,12 @@ def test_windows_travel_together_and_copies_only_once():
     assert scattered([text] * 30) == scattered([text])
 
 
+def test_a_passage_in_every_batch_leaves_its_task_once():
+    text = prose(3, 100)
+    crowded = [row["bucket"] for row in scattered([text])]
+    assert scattered([text] * 30, crowded, batch_rows=1) == scattered([text], crowded)
+
+
 def test_a_crowded_minimiser_is_spread_over_many_buckets():
     texts = [f"{prose(n, 30)} {prose(0, 15)} {prose(-n, 30)}" for n in range(1000, 1300)]
 
