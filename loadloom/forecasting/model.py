@@ -10,6 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.forecasting import histogram_trees
 from loadloom.forecasting.rows import LABEL, HoldOut
 from loadloom.functions import quoted
 from loadloom.functions.aggregates import error_metrics
@@ -19,8 +20,11 @@ from loadloom.workspace import materialize
 
 IMPORTANCES_SCHEMA = "feature string, importance double, rank int"
 
-# Boosting runs a Spark job per tree level. Tasks below the first size cost more to start than to
-# run, and tasks above the second no longer fit comfortably in an executor's cache.
+# Boosting runs a Spark job per tree level. MLlib's tasks start faster, but spend several times as
+# long on a row as those of `histogram_trees`, which take over above this many rows.
+_MAX_MLLIB_ROWS = 50_000
+# MLlib's tasks below the first size cost more to start than to run, and tasks above the second no
+# longer fit comfortably in an executor's cache.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 8_000, 2_000_000
 # Tasks grow from the first size to the second once there are this many. Their number does not
 # follow the cores at hand, because MLlib's split points would then differ from cluster to cluster.
@@ -60,16 +64,11 @@ class LoadModel:
     def fit(cls, rows: HoldOut, features: Sequence[str], boosting: Boosting) -> "LoadModel":
         """Fit on the train rows, of which there must be some, across the cluster.
 
-        The rows are dealt out and ordered by their keys, so that the sampled split points depend
-        on the train rows and not on how they were read. The examples and the running predictions
-        are checkpointed into the shared folder, so a lost executor costs a few trees and not the
-        fit, and the many small tasks carry little lineage.
+        The sampled split points depend on the train rows and not on how they were read; for MLlib,
+        the rows are therefore dealt out and ordered by their keys. The examples and the running
+        predictions are checkpointed into the shared folder, so a lost executor costs a few trees
+        and not the fit, and the many small tasks carry little lineage.
         """
-        tasks = max(
-            min(math.ceil(rows.n_train / _MIN_TASK_ROWS), _USUAL_TASKS),
-            math.ceil(rows.n_train / _MAX_TASK_ROWS),
-        )
-        train = rows.train.repartition(tasks, *AREA_HOUR).sortWithinPartitions(*AREA_HOUR)
         regressor = GBTRegressor(
             labelCol=LABEL,
             maxIter=boosting.trees,
@@ -79,8 +78,18 @@ class LoadModel:
             seed=boosting.seed,
             checkpointInterval=_TREES_PER_CHECKPOINT,
         )
-        examples = materialize(_examples(train, features))
-        return cls(regressor.fit(examples), tuple(features), boosting)
+        if rows.n_train > _MAX_MLLIB_ROWS and boosting.depth <= histogram_trees.MAX_DEPTH:
+            columns = F.struct(*AREA_HOUR), F.col(LABEL).cast("double"), feature_array(features)
+            examples = rows.train.select(*columns).toDF("key", "label", "features")
+            trees = histogram_trees.fit(regressor, examples, rows.n_train)
+        else:
+            tasks = max(
+                min(math.ceil(rows.n_train / _MIN_TASK_ROWS), _USUAL_TASKS),
+                math.ceil(rows.n_train / _MAX_TASK_ROWS),
+            )
+            train = rows.train.repartition(tasks, *AREA_HOUR).sortWithinPartitions(*AREA_HOUR)
+            trees = regressor.fit(materialize(_examples(train, features)))
+        return cls(trees, tuple(features), boosting)
 
     def predict(
         self,

@@ -14,7 +14,7 @@ from loadloom.operators.ordered import with_row_lags, with_time_lags
 from loadloom.series.energy import AREA_HOUR, LOAD_LAGS
 from loadloom.series.features import FEATURE_FIELDS, TIME_FEATURES, with_time_features
 from loadloom.series.weather import WEATHER_MEASURES
-from loadloom.workspace import materialize
+from loadloom.workspace import scratch_table
 
 LABEL = "load_mw"
 TEST_START = datetime(2019, 1, 1, tzinfo=UTC)
@@ -101,7 +101,7 @@ class HoldOut:
     @classmethod
     def of(cls, rows: DataFrame) -> "HoldOut":
         """Compute rows once, and divide them by their ``split``."""
-        return cls.by(materialize(rows), F.col("split") == "train")
+        return cls.by(scratch_table(rows, "hold_out"), F.col("split") == "train")
 
     @classmethod
     def by(cls, rows: DataFrame, is_train: Column) -> "HoldOut":
