@@ -60,3 +60,18 @@ def test_rows_that_no_split_can_part_get_their_mean(spark, monkeypatch):
     spread = rows.train.selectExpr("stddev_pop(load_mw)").first()[0]
     assert fitted.rmse(rows.train) == pytest.approx(spread, rel=1e-9)
     assert fitted.importances() == [("constant", 0, 1)]
+
+
+def test_a_level_of_a_deep_tree_takes_one_stage_and_leaves_no_cache(spark):
+    context, rows = spark.sparkContext, made_up_rows(spark, 60_000)
+    tracker, cached = context.statusTracker(), set(context._jsc.getPersistentRDDs())
+
+    def stages(trees: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", f"{trees} deep trees")
+        LoadModel.fit(rows, INPUTS, Boosting(trees=trees, depth=8))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs = tracker.getJobIdsForGroup(f"{trees} deep trees")
+        return sum(len(tracker.getJobInfo(job).stageIds) for job in jobs)
+
+    assert stages(4) - stages(1) < 1.5 * 3 * 8
+    assert set(context._jsc.getPersistentRDDs()) <= cached
