@@ -17,7 +17,7 @@ from loadloom.series.energy import AREA_HOUR, clean_energy
 from loadloom.series.features import TIME_FEATURES, with_time_features
 from loadloom.sources.sinks import write_parquet
 from loadloom.sources.tables import read_tables
-from loadloom.workspace import job_folder, materialize
+from loadloom.workspace import job_folder, scratch_table
 
 KNOWN_AHEAD = (*TIME_FEATURES, *CALENDAR_COLUMNS, "daylight_hours", *DAY_AHEAD_LAGS)
 
@@ -38,7 +38,7 @@ def next_day_forecast(
     earlier run predicts without a fit.
     """
     folder = job_folder(spark, output_dir, "next_day_forecast")
-    hours = materialize(_past_and_next_hours(spark, source_dir, period))
+    hours = scratch_table(_past_and_next_hours(spark, source_dir, period), "hours")
     is_past, is_complete = F.col("horizon").isNull(), F.size("missing_features") == 0
     rows = HoldOut.by(hours.where(is_complete), is_past)
     model = saved_or_fitted(rows, KNOWN_AHEAD, boosting, model_dir)
