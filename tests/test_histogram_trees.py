@@ -4,13 +4,13 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from loadloom.forecasting import model
+from loadloom.forecasting import histogram_trees, model
 from loadloom.forecasting.model import Boosting, LoadModel
 from loadloom.forecasting.rows import HoldOut
+from loadloom.jobs import JOBS
 from tests.support import assert_same_table
 
 INPUTS = ["smooth", "noisy", "hour", "often_zero", "constant"]
-TREES = "loadloom.forecasting.histogram_trees"
 
 
 def made_up_rows(spark, n_rows: int, partitions: int = 4) -> HoldOut:
@@ -31,8 +31,8 @@ def test_trees_summed_over_many_tasks_are_those_of_mllib(spark, monkeypatch, tmp
     rows, boosting = made_up_rows(spark, 6000), Boosting(trees=4, depth=4)
     expected = LoadModel.fit(rows, INPUTS, boosting)
     monkeypatch.setattr(model, "_MAX_MLLIB_ROWS", 0)
-    monkeypatch.setattr(f"{TREES}._MIN_TASK_CELLS", 2000)
-    monkeypatch.setattr(f"{TREES}._TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(histogram_trees, "_MIN_TASK_CELLS", 2000)
+    monkeypatch.setattr(histogram_trees, "_TREES_PER_CHECKPOINT", 2)
     LoadModel.fit(rows, INPUTS, boosting).save(spark, str(tmp_path))
     found = LoadModel.load(spark, str(tmp_path), INPUTS)
 
@@ -75,3 +75,19 @@ def test_a_level_of_a_deep_tree_takes_one_stage_and_leaves_no_cache(spark):
 
     assert stages(4) - stages(1) < 1.5 * 3 * 8
     assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "next_day_forecast",
+        "model_vs_provider",
+    ],
+)
+def test_jobs_fit_large_train_sets_from_histograms(spark, awkward_dir, monkeypatch, name):
+    fitted, fit = [], histogram_trees.fit
+    monkeypatch.setattr(model, "_MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(GBTRegressor, "fit", None)
+    monkeypatch.setattr(histogram_trees, "fit", lambda *given: fitted.append(given) or fit(*given))
+    assert JOBS[name](spark, awkward_dir, boosting=Boosting(trees=2, depth=2)).count() > 0
+    assert fitted
