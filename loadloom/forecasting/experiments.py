@@ -38,7 +38,7 @@ from loadloom.plans.store import stored_hours
 from loadloom.sources.sinks import write_parquet
 from loadloom.sources.stages import Stages
 from loadloom.sources.tables import require_sources
-from loadloom.workspace import job_folder, materialize, run_together, small_table
+from loadloom.workspace import job_folder, run_together, scratch_table, small_table
 
 TOP_FEATURES = 15
 
@@ -172,7 +172,7 @@ def rolling_backtest(
 ) -> DataFrame:
     """Test each year on a model of all earlier years, beside last week's load and the mean load."""
     folder = job_folder(spark, output_dir, "rolling_backtest")
-    rows = materialize(stored_usable_rows(spark, source_dir, period, period.stop))
+    rows = scratch_table(stored_usable_rows(spark, source_dir, period, period.stop), "hours")
     year = F.year("timestamp")
     totals = rows.groupBy(year).agg(F.count("*"), F.sum(LABEL)).collect()
 
