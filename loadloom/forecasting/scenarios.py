@@ -13,7 +13,7 @@ from loadloom.functions.times import HOUR_SECONDS
 from loadloom.operators.reshape import join_summary
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.sources.sinks import write_parquet
-from loadloom.workspace import job_folder, materialize, small_table
+from loadloom.workspace import job_folder, scratch_table, small_table
 
 # The values that some features take in place of the observed ones.
 Scenario = Mapping[str, Column]
@@ -40,7 +40,7 @@ def load_scenarios(
     This is no test of the model, so all usable hours are fitted and scored. Areas without a
     positive mean load have no size to scale by, and are listed under ``skipped_areas``.
     """
-    hours = materialize(stored_usable_rows(spark, source_dir, period, test_start=period.stop))
+    hours = scratch_table(stored_usable_rows(spark, source_dir, period, period.stop), "hours")
     sizes = hours.groupBy("area").agg(F.avg(LABEL).alias("mean_mw"))
     folder = job_folder(spark, output_dir, "load_scenarios")
     write_parquet(sizes.where("mean_mw <= 0"), f"{folder}/skipped_areas")
