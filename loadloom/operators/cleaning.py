@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
@@ -14,6 +14,9 @@ from loadloom.period import Period
 
 SHOWN_ROWS = 5
 
+# `keep_first` or `keep_first_sorted`.
+KeepFirst = Callable[[DataFrame, Sequence[str], str], DataFrame]
+
 
 class BadRowsError(ValueError):
     """There are rows that a strict job does not go past."""
@@ -36,6 +39,16 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return _keep_one(rows, keys, order, F.min_by)
 
 
+def keep_first_sorted(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """`keep_first` at the price of a sort, for a smaller shuffle of rows with many columns.
+
+    Repeats still shrink to one row per task first. But a row travels with its ``order`` once, and
+    not once per column.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last(order)))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, the whole row with the highest ``order``; see `keep_first`."""
     return _keep_one(rows, keys, order, F.max_by)
@@ -65,6 +78,7 @@ def clean_series(
     order: str,
     period: Period | None = None,
     strict: bool = False,
+    keep: KeepFirst = keep_first,
 ) -> DataFrame:
     """One row per key and valid instant of the period: the one that came first in ``order``.
 
@@ -80,7 +94,7 @@ def clean_series(
         months = (day.isoformat()[:7] for day in (period.first_day, period.last_day))
         rows = rows.where(F.col("utc_month").between(*months) | F.isnull("utc_month"))
     timed = with_timestamp(rows, time_text, strict).where(wanted)
-    return keep_first(timed.select(*keys, "timestamp", order, *values), [*keys, "timestamp"], order)
+    return keep(timed.select(*keys, "timestamp", order, *values), [*keys, "timestamp"], order)
 
 
 def _nan_free(rows: DataFrame, name: str) -> Column:

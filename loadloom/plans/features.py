@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import all_of, quoted
 from loadloom.functions.times import on_full_hour
-from loadloom.operators.cleaning import clean_series, is_missing
+from loadloom.operators.cleaning import (
+    KeepFirst,
+    clean_series,
+    is_missing,
+    keep_first,
+    keep_first_sorted,
+)
 from loadloom.operators.columns import require_columns
 from loadloom.operators.ordered import top_rows
 from loadloom.operators.profiling import extent_columns
@@ -58,12 +64,14 @@ def processed_detailed_series(cities: Sequence[str] = ()) -> dict[str, Sequence[
     }
 
 
-def build_features(spark: SparkSession, source_dir: str, period: Period) -> DataFrame:
-    """The feature table as one lazy plan over the four raw sources."""
+def build_features(
+    spark: SparkSession, source_dir: str, period: Period, keep: KeepFirst = keep_first
+) -> DataFrame:
+    """The feature table as one lazy plan over the four raw sources; ``keep`` folds the weather."""
     energy, weather, sun, holidays = read_tables(spark, source_dir, *RAW_SOURCES)
     return assemble_features(
         clean_energy(energy, period),
-        mean_weather(clean_stations(weather, period)),
+        mean_weather(clean_stations(weather, period, keep)),
         clean_sun_days(sun, period),
         holiday_dates(holidays),
     )

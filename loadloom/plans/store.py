@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.aggregates import varies
 from loadloom.functions.numbers import finite_or_null
+from loadloom.operators.cleaning import keep_first_sorted
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.plans.features import build_features
 from loadloom.series.features import FEATURE_FIELDS, MEASUREMENT
@@ -19,7 +20,7 @@ from loadloom.sources.measurement_store import (
     write_order,
 )
 from loadloom.sources.tables import read_table
-from loadloom.workspace import job_folder, materialize
+from loadloom.workspace import job_folder, scratch_table
 
 
 def store_feature_table(
@@ -74,6 +75,6 @@ def store_publish(
 
     The job's folder can serve as the ``source_dir`` of all jobs that read the store.
     """
-    features = materialize(build_features(spark, source_dir, period))
+    features = build_features(spark, source_dir, period, keep_first_sorted)
     store = f"{job_folder(spark, output_dir, 'store_publish')}/measurements.parquet"
-    return publish_points(features, store, measurement, FEATURE_FIELDS)
+    return publish_points(scratch_table(features, "features"), store, measurement, FEATURE_FIELDS)

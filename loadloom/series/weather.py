@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import quoted
 from loadloom.functions.numbers import Limits, row_mean, row_std
-from loadloom.operators.cleaning import clean_series, keep_first, with_timestamp
+from loadloom.operators.cleaning import KeepFirst, clean_series, keep_first, with_timestamp
 from loadloom.operators.columns import require_columns
 from loadloom.operators.reshape import widen
 from loadloom.period import Period
@@ -63,16 +63,19 @@ def timed_deliveries(raw: DataFrame) -> DataFrame:
 
 
 def first_deliveries(
-    raw: DataFrame, period: Period, columns: Mapping[str, str] = WEATHER_NAMES
+    raw: DataFrame,
+    period: Period,
+    columns: Mapping[str, str] = WEATHER_NAMES,
+    keep: KeepFirst = keep_first,
 ) -> DataFrame:
     """The row with the lowest ``row_id`` per station and valid instant, even without values."""
     require_columns(raw, ["row_id", *STATION, "time", *columns], "weather_raw")
-    return clean_series(with_station(raw), STATION, "time", columns, "row_id", period)
+    return clean_series(with_station(raw), STATION, "time", columns, "row_id", period, keep=keep)
 
 
-def clean_stations(raw: DataFrame, period: Period) -> DataFrame:
+def clean_stations(raw: DataFrame, period: Period, keep: KeepFirst = keep_first) -> DataFrame:
     """One series of the five measures per station. Implausible values stay."""
-    return first_deliveries(raw, period).drop("row_id")
+    return first_deliveries(raw, period, keep=keep).drop("row_id")
 
 
 def plausible_temperatures(raw: DataFrame, period: Period) -> DataFrame:
@@ -88,8 +91,12 @@ def area_means(stations: DataFrame) -> DataFrame:
 
 
 def mean_weather(stations: DataFrame) -> DataFrame:
-    """One weather series per area; see `area_means`."""
-    return area_means(stations).drop("n_stations")
+    """One weather series per area; see `area_means`.
+
+    Cleaning scatters an hour's stations over the tasks, where sums and counts would fold next to
+    nothing. So the readings travel as they are, in half the columns.
+    """
+    return area_means(stations.repartition(*AREA_HOUR)).drop("n_stations")
 
 
 def temperature_columns(stations: DataFrame, by: str, entries: Sequence[object]) -> DataFrame:

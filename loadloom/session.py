@@ -23,6 +23,10 @@ _PREFERRED = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "3800k",
 }
 
+# A scan task folds the repeats among its readings in memory, at some 200 bytes a row. Spark's own
+# splits grow to tens of millions of readings, all of which would then be spilled.
+FOR_READINGS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every column expression more than doubles the time to plan.
@@ -42,12 +46,13 @@ def build_session(
     return configure(builder.config(map=_AT_START | dict(settings or {})).getOrCreate())
 
 
-def configure(spark: SparkSession) -> SparkSession:
+def configure(spark: SparkSession, also_preferred: Mapping[str, str] | None = None) -> SparkSession:
     """Apply the settings that jobs rely on, and those they prefer unless the session has its own.
 
     All readers call this, so jobs also run in a session that was built elsewhere.
     """
-    unset = {key: value for key, value in _PREFERRED.items() if spark.conf.get(key, None) is None}
+    preferred = _PREFERRED | dict(also_preferred or {})
+    unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (_REQUIRED | unset).items():
         spark.conf.set(key, value)
     return spark

@@ -12,6 +12,7 @@ from loadloom.functions.times import month_label
 from loadloom.operators.cleaning import examples, keep_last
 from loadloom.operators.columns import require_columns
 from loadloom.sources.sinks import write_parquet
+from loadloom.workspace import task_count
 
 POINT = ["area", "_measurement", "_field", "_time"]
 POINTS_SCHEMA = (
@@ -19,6 +20,9 @@ POINTS_SCHEMA = (
     "write_id bigint"
 )
 
+# A writing task sorts its points by folder, and this many do not spill.
+_TASK_POINTS = 1_500_000
+
 
 class StoreMismatchError(RuntimeError):
     """The store does not hold what was imported."""
@@ -79,10 +83,13 @@ def publish_points(
     """Import rows into the store, verify the import, and return the imported points.
 
     The store has a folder per measurement and month. The rows replace the months that they bring
-    of their own measurement, and everything else stays. They are read three times, so pass a
-    written table. They are shuffled while still wide, and become points only in the writing task.
+    of their own measurement, and everything else stays. They are read four times, so pass a
+    written table. They are shuffled while still wide, and become points only in the writing task,
+    whose size therefore follows the points and not the shuffled bytes.
     """
-    by_month = rows.withColumn("_month", F.trunc("timestamp", "month")).hint("rebalance", "_month")
+    months, n_rows = rows.agg(F.collect_set(month_label("timestamp")), F.count("*")).first()
+    tasks = task_count(rows.sparkSession, n_rows * len(fields), _TASK_POINTS)
+    by_month = rows.repartitionByRange(tasks, F.trunc("timestamp", "month"), "area", "timestamp")
     store = write_parquet(
         to_points(by_month, measurement, fields).withColumn("month", month_label("_time")),
         folder,
@@ -90,7 +97,6 @@ def publish_points(
         keep_other_partitions=True,
         rebalance=False,
     )
-    months = rows.agg(F.collect_set(month_label("timestamp"))).first()[0]
     imported = store.where((F.col("_measurement") == measurement) & F.col("month").isin(months))
     verify_points(imported, rows, fields)
     return imported.drop("month")

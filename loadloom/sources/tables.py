@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadloom.session import configure
+from loadloom.session import FOR_READINGS, configure
 from loadloom.sources.csv_files import CsvFiles, CsvFolder, CsvTable, read_csv
 from loadloom.sources.filesystem import Location
 from loadloom.sources.text_files import read_holiday_page_files, read_place_json_files
@@ -53,6 +53,7 @@ SCHEMAS = {
 
 _DOCUMENT_READERS = {"holiday_pages": read_holiday_page_files, "place_files": read_place_json_files}
 _FILE_COLLECTIONS = ("weather_files", "energy_files", *_DOCUMENT_READERS)
+_READINGS = {"energy_raw", "weather_raw", "measurements"}
 
 
 def find_source(spark: SparkSession, source_dir: str, name: str) -> str | None:
@@ -70,8 +71,8 @@ def find_source(spark: SparkSession, source_dir: str, name: str) -> str | None:
 
 def require_sources(spark: SparkSession, source_dir: str, names: Iterable[str]) -> list[str]:
     """The paths of the sources; fails before any work is done, naming every absent one."""
-    configure(spark)
     paths = {name: find_source(spark, source_dir, name) for name in names}
+    configure(spark, FOR_READINGS if _READINGS & paths.keys() else None)
     absent = [name for name, path in paths.items() if path is None]
     if absent:
         raise FileNotFoundError(f"{source_dir} lacks the sources {absent}")
