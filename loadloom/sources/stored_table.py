@@ -13,9 +13,12 @@ from loadloom.functions import all_of
 from loadloom.session import configure
 from loadloom.sources.filesystem import Location
 from loadloom.sources.sinks import table_writer
+from loadloom.workspace import materialize
 
 # A partition is rewritten once in this many of the batches that touch it.
 MAX_LAYERS = 8
+# A stretch is broadcast as one number.
+MAX_BROADCAST_STRETCHES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,10 @@ class StoredTable:
     always find a whole state. A partition with more than ``max_layers`` layers is rewritten as one:
     1 makes reads cheapest, while more let a small batch cost a write of only its own size. Files
     are sorted by ``order_by``, so that a read of a few keys can skip most of them.
+
+    ``series`` may name columns in which competing rows agree too, such as the station. The rows of
+    one series in one partition are a *stretch*, and a read shuffles only the stretches that lie in
+    several layers.
     """
 
     def __init__(
@@ -53,6 +60,7 @@ class StoredTable:
         resolve: Callable[[DataFrame], DataFrame],
         max_layers: int = MAX_LAYERS,
         order_by: Sequence[str] = (),
+        series: Sequence[str] = (),
     ):
         self._spark = configure(spark)
         self._folder = folder
@@ -61,6 +69,8 @@ class StoredTable:
         self._resolve = resolve
         self._max_layers = max_layers
         self._order_by = order_by
+        # Stretches that share a hash are treated as one, which costs work and changes no row.
+        self._stretch = F.xxhash64(partition, *series) if series else None
         commits = (name for name in self._at("commits").names() if name.endswith(".json"))
         self._known_version = max((int(name.removesuffix(".json")) for name in commits), default=0)
 
@@ -72,19 +82,31 @@ class StoredTable:
         self, partitions: Iterable[str] | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
         """The current rows, or only those of some partitions and with the keys in ``matching``."""
-        layers = self._last_commit()["layers"]
-        if partitions is not None:
-            layers = {name: layers[name] for name in partitions if name in layers}
+        layers = self._layers_of(partitions)
         stacked = {name: stack for name, stack in layers.items() if len(stack) > 1}
         if matching is None and stacked:
             settled = {name: stack for name, stack in layers.items() if name not in stacked}
-            return self._scan(settled).unionByName(self._resolve(self._scan(stacked)))
+            current = self._where_contested(self._scan_with_layer(stacked), self._resolve)
+            return self._scan(settled).unionByName(current)
         rows = self._scan(layers)
         if matching is not None:
-            near = rows.where(_within_bounds_of(matching))
-            rows = near.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            rows = _with_keys(rows.where(_within_bounds_of(matching)), matching)
         return self._resolve(rows) if stacked else rows
 
+    def read_around(self, partitions: Iterable[str], keys: DataFrame) -> DataFrame:
+        """The current rows with the given keys, and those near them that cost no shuffle.
+
+        The table must have ``series``, and the columns of ``keys`` must tell a row's stretch.
+        """
+        layers = self._layers_of(partitions)
+        near = self._scan_with_layer(layers).where(_within_bounds_of(keys))
+        touched = _broadcast_if_few(keys.select(self._stretch.alias("_stretch")).distinct())
+        if touched is not None:
+            near = near.join(touched, self._stretch == F.col("_stretch"), "left_semi")
+        if all(len(stack) == 1 for stack in layers.values()):
+            return near.drop("_layer")
+        return self._where_contested(near, lambda rows: self._resolve(_with_keys(rows, keys)))
+
     def partitions_for(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows would lie in."""
         return rows.agg(F.collect_set(self._partition.cast("string"))).first()[0]
@@ -143,11 +165,36 @@ class StoredTable:
             return {"version": 0, "progress": {}, "layers": {}}
         return json.loads(self._commit_file(version).read_text())
 
+    def _layers_of(self, partitions: Iterable[str] | None) -> dict[str, list[str]]:
+        layers = self._last_commit()["layers"]
+        if partitions is None:
+            return layers
+        return {name: layers[name] for name in partitions if name in layers}
+
+    def _where_contested(
+        self, layered: DataFrame, settle: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Apply ``settle`` to the stretches in several layers, or to all rows if they are many."""
+        rows = layered.drop("_layer")
+        if self._stretch is None:
+            return settle(rows)
+        stretches = layered.groupBy(self._stretch.alias("_stretch"))
+        marked = stretches.agg((F.min("_layer") != F.max("_layer")).alias("contested"))
+        contested = _broadcast_if_few(marked.where("contested").select("_stretch"))
+        if contested is None:
+            return settle(rows)
+        inside, outside = (
+            rows.join(contested, self._stretch == F.col("_stretch"), how)
+            for how in ("left_semi", "left_anti")
+        )
+        return outside.unionByName(settle(inside))
+
     def _write_layer(self, rows: DataFrame) -> dict[str, list[str]]:
         layer = uuid.uuid4().hex
         folder = f"{self._folder}/data/{layer}"
         placed = rows.to(self._schema).withColumn("part", self._partition)
-        table_writer(placed, folder, partition_by=["part"], order_by=self._order_by).parquet(folder)
+        writer = table_writer(placed, folder, partition_by=["part"], order_by=self._order_by)
+        writer.parquet(folder, compression="zstd")
         return {name: [layer] for name in self._partitions_of(layer)}
 
     def _partitions_of(self, layer: str) -> list[str]:
@@ -164,6 +211,20 @@ class StoredTable:
     def _scan(self, layers: Mapping[str, list[str]]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*self._folders(layers))
 
+    def _scan_with_layer(self, layers: Mapping[str, list[str]]) -> DataFrame:
+        """`_scan` with a number for each row's layer, from ``<layer>/part=<name>/<file>``."""
+        layer = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+        return self._scan(layers).withColumn("_layer", F.xxhash64(layer))
+
+
+def _broadcast_if_few(stretches: DataFrame) -> DataFrame | None:
+    stored = materialize(stretches)
+    return stored.hint("broadcast") if stored.count() <= MAX_BROADCAST_STRETCHES else None
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
 
 def _within_bounds_of(keys: DataFrame) -> Column:
     """A filter on each column's lowest and highest value, which unlike a join reaches the scan."""

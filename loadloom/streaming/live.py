@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,7 @@ class LiveTable(ABC):
         keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
         span: Column | None = None,
+        series: Sequence[str] = (),
     ) -> StoredTable:
         """A stored table in the folder, whose files are sorted by ``keys``.
 
@@ -81,15 +83,19 @@ class LiveTable(ABC):
         bucket = F.pmod(F.hash("area"), F.lit(self._sizing.area_buckets))
         partition = F.concat_ws("-b", month_label("timestamp") if span is None else span, bucket)
         folder = f"{self.folder}/{name}"
-        return StoredTable(self.spark, folder, schema, partition, resolve, MAX_LAYERS, keys)
+        return StoredTable(self.spark, folder, schema, partition, resolve, MAX_LAYERS, keys, series)
 
     def derived_table(
-        self, name: str, schema: str, keys: Sequence[str], span: Column | None = None
+        self,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        span: Column | None = None,
+        series: Sequence[str] = (),
     ) -> StoredTable:
         """A `table` of recomputed rows, in which the row of the latest ``batch`` wins."""
-        return self.table(
-            name, f"{schema}, batch bigint", keys, lambda rows: keep_last(rows, keys, "batch"), span
-        )
+        latest = partial(keep_last, keys=keys, order="batch")
+        return self.table(name, f"{schema}, batch bigint", keys, latest, span, series)
 
 
 def of_batch(rows: DataFrame, number: int) -> DataFrame:

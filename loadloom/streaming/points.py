@@ -15,7 +15,9 @@ class LivePoints(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, deliveries: int, sizing: Sizing):
         super().__init__(spark, folder, sizing)
         self._deliveries = deliveries
-        self._points = self.table("table", POINTS_SCHEMA, POINT, last_writes, month_label("_time"))
+        self._points = self.table(
+            "table", POINTS_SCHEMA, POINT, last_writes, month_label("_time"), series=POINT[:-1]
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         done = self._points.progress()

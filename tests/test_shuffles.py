@@ -42,3 +42,29 @@ def test_a_month_of_many_points_is_published_by_many_tasks(spark, tmp_path, monk
     measurement_store.publish_points(rows, str(tmp_path), "m", ["a", "b"])
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")]
     assert sum(sizes) == 10_000 and max(sizes) < 1000
+
+
+def layered_table(spark, folder) -> tuple[stored_table.StoredTable, list]:
+    """A table in which only series b lies in two layers, and the rows that its reads resolve."""
+    schema, resolved = "series string, hour int, version int", []
+
+    def newest(rows):
+        resolved.extend(tuples(rows, *rows.columns))
+        return keep_last(rows, ["series", "hour"], "version")
+
+    day = F.floor(F.col("hour") / 24)
+    table = stored_table.StoredTable(spark, str(folder), schema, day, newest, series=["series"])
+    for batch in ([("a", 1, 1), ("b", 1, 1), ("b", 2, 1)], [("b", 1, 2), ("c", 1, 2), ("d", 1, 2)]):
+        table.merge_unique(spark.createDataFrame(batch, schema))
+    return table, resolved
+
+
+@pytest.mark.parametrize(("limit", "shuffled"), [(1, "b"), (0, "abcd")])
+def test_a_read_resolves_only_series_in_several_layers_while_they_are_few(
+    spark, tmp_path, monkeypatch, limit, shuffled
+):
+    monkeypatch.setattr(stored_table, "MAX_BROADCAST_STRETCHES", limit)
+    table, resolved = layered_table(spark, tmp_path)
+    expected = [("a", 1, 1), ("b", 1, 2), ("b", 2, 1), ("c", 1, 2), ("d", 1, 2)]
+    assert tuples(table.read(), "series", "hour") == expected
+    assert {series for series, _, _ in resolved} == set(shuffled)
