@@ -7,7 +7,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.operators.cleaning import keep_first
+from loadloom.operators.cleaning import keep_first, keep_first_sorted
 from loadloom.operators.columns import union_by_name
 from loadloom.operators.reshape import merge_on_time
 from loadloom.period import DEFAULT_PERIOD, Period
@@ -52,8 +52,9 @@ class LiveJoin(LiveTable):
             f"{weather.STATION_HOURS_SCHEMA}, row_id bigint",
             AREA_HOUR,
             lambda rows: keep_first(rows, STATION_HOUR, "row_id"),
+            series=["area"],
         )
-        self.result = self.derived_table("result", schema, AREA_HOUR)
+        self.result = self.derived_table("result", schema, AREA_HOUR, series=["area"])
 
     @abstractmethod
     def combine(self, hours: DataFrame, stations: DataFrame) -> DataFrame:
@@ -69,16 +70,17 @@ class LiveJoin(LiveTable):
             batch.where(F.isnotnull(side)).select(f"{side}.*") for side in _SIDES
         )
         new_hours = energy.first_deliveries(new_energy, self._period)
-        new_stations = weather.first_deliveries(new_weather, self._period)
+        new_stations = weather.first_deliveries(new_weather, self._period, keep=keep_first_sorted)
         energy_change, weather_change = run_together(
             self.spark,
             lambda: self._energy.merge_unique(new_hours),
             lambda: self._stations.merge_unique(new_stations),
         )
         parts = {*energy_change.partitions, *weather_change.partitions}
-        touched = energy_change.keys(*AREA_HOUR).union(weather_change.keys(*AREA_HOUR))
-        hours, stations = (table.read(parts, touched) for table in (self._energy, self._stations))
-        rows = self.combine(hours.drop("row_id"), stations)
+        changed = (change.rows.select(*AREA_HOUR) for change in (energy_change, weather_change))
+        touched = union_by_name(changed).distinct()
+        hours = self._energy.read(parts, touched).drop("row_id")
+        rows = self.combine(hours, self._stations.read_around(parts, touched))
         self.result.merge_unique(of_batch(rows, number), batch=number, **progress)
 
     def read(self) -> DataFrame:
@@ -135,7 +137,8 @@ class LiveFeatures(LiveJoin):
             super().apply(rows, step, arrival=number, **reached)
 
     def combine(self, hours: DataFrame, stations: DataFrame) -> DataFrame:
-        means = weather.mean_weather(stations)
+        # Stored stations lie in the order of their hours, so their sums fold before the shuffle.
+        means = weather.area_means(stations).drop("n_stations")
         return assemble_features(hours, means, self._sun_days, self._holidays)
 
 

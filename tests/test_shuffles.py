@@ -68,3 +68,11 @@ def test_a_read_resolves_only_series_in_several_layers_while_they_are_few(
     expected = [("a", 1, 1), ("b", 1, 2), ("b", 2, 1), ("c", 1, 2), ("d", 1, 2)]
     assert tuples(table.read(), "series", "hour") == expected
     assert {series for series, _, _ in resolved} == set(shuffled)
+
+
+def test_a_read_around_some_keys_leaves_other_series_out(spark, tmp_path):
+    table, resolved = layered_table(spark, tmp_path)
+    keys = spark.createDataFrame([("b", 1), ("d", 1)], "series string, hour int")
+    assert tuples(table.read_around(["0"], keys), "series") == [("b", 1, 2), ("d", 1, 2)]
+    assert resolved == [("b", 1, 1), ("b", 1, 2)]
+    assert tuples(table.read_around([], keys.limit(0))) == []
