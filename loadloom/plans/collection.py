@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.times import month_label, on_full_hour
+from loadloom.operators.cleaning import keep_first_sorted
 from loadloom.operators.instants import instant_masks
 from loadloom.operators.spines import for_each_month
 from loadloom.period import DEFAULT_PERIOD, Period
@@ -99,12 +100,13 @@ def weather_refresh_merge(
         f"{STATION_HOURS_SCHEMA}, response_id bigint, delivered boolean",
         partition=month_label("timestamp"),
         resolve=_newest_observation,
+        series=STATION,
     )
 
     def store_deliveries() -> None:
         if not table.progress():
             unfetched = {"response_id": F.lit(None).cast("long"), "delivered": F.lit(True)}
-            stations = clean_stations(raw, period).withColumns(unfetched)
+            stations = clean_stations(raw, period, keep_first_sorted).withColumns(unfetched)
             table.merge_unique(stations, deliveries_stored=1)
 
     checked, _ = run_together(

@@ -76,3 +76,8 @@ def test_a_read_around_some_keys_leaves_other_series_out(spark, tmp_path):
     assert tuples(table.read_around(["0"], keys), "series") == [("b", 1, 2), ("d", 1, 2)]
     assert resolved == [("b", 1, 1), ("b", 1, 2)]
     assert tuples(table.read_around([], keys.limit(0))) == []
+
+
+@pytest.mark.parametrize("name", ["weather_refresh_merge", "store_upsert"])
+def test_series_that_were_written_once_are_returned_without_a_shuffle(spark, awkward_dir, name):
+    assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(JOBS[name](spark, awkward_dir)))
