@@ -10,6 +10,7 @@ from loadloom.jobs import JOBS
 from loadloom.operators.cleaning import keep_first, keep_first_sorted, keep_last
 from loadloom.sources import measurement_store, stored_table
 from loadloom.sources.tables import read_table
+from loadloom.streaming.joined import LiveLoadWeather
 from tests.support import NO_BROADCASTS, assert_same_table, plan_of, settings, tuples
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -81,3 +82,16 @@ def test_a_read_around_some_keys_leaves_other_series_out(spark, tmp_path):
 @pytest.mark.parametrize("name", ["weather_refresh_merge", "store_upsert"])
 def test_series_that_were_written_once_are_returned_without_a_shuffle(spark, awkward_dir, name):
     assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(JOBS[name](spark, awkward_dir)))
+
+
+def test_a_first_batch_averages_its_stations_as_they_are_stored(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def stop(live, hours, stations):
+        plans.append(plan_of(stations))
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(LiveLoadWeather, "combine", stop)
+    with settings(spark, NO_BROADCASTS), pytest.raises(Exception, match="stopped by the test"):
+        JOBS["stream_load_weather_join"](spark, awkward_dir)
+    assert "FileScan" in plans[0] and "Exchange hashpartitioning" not in plans[0]
