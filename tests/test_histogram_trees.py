@@ -91,6 +91,7 @@ def test_a_level_of_a_deep_tree_takes_one_stage_and_leaves_no_cache(spark):
         "continuous_retraining",
         "recursive_day_ahead",
         "load_forecast",
+        "province_temperature_model",
     ],
 )
 def test_jobs_fit_large_train_sets_from_histograms(spark, awkward_dir, monkeypatch, name):
