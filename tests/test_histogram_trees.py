@@ -92,6 +92,7 @@ def test_a_level_of_a_deep_tree_takes_one_stage_and_leaves_no_cache(spark):
         "recursive_day_ahead",
         "load_forecast",
         "province_temperature_model",
+        "boosting_curve",
     ],
 )
 def test_jobs_fit_large_train_sets_from_histograms(spark, awkward_dir, monkeypatch, name):
