@@ -106,7 +106,7 @@ def features_hourly(
     if processed:
         rows = merge_processed(spark, source_dir, PROCESSED_SERIES, period)
     else:
-        rows = build_features(spark, source_dir, period)
+        rows = build_features(spark, source_dir, period, keep_first_sorted)
     return publish_features(rows, job_folder(spark, output_dir, "features_hourly"))
 
 

@@ -95,3 +95,15 @@ def test_a_first_batch_averages_its_stations_as_they_are_stored(spark, awkward_d
     with settings(spark, NO_BROADCASTS), pytest.raises(Exception, match="stopped by the test"):
         JOBS["stream_load_weather_join"](spark, awkward_dir)
     assert "FileScan" in plans[0] and "Exchange hashpartitioning" not in plans[0]
+
+
+def assert_weather_travels_narrow(rows) -> None:
+    """Repeats fold before the shuffle, and no measure takes a row id or a count along."""
+    plan = plan_of(rows)
+    assert re.search(r"Exchange .*city.*\n.*WindowGroupLimit .*Partial", plan)
+    assert not re.search(r"Exchange .*\n.*partial_(avg|min_by)\(temp_c", plan)
+
+
+def test_weather_travels_narrow_into_the_feature_table(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("loadloom.plans.features.publish_features", lambda rows, folder: rows)
+    assert_weather_travels_narrow(JOBS["features_hourly"](spark, awkward_dir))
