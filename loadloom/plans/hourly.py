@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadloom.functions import any_of
 from loadloom.functions.numbers import count_present
 from loadloom.functions.times import add_hours, hours_between, on_full_hour
+from loadloom.operators.cleaning import keep_first_sorted
 from loadloom.operators.ordered import fill_gaps, top_rows, with_row_lags, with_time_lags
 from loadloom.operators.profiling import series_extent
 from loadloom.period import DEFAULT_PERIOD, Period
@@ -48,7 +49,8 @@ def weather_city_hourly(
     period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Publish one clean weather series per station, with a CSV folder for each."""
-    stations = clean_stations(read_table(spark, source_dir, "weather_raw"), period)
+    raw = read_table(spark, source_dir, "weather_raw")
+    stations = clean_stations(raw, period, keep_first_sorted)
     return publish_stations(stations, job_folder(spark, output_dir, "weather_city_hourly"))
 
 
@@ -66,7 +68,8 @@ def weather_mean_hourly(
     period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Publish each area's hourly weather as the mean over its stations."""
-    means = mean_weather(clean_stations(read_table(spark, source_dir, "weather_raw"), period))
+    raw = read_table(spark, source_dir, "weather_raw")
+    means = mean_weather(clean_stations(raw, period))
     return publish(means, job_folder(spark, output_dir, "weather_mean_hourly"), order_by=AREA_HOUR)
 
 

@@ -107,3 +107,14 @@ def assert_weather_travels_narrow(rows) -> None:
 def test_weather_travels_narrow_into_the_feature_table(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("loadloom.plans.features.publish_features", lambda rows, folder: rows)
     assert_weather_travels_narrow(JOBS["features_hourly"](spark, awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["weather_city_hourly"])
+def test_weather_travels_narrow_into_its_series(spark, awkward_dir, monkeypatch, name):
+    def stop(rows, folder, **layout):
+        assert_weather_travels_narrow(rows)
+        raise InterruptedError
+
+    monkeypatch.setattr("loadloom.plans.hourly.publish", stop)
+    with pytest.raises(InterruptedError):
+        JOBS[name](spark, awkward_dir)
