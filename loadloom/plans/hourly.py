@@ -69,7 +69,7 @@ def weather_mean_hourly(
 ) -> DataFrame:
     """Publish each area's hourly weather as the mean over its stations."""
     raw = read_table(spark, source_dir, "weather_raw")
-    means = mean_weather(clean_stations(raw, period))
+    means = mean_weather(clean_stations(raw, period, keep_first_sorted))
     return publish(means, job_folder(spark, output_dir, "weather_mean_hourly"), order_by=AREA_HOUR)
 
 

@@ -109,7 +109,7 @@ def test_weather_travels_narrow_into_the_feature_table(spark, awkward_dir, monke
     assert_weather_travels_narrow(JOBS["features_hourly"](spark, awkward_dir))
 
 
-@pytest.mark.parametrize("name", ["weather_city_hourly"])
+@pytest.mark.parametrize("name", ["weather_city_hourly", "weather_mean_hourly"])
 def test_weather_travels_narrow_into_its_series(spark, awkward_dir, monkeypatch, name):
     def stop(rows, folder, **layout):
         assert_weather_travels_narrow(rows)
