@@ -203,7 +203,7 @@ def feature_coverage(
         "n_complete": FEATURE_FIELDS,
     }
     months = (
-        build_features(spark, source_dir, period)
+        build_features(spark, source_dir, period, keep_first_sorted)
         .where(on_full_hour())
         .groupBy("area", F.trunc("timestamp", "month").alias("month_start"))
         .agg(

@@ -118,3 +118,7 @@ def test_weather_travels_narrow_into_its_series(spark, awkward_dir, monkeypatch,
     monkeypatch.setattr("loadloom.plans.hourly.publish", stop)
     with pytest.raises(InterruptedError):
         JOBS[name](spark, awkward_dir)
+
+
+def test_weather_travels_narrow_into_the_coverage(spark, awkward_dir):
+    assert_weather_travels_narrow(JOBS["feature_coverage"](spark, awkward_dir))
