@@ -1,6 +1,7 @@
 """The task side of `histogram_trees`: binning rows, and summing their residuals by bin."""
 
 import gc
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -11,11 +12,13 @@ import pyarrow as pa
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # The splits of one level of a tree: the node, its feature and the last bin that goes left.
 Splits = Sequence[tuple[int, int, int]]
+# One child of each node of a level: 0 for the left and 1 for the right.
+Sides = Sequence[int]
 
 # Enough to make a numpy call worth its cost, and few enough to stay in the processor's cache.
 _BLOCK_CELLS = 65_536
-# Features are summed two at a time, at half the cost, while their joint histogram is this small.
-_MAX_PAIR_SLOTS = 8_192
+# Several features are summed at the cost of one while a node's joint histogram is this small.
+_MAX_GROUP_SLOTS = 2_048
 
 
 def bin_type(edges: Sequence[np.ndarray]) -> np.dtype:
@@ -60,13 +63,73 @@ def unpacked(row: tuple[bytes, bytes, bytes], kind: np.dtype) -> Block:
     return bins.reshape(len(counts), -1).T.copy(), narrow_counts, totals
 
 
-def _nodes(bins: np.ndarray, levels: Sequence[Splits]) -> np.ndarray:
-    """Each cell's node below ``levels``. Node k leads to 2k and 2k + 1, or unsplit to 2k alone.
+def feature_groups(sizes: Sequence[int]) -> list[list[int]]:
+    """The features that are summed in one pass, given each one's number of bins."""
 
-    Comparing whole columns of bytes for every node is faster than one lookup for every cell.
+    def slots(group: list[int]) -> int:
+        return math.prod(sizes[feature] for feature in group)
+
+    groups = []
+    for feature in sorted(range(len(sizes)), key=lambda feature: -sizes[feature]):
+        smallest = min(groups, key=slots, default=None)
+        if smallest and sizes[feature] > 1 and slots([feature, *smallest]) <= _MAX_GROUP_SLOTS:
+            smallest.insert(0, feature)
+        else:
+            groups.append([feature])
+    return groups
+
+
+class Cells:
+    """A block that follows the growth of trees: it keeps each cell's node and its residuals."""
+
+    def __init__(self, block: Block, sizes: Sequence[int]):
+        self._bins, counts, totals = block
+        # As the two parts of a complex number, a count and a sum are added in one step.
+        self._weights = counts + 1j * totals
+        self._slots = []
+        for first, *others in feature_groups(sizes):
+            slots = self._bins[first]
+            for feature in others:
+                slots = slots * np.uint16(sizes[feature]) + self._bins[feature]
+            self._slots.append(slots)
+        self._start_tree()
+
+    def add_to(self, tables: Sequence[np.ndarray], levels: Sequence[Splits], sides: Sides) -> None:
+        """Add the cells that `histograms` asks for to each group's table of nodes and slots."""
+        nodes, weights, slots = self._nodes_below(levels), self._weights, self._slots
+        if levels:
+            is_wanted = np.equal.outer(sides, (0, 1)).ravel()
+            wanted = np.flatnonzero(is_wanted.take(nodes))
+            nodes, weights = nodes.take(wanted) // 2, weights.take(wanted)
+            slots = (of_group.take(wanted) for of_group in slots)
+        starts = nodes * np.intp(tables[0].shape[1])
+        for table, of_group in zip(tables, slots, strict=True):
+            np.add.at(table.reshape(-1), starts + of_group, weights)
+
+    def subtract(self, levels: Sequence[Splits], estimates: np.ndarray) -> None:
+        """`less_tree` in place, after which the next tree begins."""
+        self._weights.imag -= self._weights.real * estimates.take(self._nodes_below(levels))
+        self._start_tree()
+
+    def _start_tree(self) -> None:
+        self._nodes, self._depth = np.zeros(len(self._weights), np.uint8), 0
+
+    def _nodes_below(self, levels: Sequence[Splits]) -> np.ndarray:
+        self._nodes = _descend(self._bins, self._nodes, levels, self._depth)
+        self._depth = len(levels)
+        return self._nodes
+
+
+def _descend(
+    bins: np.ndarray, nodes: np.ndarray, levels: Sequence[Splits], passed: int = 0
+) -> np.ndarray:
+    """Each cell's node below ``levels``, from its node below the first ``passed`` of them.
+
+    Node k leads to 2k and 2k + 1, or unsplit to 2k alone. Comparing whole columns of bytes for
+    every node is faster than one lookup for every cell.
     """
-    nodes = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(levels) - 1))
-    for splits in levels:
+    nodes = nodes.astype(np.min_scalar_type(2 ** len(levels) - 1))
+    for splits in levels[passed:]:
         goes_right = np.zeros(len(nodes), bool)
         for node, feature, last_left in splits:
             goes_right |= (nodes == node) & (bins[feature] > last_left)
@@ -77,54 +140,37 @@ def _nodes(bins: np.ndarray, levels: Sequence[Splits]) -> np.ndarray:
 def less_tree(block: Block, levels: Sequence[Splits], estimates: np.ndarray) -> Block:
     """The block with the residuals that remain after a tree whose leaves give ``estimates``."""
     bins, counts, totals = block
-    return bins, counts, totals - counts * estimates.take(_nodes(bins, levels))
+    leaves = _descend(bins, np.zeros(len(counts), np.uint8), levels)
+    return bins, counts, totals - counts * estimates.take(leaves)
 
 
 def histograms(
-    blocks: Iterable[Block], levels: Sequence[Splits], sides: Sequence[int], shape: tuple[int, int]
-) -> Iterator[np.ndarray]:
+    blocks: Iterable[Cells], levels: Sequence[Splits], sides: Sides, sizes: Sequence[int]
+) -> np.ndarray:
     """The blocks' row counts and residual sums, each by node, feature and bin.
 
     Without ``levels`` the one node is the root. Otherwise each node of the last level stands for
-    one of its children: the left if its entry in ``sides`` is 0, else the right.
+    its child on the given side.
     """
+    groups = feature_groups(sizes)
+    shapes = [[sizes[feature] for feature in group] for group in groups]
+    tables = np.zeros((len(groups), len(sides), max(map(math.prod, shapes))), complex)
+    for cells in blocks:
+        cells.add_to(tables, levels, sides)
+    sums = np.zeros((len(sides), len(sizes), max(sizes)), complex)
+    for group, shape, table in zip(groups, shapes, tables, strict=True):
+        rest = table[:, : math.prod(shape)]
+        for feature, size in zip(group, shape, strict=True):
+            joint = rest.reshape(len(sides), size, -1)
+            sums[:, feature, :size], rest = joint.sum(axis=2), joint.sum(axis=1)
+    return np.stack([sums.real, sums.imag])
+
+
+def streamed_histograms(
+    blocks: Iterable[Block], levels: Sequence[Splits], sides: Sides, sizes: Sequence[int]
+) -> Iterator[np.ndarray]:
+    """`histograms` as a task of its own, which holds one block at a time."""
     # A worker collects garbage after each task, and walking its imports outlasts so short a task.
     if not gc.get_freeze_count():
         gc.freeze()
-    n_features, n_bins = shape
-    width = 2 if len(sides) * n_bins**2 <= _MAX_PAIR_SLOTS else 1
-    groups = [range(n_features)[first : first + width] for first in range(0, n_features, width)]
-    tables = [np.zeros((len(sides), *[n_bins] * len(group)), complex) for group in groups]
-    slot_type = np.min_scalar_type(tables[0].size)
-    for block in blocks:
-        nodes, bins, counts, totals = _on_sides(block, levels, sides)
-        # As the two parts of a complex number, a count and a sum are added in one step.
-        weights = np.empty(len(counts), complex)
-        weights.real, weights.imag = counts, totals
-        for group, table in zip(groups, tables, strict=True):
-            slots = nodes.astype(slot_type)
-            for feature in group:
-                slots *= n_bins
-                slots += bins[feature]
-            np.add.at(table.reshape(-1), slots.astype(np.intp), weights)
-    margins = []
-    for table in tables:
-        margins += [table.sum(axis=2), table.sum(axis=1)] if table.ndim == 3 else [table]
-    sums = np.stack(margins, axis=1)
-    yield np.stack([sums.real, sums.imag])
-
-
-def _on_sides(
-    block: Block, levels: Sequence[Splits], sides: Sequence[int]
-) -> tuple[np.ndarray, ...]:
-    """The cells that `histograms` sums: their nodes, followed by their part of the block."""
-    bins = block[0]
-    nodes = _nodes(bins, levels[:-1])
-    if not levels:
-        return nodes, *block
-    wanted = np.zeros(len(nodes), bool)
-    for node, feature, last_left in levels[-1]:
-        is_on_side = np.greater if sides[node] else np.less_equal
-        wanted |= (nodes == node) & is_on_side(bins[feature], last_left)
-    cells = np.flatnonzero(wanted)
-    return tuple(part.take(cells, axis=-1) for part in (nodes, *block))
+    yield histograms((Cells(block, sizes) for block in blocks), levels, sides, sizes)

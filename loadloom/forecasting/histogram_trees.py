@@ -1,16 +1,19 @@
 """Gradient boosting on many rows, by MLlib's rules and with an MLlib model as the result.
 
 Every train row counts in every split. The rows are binned once, those with equal bins are folded
-into a cell, and the cells stay on the executors as columns of bytes. For each level of a tree, a
-Spark job sums the residuals by bin in the smaller child of every split. The other child's sums are
-what is left of the parent's. Only these histograms are collected.
+into a cell, and the cells stay on the executors as columns of bytes. For each level of a tree, the
+tasks sum the residuals by bin in the smaller child of every split. The other child's sums are what
+is left of the parent's. Only these histograms leave a task.
+
+Starting a task and handing it its cells costs several times as much as summing them, so all trees
+grow in one barrier stage. That needs fixed executors which can hold the cells and have the shared
+folder mounted. Otherwise the same trees grow from a Spark job per level.
 """
 
 import json
 import math
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,7 +22,8 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.forecasting import binned_rows
+from loadloom.forecasting import binned_rows, shared_sums, tree_growth
+from loadloom.forecasting.tree_growth import Factors, Tree
 from loadloom.sources.filesystem import Location
 from loadloom.workspace import job_folder, scratch_table, small_table
 
@@ -30,12 +34,12 @@ MAX_DEPTH = 10
 _EDGE_ROWS = 10_000
 # Tasks below the first size cost more to start than to run, and tasks above the second no longer
 # fit comfortably in an executor's cache.
-_MIN_TASK_CELLS, _MAX_TASK_CELLS = 400_000, 6_000_000
+_MIN_TASK_CELLS, _MAX_TASK_CELLS = 50_000, 6_000_000
+# The cells times features that a task may keep through a whole fit, at about three bytes each.
+_MAX_HELD_BINS = 250_000_000
 # The histograms of more tasks than this are added up on the executors first.
 _MAX_COLLECTED = 64
 _TREES_PER_CHECKPOINT = 25
-# Numbers this close count as equal, so that the order of a sum cannot decide a split.
-_ROUNDING = 1e-9
 
 _NODES_SCHEMA = (
     "treeID int, nodeData struct<id int, prediction double, impurity double, "
@@ -44,24 +48,8 @@ _NODES_SCHEMA = (
 )
 
 # Ship the task code with the job, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(binned_rows)
-
-
-@dataclass(frozen=True)
-class _Tree:
-    """The splits by level, and the row count and residual sum of each node below the last level.
-
-    A leaf holds ``scale`` times its mean residual, and the model adds ``weight`` times that.
-    """
-
-    levels: list[binned_rows.Splits]
-    counts: np.ndarray
-    totals: np.ndarray
-    scale: float
-    weight: float
-
-    def estimates(self) -> np.ndarray:
-        return self.weight * self.scale * self.totals / np.maximum(self.counts, 1)
+for _module in (binned_rows, shared_sums, tree_growth):
+    cloudpickle.register_pickle_by_value(_module)
 
 
 def fit(regressor: GBTRegressor, rows: DataFrame, n_rows: int) -> GBTRegressionModel:
@@ -70,10 +58,23 @@ def fit(regressor: GBTRegressor, rows: DataFrame, n_rows: int) -> GBTRegressionM
     Each of the ``n_rows`` rows has a unique ``key``, a ``label`` and an array of ``features``, all
     finite. They are read twice, so pass a stored table.
     """
+    spark, depth = rows.sparkSession, regressor.getMaxDepth()
     edges = _bin_edges(rows, n_rows, regressor.getMaxBins(), regressor.getSeed())
-    shape = len(edges), max(map(len, edges)) + 1
-    trees = _boost(regressor, _blocks(rows, edges), shape)
-    return _as_model(rows.sparkSession, regressor, trees, edges)
+    sizes = [len(cuts) + 1 for cuts in edges]
+    # The first tree fits the labels, and each later one the gradient: twice the residuals.
+    factors = [(1.0, 1.0), *[(2.0, regressor.getStepSize())] * (regressor.getMaxIter() - 1)]
+    cells = _cells(rows, edges)
+    n_cells, folder, slots = cells.count(), _mounted_folder(spark), _barrier_slots(spark)
+    most_tasks = math.ceil(n_cells / _MIN_TASK_CELLS)
+    if folder and n_cells * len(edges) <= slots * _MAX_HELD_BINS:
+        blocks = _blocks(cells, edges, min(most_tasks, slots))
+        trees = _boost_in_one_stage(blocks, sizes, depth, factors, folder)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        waves = math.ceil(n_cells / (_MAX_TASK_CELLS * cores))
+        blocks = _blocks(cells, edges, min(most_tasks, waves * cores))
+        trees = _boost_by_level(blocks, sizes, depth, factors)
+    return _as_model(spark, regressor, trees, edges)
 
 
 def _bin_edges(rows: DataFrame, n_rows: int, bins: int, seed: int) -> list[np.ndarray]:
@@ -100,37 +101,74 @@ def _even_cuts(column: np.ndarray, bins: int) -> np.ndarray:
     return midpoints[chosen]
 
 
-def _blocks(rows: DataFrame, edges: Sequence[np.ndarray]) -> RDD:
-    """The rows as `binned_rows.Block`, in even tasks that fill whole waves of the cores."""
-    cells = scratch_table(
+def _cells(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
+    """Each ``cell`` with its number of rows ``n`` and the ``total`` of their labels."""
+    return scratch_table(
         rows.select("label", "features")
         .mapInArrow(partial(binned_rows.binned, edges=edges), "label double, cell binary")
         .groupBy("cell")
         .agg(F.count("*").alias("n"), F.sum("label").alias("total")),
         "cells",
     )
-    n_cells, cores = cells.count(), rows.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_cells / (_MAX_TASK_CELLS * cores))
+
+
+def _blocks(cells: DataFrame, edges: Sequence[np.ndarray], tasks: int) -> RDD:
+    """The cells as `binned_rows.Block`, in even tasks."""
     return (
-        cells.repartition(min(math.ceil(n_cells / _MIN_TASK_CELLS), waves * cores), "cell")
+        cells.repartition(tasks, "cell")
         .mapInArrow(binned_rows.packed, "cell binary, n binary, total binary")
         .rdd.map(partial(binned_rows.unpacked, kind=binned_rows.bin_type(edges)))
     )
 
 
-def _boost(regressor: GBTRegressor, blocks: RDD, shape: tuple[int, int]) -> list[_Tree]:
-    """The first tree fits the labels, and each later one the gradient: twice the residuals.
+def _mounted_folder(spark: SparkSession) -> str | None:
+    """A new path in the shared folder, if tasks can open that like a folder of their own."""
+    folder = Location(spark, job_folder(spark, None, "histograms"))
+    return folder.absolute_path() if folder.uri().startswith("file:") else None
+
+
+def _barrier_slots(spark: SparkSession) -> int:
+    """How many tasks Spark can promise to run at the same time."""
+    context = spark.sparkContext
+    if context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return 0
+    scala = context._jsc.sc()
+    return scala.maxNumConcurrentTasks(scala.resourceProfileManager().defaultResourceProfile())
+
+
+def _boost_in_one_stage(
+    blocks: RDD, sizes: Sequence[int], depth: int, factors: Sequence[Factors], folder: str
+) -> list[Tree]:
+    """The tasks keep their cells from the first tree to the last."""
+
+    def numbered(own: Iterable[binned_rows.Block]) -> Iterable[tuple[int, dict]]:
+        return enumerate(map(vars, tree_growth.grow_together(own, sizes, depth, factors, folder)))
+
+    # Spark runs a failed barrier stage again only if a shuffle follows it.
+    grown = blocks.barrier().mapPartitions(numbered).partitionBy(1).collectAsMap()
+    return [Tree(**grown[number]) for number in range(len(factors))]
+
+
+def _boost_by_level(
+    blocks: RDD, sizes: Sequence[int], depth: int, factors: Sequence[Factors]
+) -> list[Tree]:
+    """Every level is a Spark job over the cached cells, of which there may be any number.
 
     The residuals are checkpointed now and then, so a lost executor does not cost the fit.
     """
+
+    def summed(levels: list[binned_rows.Splits], sides: binned_rows.Sides) -> np.ndarray:
+        of_task = partial(binned_rows.streamed_histograms, levels=levels, sides=sides, sizes=sizes)
+        return blocks.mapPartitions(of_task).treeReduce(np.add, steps)
+
+    steps = 1 if blocks.getNumPartitions() <= _MAX_COLLECTED else 2
     trees, cached = [], []
     try:
-        for number in range(max(regressor.getMaxIter(), 1)):
+        for number, of_tree in enumerate(factors):
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if number % _TREES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
-            factors = (2.0, regressor.getStepSize()) if trees else (1.0, 1.0)
-            tree = _Tree(*_grow(blocks, regressor.getMaxDepth(), shape), *factors)
+            tree = tree_growth.grow(summed, depth, of_tree)
             trees.append(tree)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
@@ -143,51 +181,8 @@ def _boost(regressor: GBTRegressor, blocks: RDD, shape: tuple[int, int]) -> list
     return trees
 
 
-def _grow(blocks: RDD, depth: int, shape: tuple[int, int]) -> tuple[list, np.ndarray, np.ndarray]:
-    """The levels, counts and totals of the `_Tree` that fits the blocks' residuals."""
-
-    def summed(levels: list[binned_rows.Splits], sides: list[int]) -> np.ndarray:
-        of_task = partial(binned_rows.histograms, levels=levels, sides=sides, shape=shape)
-        return blocks.mapPartitions(of_task).treeReduce(np.add, steps)
-
-    steps = 1 if blocks.getNumPartitions() <= _MAX_COLLECTED else 2
-    levels, sums = [], summed([], [0])
-    leaves = sums[:, :, 0].sum(axis=-1)
-    for level in range(depth):
-        if level:
-            sides = leaves[0].reshape(-1, 2).argmin(axis=1)
-            smaller = summed(levels, sides.tolist())
-            sums = (sums - smaller).repeat(2, axis=1)
-            sums[:, 2 * np.arange(len(sides)) + sides] = smaller
-        splits, children = _best_splits(sums)
-        if not splits:
-            break
-        levels, leaves = [*levels, splits], children
-    return levels, *leaves
-
-
-def _best_splits(sums: np.ndarray) -> tuple[binned_rows.Splits, np.ndarray]:
-    """The splits that cut squared error most, and the count and sum of each node below them.
-
-    Of equal splits, that of the first feature and bin wins.
-    """
-    n_nodes, _, n_bins = sums[0].shape
-    up_to = sums.cumsum(axis=-1)
-    sides = np.stack([up_to, up_to[..., -1:] - up_to], axis=-1).reshape(2, n_nodes, -1, 2)
-    left_n, right_n = np.moveaxis(sides[0], -1, 0)
-    left_mean, right_mean = np.moveaxis(sides[1] / np.maximum(sides[0], 1), -1, 0)
-    gap = np.abs(left_mean - right_mean)
-    gains = left_n * right_n * np.where(gap > _ROUNDING * np.abs(left_mean), gap, 0) ** 2
-    highest = gains.max(axis=1)
-    best = (gains >= highest[:, None] * (1 - _ROUNDING)).argmax(axis=1)
-    splits = [(node, *divmod(int(best[node]), n_bins)) for node in np.flatnonzero(highest).tolist()]
-    # A cut after the last bin sends all rows of an unsplit node to the left.
-    cuts = np.where(highest, best, n_bins - 1)
-    return splits, sides[:, np.arange(n_nodes), cuts].reshape(2, -1)
-
-
 def _as_model(
-    spark: SparkSession, regressor: GBTRegressor, trees: list[_Tree], edges: Sequence[np.ndarray]
+    spark: SparkSession, regressor: GBTRegressor, trees: list[Tree], edges: Sequence[np.ndarray]
 ) -> GBTRegressionModel:
     """MLlib takes ready-made trees only as a saved model, so they go through the shared folder."""
     folder = job_folder(spark, None, "trees")
@@ -220,7 +215,7 @@ def _as_model(
     return GBTRegressionModel.load(folder)
 
 
-def _saved_nodes(tree: _Tree, edges: Sequence[np.ndarray]) -> list[tuple]:
+def _saved_nodes(tree: Tree, edges: Sequence[np.ndarray]) -> list[tuple]:
     """The tree's nodes as in `_NODES_SCHEMA`, numbered parent first and then left before right.
 
     No split needs the variance within a leaf, so a node's impurity is that between its leaves.

@@ -20,8 +20,8 @@ from loadloom.workspace import materialize
 
 IMPORTANCES_SCHEMA = "feature string, importance double, rank int"
 
-# Boosting runs a Spark job per tree level. MLlib's tasks start faster, but spend several times as
-# long on a row as those of `histogram_trees`, which take over above this many rows.
+# MLlib runs a Spark job per tree level, and spends many times as long on a row as
+# `histogram_trees`, which takes over above this many rows.
 _MAX_MLLIB_ROWS = 50_000
 # MLlib's tasks below the first size cost more to start than to run, and tasks above the second no
 # longer fit comfortably in an executor's cache.
@@ -65,9 +65,8 @@ class LoadModel:
         """Fit on the train rows, of which there must be some, across the cluster.
 
         The sampled split points depend on the train rows and not on how they were read; for MLlib,
-        the rows are therefore dealt out and ordered by their keys. The examples and the running
-        predictions are checkpointed into the shared folder, so a lost executor costs a few trees
-        and not the fit, and the many small tasks carry little lineage.
+        the rows are therefore dealt out and ordered by their keys. The examples are stored in the
+        shared folder, so a lost executor costs only trees, and the tasks carry little lineage.
         """
         regressor = GBTRegressor(
             labelCol=LABEL,
