@@ -35,6 +35,7 @@ from loadloom.functions.times import DAY_HOURS, add_hours
 from loadloom.period import DEFAULT_PERIOD, LOCAL_ZONE, Period
 from loadloom.plans.features import build_detailed_features, build_features
 from loadloom.series.energy import AREA_HOUR, forecast_pairs
+from loadloom.series.weather import keep_first_by_hour
 from loadloom.sources.feature_files import read_feature_files
 from loadloom.sources.sinks import write_figures, write_parquet
 from loadloom.sources.tables import read_table
@@ -117,7 +118,8 @@ def model_vs_provider(
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Score the day-ahead model and the provider's forecast on the same hours of each area."""
-    rows = HoldOut.of(usable_rows(build_features(spark, source_dir, period), test_start))
+    hours = build_features(spark, source_dir, period, keep_first_by_hour)
+    rows = HoldOut.of(usable_rows(hours, test_start))
     model = fit_if_possible(rows, LAG_VARIANTS["lags_24_168"], boosting)
     provider = (
         forecast_pairs(read_table(spark, source_dir, "energy_raw"), period)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import quoted
 from loadloom.functions.numbers import Limits, row_mean, row_std
-from loadloom.operators.cleaning import KeepFirst, clean_series, keep_first, with_timestamp
+from loadloom.operators.cleaning import (
+    KeepFirst,
+    clean_series,
+    keep_first,
+    keep_first_sorted,
+    with_timestamp,
+)
 from loadloom.operators.columns import require_columns
 from loadloom.operators.reshape import widen
 from loadloom.period import Period
@@ -42,6 +48,11 @@ STATION_HOUR = [*STATION, "timestamp"]
 MEASURES_SCHEMA = ", ".join(f"{name} double" for name in WEATHER_MEASURES)
 STATION_HOURS_SCHEMA = f"area string, city string, timestamp timestamp, {MEASURES_SCHEMA}"
 
+# So many readings are light work for one task.
+_TASK_READINGS = 1_000_000
+# Counting hours in this many groups shuffles next to nothing, and still shows a crowded one.
+_HOUR_GROUPS = 1024
+
 
 def with_station(rows: DataFrame) -> DataFrame:
     """Lower-case ``city``, which together with ``area`` identifies a station."""
@@ -73,6 +84,21 @@ def first_deliveries(
     return clean_series(with_station(raw), STATION, "time", columns, "row_id", period, keep=keep)
 
 
+def keep_first_by_hour(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """`keep_first` in a shuffle by area and hour, which a summary of the stations then reuses.
+
+    Repeats travel unfolded that way, so the rows are counted first. `keep_first` takes over if an
+    hour is crowded, or if the rows are too few for a second shuffle to matter.
+    """
+    groups = rows.groupBy(F.pmod(F.hash(*AREA_HOUR), _HOUR_GROUPS)).count()
+    n_rows, largest = groups.agg(F.sum("count"), F.max("count")).first()
+    if (n_rows or 0) <= _TASK_READINGS or largest - n_rows / _HOUR_GROUPS > _TASK_READINGS:
+        return keep_first(rows, keys, order)
+    # A time tells rows apart sooner than a name does, which makes the sort cheaper.
+    time_first = sorted(keys, key=lambda name: name != "timestamp")
+    return keep_first_sorted(rows.repartition(*AREA_HOUR), time_first, order)
+
+
 def clean_stations(raw: DataFrame, period: Period, keep: KeepFirst = keep_first) -> DataFrame:
     """One series of the five measures per station. Implausible values stay."""
     return first_deliveries(raw, period, keep=keep).drop("row_id")
@@ -114,10 +140,12 @@ def temperature_columns(stations: DataFrame, by: str, entries: Sequence[object])
     )
 
 
-def wide_temperatures(raw: DataFrame, period: Period, cities: Sequence[str] = ()) -> DataFrame:
+def wide_temperatures(
+    raw: DataFrame, period: Period, cities: Sequence[str] = (), keep: KeepFirst = keep_first
+) -> DataFrame:
     """Each area's clean temperatures by province, or by ``cities``; see `temperature_columns`."""
     by, grouping = ("city", {}) if cities else ("province", {"province": "province"})
-    stations = first_deliveries(raw, period, grouping | {"temp": "temp_c"})
+    stations = first_deliveries(raw, period, grouping | {"temp": "temp_c"}, keep)
     return temperature_columns(stations, by, temperature_entries(cities))
 
 
