@@ -14,7 +14,7 @@ from loadloom.period import Period
 
 SHOWN_ROWS = 5
 
-# `keep_first` or `keep_first_sorted`.
+# `keep_first`, `keep_first_sorted` or `keep_all`.
 KeepFirst = Callable[[DataFrame, Sequence[str], str], DataFrame]
 
 
@@ -45,8 +45,12 @@ def keep_first_sorted(rows: DataFrame, keys: Sequence[str], order: str) -> DataF
     Repeats still shrink to one row per task first. But a row travels with its ``order`` once, and
     not once per column.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last(order)))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return _keep_top(rows, keys, F.asc_nulls_last(order))
+
+
+def keep_all(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Stands in for `keep_first` where a later step drops the repeats in a shuffle of its own."""
+    return rows
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -54,6 +58,16 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return _keep_one(rows, keys, order, F.max_by)
 
 
+def keep_last_sorted(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """`keep_last` in the way of `keep_first_sorted`."""
+    return _keep_top(rows, keys, F.desc_nulls_last(order))
+
+
+def _keep_top(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def _keep_one(
     rows: DataFrame, keys: Sequence[str], order: str, pick: Callable[[ColumnOrName, str], Column]
 ) -> DataFrame:

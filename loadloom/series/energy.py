@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import Limits
-from loadloom.operators.cleaning import clean_series, finite_rows
+from loadloom.operators.cleaning import KeepFirst, clean_series, finite_rows, keep_first
 from loadloom.operators.columns import require_columns
 from loadloom.period import Period
 
@@ -35,11 +35,15 @@ AREA_HOUR = ["area", "timestamp"]
 
 
 def first_deliveries(
-    raw: DataFrame, period: Period, columns: Mapping[str, str] = ENERGY_NAMES, strict: bool = False
+    raw: DataFrame,
+    period: Period,
+    columns: Mapping[str, str] = ENERGY_NAMES,
+    strict: bool = False,
+    keep: KeepFirst = keep_first,
 ) -> DataFrame:
     """The row with the lowest ``row_id`` per area and valid instant, even if it has no values."""
     require_columns(raw, ["row_id", "area", "utc_timestamp", *columns], "energy_raw")
-    return clean_series(raw, ["area"], "utc_timestamp", columns, "row_id", period, strict)
+    return clean_series(raw, ["area"], "utc_timestamp", columns, "row_id", period, strict, keep)
 
 
 def clean_energy(raw: DataFrame, period: Period, strict: bool = False) -> DataFrame:

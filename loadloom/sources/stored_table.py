@@ -1,6 +1,7 @@
 """Upserts into plain Parquet that a stop cannot leave half done."""
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -13,12 +14,14 @@ from loadloom.functions import all_of
 from loadloom.session import configure
 from loadloom.sources.filesystem import Location
 from loadloom.sources.sinks import table_writer
-from loadloom.workspace import materialize
+from loadloom.workspace import materialize, task_count
 
 # A partition is rewritten once in this many of the batches that touch it.
 MAX_LAYERS = 8
 # A stretch is broadcast as one number.
 MAX_BROADCAST_STRETCHES = 1_000_000
+# A writing task sorts its rows, and a few times this many still do not spill.
+TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -120,8 +123,46 @@ class StoredTable:
 
     def merge_unique(self, rows: DataFrame, **progress: int) -> Change:
         """`merge` for rows that do not compete with each other, such as those of an aggregate."""
+        return self._commit(self._write_layer(rows), progress)
+
+    def merge_sorted(
+        self,
+        rows: DataFrame,
+        keep: Callable[[DataFrame, Sequence[str], str], DataFrame],
+        keys: Sequence[str],
+        order: str,
+    ) -> Change:
+        """`merge` in one shuffle, for a table with ``series`` that resolves rows as ``keep`` does.
+
+        Whole stretches go to the writing tasks, whose sort also brings the repeats together. They
+        are counted first: if one is too large for a task, repeats are folded before they travel.
+        """
+        placed = rows.to(self._schema).withColumn("part", self._partition)
+        sizes = placed.groupBy("part", self._stretch).count()
+        parts = sizes.groupBy("part").agg(F.sum("count").alias("n"), F.max("count").alias("top"))
+        n_rows, in_part, in_stretch = parts.agg(F.sum("n"), F.max("n"), F.max("top")).first()
+        if not n_rows or in_stretch > TASK_ROWS:
+            return self.merge_unique(keep(rows, keys, order))
+        pieces = placed.withColumn("_piece", F.pmod(self._stretch, math.ceil(in_part / TASK_ROWS)))
+        dealt = pieces.repartition(task_count(self._spark, n_rows, TASK_ROWS), "part", "_piece")
+        by = dict.fromkeys(["part", *(k for k in self._order_by if k in keys), *keys, "_piece"])
+        first = keep(dealt, list(by), order).drop("_piece")
+        return self._commit(self._write_placed(first, rebalance=False), {})
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current state no longer needs, for a retention job to expire.
+
+        Ask while no merge is running: the layer of an unfinished merge is listed too.
+        """
+        written = {
+            f"{self._folder}/data/{layer}/part={name}"
+            for layer in self._at("data").names()
+            for name in self._partitions_of(layer)
+        }
+        return sorted(written - set(self._folders(self._last_commit()["layers"])))
+
+    def _commit(self, added: dict[str, list[str]], progress: dict[str, int]) -> Change:
         commit = self._last_commit()
-        added = self._write_layer(rows)
         stacks = {name: commit["layers"].get(name, []) + stack for name, stack in added.items()}
         crowded = {name: stack for name, stack in stacks.items() if len(stack) > self._max_layers}
         if crowded:
@@ -137,18 +178,6 @@ class StoredTable:
         self._commit_file(version).create_text(json.dumps(state))
         return Change(self._scan(added), list(added))
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that the current state no longer needs, for a retention job to expire.
-
-        Ask while no merge is running: the layer of an unfinished merge is listed too.
-        """
-        written = {
-            f"{self._folder}/data/{layer}/part={name}"
-            for layer in self._at("data").names()
-            for name in self._partitions_of(layer)
-        }
-        return sorted(written - set(self._folders(self._last_commit()["layers"])))
-
     def _at(self, path: str) -> Location:
         return Location(self._spark, f"{self._folder}/{path}")
 
@@ -190,10 +219,12 @@ class StoredTable:
         return outside.unionByName(settle(inside))
 
     def _write_layer(self, rows: DataFrame) -> dict[str, list[str]]:
+        return self._write_placed(rows.to(self._schema).withColumn("part", self._partition))
+
+    def _write_placed(self, placed: DataFrame, rebalance: bool = True) -> dict[str, list[str]]:
         layer = uuid.uuid4().hex
         folder = f"{self._folder}/data/{layer}"
-        placed = rows.to(self._schema).withColumn("part", self._partition)
-        writer = table_writer(placed, folder, partition_by=["part"], order_by=self._order_by)
+        writer = table_writer(placed, folder, ["part"], self._order_by, rebalance=rebalance)
         writer.parquet(folder, compression="zstd")
         return {name: [layer] for name in self._partitions_of(layer)}
 

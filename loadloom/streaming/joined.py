@@ -7,7 +7,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.operators.cleaning import keep_first, keep_first_sorted
+from loadloom.operators.cleaning import keep_all, keep_first, keep_first_sorted
 from loadloom.operators.columns import union_by_name
 from loadloom.operators.reshape import merge_on_time
 from loadloom.period import DEFAULT_PERIOD, Period
@@ -46,7 +46,9 @@ class LiveJoin(LiveTable):
     ):
         super().__init__(spark, folder, sizing)
         self._period = period
-        self._energy = self.table("energy", ENERGY_SCHEMA, AREA_HOUR, first_per_hour)
+        self._energy = self.table(
+            "energy", ENERGY_SCHEMA, AREA_HOUR, first_per_hour, series=["area"]
+        )
         self._stations = self.table(
             "stations",
             f"{weather.STATION_HOURS_SCHEMA}, row_id bigint",
@@ -69,12 +71,14 @@ class LiveJoin(LiveTable):
         new_energy, new_weather = (
             batch.where(F.isnotnull(side)).select(f"{side}.*") for side in _SIDES
         )
-        new_hours = energy.first_deliveries(new_energy, self._period)
-        new_stations = weather.first_deliveries(new_weather, self._period, keep=keep_first_sorted)
+        new_hours = energy.first_deliveries(new_energy, self._period, keep=keep_all)
+        new_stations = weather.first_deliveries(new_weather, self._period, keep=keep_all)
         energy_change, weather_change = run_together(
             self.spark,
-            lambda: self._energy.merge_unique(new_hours),
-            lambda: self._stations.merge_unique(new_stations),
+            lambda: self._energy.merge_sorted(new_hours, keep_first_sorted, AREA_HOUR, "row_id"),
+            lambda: self._stations.merge_sorted(
+                new_stations, keep_first_sorted, STATION_HOUR, "row_id"
+            ),
         )
         parts = {*energy_change.partitions, *weather_change.partitions}
         changed = (change.rows.select(*AREA_HOUR) for change in (energy_change, weather_change))
