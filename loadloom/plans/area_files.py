@@ -18,7 +18,7 @@ from loadloom.sources.filesystem import Location
 from loadloom.sources.sinks import write_parquet
 from loadloom.sources.tables import SCHEMAS
 from loadloom.sources.text_files import listed_paths, path_below
-from loadloom.workspace import job_folder, materialize, run_together, small_table
+from loadloom.workspace import job_folder, materialize, run_together, scratch_table, small_table
 
 # The kinds of CSV file, and the raw tables that they become.
 CSV_KINDS = {"sun": "sun_daily", "day_length": "day_length_monthly"}
@@ -29,6 +29,7 @@ _ROW_KEY_SCHEMA = "kind string, area string, city string, position bigint"
 _MANIFEST_SCHEMA = "path string, area string, city string"
 # No job reads the sun times as texts.
 _OPTIONAL_COLUMNS = ("sunrise_avg", "sunset_avg")
+_LISTING_TASKS_PER_CORE = 4
 
 
 def import_area(
@@ -46,11 +47,13 @@ def import_area(
     ``sun``, ``day_length`` and ``features`` name files below ``source_dir``; ``city`` is that of
     the day lengths. See `load_area_files` for what comes of them.
     """
-    paths = dict(zip(KINDS, (sun, day_length, features), strict=True))
+    given = zip(KINDS, (sun, day_length, features), strict=True)
+    paths = {kind: path for kind, path in given if path}
     return _load(
         spark,
         source_dir,
-        {kind: path for kind, path in paths.items() if path},
+        paths,
+        _scans(spark, source_dir, paths),
         lambda rows: rows.withColumns({"area": F.lit(area), "city": F.lit(city)}),
         job_folder(spark, output_dir, "import_area"),
     )
@@ -75,13 +78,14 @@ def load_area_files(spark: SparkSession, root: str, manifest: DataFrame, folder:
     its ``position`` in its file. Nothing is cleaned; only empty text becomes null.
     """
     kinds = [kind for kind in KINDS if Location(spark, f"{root}/{kind}").exists()]
-    scan = spark.read.text([f"{root}/{kind}" for kind in kinds], recursiveFileLookup=True)
+    scans = _scans(spark, root, {kind: kind for kind in kinds})
+    listings = [listed_paths(scan, root) for scan in scans.values()]
     own_or_folder = F.array("path", F.regexp_replace("path", "/[^/]*$", ""))
     entries = require_columns(manifest, ["path", *_PLACE], "the manifest").select(
         F.col("path").alias("listed"), F.struct(*_PLACE).alias("place")
     )
     files = materialize(
-        listed_paths(scan, root)
+        union_by_name([small_table(spark, [], "path string"), *listings])
         .withColumn("listed", F.explode(own_or_folder))
         .join(entries.where("place.area IS NOT NULL"), "listed", "left")
         .groupBy("path")
@@ -91,7 +95,8 @@ def load_area_files(spark: SparkSession, root: str, manifest: DataFrame, folder:
     found = files.agg(F.collect_set(F.substring_index("path", "/", 1))).first()[0]
     places = files.select("path", F.inline("places"))
     paths = {kind: kind for kind in found}
-    return _load(spark, root, paths, lambda rows: join_summary(rows, places, ["path"]), folder)
+    with_place = partial(join_summary, summary=places, keys=["path"])
+    return _load(spark, root, paths, scans, with_place, folder)
 
 
 def file_fields(kind: str) -> list[StructField]:
@@ -103,20 +108,35 @@ def file_fields(kind: str) -> list[StructField]:
     return StructType.fromDDL(f"timestamp timestamp, {values}").fields
 
 
+def _scans(spark: SparkSession, root: str, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """List each kind's files once, as a scan of whole texts.
+
+    Left alone, Spark starts a task per folder for this, though a folder may hold a single file.
+    """
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    configure(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+    return {
+        kind: spark.read.text(f"{root}/{path}", wholetext=True, recursiveFileLookup=True)
+        for kind, path in paths.items()
+    }
+
+
 def _load(
     spark: SparkSession,
     root: str,
     paths: Mapping[str, str],
+    scans: Mapping[str, DataFrame],
     with_place: Callable[[DataFrame], DataFrame],
     folder: str,
 ) -> DataFrame:
     """Store the rows at each kind's path below ``root``, placed by the ``path`` of their file."""
 
     def store(kind: str, path: str) -> DataFrame:
-        read = partial(_read_csv, kind=kind) if kind in CSV_KINDS else _read_features
-        lines = read(configure(spark), root, path).withColumns(
-            {"path": F.col("origin.path"), "number": F.col("origin.number")}
-        )
+        if kind in CSV_KINDS:
+            lines = _read_csv(scans[kind], root, kind)
+        else:
+            lines = _read_features(spark, root, path)
+        lines = lines.withColumns({"path": F.col("origin.path"), "number": F.col("origin.number")})
         rows = with_row_id(with_place(lines)).withColumnRenamed("number", "position").drop("path")
         rows = rows if kind == "day_length" else rows.drop("city")
         written = write_parquet(rows, f"{folder}/{CSV_KINDS.get(kind, kind)}.parquet")
@@ -131,10 +151,13 @@ def _load(
     return rows.withColumn("city", F.coalesce(F.lower("city"), F.lit("")))
 
 
-def _read_csv(spark: SparkSession, root: str, path: str, kind: str) -> DataFrame:
-    """Each file is read whole, since a line break within quotes does not end a row."""
-    scan = spark.read.text(f"{root}/{path}", wholetext=True, recursiveFileLookup=True)
-    source = CsvTable(scan.select(path_below(spark, root), "value").toDF("path", "content"))
+def _read_csv(scan: DataFrame, root: str, kind: str) -> DataFrame:
+    """Each file is read whole, since a line break within quotes does not end a row.
+
+    Opening a small file costs more than parsing it, so all later passes read a table of contents.
+    """
+    contents = scan.select(path_below(scan.sparkSession, root), "value").toDF("path", "content")
+    source = CsvTable(scratch_table(contents.hint("rebalance"), "contents"))
     fields = file_fields(kind)
     required = F.lit([field.name for field in fields if field.name not in _OPTIONAL_COLUMNS])
     absent = F.coalesce(F.array_except(required, "header"), required).alias("absent")
