@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from loadloom.forecasting.model import DEFAULT_BOOSTING, Boosting, LoadModel
 from loadloom.forecasting.rows import FEATURES, LABEL, HoldOut, lagged_rows
 from loadloom.functions.times import month_label
-from loadloom.operators.cleaning import finite_rows
+from loadloom.operators.cleaning import finite_rows, keep_last_sorted
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.series.energy import AREA_HOUR
 from loadloom.series.features import FEATURE_FIELDS, MEASUREMENT
-from loadloom.sources.measurement_store import POINTS_SCHEMA, last_writes, select_points, to_rows
+from loadloom.sources.measurement_store import (
+    POINT,
+    POINTS_SCHEMA,
+    last_writes,
+    select_points,
+    to_rows,
+)
 from loadloom.sources.stored_table import StoredTable
 from loadloom.streaming.live import DEFAULT_SIZING, LiveTable, Sizing, of_batch
 from loadloom.workspace import job_folder, materialize, small_table
@@ -45,7 +51,7 @@ class LiveModel(LiveTable):
         self._boosting = boosting
         self._min_new_hours = min_new_hours
         self._points = self.table(
-            "points", POINTS_SCHEMA, _AREA_TIME, last_writes, month_label("_time")
+            "points", POINTS_SCHEMA, _AREA_TIME, last_writes, month_label("_time"), series=["area"]
         )
         fields = ", ".join(f"{name} double" for name in FEATURE_FIELDS)
         self._hours = self.derived_table(
@@ -67,9 +73,12 @@ class LiveModel(LiveTable):
         state = self._contests.progress()
         if number <= state.get("batch", -1):
             return
-        change = self._points.merge(batch)
-        touched = self._points.read(change.partitions, change.keys(*_AREA_TIME))
-        hours = self._hours.merge_unique(of_batch(to_rows(touched, FEATURE_FIELDS), number)).rows
+        change = self._points.merge_sorted(batch, keep_last_sorted, POINT, "write_id")
+        keys = change.keys(*_AREA_TIME)
+        # Points fold into hours as they lie, so that only hours are shuffled for the join.
+        near = to_rows(self._points.read_around(change.partitions, keys), FEATURE_FIELDS)
+        touched = near.join(keys.toDF(*AREA_HOUR), AREA_HOUR, "left_semi")
+        hours = self._hours.merge_unique(of_batch(touched, number)).rows
         waiting = state.get("waiting", 0) + hours.count()
         state |= {"batch": number, "waiting": waiting}
         contests = self._hold_contest(state) if waiting >= self._min_new_hours else []

@@ -6,6 +6,7 @@ from threading import Lock
 import pytest
 from pyspark.sql import functions as F
 
+from loadloom.forecasting.model import Boosting
 from loadloom.jobs import JOBS
 from loadloom.operators.cleaning import keep_first, keep_first_sorted
 from loadloom.sources import stored_table
@@ -46,6 +47,7 @@ def test_repeats_fold_before_the_shuffle_only_if_a_series_outgrows_a_task(
     ("name", "options", "tables"),
     [
         ("stream_load_weather_join", {}, ["energy", "stations"]),
+        ("continuous_retraining", {"boosting": Boosting(trees=1, depth=1)}, ["points"]),
     ],
 )
 def test_a_stream_shuffles_its_readings_once(
