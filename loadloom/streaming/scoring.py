@@ -9,11 +9,18 @@ from loadloom.forecasting.model import DEFAULT_BOOSTING, Boosting, LoadModel, pr
 from loadloom.forecasting.rows import FEATURES, LABEL, TEST_START, HoldOut, usable_rows
 from loadloom.forecasting.training import stored_usable_rows
 from loadloom.functions.times import month_label
+from loadloom.operators.cleaning import keep_last_sorted
 from loadloom.period import DEFAULT_PERIOD, Period
 from loadloom.series.calendar import AREA_DAY
 from loadloom.series.energy import AREA_HOUR, LOAD_LAGS
 from loadloom.series.features import FEATURE_FIELDS, MEASUREMENT
-from loadloom.sources.measurement_store import POINTS_SCHEMA, last_writes, select_points, to_rows
+from loadloom.sources.measurement_store import (
+    POINT,
+    POINTS_SCHEMA,
+    last_writes,
+    select_points,
+    to_rows,
+)
 from loadloom.streaming.live import DEFAULT_SIZING, LiveTable, Sizing, of_batch
 from loadloom.workspace import job_folder, materialize
 
@@ -32,8 +39,9 @@ class LivePredictions(LiveTable):
         super().__init__(spark, folder, sizing)
         self._model = model
         self._start = start
+        dated_points = f"{POINTS_SCHEMA}, date date"
         self._points = self.table(
-            "points", f"{POINTS_SCHEMA}, date date", AREA_DAY, last_writes, month_label("date")
+            "points", dated_points, AREA_DAY, last_writes, month_label("date"), series=["area"]
         )
         self._sizes = self.derived_table(
             "day_sizes", "area string, date date, n_rows bigint", AREA_DAY, F.year("date")
@@ -45,20 +53,30 @@ class LivePredictions(LiveTable):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        change = self._points.merge(batch.withColumn("date", F.to_date("_time")))
-        touched = self._points.read(change.partitions, change.keys(*AREA_DAY))
-        sizes = touched.groupBy(*AREA_DAY).agg(F.count_distinct("_time").alias("n_rows"))
+        dated = batch.withColumn("date", F.to_date("_time"))
+        change = self._points.merge_sorted(dated, keep_last_sorted, [*POINT, "date"], "write_id")
+        touched = change.keys(*AREA_DAY)
+        # Points fold into days and hours as they lie, so that only those are shuffled for a join.
+        sizes = (
+            self._points.read_around(change.partitions, touched)
+            .groupBy(*AREA_DAY)
+            .agg(F.count_distinct("_time").alias("n_rows"))
+            .join(touched, AREA_DAY, "left_semi")
+        )
         areas = self._sizes.merge_unique(of_batch(sizes, number)).keys("area")
 
         days = materialize(self._days_in_reach(self._sizes.read(matching=areas), number))
         parts = self._points.partitions_for(days)
         if not parts:
             return
-        points = self._points.read(parts, days.select(*AREA_DAY))
-        hours = materialize(to_rows(points, FEATURE_FIELDS))
+        hours = materialize(
+            to_rows(self._points.read_around(parts, days.select(*AREA_DAY)), FEATURE_FIELDS)
+            .withColumn("date", F.to_date("timestamp"))
+            .join(days, AREA_DAY, "left_semi")
+        )
         affected = (
             hours.where(F.col("timestamp") >= self._start)
-            .select(*AREA_HOUR, F.to_date("timestamp").alias("date"))
+            .select(*AREA_HOUR, "date")
             .join(days.where("affected"), AREA_DAY, "left_semi")
         )
         usable = usable_rows(hours, self._start).join(affected, AREA_HOUR, "left_semi")

@@ -48,6 +48,7 @@ def test_repeats_fold_before_the_shuffle_only_if_a_series_outgrows_a_task(
     [
         ("stream_load_weather_join", {}, ["energy", "stations"]),
         ("continuous_retraining", {"boosting": Boosting(trees=1, depth=1)}, ["points"]),
+        ("stream_model_scoring", {"boosting": Boosting(trees=1, depth=1)}, ["points"]),
     ],
 )
 def test_a_stream_shuffles_its_readings_once(
