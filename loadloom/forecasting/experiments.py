@@ -35,6 +35,7 @@ from loadloom.operators.ordered import BLOCK, with_position
 from loadloom.period import DEFAULT_PERIOD, LOCAL_ZONE, Period
 from loadloom.plans.features import build_detailed_features
 from loadloom.plans.store import stored_hours
+from loadloom.series.weather import keep_first_by_hour
 from loadloom.sources.sinks import write_parquet
 from loadloom.sources.stages import Stages
 from loadloom.sources.tables import require_sources
@@ -77,7 +78,7 @@ def temperature_detail_ablation(
     cities: Sequence[str] = (),
 ) -> DataFrame:
     """Test whether temperatures per province, or of ``cities``, beat their mean alone."""
-    hours = build_detailed_features(spark, source_dir, period, zone, cities)
+    hours = build_detailed_features(spark, source_dir, period, zone, cities, keep_first_by_hour)
     rows, features = detailed_rows(hours, test_start)
     coarse = [name for name in features if name == "temp_c_mean" or not name.startswith("temp_c_")]
     variants = {"province_temps": features, "mean_temp": coarse}

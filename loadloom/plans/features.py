@@ -78,13 +78,18 @@ def build_features(
 
 
 def build_detailed_features(
-    spark: SparkSession, source_dir: str, period: Period, zone: str, cities: Sequence[str] = ()
+    spark: SparkSession,
+    source_dir: str,
+    period: Period,
+    zone: str,
+    cities: Sequence[str] = (),
+    keep: KeepFirst = keep_first,
 ) -> DataFrame:
-    """The detailed feature table as one lazy plan over the four raw sources."""
+    """The detailed feature table, built in the way of `build_features`."""
     energy, weather, sun, holidays = read_tables(spark, source_dir, *RAW_SOURCES)
     return assemble_detailed_features(
         clean_energy(energy, period),
-        wide_temperatures(weather, period, cities),
+        wide_temperatures(weather, period, cities, keep),
         filled_sun_days(sun, period, zone),
         holiday_dates(holidays),
         zone,

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from loadloom.forecasting import forecasts
+from loadloom.forecasting import experiments, forecasts
 from loadloom.jobs import JOBS
 from loadloom.operators.cleaning import keep_first
 from loadloom.series import weather
@@ -25,6 +25,7 @@ def test_a_crowded_hour_is_folded_before_it_travels(spark, monkeypatch):
     ("name", "module", "builder"),
     [
         ("model_vs_provider", forecasts, "build_features"),
+        ("temperature_detail_ablation", experiments, "build_detailed_features"),
     ],
 )
 def test_models_get_the_same_features_from_one_shuffle_of_the_weather(
