@@ -85,7 +85,7 @@ def province_temperature_model(
     folder = job_folder(spark, output_dir, "province_temperature_model")
     if feature_files is None:
         feature_files = f"{folder}/features"
-        table = build_detailed_features(spark, source_dir, period, zone, cities)
+        table = build_detailed_features(spark, source_dir, period, zone, cities, keep_first_by_hour)
         write_parquet(table, feature_files)
     hours, features = detailed_rows(read_feature_files(spark, feature_files), test_start)
     rows = HoldOut.of(hours)

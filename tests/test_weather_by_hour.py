@@ -26,6 +26,7 @@ def test_a_crowded_hour_is_folded_before_it_travels(spark, monkeypatch):
     [
         ("model_vs_provider", forecasts, "build_features"),
         ("temperature_detail_ablation", experiments, "build_detailed_features"),
+        ("province_temperature_model", forecasts, "build_detailed_features"),
     ],
 )
 def test_models_get_the_same_features_from_one_shuffle_of_the_weather(
