@@ -56,6 +56,7 @@ def test_a_fit_outlives_a_failed_task(spark, monkeypatch, tmp_path):
         ("model_grid_search", {"depths": (1, 2), "tree_counts": (1, 2)}),
         ("foresight_ablation", {"boosting": FEW}),
         ("recursive_day_ahead", {"boosting": FEW}),
+        ("load_forecast", {"boosting": FEW}),
     ],
 )
 def test_jobs_fit_without_a_spark_job_per_level(spark, awkward_dir, monkeypatch, name, options):
