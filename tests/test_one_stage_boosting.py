@@ -57,6 +57,7 @@ def test_a_fit_outlives_a_failed_task(spark, monkeypatch, tmp_path):
         ("foresight_ablation", {"boosting": FEW}),
         ("recursive_day_ahead", {"boosting": FEW}),
         ("load_forecast", {"boosting": FEW}),
+        ("boosting_curve", {"boosting": FEW}),
     ],
 )
 def test_jobs_fit_without_a_spark_job_per_level(spark, awkward_dir, monkeypatch, name, options):
