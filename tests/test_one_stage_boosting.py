@@ -58,6 +58,7 @@ def test_a_fit_outlives_a_failed_task(spark, monkeypatch, tmp_path):
         ("recursive_day_ahead", {"boosting": FEW}),
         ("load_forecast", {"boosting": FEW}),
         ("boosting_curve", {"boosting": FEW}),
+        ("lag_ablation", {"boosting": FEW}),
     ],
 )
 def test_jobs_fit_without_a_spark_job_per_level(spark, awkward_dir, monkeypatch, name, options):
