@@ -112,7 +112,7 @@ def compare_models(
     """Fit a model per named feature list on the same rows, and score its written predictions."""
 
     def score(name: str, features: Sequence[str]) -> tuple:
-        model = fit_if_possible(rows, features, boosting) if rows.n_test else None
+        model = fit_if_possible(rows, features, boosting, len(variants)) if rows.n_test else None
         written = write_parquet(predictions(model, rows.test), f"{folder}/predictions/model={name}")
         errors = written.agg(*error_metrics(LABEL, "prediction", "rmse", "mae")).first()
         return name, len(features), rows.n_train, rows.n_test, *errors

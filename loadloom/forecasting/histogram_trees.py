@@ -52,11 +52,12 @@ for _module in (binned_rows, shared_sums, tree_growth):
     cloudpickle.register_pickle_by_value(_module)
 
 
-def fit(regressor: GBTRegressor, rows: DataFrame, n_rows: int) -> GBTRegressionModel:
+def fit(regressor: GBTRegressor, rows: DataFrame, n_rows: int, fits: int = 1) -> GBTRegressionModel:
     """Fit with squared loss, and the trees, depth, step, bins and seed of ``regressor``.
 
     Each of the ``n_rows`` rows has a unique ``key``, a ``label`` and an array of ``features``, all
-    finite. They are read twice, so pass a stored table.
+    finite. They are read twice, so pass a stored table. If ``fits`` of one size run side by side,
+    each takes an equal share of the cores, as fewer tasks wait less for each other at every level.
     """
     spark, depth = rows.sparkSession, regressor.getMaxDepth()
     edges = _bin_edges(rows, n_rows, regressor.getMaxBins(), regressor.getSeed())
@@ -67,7 +68,9 @@ def fit(regressor: GBTRegressor, rows: DataFrame, n_rows: int) -> GBTRegressionM
     n_cells, folder, slots = cells.count(), _mounted_folder(spark), _barrier_slots(spark)
     most_tasks = math.ceil(n_cells / _MIN_TASK_CELLS)
     if folder and n_cells * len(edges) <= slots * _MAX_HELD_BINS:
-        blocks = _blocks(cells, edges, min(most_tasks, slots))
+        share = slots // math.gcd(slots, fits)
+        tasks = share if n_cells * len(edges) <= share * _MAX_HELD_BINS else slots
+        blocks = _blocks(cells, edges, min(most_tasks, tasks))
         trees = _boost_in_one_stage(blocks, sizes, depth, factors, folder)
     else:
         cores = spark.sparkContext.defaultParallelism

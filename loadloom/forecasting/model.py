@@ -3,14 +3,17 @@
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.forecasting import histogram_trees
+from loadloom.forecasting import histogram_trees, leaf_masks
+from loadloom.forecasting.leaf_masks import LeafMasks
 from loadloom.forecasting.rows import LABEL, HoldOut
 from loadloom.functions import quoted
 from loadloom.functions.aggregates import error_metrics
@@ -21,7 +24,7 @@ from loadloom.workspace import materialize
 IMPORTANCES_SCHEMA = "feature string, importance double, rank int"
 
 # MLlib runs a Spark job per tree level, and spends many times as long on a row as
-# `histogram_trees`, which takes over above this many rows.
+# `histogram_trees` and `leaf_masks`, which take over above this many rows.
 _MAX_MLLIB_ROWS = 50_000
 # MLlib's tasks below the first size cost more to start than to run, and tasks above the second no
 # longer fit comfortably in an executor's cache.
@@ -31,6 +34,9 @@ _MIN_TASK_ROWS, _MAX_TASK_ROWS = 8_000, 2_000_000
 _USUAL_TASKS = 64
 _TREES_PER_CHECKPOINT = 10
 
+# Ship the task code with the job, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(leaf_masks)
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -59,14 +65,18 @@ class LoadModel:
     trees: GBTRegressionModel
     features: tuple[str, ...]
     boosting: Boosting
+    masks: LeafMasks | None = field(default=None, compare=False, repr=False)
 
     @classmethod
-    def fit(cls, rows: HoldOut, features: Sequence[str], boosting: Boosting) -> "LoadModel":
+    def fit(
+        cls, rows: HoldOut, features: Sequence[str], boosting: Boosting, fits: int = 1
+    ) -> "LoadModel":
         """Fit on the train rows, of which there must be some, across the cluster.
 
         The sampled split points depend on the train rows and not on how they were read; for MLlib,
         the rows are therefore dealt out and ordered by their keys. The examples are stored in the
         shared folder, so a lost executor costs only trees, and the tasks carry little lineage.
+        ``fits`` says how many such fits run side by side, this one included.
         """
         regressor = GBTRegressor(
             labelCol=LABEL,
@@ -80,7 +90,7 @@ class LoadModel:
         if rows.n_train > _MAX_MLLIB_ROWS and boosting.depth <= histogram_trees.MAX_DEPTH:
             columns = F.struct(*AREA_HOUR), F.col(LABEL).cast("double"), feature_array(features)
             examples = rows.train.select(*columns).toDF("key", "label", "features")
-            trees = histogram_trees.fit(regressor, examples, rows.n_train)
+            trees = histogram_trees.fit(regressor, examples, rows.n_train, fits)
         else:
             tasks = max(
                 min(math.ceil(rows.n_train / _MIN_TASK_ROWS), _USUAL_TASKS),
@@ -88,7 +98,15 @@ class LoadModel:
             )
             train = rows.train.repartition(tasks, *AREA_HOUR).sortWithinPartitions(*AREA_HOUR)
             trees = regressor.fit(materialize(_examples(train, features)))
-        return cls(trees, tuple(features), boosting)
+        return cls(trees, tuple(features), boosting).ready_for(rows)
+
+    def ready_for(self, rows: HoldOut) -> "LoadModel":
+        """The same model, with `masks` that score whole batches if the rows are many."""
+        is_many = rows.n_train + rows.n_test > _MAX_MLLIB_ROWS
+        if not is_many or self.boosting.depth > leaf_masks.MAX_DEPTH:
+            return self
+        masks = LeafMasks.of(self.trees.toDebugString, self.trees.treeWeights, len(self.features))
+        return replace(self, masks=masks)
 
     def predict(
         self,
@@ -153,9 +171,19 @@ def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select(LABEL, array_to_vector(feature_array(features)).alias("features"))
 
 
-def fit_if_possible(rows: HoldOut, features: Sequence[str], boosting: Boosting) -> LoadModel | None:
+def _batch_estimate(masks: LeafMasks, features: Sequence[str]) -> Column:
+    @F.arrow_udf("double")
+    def estimate(arrays: pa.Array) -> pa.Array:
+        return pa.array(masks.estimates(masks.ranges(arrays)))
+
+    return estimate(feature_array(features))
+
+
+def fit_if_possible(
+    rows: HoldOut, features: Sequence[str], boosting: Boosting, fits: int = 1
+) -> LoadModel | None:
     """`LoadModel.fit`, or None without train rows."""
-    return LoadModel.fit(rows, features, boosting) if rows.n_train else None
+    return LoadModel.fit(rows, features, boosting, fits) if rows.n_train else None
 
 
 def saved_or_fitted(
@@ -171,8 +199,10 @@ def with_prediction(model: LoadModel | None, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` and ``residual``, which is prediction minus load; null without a model."""
     if model is None:
         scored = rows.withColumn("prediction", F.lit(None).cast("double"))
-    else:
+    elif model.masks is None:
         scored = model.predict(rows)
+    else:
+        scored = rows.withColumn("prediction", _batch_estimate(model.masks, model.features))
     return scored.withColumn("residual", F.col("prediction") - F.col(LABEL))
 
 

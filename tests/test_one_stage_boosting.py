@@ -64,3 +64,29 @@ def test_a_fit_outlives_a_failed_task(spark, monkeypatch, tmp_path):
 def test_jobs_fit_without_a_spark_job_per_level(spark, awkward_dir, monkeypatch, name, options):
     monkeypatch.setattr(RDD, "treeReduce", None)
     assert JOBS[name](spark, awkward_dir, **options).count() > 0
+
+
+@pytest.fixture
+def task_counts(monkeypatch):
+    """The number of tasks that each fit asks for on six cores."""
+    asked, blocks = [], histogram_trees._blocks
+    monkeypatch.setattr(histogram_trees, "_MIN_TASK_CELLS", 1)
+    monkeypatch.setattr(histogram_trees, "_barrier_slots", lambda spark: 6)
+    monkeypatch.setattr(
+        histogram_trees, "_blocks", lambda *given: asked.append(given[2]) or blocks(*given[:2], 1)
+    )
+    return asked
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"), [("foresight_ablation", [3, 3])]
+)
+def test_compared_models_share_the_cores(spark, awkward_dir, task_counts, name, expected):
+    assert JOBS[name](spark, awkward_dir, boosting=FEW).count() == len(expected)
+    assert task_counts == expected
+
+
+def test_a_fit_too_large_for_its_share_takes_all_cores(spark, task_counts, monkeypatch):
+    monkeypatch.setattr(histogram_trees, "_MAX_HELD_BINS", 5)
+    LoadModel.fit(made_up_rows(spark, 240), ["hour"], FEW, fits=3)
+    assert task_counts == [6]
