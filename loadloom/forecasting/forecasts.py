@@ -6,15 +6,18 @@ a forecast made in advance would be.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadloom.forecasting.leaf_masks import fed_back
 from loadloom.forecasting.model import (
     DEFAULT_BOOSTING,
     IMPORTANCES_SCHEMA,
     Boosting,
     LoadModel,
+    feature_array,
     fit_if_possible,
     predictions,
     saved_or_fitted,
@@ -167,11 +170,25 @@ def recursive_day_ahead(
 def roll_forward(model: LoadModel, rows: DataFrame) -> DataFrame:
     """Predict along every chain of consecutive hours within an area's UTC date.
 
-    A chain of at most 24 hours is folded into one row. Its steps are then successive projections
-    in a single stage, and not a join per step.
+    A model with masks advances all chains of a batch together. Otherwise a chain of at most 24
+    hours is folded into one row, whose steps are successive projections. Either way all steps are
+    a single stage, and not a join per step.
     """
     of_day = Window.partitionBy("area", "date").orderBy("timestamp")
     follows = add_hours(F.lag("timestamp").over(of_day), 1).eqNullSafe(F.col("timestamp"))
+    if model.masks is not None:
+        start = F.max(F.when(F.col("starts"), F.col("position"))).over(of_day)
+        inputs = feature_array(model.features).alias("features")
+        of_task = partial(fed_back, model=model.masks, feature=model.features.index("load_lag_1"))
+        return (
+            rows.select(*AREA_HOUR, LABEL, inputs, F.to_date("timestamp").alias("date"))
+            .withColumns({"starts": ~follows, "position": F.row_number().over(of_day)})
+            .withColumn("step", F.col("position") - start + 1)
+            .sortWithinPartitions("area", "date", "timestamp")
+            .select(*AREA_HOUR, "step", F.col(LABEL).cast("double"), "features")
+            .mapInArrow(of_task, _RECURSIVE_SCHEMA)
+        )
+
     chains = (
         model.predict(rows, output="one_step")
         .withColumn("date", F.to_date("timestamp"))

@@ -6,7 +6,7 @@ features, so a row takes a lookup per feature and not a walk down every tree.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,3 +80,25 @@ class LeafMasks:
         for chunk, terms in self.terms(ranges):
             sums[chunk] = terms.sum(axis=1)
         return sums
+
+
+def fed_back(
+    batches: Iterable[pa.RecordBatch], model: LeafMasks, feature: int
+) -> Iterator[pa.RecordBatch]:
+    """Replace ``features`` by ``one_step`` and ``prediction``, along chains in order of ``step``.
+
+    After step 1, ``prediction`` reads that of the row before in the place of ``feature``.
+    """
+    last = np.nan
+    for batch in batches:
+        ranges, steps = model.ranges(batch["features"]), batch["step"].to_numpy()
+        one_step = model.estimates(ranges)
+        # A chain may have begun in the batch before, whose last prediction therefore stands first.
+        chained = np.append(last, one_step)
+        for step in range(2, steps.max(initial=1) + 1):
+            rows = np.flatnonzero(steps == step)
+            ranges[feature, rows] = model.thresholds[feature].searchsorted(chained[rows])
+            chained[rows + 1] = model.estimates(ranges.take(rows, axis=1))
+        last = chained[-1]
+        scored = batch.drop_columns("features").append_column("one_step", pa.array(one_step))
+        yield scored.append_column("prediction", pa.array(chained[1:]))

@@ -2,7 +2,9 @@
 
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import functions as F
 
+from loadloom.forecasting.forecasts import roll_forward
 from loadloom.forecasting.model import Boosting, LoadModel, with_prediction
 from loadloom.forecasting.rows import HoldOut
 from tests.support import assert_same_table, settings, tuples
@@ -51,3 +53,16 @@ def test_a_prediction_does_not_depend_on_its_batch(spark, many, fitted):
 def test_trees_of_one_leaf_or_of_more_than_a_mask_holds(many, features, depth):
     model = LoadModel.fit(many, features, Boosting(trees=2, depth=depth))
     assert_same_table(with_prediction(model, many.test).drop("residual"), model.predict(many.test))
+
+
+def test_chains_with_gaps_roll_forward_across_batches(spark, many, fitted, monkeypatch):
+    off_the_hour = many.test.where("pmod(hash(area, timestamp), 90) = 1").withColumn(
+        "timestamp", F.expr("timestamp + INTERVAL 30 MINUTES")
+    )
+    hours = many.test.where("pmod(hash(area, timestamp), 30) > 0").union(off_the_hour)
+    expected = roll_forward(LoadModel(fitted.trees, fitted.features, BOOSTING), hours).toArrow()
+    assert set(expected["step"].to_pylist()) == set(range(1, 25))
+    monkeypatch.setattr(GBTRegressionModel, "transform", None)
+    assert_same_table(roll_forward(fitted, hours), expected)
+    with settings(spark, SMALL_BATCHES):
+        assert_same_table(roll_forward(fitted, hours), expected)
