@@ -192,7 +192,7 @@ def saved_or_fitted(
     """The newest model in ``model_dir``, which must read ``features``, or else a new fit."""
     if model_dir is None:
         return fit_if_possible(rows, features, boosting)
-    return LoadModel.load(rows.train.sparkSession, model_dir, features)
+    return LoadModel.load(rows.train.sparkSession, model_dir, features).ready_for(rows)
 
 
 def with_prediction(model: LoadModel | None, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from loadloom.forecasting.forecasts import roll_forward
+from loadloom.forecasting.forecasts import load_forecast, roll_forward
 from loadloom.forecasting.model import Boosting, LoadModel, with_prediction
 from loadloom.forecasting.rows import HoldOut
 from tests.support import assert_same_table, settings, tuples
@@ -66,3 +66,13 @@ def test_chains_with_gaps_roll_forward_across_batches(spark, many, fitted, monke
     assert_same_table(roll_forward(fitted, hours), expected)
     with settings(spark, SMALL_BATCHES):
         assert_same_table(roll_forward(fitted, hours), expected)
+
+
+def test_a_saved_model_forecasts_many_rows_in_batches(spark, awkward_dir, monkeypatch, tmp_path):
+    few = Boosting(trees=2, depth=3)
+    expected = load_forecast(spark, awkward_dir, tmp_path, boosting=few).toArrow()
+    assert len(expected) > 0
+    monkeypatch.setattr("loadloom.forecasting.model._MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(GBTRegressionModel, "transform", None)
+    saved = f"{tmp_path}/load_forecast/model"
+    assert_same_table(load_forecast(spark, awkward_dir, model_dir=saved), expected)
