@@ -102,3 +102,17 @@ def fed_back(
         last = chained[-1]
         scored = batch.drop_columns("features").append_column("one_step", pa.array(one_step))
         yield scored.append_column("prediction", pa.array(chained[1:]))
+
+
+def squared_errors(batches: Iterable[pa.RecordBatch], model: LeafMasks) -> Iterator[pa.RecordBatch]:
+    """Count rows of ``label`` and ``features``, and sum their squared errors after each tree."""
+    n_rows, squares = 0, np.zeros(len(model.values))
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        n_rows += len(labels)
+        for chunk, terms in model.terms(model.ranges(batch["features"])):
+            terms[:, 0] -= labels[chunk]
+            errors = terms.cumsum(axis=1)
+            squares += np.einsum("ij,ij->j", errors, errors)
+    trees = np.arange(len(squares))
+    yield pa.record_batch({"tree": trees, "n": np.full_like(trees, n_rows), "squares": squares})

@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -125,7 +126,18 @@ class LoadModel:
 
     def rmse_by_trees(self, rows: DataFrame) -> list[float]:
         """The error of the first tree, of the first two and so on, from one pass over the rows."""
-        errors = self.trees.evaluateEachIteration(_examples(rows, self.features), "squared")
+        if self.masks is None:
+            errors = self.trees.evaluateEachIteration(_examples(rows, self.features), "squared")
+        else:
+            of_task = partial(leaf_masks.squared_errors, model=self.masks)
+            means = (
+                rows.select(F.col(LABEL).cast("double"), feature_array(self.features))
+                .toDF("label", "features")
+                .mapInArrow(of_task, "tree bigint, n bigint, squares double")
+                .groupBy("tree")
+                .agg(F.sum("squares") / F.sum("n"))
+            )
+            errors = [error for _, error in sorted(means.collect())]
         return [math.sqrt(error) for error in errors]
 
     def importances(self) -> list[tuple[str, float, int]]:

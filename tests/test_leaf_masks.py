@@ -76,3 +76,10 @@ def test_a_saved_model_forecasts_many_rows_in_batches(spark, awkward_dir, monkey
     monkeypatch.setattr(GBTRegressionModel, "transform", None)
     saved = f"{tmp_path}/load_forecast/model"
     assert_same_table(load_forecast(spark, awkward_dir, model_dir=saved), expected)
+
+
+def test_many_rows_get_mllibs_error_curve_in_batches(many, fitted, monkeypatch):
+    expected = LoadModel(fitted.trees, fitted.features, BOOSTING).rmse_by_trees(many.test)
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", None)
+    with_empty_tasks = many.test.repartition(6, "area")
+    assert fitted.rmse_by_trees(with_empty_tasks) == pytest.approx(expected, rel=1e-12)
