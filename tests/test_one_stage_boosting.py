@@ -79,7 +79,7 @@ def task_counts(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("name", "expected"), [("foresight_ablation", [3, 3])]
+    ("name", "expected"), [("lag_ablation", [2, 2, 2]), ("foresight_ablation", [3, 3])]
 )
 def test_compared_models_share_the_cores(spark, awkward_dir, task_counts, name, expected):
     assert JOBS[name](spark, awkward_dir, boosting=FEW).count() == len(expected)
