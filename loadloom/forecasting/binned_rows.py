@@ -56,11 +56,11 @@ def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pack(waiting)
 
 
-def unpacked(row: tuple[bytes, bytes, bytes], kind: np.dtype) -> Block:
-    """The block in a row of `packed`, whose residuals are still the labels."""
+def unpacked(row: tuple[bytes, bytes, bytes], kind: np.dtype, features: Sequence[int]) -> Block:
+    """The block of some features in a row of `packed`. Its residuals are still the labels."""
     bins, counts, totals = map(np.frombuffer, row, (kind, np.int64, np.float64))
     narrow_counts = counts.astype(np.min_scalar_type(counts.max()))
-    return bins.reshape(len(counts), -1).T.copy(), narrow_counts, totals
+    return bins.reshape(len(counts), -1).T.take(features, axis=0), narrow_counts, totals
 
 
 def feature_groups(sizes: Sequence[int]) -> list[list[int]]:

@@ -14,6 +14,7 @@ from loadloom.forecasting.model import (
     IMPORTANCES_SCHEMA,
     Boosting,
     LoadModel,
+    binned_if_many,
     fit_if_possible,
     predictions,
     saved_or_fitted,
@@ -110,9 +111,11 @@ def compare_models(
     rows: HoldOut, variants: Mapping[str, Sequence[str]], boosting: Boosting, folder: str
 ) -> DataFrame:
     """Fit a model per named feature list on the same rows, and score its written predictions."""
+    binned = binned_if_many(rows, variants.values(), boosting) if rows.n_test else None
+    fits = len(variants)
 
     def score(name: str, features: Sequence[str]) -> tuple:
-        model = fit_if_possible(rows, features, boosting, len(variants)) if rows.n_test else None
+        model = fit_if_possible(rows, features, boosting, fits, binned) if rows.n_test else None
         written = write_parquet(predictions(model, rows.test), f"{folder}/predictions/model={name}")
         errors = written.agg(*error_metrics(LABEL, "prediction", "rmse", "mae")).first()
         return name, len(features), rows.n_train, rows.n_test, *errors
@@ -133,7 +136,9 @@ def feature_importance(
 ) -> DataFrame:
     """Rank the features of each model of `lag_ablation`, and write the ``top_features``."""
     rows = HoldOut.of(stored_usable_rows(spark, source_dir, period, test_start))
-    fits = (partial(fit_if_possible, rows, names, boosting) for names in LAG_VARIANTS.values())
+    variants = LAG_VARIANTS.values()
+    binned = binned_if_many(rows, variants, boosting)
+    fits = (partial(fit_if_possible, rows, names, boosting, binned=binned) for names in variants)
     models = zip(LAG_VARIANTS, run_together(spark, *fits), strict=True)
     lines = [(name, *line) for name, model in models if model for line in model.importances()]
     ranking = small_table(spark, lines, f"model string, {IMPORTANCES_SCHEMA}")

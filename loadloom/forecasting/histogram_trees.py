@@ -14,6 +14,7 @@ import json
 import math
 import uuid
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -52,30 +53,55 @@ for _module in (binned_rows, shared_sums, tree_growth):
     cloudpickle.register_pickle_by_value(_module)
 
 
-def fit(regressor: GBTRegressor, rows: DataFrame, n_rows: int, fits: int = 1) -> GBTRegressionModel:
-    """Fit with squared loss, and the trees, depth, step, bins and seed of ``regressor``.
+@dataclass(frozen=True)
+class Binned:
+    """Train rows as stored cells, and the edges of each feature's bins in the order of a cell.
 
-    Each of the ``n_rows`` rows has a unique ``key``, a ``label`` and an array of ``features``, all
-    finite. They are read twice, so pass a stored table. If ``fits`` of one size run side by side,
-    each takes an equal share of the cores, as fewer tasks wait less for each other at every level.
+    A feature's bins do not depend on the other features, so the cells serve a fit on any of them.
     """
-    spark, depth = rows.sparkSession, regressor.getMaxDepth()
-    edges = _bin_edges(rows, n_rows, regressor.getMaxBins(), regressor.getSeed())
+
+    cells: DataFrame
+    n_cells: int
+    edges: dict[str, np.ndarray]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, n_rows: int, names: Sequence[str], bins: int, seed: int
+    ) -> "Binned":
+        """Bin ``n_rows`` rows. They are read twice, so pass a stored table.
+
+        Each has a unique ``key``, a ``label`` and an array of ``features``, all finite, with one
+        value for each of the distinct ``names``.
+        """
+        edges = _bin_edges(rows, n_rows, bins, seed)
+        cells = _cells(rows, edges)
+        return cls(cells, cells.count(), dict(zip(names, edges, strict=True)))
+
+
+def fit(
+    regressor: GBTRegressor, rows: Binned, features: Sequence[str], fits: int = 1
+) -> GBTRegressionModel:
+    """Fit on ``features`` with squared loss, and the trees, depth and step of ``regressor``.
+
+    If ``fits`` of one size run side by side, each takes an equal share of the cores, as fewer tasks
+    wait less for each other at every level.
+    """
+    spark, depth = rows.cells.sparkSession, regressor.getMaxDepth()
+    edges = [rows.edges[name] for name in features]
     sizes = [len(cuts) + 1 for cuts in edges]
     # The first tree fits the labels, and each later one the gradient: twice the residuals.
     factors = [(1.0, 1.0), *[(2.0, regressor.getStepSize())] * (regressor.getMaxIter() - 1)]
-    cells = _cells(rows, edges)
-    n_cells, folder, slots = cells.count(), _mounted_folder(spark), _barrier_slots(spark)
+    n_cells, folder, slots = rows.n_cells, _mounted_folder(spark), _barrier_slots(spark)
     most_tasks = math.ceil(n_cells / _MIN_TASK_CELLS)
     if folder and n_cells * len(edges) <= slots * _MAX_HELD_BINS:
         share = slots // math.gcd(slots, fits)
         tasks = share if n_cells * len(edges) <= share * _MAX_HELD_BINS else slots
-        blocks = _blocks(cells, edges, min(most_tasks, tasks))
+        blocks = _blocks(rows, features, min(most_tasks, tasks))
         trees = _boost_in_one_stage(blocks, sizes, depth, factors, folder)
     else:
         cores = spark.sparkContext.defaultParallelism
         waves = math.ceil(n_cells / (_MAX_TASK_CELLS * cores))
-        blocks = _blocks(cells, edges, min(most_tasks, waves * cores))
+        blocks = _blocks(rows, features, min(most_tasks, waves * cores))
         trees = _boost_by_level(blocks, sizes, depth, factors)
     return _as_model(spark, regressor, trees, edges)
 
@@ -115,12 +141,14 @@ def _cells(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
     )
 
 
-def _blocks(cells: DataFrame, edges: Sequence[np.ndarray], tasks: int) -> RDD:
-    """The cells as `binned_rows.Block`, in even tasks."""
+def _blocks(rows: Binned, features: Sequence[str], tasks: int) -> RDD:
+    """The cells as `binned_rows.Block` of these features, in even tasks."""
+    kind = binned_rows.bin_type(list(rows.edges.values()))
+    positions = [list(rows.edges).index(name) for name in features]
     return (
-        cells.repartition(tasks, "cell")
+        rows.cells.repartition(tasks, "cell")
         .mapInArrow(binned_rows.packed, "cell binary, n binary, total binary")
-        .rdd.map(partial(binned_rows.unpacked, kind=binned_rows.bin_type(edges)))
+        .rdd.map(partial(binned_rows.unpacked, kind=kind, features=positions))
     )
 
 

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.forecasting import histogram_trees, leaf_masks
+from loadloom.forecasting.histogram_trees import Binned
 from loadloom.forecasting.leaf_masks import LeafMasks
 from loadloom.forecasting.rows import LABEL, HoldOut
 from loadloom.functions import quoted
@@ -70,14 +71,20 @@ class LoadModel:
 
     @classmethod
     def fit(
-        cls, rows: HoldOut, features: Sequence[str], boosting: Boosting, fits: int = 1
+        cls,
+        rows: HoldOut,
+        features: Sequence[str],
+        boosting: Boosting,
+        fits: int = 1,
+        binned: Binned | None = None,
     ) -> "LoadModel":
         """Fit on the train rows, of which there must be some, across the cluster.
 
         The sampled split points depend on the train rows and not on how they were read; for MLlib,
         the rows are therefore dealt out and ordered by their keys. The examples are stored in the
         shared folder, so a lost executor costs only trees, and the tasks carry little lineage.
-        ``fits`` says how many such fits run side by side, this one included.
+        ``fits`` says how many such fits run side by side, this one included. Fits on the same rows
+        can share the result of `binned_if_many` as ``binned``.
         """
         regressor = GBTRegressor(
             labelCol=LABEL,
@@ -88,10 +95,8 @@ class LoadModel:
             seed=boosting.seed,
             checkpointInterval=_TREES_PER_CHECKPOINT,
         )
-        if rows.n_train > _MAX_MLLIB_ROWS and boosting.depth <= histogram_trees.MAX_DEPTH:
-            columns = F.struct(*AREA_HOUR), F.col(LABEL).cast("double"), feature_array(features)
-            examples = rows.train.select(*columns).toDF("key", "label", "features")
-            trees = histogram_trees.fit(regressor, examples, rows.n_train, fits)
+        if binned := binned or binned_if_many(rows, [features], boosting):
+            trees = histogram_trees.fit(regressor, binned, features, fits)
         else:
             tasks = max(
                 min(math.ceil(rows.n_train / _MIN_TASK_ROWS), _USUAL_TASKS),
@@ -191,11 +196,27 @@ def _batch_estimate(masks: LeafMasks, features: Sequence[str]) -> Column:
     return estimate(feature_array(features))
 
 
+def binned_if_many(
+    rows: HoldOut, feature_lists: Iterable[Sequence[str]], boosting: Boosting
+) -> Binned | None:
+    """The train rows binned once for a fit on each list; None if MLlib fits them itself."""
+    if rows.n_train <= _MAX_MLLIB_ROWS or boosting.depth > histogram_trees.MAX_DEPTH:
+        return None
+    names = list(dict.fromkeys(name for features in feature_lists for name in features))
+    columns = F.struct(*AREA_HOUR), F.col(LABEL).cast("double"), feature_array(names)
+    examples = rows.train.select(*columns).toDF("key", "label", "features")
+    return Binned.of(examples, rows.n_train, names, boosting.bins, boosting.seed)
+
+
 def fit_if_possible(
-    rows: HoldOut, features: Sequence[str], boosting: Boosting, fits: int = 1
+    rows: HoldOut,
+    features: Sequence[str],
+    boosting: Boosting,
+    fits: int = 1,
+    binned: Binned | None = None,
 ) -> LoadModel | None:
     """`LoadModel.fit`, or None without train rows."""
-    return LoadModel.fit(rows, features, boosting, fits) if rows.n_train else None
+    return LoadModel.fit(rows, features, boosting, fits, binned) if rows.n_train else None
 
 
 def saved_or_fitted(
