features_incremental_refresh: read deliveries from one copy of the batch

Symptom: A refresh read 33 rows for every row of energy and weather that had arrived.
Evidence: Filters do not reach the files behind a stream's batch, so each of the three deliveries scanned both sources in full eight times: 245 of 337 million rows read on 0.09 GB.
Fix: Write the batch once as a Parquet scratch table and read each delivery from it by id range, which skips the other source, other deliveries and unused columns. The cuts are the same as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3940 -> 2870 s, shuffle 7.53 -> 7.39 GB, spill 0.00 -> 0.00 GB, read 22.13 -> 6.37 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 16985 -> 10754 s, shuffle 45.16 -> 44.28 GB, spill 0.00 -> 0.00 GB, read 128.48 -> 35.19 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 3820 -> 2741 s, shuffle 7.53 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 22.13 -> 6.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -18,11 +18,11 @@ from loadloom.series.daylight import clean_sun_days
 from loadloom.series.energy import AREA_HOUR, ENERGY_NAMES
 from loadloom.series.features import assemble_features
 from loadloom.series.weather import MEASURES_SCHEMA, STATION, STATION_HOUR, WEATHER_NAMES
-from loadloom.sources.deliveries import DELIVERIES, cut_deliveries
+from loadloom.sources.deliveries import DELIVERIES, Delivery, cut_deliveries
 from loadloom.sources.tables import read_tables
 from loadloom.streaming.energy import ENERGY_SCHEMA, first_per_hour
 from loadloom.streaming.live import DEFAULT_SIZING, LiveTable, Sizing, of_batch
-from loadloom.workspace import job_folder, materialize, run_together
+from loadloom.workspace import job_folder, materialize, run_together, scratch_table
 
 _SIDES = ("energy", "weather")
 _HOURS_SCHEMA = "area string, timestamp timestamp, load_mw double, solar_mw double, wind_mw double"
@@ -35,6 +35,19 @@ def interleave(energy_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
     return union_by_name([energy_raw.select(energy_row), weather_raw.select(weather_row)])
 
 
+def _sides_of(batch: DataFrame) -> list[DataFrame]:
+    """The raw energy rows and the raw weather rows of a batch from `interleave`."""
+    return [batch.where(F.isnotnull(side)).select(f"{side}.*") for side in _SIDES]
+
+
+def _delivered(raw: DataFrame, after: int | None, delivery: Delivery | None) -> DataFrame:
+    """The rows with ids above ``after``, up to the end of a delivery if there is one."""
+    if delivery is None:
+        return raw.limit(0)
+    pending = raw if after is None else raw.where(F.col("row_id") > after)
+    return pending.where(F.col("row_id") <= delivery.last_id)
+
+
 class LiveJoin(LiveTable):
     """Keeps the clean rows of both sources, and recomputes the hours that a batch touches.
 
@@ -67,10 +80,12 @@ class LiveJoin(LiveTable):
         opened = (partial(self.arrivals, source_dir, f"{side}_raw", deliveries) for side in _SIDES)
         return interleave(*run_together(self.spark, *opened))
 
-    def apply(self, batch: DataFrame, number: int, **progress: int | None) -> None:
-        new_energy, new_weather = (
-            batch.where(F.isnotnull(side)).select(f"{side}.*") for side in _SIDES
-        )
+    def apply(self, batch: DataFrame, number: int) -> None:
+        self._upsert(*_sides_of(batch), number)
+
+    def _upsert(
+        self, new_energy: DataFrame, new_weather: DataFrame, number: int, **progress: int | None
+    ) -> None:
         new_hours = energy.first_deliveries(new_energy, self._period, keep=keep_all)
         new_stations = weather.first_deliveries(new_weather, self._period, keep=keep_all)
         energy_change, weather_change = run_together(
@@ -135,10 +150,13 @@ class LiveFeatures(LiveJoin):
             cut_deliveries(batch, f"{side}.row_id", self._deliveries, after)
             for side, after in reached.items()
         ]
+        # No filter reaches the files behind a stream's batch, so each action on it scans both
+        # sources in full. In a Parquet copy, a range of ids skips the other source and deliveries.
+        stored = _sides_of(scratch_table(batch, "batch"))
         for step, cuts in enumerate(zip_longest(*pending), start=done.get("batch", -1) + 1):
+            new_energy, new_weather = map(_delivered, stored, reached.values(), cuts)
             reached |= {side: cut.last_id for side, cut in zip(_SIDES, cuts, strict=True) if cut}
-            rows = union_by_name(cut.rows for cut in cuts if cut)
-            super().apply(rows, step, arrival=number, **reached)
+            self._upsert(new_energy, new_weather, step, arrival=number, **reached)
 
     def combine(self, hours: DataFrame, stations: DataFrame) -> DataFrame:
         # Stored stations lie in the order of their hours, so their sums fold before the shuffle.
