@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.aggregates import varies
 from loadloom.functions.numbers import finite_or_null
-from loadloom.operators.cleaning import keep_first_sorted
 from loadloom.period import DEFAULT_PERIOD, Period
-from loadloom.plans.features import build_features
+from loadloom.plans.features import RAW_SOURCES, build_features
 from loadloom.series.features import FEATURE_FIELDS, MEASUREMENT
+from loadloom.series.weather import one_shuffle_by_hour
 from loadloom.sources.measurement_store import (
     POINT,
     publish_points,
@@ -19,7 +19,7 @@ from loadloom.sources.measurement_store import (
     to_rows,
     write_order,
 )
-from loadloom.sources.tables import read_table
+from loadloom.sources.tables import read_table, require_sources
 from loadloom.workspace import job_folder, scratch_table
 
 
@@ -75,6 +75,8 @@ def store_publish(
 
     The job's folder can serve as the ``source_dir`` of all jobs that read the store.
     """
-    features = build_features(spark, source_dir, period, keep_first_sorted)
+    require_sources(spark, source_dir, RAW_SOURCES)
+    with one_shuffle_by_hour(read_table(spark, source_dir, "weather_raw"), period) as keep:
+        features = scratch_table(build_features(spark, source_dir, period, keep), "features")
     store = f"{job_folder(spark, output_dir, 'store_publish')}/measurements.parquet"
-    return publish_points(scratch_table(features, "features"), store, measurement, FEATURE_FIELDS)
+    return publish_points(features, store, measurement, FEATURE_FIELDS)

@@ -1,6 +1,7 @@
 """Weather per station, and its summaries per market area."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from loadloom.functions.numbers import Limits, row_mean, row_std
 from loadloom.operators.cleaning import (
     KeepFirst,
     clean_series,
+    keep_all,
     keep_first,
     keep_first_sorted,
     with_timestamp,
@@ -18,6 +20,8 @@ from loadloom.operators.columns import require_columns
 from loadloom.operators.reshape import widen
 from loadloom.period import Period
 from loadloom.series.energy import AREA_HOUR
+from loadloom.session import small_shuffle_tasks
+from loadloom.workspace import task_count
 
 # All delivered measures; the last four are sparse and only profiled.
 RAW_MEASURES = ("temp", "rhum", "prcp", "wspd", "pres", "snow", "wpgt", "tsun", "coco")
@@ -50,6 +54,8 @@ STATION_HOURS_SCHEMA = f"area string, city string, timestamp timestamp, {MEASURE
 
 # So many readings are light work for one task.
 _TASK_READINGS = 1_000_000
+# A task that sorts, averages and joins its readings holds them for all three, and so takes fewer.
+_JOINED_READINGS = 250_000
 # Counting hours in this many groups shuffles next to nothing, and still shows a crowded one.
 _HOUR_GROUPS = 1024
 
@@ -99,6 +105,34 @@ def keep_first_by_hour(rows: DataFrame, keys: Sequence[str], order: str) -> Data
     return keep_first_sorted(rows.repartition(*AREA_HOUR), time_first, order)
 
 
+@contextmanager
+def one_shuffle_by_hour(raw: DataFrame, period: Period) -> Iterator[KeepFirst]:
+    """Yield a `keep_first_sorted` for ``raw`` whose shuffle hourly means and joins reuse.
+
+    Compute them within the block, where the number of tasks follows the number of readings. Only
+    crowded hours fold their repeats in a shuffle of their own, so that none fills a task. If the
+    readings are too few for a second shuffle to matter, all of them do.
+    """
+    spark = raw.sparkSession
+    group = F.pmod(F.hash(*AREA_HOUR), _HOUR_GROUPS)
+    sizes = dict(clean_stations(raw, period, keep_all).groupBy(group).count().collect())
+    n_rows = sum(sizes.values())
+    crowded = [key for key, n in sizes.items() if n - n_rows / _HOUR_GROUPS > _JOINED_READINGS]
+
+    def keep(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        if crowded:
+            folded = keep_first_sorted(rows.where(group.isin(crowded)), keys, order)
+            rows = rows.where(~group.isin(crowded)).unionByName(folded)
+        time_first = sorted(keys, key=lambda name: name != "timestamp")
+        return keep_first_sorted(rows.repartition(*AREA_HOUR), time_first, order)
+
+    if n_rows <= _TASK_READINGS:
+        yield keep_first_sorted
+    else:
+        with small_shuffle_tasks(spark, task_count(spark, n_rows, _JOINED_READINGS)):
+            yield keep
+
+
 def clean_stations(raw: DataFrame, period: Period, keep: KeepFirst = keep_first) -> DataFrame:
     """One series of the five measures per station. Implausible values stay."""
     return first_deliveries(raw, period, keep=keep).drop("row_id")

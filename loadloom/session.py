@@ -69,3 +69,20 @@ def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterat
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def small_shuffle_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Shuffle into at least ``tasks`` partitions in a ``with`` block, and merge only small ones."""
+    partitions = "spark.sql.shuffle.partitions"
+    values = {
+        partitions: str(max(tasks, int(spark.conf.get(partitions)))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    unset = [key for key in values if spark.conf.get(key, None) is None]
+    try:
+        with temporary_settings(spark, values):
+            yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
