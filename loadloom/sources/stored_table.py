@@ -4,7 +4,8 @@ import json
 import math
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +27,43 @@ TASK_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class Change:
-    """What one merge brought: its rows, read back from disk, and the partitions they lie in."""
+    """What one merge brought: its rows, read back from disk, and the partitions they lie in.
+
+    A merge may also note the ``layers`` it wrote, and an ``outline``: both ends of each stretch.
+    """
 
     rows: DataFrame
     partitions: list[str]
+    layers: frozenset[str] = frozenset()
+    outline: DataFrame | None = None
 
     def keys(self, *columns: str) -> DataFrame:
         """The distinct values of some columns among the rows."""
         return self.rows.select(*columns).distinct()
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """The ``keys`` that a read asks for, and what is known of them without a pass over them.
+
+    ``outline`` has their columns, bounds and stretches, in however few rows. The layers in
+    ``covered`` hold no other keys.
+    """
+
+    keys: DataFrame
+    outline: DataFrame
+    covered: frozenset[str] = frozenset()
+
+    @cached_property
+    def bounds(self) -> Column:
+        """A filter that all rows with these keys pass. Like a join, it drops null keys."""
+        return _within_bounds_of(self.outline)
+
+    def covers(self, layers: Mapping[str, list[str]]) -> bool:
+        """Whether matching the rows of these layers with the keys would leave none out."""
+        return _layer_names(layers) <= self.covered
+
+
 class StoredTable:
     """A partitioned table that takes batches of rows from one writer at a time.
 
@@ -72,6 +100,7 @@ class StoredTable:
         self._resolve = resolve
         self._max_layers = max_layers
         self._order_by = order_by
+        self._series = series
         # Stretches that share a hash are treated as one, which costs work and changes no row.
         self._stretch = F.xxhash64(partition, *series) if series else None
         commits = (name for name in self._at("commits").names() if name.endswith(".json"))
@@ -82,7 +111,7 @@ class StoredTable:
         return self._last_commit()["progress"]
 
     def read(
-        self, partitions: Iterable[str] | None = None, matching: DataFrame | None = None
+        self, partitions: Iterable[str] | None = None, matching: DataFrame | Lookup | None = None
     ) -> DataFrame:
         """The current rows, or only those of some partitions and with the keys in ``matching``."""
         layers = self._layers_of(partitions)
@@ -93,22 +122,28 @@ class StoredTable:
             return self._scan(settled).unionByName(current)
         rows = self._scan(layers)
         if matching is not None:
-            rows = _with_keys(rows.where(_within_bounds_of(matching)), matching)
+            lookup = _as_lookup(matching)
+            rows = rows.where(lookup.bounds)
+            if not lookup.covers(layers):
+                rows = _with_keys(rows, lookup.keys)
         return self._resolve(rows) if stacked else rows
 
-    def read_around(self, partitions: Iterable[str], keys: DataFrame) -> DataFrame:
+    def read_around(self, partitions: Iterable[str], keys: DataFrame | Lookup) -> DataFrame:
         """The current rows with the given keys, and those near them that cost no shuffle.
 
         The table must have ``series``, and the columns of ``keys`` must tell a row's stretch.
         """
-        layers = self._layers_of(partitions)
-        near = self._scan_with_layer(layers).where(_within_bounds_of(keys))
-        touched = _broadcast_if_few(keys.select(self._stretch.alias("_stretch")).distinct())
-        if touched is not None:
-            near = near.join(touched, self._stretch == F.col("_stretch"), "left_semi")
+        layers, lookup = self._layers_of(partitions), _as_lookup(keys)
+        near = self._scan_with_layer(layers).where(lookup.bounds)
+        if not lookup.covers(layers):
+            stretches = lookup.outline.select(self._stretch.alias("_stretch")).distinct()
+            if (touched := _broadcast_if_few(stretches)) is not None:
+                near = near.join(touched, self._stretch == F.col("_stretch"), "left_semi")
         if all(len(stack) == 1 for stack in layers.values()):
             return near.drop("_layer")
-        return self._where_contested(near, lambda rows: self._resolve(_with_keys(rows, keys)))
+        return self._where_contested(
+            near, lambda rows: self._resolve(_with_keys(rows, lookup.keys))
+        )
 
     def partitions_for(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows would lie in."""
@@ -131,14 +166,22 @@ class StoredTable:
         keep: Callable[[DataFrame, Sequence[str], str], DataFrame],
         keys: Sequence[str],
         order: str,
+        along: str | None = None,
     ) -> Change:
         """`merge` in one shuffle, for a table with ``series`` that resolves rows as ``keep`` does.
 
         Whole stretches go to the writing tasks, whose sort also brings the repeats together. They
         are counted first: if one is too large for a task, repeats are folded before they travel.
+        The same pass notes where each begins and ends ``along`` a column, as the change's outline.
         """
         placed = rows.to(self._schema).withColumn("part", self._partition)
-        sizes = placed.groupBy("part", self._stretch).count()
+        if along is None:
+            sizes, outline = placed.groupBy("part", self._stretch).count(), None
+        else:
+            stretches = placed.groupBy("part", *self._series)
+            ends = F.array(F.min(along), F.max(along)).alias("_ends")
+            sizes = materialize(stretches.agg(F.count("*").alias("count"), ends))
+            outline = sizes.select(*self._series, F.explode("_ends").alias(along))
         parts = sizes.groupBy("part").agg(F.sum("count").alias("n"), F.max("count").alias("top"))
         n_rows, in_part, in_stretch = parts.agg(F.sum("n"), F.max("n"), F.max("top")).first()
         if not n_rows or in_stretch > TASK_ROWS:
@@ -147,7 +190,8 @@ class StoredTable:
         dealt = pieces.repartition(task_count(self._spark, n_rows, TASK_ROWS), "part", "_piece")
         by = dict.fromkeys(["part", *(k for k in self._order_by if k in keys), *keys, "_piece"])
         first = keep(dealt, list(by), order).drop("_piece")
-        return self._commit(self._write_placed(first, rebalance=False), {})
+        added = self._write_placed(first, rebalance=False)
+        return replace(self._commit(added, {}), layers=_layer_names(added), outline=outline)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current state no longer needs, for a retention job to expire.
@@ -248,6 +292,14 @@ class StoredTable:
         return self._scan(layers).withColumn("_layer", F.xxhash64(layer))
 
 
+def _as_lookup(keys: DataFrame | Lookup) -> Lookup:
+    return keys if isinstance(keys, Lookup) else Lookup(keys, outline=keys)
+
+
+def _layer_names(layers: Mapping[str, list[str]]) -> frozenset[str]:
+    return frozenset(layer for stack in layers.values() for layer in stack)
+
+
 def _broadcast_if_few(stretches: DataFrame) -> DataFrame | None:
     stored = materialize(stretches)
     return stored.hint("broadcast") if stored.count() <= MAX_BROADCAST_STRETCHES else None

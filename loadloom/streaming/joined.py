@@ -19,6 +19,7 @@ from loadloom.series.energy import AREA_HOUR, ENERGY_NAMES
 from loadloom.series.features import assemble_features
 from loadloom.series.weather import MEASURES_SCHEMA, STATION, STATION_HOUR, WEATHER_NAMES
 from loadloom.sources.deliveries import DELIVERIES, Delivery, cut_deliveries
+from loadloom.sources.stored_table import Change, Lookup
 from loadloom.sources.tables import read_tables
 from loadloom.streaming.energy import ENERGY_SCHEMA, first_per_hour
 from loadloom.streaming.live import DEFAULT_SIZING, LiveTable, Sizing, of_batch
@@ -48,6 +49,16 @@ def _delivered(raw: DataFrame, after: int | None, delivery: Delivery | None) ->
     return pending.where(F.col("row_id") <= delivery.last_id)
 
 
+def _touched_hours(*changes: Change) -> Lookup:
+    """The areas and hours that some merges brought."""
+    outlines = (change.rows if change.outline is None else change.outline for change in changes)
+    return Lookup(
+        keys=union_by_name(change.rows.select(*AREA_HOUR) for change in changes).distinct(),
+        outline=union_by_name(outline.select(*AREA_HOUR) for outline in outlines),
+        covered=frozenset(layer for change in changes for layer in change.layers),
+    )
+
+
 class LiveJoin(LiveTable):
     """Keeps the clean rows of both sources, and recomputes the hours that a batch touches.
 
@@ -90,14 +101,15 @@ class LiveJoin(LiveTable):
         new_stations = weather.first_deliveries(new_weather, self._period, keep=keep_all)
         energy_change, weather_change = run_together(
             self.spark,
-            lambda: self._energy.merge_sorted(new_hours, keep_first_sorted, AREA_HOUR, "row_id"),
+            lambda: self._energy.merge_sorted(
+                new_hours, keep_first_sorted, AREA_HOUR, "row_id", along="timestamp"
+            ),
             lambda: self._stations.merge_sorted(
-                new_stations, keep_first_sorted, STATION_HOUR, "row_id"
+                new_stations, keep_first_sorted, STATION_HOUR, "row_id", along="timestamp"
             ),
         )
         parts = {*energy_change.partitions, *weather_change.partitions}
-        changed = (change.rows.select(*AREA_HOUR) for change in (energy_change, weather_change))
-        touched = union_by_name(changed).distinct()
+        touched = _touched_hours(energy_change, weather_change)
         hours = self._energy.read(parts, touched).drop("row_id")
         rows = self.combine(hours, self._stations.read_around(parts, touched))
         self.result.merge_unique(of_batch(rows, number), batch=number, **progress)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from loadloom import DEFAULT_PERIOD
 from loadloom.jobs import JOBS
 from loadloom.plans.features import RAW_SOURCES
+from loadloom.sources import stored_table
 from loadloom.sources.tables import read_tables
-from loadloom.streaming.joined import LiveFeatures, interleave
+from loadloom.streaming.joined import LiveFeatures, LiveLoadWeather, interleave
 from loadloom.streaming.live import DEFAULT_SIZING
-from tests.support import NAN, tuples, utc, write_sources
+from tests.support import NAN, plan_of, source_table, tuples, utc, write_sources
 
 HOUR, NEXT_HOUR = "2018-01-05 00:00:00", "2018-01-05 01:00:00"
 
@@ -71,3 +72,42 @@ def test_the_feature_table_passes_over_odd_rows_and_an_empty_source(
         ("AA", utc(HOUR), 10.0, temp_c),
         ("AA", utc(NEXT_HOUR), None, None),
     ]
+
+
+def batch_of(spark, energy, weather):
+    return interleave(
+        spark.createDataFrame(source_table("energy_raw", energy)),
+        spark.createDataFrame(source_table("weather_raw", weather)),
+    )
+
+
+def test_a_first_batch_reads_each_of_its_layers_once(spark, tmp_path, monkeypatch):
+    live = LiveLoadWeather(spark, str(tmp_path), DEFAULT_PERIOD, DEFAULT_SIZING)
+    plans, bounds_of = [], stored_table._within_bounds_of
+
+    def noting(keys):
+        plans.append(plan_of(keys))
+        return bounds_of(keys)
+
+    monkeypatch.setattr(stored_table, "_within_bounds_of", noting)
+    monkeypatch.setattr(live.result, "merge_unique", lambda rows, **_: plans.append(plan_of(rows)))
+    live.apply(batch_of(spark, ODD_ENERGY, ODD_WEATHER), 0)
+    assert [plan.count("FileScan") for plan in plans] == [0, 2]
+
+
+@pytest.mark.parametrize("task_rows", [100, 1], ids=["even", "crowded"])
+def test_late_rows_rewrite_only_their_own_hours(spark, tmp_path, monkeypatch, task_rows):
+    monkeypatch.setattr(stored_table, "TASK_ROWS", task_rows)
+    live = LiveLoadWeather(spark, str(tmp_path), DEFAULT_PERIOD, DEFAULT_SIZING)
+    live.apply(batch_of(spark, ODD_ENERGY, ODD_WEATHER), 0)
+    # The stored NEXT_HOUR lies between these two, and is touched by neither.
+    late = [
+        {"row_id": 0, "area": "AA", "city": "a", "time": HOUR, "temp": 5.0},
+        {"row_id": 9, "area": "AA", "city": "a", "time": "2018-01-05 02:00:00", "temp": 9.0},
+    ]
+    live.apply(batch_of(spark, [], late), 1)
+    rows = live.result.read().select("area", "timestamp", "n_stations", "temp_c", "batch")
+    assert tuples(rows, "timestamp") == [
+        ("AA", utc(HOUR), 2, 4.0, 1),
+        ("AA", utc(NEXT_HOUR), 0, None, 0),
+    ]
